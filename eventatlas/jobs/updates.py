@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import SNAPSHOT, Box, Scope
 from eventatlas.functions.dates import key_of, month_key
+from eventatlas.jobs.outputs import Report, report
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.plans.cleaning import (
     SAME_EVENT,
     assign_districts,
     best_reports,
     extract,
+    index_districts,
     load_districts,
     report_merit,
 )
-from eventatlas.plans.releases import newest_releases
+from eventatlas.plans.releases import newest_releases, rejected_archives
 from eventatlas.plans.scoring import INDEX_KEYS, score, tally, with_index_measures
 from eventatlas.sources import schemas
 from eventatlas.sources.archives import decode_archives, read_archives
-from eventatlas.sources.tables import load, table_path
+from eventatlas.sources.tables import load, read_table, table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import materialise_with, new_work_folder
 
@@ -144,10 +146,11 @@ def merge_index(table: VersionedTable, events: DataFrame, batch_name: str) -> No
     table.commit(with_index_measures(merged), touched, {mark: True})
 
 
-def merge_releases(table: VersionedTable, archives: DataFrame) -> None:
+def merge_releases(table: VersionedTable, archives: DataFrame) -> DataFrame:
     """Merge archives into a boundary table, each newer release replacing its whole territory.
 
-    Rejected archives displace nothing; `rejected_archives` lists them from the table.
+    Returns the batch's rejected archives with their reasons. They displace nothing, and stay
+    listed in the table by their headers.
     """
     batch, touched = table.stage(decode_archives(archives))
     stored = table.read(touched)
@@ -155,6 +158,42 @@ def merge_releases(table: VersionedTable, archives: DataFrame) -> None:
     both = stored.unionByName(batch.join(known, "archive_id", "anti"))
     current = newest_releases(both).drop("recency")
     table.commit(current.unionByName(both.where("status != 'ok'")), touched)
+    return rejected_archives(batch)
+
+
+def run_update_raw(
+    spark: SparkSession, source: str, path: str, scope: Scope, arrived_before: datetime | None = None
+) -> Report:
+    """`advance_window` on the raw table at `path`, reporting the changes of each month."""
+    feed = read_table(spark, source, schemas.NEWS_EVENTS)
+    months = advance_window(raw_table(spark, path), feed, scope, arrived_before)
+    changed = months.where("rows_added > 0 OR rows_expired > 0").orderBy("event_month")
+    return report("update-raw", months=[month.asDict() for month in changed.collect()])
+
+
+def run_update_clean(spark: SparkSession, raw: str, boundaries: str, path: str, box: Box) -> Report:
+    """`merge_reports` into the clean table at `path`."""
+    table = clean_table(spark, path)
+    districts = index_districts(read_table(spark, boundaries, schemas.DISTRICT_BOUNDARIES))
+    merge_reports(table, read_table(spark, raw, schemas.RAW_EVENTS), districts, box)
+    return report("update-clean", version=table.version)
+
+
+def run_update_index(spark: SparkSession, events: str, path: str, batch_name: str) -> Report:
+    """`merge_index` into the index at `path`."""
+    table = index_table(spark, path)
+    merge_index(table, read_table(spark, events, schemas.TAGGED_EVENTS), batch_name)
+    return report("update-index", version=table.version)
+
+
+def run_update_boundaries(
+    spark: SparkSession, archives: str, path: str, layer: str | None = None
+) -> Report:
+    """`merge_releases` into the boundary table at `path`, counting rejected archives by reason."""
+    table = boundary_table(spark, path)
+    rejected = merge_releases(table, read_archives(spark, archives, layer))
+    reasons = dict(rejected.groupBy("status").count().collect())
+    return report("update-boundaries", version=table.version, rejected=reasons)
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ candidate parameters are scored on the training weeks in one aggregation, and th
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.config import ROLLING_WEEKS
+from eventatlas.functions.dates import date_literal
 from eventatlas.plans.scoring import load_scored, tally
 from eventatlas.plans.series import fill_weeks
 from eventatlas.sources.workspace import materialise_with
@@ -66,7 +66,7 @@ def backtest_forecast(tallies: DataFrame, test_weeks: int = TEST_WEEKS) -> DataF
         tally(tallies, "province_name", "week"), weeks=F.sort_array(F.collect_set("week"))
     )
     weeks = figures["weeks"][:-1]
-    trains = F.col("week") <= max(weeks[:-test_weeks], default=date.min)
+    trains = F.col("week") <= date_literal(max(weeks[:-test_weeks], default=None))
     in_order = Window.partitionBy("province_name").orderBy("week_no")
     known = weekly.join(weekly.where(trains).select("province_name"), "province_name", "semi")
     series = fill_weeks(known, ["province_name"], weeks).withColumns(

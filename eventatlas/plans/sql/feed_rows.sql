@@ -1,8 +1,9 @@
 -- The feed with NaN as null, its dates parsed, and the tests that extraction and cleaning apply.
-SELECT * REPLACE (if(isnan(actiongeo_lat), NULL, actiongeo_lat) AS actiongeo_lat,
-                  if(isnan(actiongeo_long), NULL, actiongeo_long) AS actiongeo_long,
-                  if(isnan(goldsteinscale), NULL, goldsteinscale) AS goldsteinscale,
-                  if(isnan(avgtone), NULL, avgtone) AS avgtone),
+-- It asks isfinite, because DuckDB can answer isnan with false for a NaN that it reads from Parquet.
+SELECT * REPLACE (if(isfinite(actiongeo_lat), actiongeo_lat, NULL) AS actiongeo_lat,
+                  if(isfinite(actiongeo_long), actiongeo_long, NULL) AS actiongeo_long,
+                  if(isfinite(goldsteinscale), goldsteinscale, NULL) AS goldsteinscale,
+                  if(isfinite(avgtone), avgtone, NULL) AS avgtone),
        CASE WHEN sqldate BETWEEN 10000000 AND 99999999
             THEN try_strptime(sqldate::VARCHAR, '%Y%m%d')::DATE END AS event_date,
        make_timestamp(epoch_us(added_at))::DATE AS arrival_date,

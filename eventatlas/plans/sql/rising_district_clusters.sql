@@ -1,7 +1,10 @@
--- uses: area_trends, district_adjacency
+-- uses: period_sums, district_adjacency
 WITH RECURSIVE rising AS (
-    SELECT adm2_pcode, curr_intensity
-    FROM area_trends JOIN district_boundaries ON pcode = adm2_pcode WHERE trend = 'up'
+    SELECT adm2_pcode, now AS curr_intensity
+    FROM (SELECT adm2_pcode, round_even(sum(curr) * 100, 0) / 100 AS now,
+                 round_even(sum(prev) * 100, 0) / 100 AS earlier
+          FROM period_sums JOIN district_boundaries USING (adm2_pcode) GROUP BY adm2_pcode)
+    WHERE if(earlier = 0, now > 0, now / earlier > 1.15)
 ), borders AS (
     SELECT unnest([pcode_a, pcode_b]) AS near, unnest([pcode_b, pcode_a]) AS far
     FROM district_adjacency

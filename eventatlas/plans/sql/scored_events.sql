@@ -5,7 +5,7 @@ SELECT incident_id, event_date, added_at, adm2_pcode, eventcode,
        coalesce(adm2_pcode, 'UNKNOWN') AS pcode,
        coalesce(adm2_en, 'Unknown') AS district_name,
        coalesce(adm1_en, 'Unknown') AS province_name,
-       if(isnan(goldsteinscale), NULL, goldsteinscale) AS scale,
+       if(isfinite(goldsteinscale), goldsteinscale, NULL) AS scale,
        nummentions * abs(scale) AS intensity,
        max(event_date) OVER () - event_date AS age
 FROM district_events

@@ -39,6 +39,11 @@ class VersionedTable:
         if versions := self._folder.names(VERSIONS):
             self._state = json.loads(self._folder.read_text(join(VERSIONS, versions[-1])))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
     @property
     def marks(self) -> Mapping[str, Any]:
         """What writers have recorded about their progress."""
@@ -79,7 +84,7 @@ class VersionedTable:
             rows = rows.unionByName(self.read(scattered))
             kept = {key: folders for key, folders in kept.items() if key not in scattered}
 
-        version = self._state["version"] + 1
+        version = self.version + 1
         data = f"v{version}-{uuid4().hex[:12]}"
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
