@@ -51,8 +51,8 @@ OPTIONS = {
     "country": {"default": _DEFAULT.country},
     "families": {"nargs": "+", "default": _DEFAULT.families},
     "months": {"type": int, "default": _DEFAULT.months},
-    "run-date": {"type": date.fromisoformat, "default": _DEFAULT.run_date, "help": "default: today"},
-    "box": {"type": float, "nargs": 4, "default": (), "metavar": ("SOUTH", "NORTH", "WEST", "EAST")},
+    "run-date": {"type": date.fromisoformat, "default": _DEFAULT.run_date, "help": "or else today"},
+    "box": {"type": float, "nargs": 4, "default": (), "help": "south, north, west and east"},
 }
 SCOPE = "country families months run-date box"
 
@@ -72,7 +72,8 @@ def _live_table(spark: SparkSession, args: Namespace) -> LiveTable:
         return feed.keep_raw_events(arrivals, args.table, _scope(args))
     if not args.boundaries:
         raise SystemExit("stream clean needs --boundaries")
-    districts = index_districts(read_table(spark, args.boundaries, schemas.DISTRICT_BOUNDARIES))
+    shapes = read_table(spark, args.boundaries, schemas.DISTRICT_BOUNDARIES)
+    districts = index_districts(shapes, keep=True)
     return feed.keep_clean_events(arrivals, args.table, _scope(args), districts)
 
 
@@ -195,9 +196,9 @@ def build_parser() -> ArgumentParser:
         lambda s, a: updates.run_update_boundaries(s, a.archives, a.table, a.layer),
     )
 
-    stream = command("stream", "keep a table current from arriving files", f"table {SCOPE}", _stream)
+    stream = command("stream", "keep a table current from new files", f"table {SCOPE}", _stream)
     stream.add_argument("kind", choices=[*FEED_STREAMS, *FIGURE_STREAMS])
-    stream.add_argument("--arrivals", required=True, help="the folder in which Parquet files appear")
+    stream.add_argument("--arrivals", required=True, help="the folder where Parquet files appear")
     stream.add_argument("--boundaries", help=f"for 'clean': district boundaries ({_TABLE})")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="such as '15 minutes'; by default, stop once caught up")

@@ -1 +1,5 @@
-"""Column builders: dates, rounding, scores, geometry and JSON shapes."""
+"""Column builders: dates, rounding, scores, geometry and nested values.
+
+Their text arguments are column names or SQL expressions. Formulas are written as SQL because each
+then costs one call to the JVM, where the Column API makes a dozen for every operator.
+"""

@@ -14,9 +14,9 @@ def key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def date_key(day: Column | str) -> Column:
-    """A date column as the integer yyyymmdd."""
-    return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long")
+def date_key(day: str) -> Column:
+    """A date as the integer yyyymmdd."""
+    return F.expr(f"year({day}) * 10000L + month({day}) * 100 + dayofmonth({day})")
 
 
 def try_parse_date_key(key: str) -> Column:
@@ -27,13 +27,13 @@ def try_parse_date_key(key: str) -> Column:
 
 def parse_date_key(key: str) -> Column:
     """Like `try_parse_date_key`, but a value that is no calendar date fails the job."""
-    message = F.format_string(f"{key} %d is not a yyyymmdd calendar date", key)
-    return F.coalesce(try_parse_date_key(key), F.raise_error(message))
+    failure = F.expr(f"raise_error('{key} ' || {key} || ' is not a yyyymmdd calendar date')")
+    return F.coalesce(try_parse_date_key(key), failure)
 
 
 def month_key(key: str) -> Column:
     """The integer yyyymm of a yyyymmdd column."""
-    return F.expr(f"cast({key} div 100 AS int)")
+    return F.expr(f"int({key} div 100)")
 
 
 def week_start(day: Column | str) -> Column:
@@ -41,9 +41,9 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))")
 
 
 def date_literal(day: date | None) -> Column:

@@ -8,14 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventatlas.config import TREND_DOWN, TREND_UP, Box
-from eventatlas.functions.numbers import is_number, nan_to_null
 
 LAT, LONG = "actiongeo_lat", "actiongeo_long"
 
+# The first two characters of the event code.
+FAMILY = "substring(eventcode, 1, 2)"
 
-def family() -> Column:
-    """The first two characters of the event code."""
-    return F.substring("eventcode", 1, 2)
+# The signed conflict scale, and mentions times its size. Both are null if an input is missing.
+SCALE = "nanvl(goldsteinscale, NULL)"
+INTENSITY = f"(nummentions * abs({SCALE}))"
 
 
 def in_families(families: Sequence[str]) -> Column:
@@ -26,17 +27,15 @@ def in_families(families: Sequence[str]) -> Column:
 
 def has_coordinates() -> Column:
     """Whether both coordinates are numbers."""
-    return is_number(LAT) & is_number(LONG)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in (LAT, LONG)))
 
 
 def in_box(box: Box) -> Column:
     """Whether the event lies in the box. A null or NaN coordinate never does."""
-    return F.col(LAT).between(box.south, box.north) & F.col(LONG).between(box.west, box.east)
-
-
-def intensity() -> Column:
-    """Mentions times the absolute conflict scale; null if either is missing."""
-    return F.col("nummentions") * F.abs(nan_to_null("goldsteinscale"))
+    return F.expr(
+        f"{LAT} BETWEEN {box.south}D AND {box.north}D"
+        f" AND {LONG} BETWEEN {box.west}D AND {box.east}D"
+    )
 
 
 def trend(current: str, previous: str, up: float = TREND_UP, down: float = TREND_DOWN) -> Column:
@@ -45,10 +44,9 @@ def trend(current: str, previous: str, up: float = TREND_UP, down: float = TREND
     The thresholds apply to the quotient: 115 / 100 does not exceed 1.15, while 115 does exceed
     100 * 1.15 in floating point.
     """
-    ratio = F.try_divide(current, previous)
-    return (
-        F.when((F.col(previous) == 0) & (F.col(current) > 0), "up")
-        .when(ratio > up, "up")
-        .when(ratio < down, "down")
-        .otherwise("flat")
-    )
+    return F.expr(f"""
+        CASE WHEN {previous} = 0 THEN if({current} > 0, 'up', 'flat')
+             WHEN {current} / {previous} > {up}D THEN 'up'
+             WHEN {current} / {previous} < {down}D THEN 'down'
+             ELSE 'flat' END
+    """)

@@ -8,17 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _by_position(left: Column, right: Column) -> Column:
-    first, second = left["position"], right["position"]
-    return F.when(first < second, -1).when(first > second, 1).otherwise(0)
-
-
-def ordered_array(value: Column, by: str) -> Column:
+def ordered_array(value: str, by: str) -> Column:
     """The group's values as an array in the order of column `by`. Null values are left out."""
-    entry = F.when(value.isNotNull(), F.struct(F.col(by).alias("position"), value.alias("value")))
-    return F.array_sort(F.collect_list(entry), _by_position)["value"]
+    return F.expr(f"""
+        array_sort(
+            collect_list(struct({by} AS place, {value} AS value))
+                FILTER (WHERE {value} IS NOT NULL),
+            (a, b) -> CASE WHEN a.place < b.place THEN -1 WHEN a.place > b.place THEN 1 ELSE 0 END
+        ).value
+    """)
 
 
-def keyed_map(key: str, value: Column) -> Column:
+def keyed_map(key: str, value: str) -> Column:
     """The group's values as a map in key order. Keys must be unique within the group."""
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
+    return F.expr(f"map_from_entries(sort_array(collect_list(struct({key}, {value}))))")

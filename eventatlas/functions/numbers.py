@@ -1,33 +1,31 @@
-"""Missing values, rounding and window means."""
+"""Missing values, rounding, sums and window means."""
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """Treat NaN as missing. Spark would otherwise count it and sort it above every number."""
-    return F.nanvl(value, F.lit(None))
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names, as `agg` takes them."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def totals(**values: str) -> list[Column]:
+    """Named sums that are 0 rather than null when there is nothing to add."""
+    return named(**{name: f"coalesce(sum({value}), 0)" for name, value in values.items()})
 
 
-def is_number(name: str) -> Column:
-    """Whether a double column is neither null nor NaN."""
-    return F.isnotnull(name) & ~F.isnan(name)
+def nan_to_null(value: str) -> Column:
+    """Treat NaN as missing. Spark would otherwise count it and sort it above every number."""
+    return F.expr(f"nanvl({value}, NULL)")
 
 
-def round_half_even(value: Column | str, decimals: int) -> Column:
+def round_half_even(value: str, decimals: int) -> Column:
     """Scale the double by a power of ten, round ties to even and scale back.
 
     Spark's `round` and `bround` work on the decimal spelling instead, and so disagree with
     NumPy on values such as 1.015. Adding zero turns -0.0 into 0.0.
     """
-    column = F.col(value) if isinstance(value, str) else value
-    scale = float(10**decimals)
-    return F.rint(column * scale) / scale + 0.0
-
-
-def total(value: Column | str) -> Column:
-    """A sum that is 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.expr(f"rint(({value}) * 1e{decimals}) / 1e{decimals} + 0D")
 
 
 def rolling_mean(value: str, series: WindowSpec, rows: int, min_rows: int = 1) -> Column:

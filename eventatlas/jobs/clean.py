@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import SNAPSHOT, Box
-from eventatlas.functions.events import has_coordinates, in_box
+from eventatlas.functions.events import LAT, LONG, has_coordinates, in_box
 from eventatlas.jobs import outputs
 from eventatlas.jobs.extract import run_extract
 from eventatlas.jobs.outputs import Report, report
-from eventatlas.plans.cleaning import assign_districts, best_reports, index_districts
+from eventatlas.plans.cleaning import best_reports, index_districts
 from eventatlas.sources import schemas
 from eventatlas.sources.files import join
 from eventatlas.sources.tables import read_table, table_path, write_table
@@ -29,7 +29,7 @@ def run_clean(spark: SparkSession, raw: str, boundaries: str, output: str, box:
     ).first()
     events, kept = observe(best_reports(reports, box), events=F.count("*"))
     written = write_table(
-        assign_districts(events, districts),
+        districts.locate(events, LONG, LAT, among=reports),
         join(output, outputs.CLEAN_EVENTS),
         matched=F.count("adm2_pcode"),
         unmatched=F.count_if(F.isnull("adm2_pcode")),

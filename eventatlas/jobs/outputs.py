@@ -1,6 +1,6 @@
 """The names under which jobs write inside their output folder, and how they report.
 
-A job replaces only its own entries, so jobs can share a folder with each other and with other files.
+A job replaces only its own entries, so it can share a folder with other jobs and other files.
 """
 
 import logging

@@ -50,10 +50,10 @@ def national_documents(
 ) -> Documents:
     """The list of weeks, and the national series overall and by family."""
     by_family = smooth_families(tallies, weeks, families)
-    point = F.struct(*by_family.drop("family").columns)
+    point = "struct(week, events, intensity, rolling4_count, rolling4_intens)"
     return {
         "weeks.json": shapes.weeks_document(index.sparkSession, weeks),
-        "national.json": shapes.array_document(smooth_nation(index), F.struct("*"), "week"),
+        "national.json": shapes.array_document(smooth_nation(index), "struct(*)", "week"),
         "national_by_code.json": shapes.array_document(by_family, point, "week", families),
     }
 
@@ -93,14 +93,14 @@ def ranking_documents(summary: DataFrame, periods: DataFrame) -> Documents:
     ranked = rank_districts(summary)
     documents = {}
     for measure, field in MEASURE_FIELDS.items():
-        value = F.col("value").cast(summary.schema[field].dataType).alias(field)
+        value = f"cast(value AS {summary.schema[field].dataType.simpleString()}) AS {field}"
         documents[f"top25_{measure}.json"] = shapes.array_document(
             ranked.where(F.col("measure") == measure),
-            F.struct("district_name", "province_name", value),
+            f"struct(district_name, province_name, {value})",
             "rank",
         )
     table = tabulate_districts(summary, periods)
-    line = F.struct(*DISTRICT_TABLE.names)
+    line = f"struct({', '.join(DISTRICT_TABLE.names)})"
     return documents | {"district_table.json": shapes.array_document(table, line, "rank")}
 
 

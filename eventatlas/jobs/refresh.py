@@ -83,7 +83,8 @@ def run_refresh(
         pending = [only]
 
     def record(stages: set[str]) -> None:
-        folder.write_text(PROGRESS, json.dumps({"arguments": arguments, "finished": sorted(stages)}))
+        state = {"arguments": arguments, "finished": sorted(stages)}
+        folder.write_text(PROGRESS, json.dumps(state))
 
     jobs = _stage_jobs(spark, source, boundaries, output, scope)
     reports = {}
@@ -99,7 +100,8 @@ def run_refresh(
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district table that a whole refresh publishes, parsed back from its document."""
     output = new_work_folder(spark, "refresh")
-    source, boundaries = (table_path(data_dir, name) for name in ("news_events", "district_boundaries"))
+    source = table_path(data_dir, "news_events")
+    boundaries = table_path(data_dir, "district_boundaries")
     run_refresh(spark, source, boundaries, output, SNAPSHOT)
     table = read_documents(spark, join(output, DASHBOARD), ["district_table.json"])
     return parse_records(table, DISTRICT_TABLE).drop("document")

@@ -140,7 +140,8 @@ def merge_index(table: VersionedTable, events: DataFrame, batch_name: str) -> No
     if mark in table.marks:
         return
     sums = [*schemas.TALLY.names, "revisions"]
-    batch, touched = table.stage(tally(score(events), *INDEX_KEYS).withColumn("revisions", F.lit(1)))
+    groups = tally(score(events), *INDEX_KEYS)
+    batch, touched = table.stage(groups.withColumn("revisions", F.lit(1)))
     both = table.read(touched).select(*batch.columns).unionByName(batch)
     merged = both.groupBy(*INDEX_KEYS).agg(*(F.sum(name).alias(name) for name in sums))
     table.commit(with_index_measures(merged), touched, {mark: True})
@@ -162,7 +163,11 @@ def merge_releases(table: VersionedTable, archives: DataFrame) -> DataFrame:
 
 
 def run_update_raw(
-    spark: SparkSession, source: str, path: str, scope: Scope, arrived_before: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    path: str,
+    scope: Scope,
+    arrived_before: datetime | None = None,
 ) -> Report:
     """`advance_window` on the raw table at `path`, reporting the changes of each month."""
     feed = read_table(spark, source, schemas.NEWS_EVENTS)
@@ -205,9 +210,10 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table after a first load and a later batch, with what that batch did to each row."""
+    """The clean table after a first load and a later batch, with what the batch did to each row."""
     table = clean_table(spark, new_work_folder(spark, "clean"))
-    feed, districts = load(spark, data_dir, "news_events"), load_districts(spark, data_dir)
+    feed = load(spark, data_dir, "news_events")
+    districts = load_districts(spark, data_dir, keep=True)
     early = F.col("added_at") < FIRST_EVENTS_END
     merge_reports(table, extract(feed.where(early), SNAPSHOT), districts, SNAPSHOT.box)
     first_load = table.read().select(*SAME_EVENT, F.col("event_id").alias("first_id")).distinct()
@@ -255,7 +261,7 @@ def restate_weekly_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_boundary_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current records of every territory, after older and newer releases were merged in turn."""
+    """The current records of every territory, after merging older and then newer releases."""
     table = boundary_table(spark, new_work_folder(spark, "boundaries"))
     archives = read_archives(spark, table_path(data_dir, "boundary_archives"))
     early = F.col("released_on") < FIRST_RELEASES_END

@@ -44,7 +44,8 @@ def fit_mentions(training: DataFrame) -> Column:
     terms = [F.expr(term) for term in TERMS]
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=PENALTY)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*terms))))
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    weighted = (term * weight for term, weight in zip(terms, weights, strict=True))
     return F.greatest(F.expm1(sum(weighted, F.lit(model.intercept))), F.lit(0.0))
 
 

@@ -27,7 +27,8 @@ def profile_districts(events: DataFrame, families: Sequence[str], min_rows: int)
         (F.count_if(in_families([family])) / F.count("*")).alias(f"share_{family}")
         for family in families
     ]
-    districts = events.where(F.isnotnull("adm2_pcode") & in_families(families)).groupBy("adm2_pcode")
+    chosen = events.where(F.isnotnull("adm2_pcode") & in_families(families))
+    districts = chosen.groupBy("adm2_pcode")
     profiles = districts.agg(*shares, F.count("*").alias("size"))
     return profiles.where(F.col("size") >= min_rows).drop("size")
 

@@ -38,11 +38,12 @@ def describe_periods(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     earliest, latest = tallies.agg(F.min("event_date"), F.max("event_date")).first()
     oldest = (latest - earliest).days // days if latest else 0
     periods_ago = F.floor(F.datediff(date_literal(latest), "event_date") / days).cast("int")
-    figures = F.struct(round_half_even("intensity", 2).alias("intensity"), "events")
+    seen = keyed_map("periods_ago", "struct(intensity, events)").alias("seen")
     periods = (
         tally(tallies, "pcode", periods_ago.alias("periods_ago"))
+        .withColumn("intensity", round_half_even("intensity", 2))
         .groupBy("pcode")
-        .agg(keyed_map("periods_ago", figures).alias("seen"), F.max("periods_ago").alias("debut"))
+        .agg(seen, F.max("periods_ago").alias("debut"))
         .selectExpr("*", f"explode(sequence(0, {oldest})) AS periods_ago")
         .selectExpr(
             "pcode",

@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventatlas.functions.geometry import close_rings, edge_scale
-from eventatlas.operators.edges import ENDS, upward_edges
+from eventatlas.operators.edges import upward_edges
 from eventatlas.operators.lookup import Lookup
+from eventatlas.session import spread_by
+from eventatlas.sources.workspace import materialise
 
 DEFAULT_CELL_SIZE = 0.25
 
 # The cells of a finely drawn shape are cut into strips about this many edge lengths high, so that
 # the work per point does not grow with the detail of a coastline.
-EDGES_PER_STRIP = 12
+EDGES_PER_STRIP = 4
 MAX_STRIPS = 1024
 
-_PIECE_COLUMNS = ("cell_x", "cell_y", "_row", "_bottom", "_top", "_exits_above", "_edges")
+_CELL = ("cell_x", "cell_y")
+_PIECE_COLUMNS = (*_CELL, "_row", "_bottom", "_top", "_exits_above", "_edges")
 
 # Positive if the point is west of the upward edge e, zero if it is on the edge's line.
 _SIDE = "(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
@@ -58,13 +61,15 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
         return f"floor({_grid_position(y, cell_size)} * strips)"
 
     # A power of two, so that strips and cells divide the plane at exactly the same places.
-    wanted = F.least(cell_size / (EDGES_PER_STRIP * edge_scale("geom")), F.lit(MAX_STRIPS))
-    strips = F.pow(2.0, F.greatest(F.rint(F.log2(wanted)), F.lit(0)))
+    wanted = f"least({cell_size}D / ({EDGES_PER_STRIP} * nvl(scale, {cell_size}D)), {MAX_STRIPS})"
+    strips = f"int(pow(2, greatest(rint(log2({wanted})), 0))) AS strips"
 
     # Whole shapes are shuffled once. The grouping and the window below reuse that partitioning.
-    spread = shapes.repartition(*labels).withColumns({"geom": close_rings("geom"), "strips": strips})
+    measured = spread_by(shapes, *labels).withColumns(
+        {"geom": close_rings("geom"), "scale": edge_scale("geom")}
+    )
     bordering = (
-        upward_edges(spread)
+        upward_edges(measured.selectExpr(*labels, "geom", strips))
         .selectExpr(
             "*",
             f"{column_of('least(x1, x2)')} AS first_column",
@@ -79,7 +84,7 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
         )
         .groupBy(*labels, "cell_x", "strip", "strips")
         .agg(
-            F.collect_list(F.struct(*ENDS, "exit_y")).alias("edges"),
+            F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
             F.expr("count_if(exit_y IS NOT NULL AND strip = first_strip) AS exits"),
         )
     )
@@ -101,29 +106,50 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
 
 
 class ShapeIndex:
-    """Shapes prepared for any number of containment joins.
+    """Shapes prepared for containment joins.
 
     `shapes` has a `geom` column, and other columns that together identify a shape. The cell size,
-    in degrees, affects speed only; it should not be much larger than a typical shape.
+    in degrees, affects speed only; it should not be much larger than a typical shape. With `keep`,
+    the pieces are computed once and stored, for an index that serves many batches.
     """
 
-    def __init__(self, shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> None:
+    def __init__(
+        self, shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, keep: bool = False
+    ) -> None:
         self._cell_size = float(cell_size)
-        self._pieces = Lookup(cut_into_pieces(shapes, self._cell_size), ["cell_x", "cell_y"])
-
-    def locate(self, points: DataFrame, x: str, y: str, how: str = "left") -> DataFrame:
-        """Join each point to the shapes that strictly contain it, adding their columns.
+        pieces = cut_into_pieces(shapes, self._cell_size)
+        self._pieces = materialise(pieces) if keep else pieces
 
-        Points on an edge, in a hole or with a missing coordinate match nothing. `how` is "left" to
-        keep them once, "inner" to drop them, or "anti" to keep only them.
-        """
+    def _on_grid(self, points: DataFrame, x: str, y: str) -> DataFrame:
         column, row = (_grid_position(name, self._cell_size) for name in (x, y))
         usable = f"{x} IS NOT NULL AND {y} IS NOT NULL AND NOT isnan({x}) AND NOT isnan({y})"
-        gridded = points.selectExpr(
+        return points.selectExpr(
             "*",
             f"if({usable}, int(floor({column})), NULL) AS cell_x",
             f"int(floor({row})) AS cell_y",
             f"{row} AS _row",
         )
+
+    def locate(
+        self, points: DataFrame, x: str, y: str, how: str = "left", among: DataFrame | None = None
+    ) -> DataFrame:
+        """Join each point to the shapes that strictly contain it, adding their columns.
+
+        Points on an edge, in a hole or with a missing coordinate match nothing. `how` is "left" to
+        keep them once, "inner" to drop them, or "anti" to keep only them.
+
+        If the distinct coordinates are few enough to broadcast, each is tested once and the points
+        look up the answer. They are read from `among`, if a table that has them all is cheaper to
+        read than `points`. Otherwise the points are joined to the pieces directly, and are only
+        shuffled if the pieces are too large to broadcast as well.
+        """
         inside = F.expr(_INSIDE.format(x=x, y=y))
-        return self._pieces.join(gridded, how, inside).drop(*_PIECE_COLUMNS)
+        coordinates = (points if among is None else among).select(x, y).distinct()
+        places = Lookup(self._on_grid(coordinates, x, y), _CELL)
+        if places.fits_broadcast:
+            matches = places.join(self._pieces, condition=inside).drop(*_PIECE_COLUMNS)
+            answers = Lookup(matches, [x, y])
+            if answers.fits_broadcast:
+                return answers.join(points, how)
+        located = Lookup(self._pieces, _CELL).join(self._on_grid(points, x, y), how, inside)
+        return located.drop(*_PIECE_COLUMNS)

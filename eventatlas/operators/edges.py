@@ -1,4 +1,4 @@
-"""Shapes as rows of rings and edges, and the edges that cross each other."""
+"""Shapes as rows of rings and edges, and the edges that meet each other."""
 
 from collections.abc import Sequence
 
@@ -21,16 +21,12 @@ def explode_rings(shapes: DataFrame) -> DataFrame:
 def explode_edges(rings: DataFrame) -> DataFrame:
     """Replace column `ring` with one row per pair of consecutive points: `x1`, `y1`, `x2`, `y2`."""
     carried = rings.drop("ring").columns
+    pairs = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
     return (
         rings.where("size(ring) > 1")
-        .selectExpr("*", "explode(sequence(1, size(ring) - 1)) AS end_at")
-        .selectExpr(
-            *carried,
-            "ring[end_at - 1][0] AS x1",
-            "ring[end_at - 1][1] AS y1",
-            "ring[end_at][0] AS x2",
-            "ring[end_at][1] AS y2",
-        )
+        .selectExpr(*carried, f"inline({pairs}) AS (p, q)")
+        .selectExpr(*carried, "get(p, 0)", "get(p, 1)", "get(q, 0)", "get(q, 1)")
+        .toDF(*carried, *ENDS)
     )
 
 
@@ -48,23 +44,32 @@ def upward_edges(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _separates(edge: str, other: str) -> str:
-    """SQL: the line through `edge` has the two ends of `other` strictly on opposite sides."""
-    sides = [
-        f"""signum(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)
-                 - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"""
-        for end in (1, 2)
-    ]
-    return f"{sides[0]} * {sides[1]} < 0"
+def _side(edge: str, other: str, end: int) -> str:
+    """SQL: -1, 0 or 1 for the side of the line through `edge` on which an end of `other` lies."""
+    return f"""signum(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)
+                    - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"""
+
+
+def _ends_within(end: int) -> str:
+    """SQL: that end of edge a lies on edge b, strictly between the ends of b."""
+    toward_ends = " + ".join(f"(b.{v}1 - a.{v}{end}) * (b.{v}2 - a.{v}{end})" for v in "xy")
+    return f"{_side('b', 'a', end)} = 0 AND {toward_ends} < 0"
 
 
-def crossing_edges(edges: DataFrame, cell_size: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Pairs of upward edges that cross at a point which is an end of neither.
+# Conditions on two edges a and b: they cross at a point that is an end of neither; a ends on b.
+CROSS = " AND ".join(f"{_side(e, f, 1)} * {_side(e, f, 2)} < 0" for e, f in ("ab", "ba"))
+ABUT = f"{_ends_within(1)} OR {_ends_within(2)}"
+
+
+def meeting_edges(
+    edges: DataFrame, condition: str, cell_size: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of upward edges that meet in the way that `condition` states, such as `CROSS`.
 
     Only edges that agree on `within` and share a grid cell are compared; `cell_size` should be
     about the length of an edge, and constant within such a group. The result has the `within`
-    columns and the two rows as structs `a` and `b`. A pair appears in both orders, and once for
-    each cell that it shares.
+    columns and the two rows as structs `a` and `b`. A pair is tested in both orders, and appears
+    once for each cell that it shares.
     """
     cells = (
         edges.withColumn("_size", cell_size)
@@ -77,8 +82,5 @@ def crossing_edges(edges: DataFrame, cell_size: Column, within: Sequence[str] =
         .select(*within, "cell_x", "cell_y", F.struct(*edges.drop(*within).columns).alias("a"))
     )
     others = cells.withColumnRenamed("a", "b").hint("merge")
-    return (
-        cells.join(others, [*within, "cell_x", "cell_y"])
-        .where(f"a.y1 < b.y2 AND b.y1 < a.y2 AND {_separates('a', 'b')} AND {_separates('b', 'a')}")
-        .select(*within, "a", "b")
-    )
+    pairs = cells.join(others, [*within, "cell_x", "cell_y"])
+    return pairs.where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND ({condition})").select(*within, "a", "b")

@@ -104,7 +104,7 @@ def _smooth_small_graph(links: DataFrame) -> DataFrame:
 
 
 def smooth_over_graph(values: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with its `value` and `smoothed`: half that plus half its neighbours' mean smoothed.
+    """Each `node` and `value`, with `smoothed`: half that plus half its neighbours' mean smoothed.
 
     Values must not be negative, and every end of an edge must be among the nodes. A node without
     edges is its own neighbour, and so keeps its value.

@@ -22,19 +22,20 @@ def _fixed_bytes(kind: DataType) -> int | None:
     return None if isinstance(kind, (ArrayType, StringType, BinaryType)) else _WORD
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """The bytes that a value takes in one of Spark's binary rows, rounded up."""
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL: the bytes that a value takes in one of Spark's binary rows, rounded up."""
     if fixed := _fixed_bytes(kind):
-        return F.lit(fixed)
+        return f"{fixed}L"
     if isinstance(kind, StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif not isinstance(kind, ArrayType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif fixed := _fixed_bytes(kind.elementType):
-        content = F.array_size(value) * fixed
+        content = f"array_size({value}) * {fixed}L"
     else:
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, kind.elementType))
-    return F.coalesce(content, F.lit(0)) + 3 * _WORD
+        item = _bytes("item", kind.elementType)
+        content = f"aggregate({value}, 0L, (seen, item) -> seen + {item})"
+    return f"coalesce({content}, 0) + {3 * _WORD}L"
 
 
 class Lookup:
@@ -45,8 +46,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        row_bytes = _bytes(F.struct(*table.columns), table.schema)
-        self.table, figures = materialise_with(table, size=F.sum(row_bytes))
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        self.table, figures = materialise_with(table, size=f"sum({row_bytes})")
         self.size = figures["size"] or 0
         self.keys = list(keys)
         limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
@@ -70,9 +71,9 @@ def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
     twins = {key: f"_lookup_{key}" for key in keys}
-    on = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    on = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
     if condition is not None:
-        on.append(condition)
+        on &= condition
     return rows.join(table.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
@@ -88,7 +89,7 @@ def salt_hot_keys(
     """
     keys = list(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, figures = materialise_with(rows.groupBy(*keys).count(), everything=F.sum("count"))
+    counts, figures = materialise_with(rows.groupBy(*keys).count(), everything="sum(count)")
     fair_share = max((figures["everything"] or 0) / partitions, 1)
     hot = counts.where(F.col("count") > fair_share).select(
         F.struct(*keys).alias("_hot_key"), F.ceil(F.col("count") / fair_share).alias("_splits")

@@ -69,7 +69,8 @@ def _with_search_radius(points: DataFrame, stretches: DataFrame, slack: float) -
     gridded = _covering(_on_grids(vertices, LANDMARK_GRIDS), "mark_{axis}", "mark_{axis}")
     one_per_cell = gridded.groupBy(*_CELL).agg(F.min(F.struct("mark_x", "mark_y")).alias("mark"))
     inside = "least(greatest(mark_{axis}, -256D), 255D)"
-    around = _covering(one_per_cell.select("grid", "mark.*"), f"{inside} - grid", f"{inside} + grid")
+    landmarks = one_per_cell.select("grid", "mark.*")
+    around = _covering(landmarks, f"{inside} - grid", f"{inside} + grid")
     probes = _covering(_on_grids(points, LANDMARK_GRIDS), "{axis}", "{axis}")
     radius = F.expr(f"min(hypot(x - mark_x, y - mark_y)) + {slack}D AS radius")
     return Lookup(around, _CELL).join(probes).groupBy(*points.columns).agg(radius)

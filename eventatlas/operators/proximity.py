@@ -43,7 +43,7 @@ def _tile(reach: float, depth: int, keys: Sequence[str] = ()) -> Column:
 
 
 def _summarise(points: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per tile: its lowest id as `node`, its size, its bounding box and its four outermost points."""
+    """Per tile: its lowest id as `node`, its size, bounding box and four outermost points."""
     directions = ("x + y", "x - y", "y - x", "-x - y")
     corners = ", ".join(f"max_by(struct(x, y), {direction})" for direction in directions)
     return points.groupBy(*keys).agg(
@@ -179,5 +179,5 @@ def cluster_by_density(points: DataFrame, reach: float, min_weight: int) -> Data
     cores = chain_points(marked.where("sparse IS NULL"), reach)
     joined = around_light_points(cores, F.min("cluster").alias("cluster"))
     others = marked.where("sparse").join(joined, "id", "left")
-    role = "CASE WHEN sparse IS NULL THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
+    role = "if(sparse IS NULL, 'core', if(cluster IS NULL, 'noise', 'border'))"
     return cores.unionByName(others).selectExpr(*points.columns, f"{role} AS role", "cluster")

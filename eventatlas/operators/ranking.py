@@ -14,11 +14,12 @@ def keep_best(
     This is an aggregation, so every task sends at most one row per key into the shuffle, however
     many copies of it there are.
     """
-    others = [name for name in rows.columns if name not in keys]
-    size = [F.count("*").alias(count_as)] if count_as else []
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), merit).alias("_best"), *size)
-    columns = [name if name in keys else f"_best.{name}" for name in rows.columns]
-    return best.select(*columns, *([count_as] if count_as else []))
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    best = rows.groupBy(*keys).agg(
+        F.max_by(F.expr(f"struct({others})"), merit).alias("_best"), F.expr("count(*) AS _size")
+    )
+    columns = [f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns]
+    return best.selectExpr(*columns, *([f"_size AS {count_as}"] if count_as else []))
 
 
 def top_k(
@@ -29,7 +30,7 @@ def top_k(
     Spark keeps only `k` rows per group in each task before it shuffles.
     """
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
 
 def number_texts(rows: DataFrame, text: str, number_as: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From the worldwide feed to clean events: select, drop bad positions, deduplicate, assign areas."""
+"""From the feed to clean events: select, drop bad positions, deduplicate, assign districts."""
 
 from datetime import date
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from eventatlas.config import SNAPSHOT, Box, Scope
 from eventatlas.functions.dates import key_of, parse_date_key
 from eventatlas.functions.events import LAT, LONG, has_coordinates, in_box, in_families
-from eventatlas.functions.numbers import nan_to_null, total
+from eventatlas.functions.numbers import named, nan_to_null
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.operators.ranking import keep_best
 from eventatlas.plans.scoring import index_provinces, score
 from eventatlas.sources import schemas
 from eventatlas.sources.tables import load
+from eventatlas.sources.workspace import materialise_with
 
 # Reports that agree on day, full event code and coordinates describe the same event.
 SAME_EVENT = ("sqldate", "eventcode", LAT, LONG)
@@ -56,7 +57,7 @@ def extract(feed: DataFrame, scope: Scope) -> DataFrame:
 
 def report_merit() -> Column:
     """Higher for the better report: more sources, an unknown number last, then the lower id."""
-    return F.struct("numsources", F.bitwise_not("event_id").alias("seniority"))
+    return F.expr("struct(numsources, ~event_id AS seniority)")
 
 
 def best_reports(raw: DataFrame, box: Box) -> DataFrame:
@@ -64,9 +65,9 @@ def best_reports(raw: DataFrame, box: Box) -> DataFrame:
     return keep_best(raw.where(in_box(box)), SAME_EVENT, report_merit())
 
 
-def index_districts(boundaries: DataFrame) -> ShapeIndex:
-    """District boundaries prepared for `assign_districts`."""
-    return ShapeIndex(boundaries.select(*schemas.DISTRICT_BOUNDARIES.names))
+def index_districts(boundaries: DataFrame, keep: bool = False) -> ShapeIndex:
+    """District boundaries prepared for `assign_districts`; `keep` them to use them repeatedly."""
+    return ShapeIndex(boundaries.select(*schemas.DISTRICT_BOUNDARIES.names), keep=keep)
 
 
 def assign_districts(events: DataFrame, districts: ShapeIndex) -> DataFrame:
@@ -84,23 +85,18 @@ def count_stages(feed: DataFrame, districts: ShapeIndex, scope: Scope) -> DataFr
         F.count_if(extracted & in_box(scope.box)).alias("in_box"),
     )
     events = feed.where(extracted & in_box(scope.box)).select(*SAME_EVENT).distinct()
-    located = assign_districts(events, districts).agg(
-        F.count("*").alias("joined"),
-        F.count("adm2_pcode").alias("matched"),
-        F.count_if(F.isnull("adm2_pcode")).alias("unmatched"),
-    )
-    counts = filtered.unionByName(located, allowMissingColumns=True).unionByName(
-        events.agg(F.count("*").alias("deduplicated")), allowMissingColumns=True
-    )
-    rows = [
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            total(stage).alias("row_count"),
+    places, figures = materialise_with(events.groupBy(LAT, LONG).count(), events="sum(count)")
+    located = assign_districts(places, districts).agg(
+        *named(
+            deduplicated=f"{figures['events'] or 0}L",
+            joined="sum(count)",
+            matched="sum(count) FILTER (WHERE adm2_pcode IS NOT NULL)",
+            unmatched="sum(count) FILTER (WHERE adm2_pcode IS NULL)",
         )
-        for number, stage in enumerate(STAGES, start=1)
-    ]
-    return counts.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
+    )
+    early, late = (counts.unpivot([], None, "stage", "row_count") for counts in (filtered, located))
+    number = F.array_position(F.lit(list(STAGES)), F.col("stage")).cast("int")
+    return early.union(late).fillna(0).select(number.alias("stage_no"), "stage", "row_count")
 
 
 def load_best_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +104,9 @@ def load_best_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_reports(extract(load(spark, data_dir, "news_events"), SNAPSHOT), SNAPSHOT.box)
 
 
-def load_districts(spark: SparkSession, data_dir: str) -> ShapeIndex:
+def load_districts(spark: SparkSession, data_dir: str, keep: bool = False) -> ShapeIndex:
     """The district boundaries of a data folder, prepared for containment joins."""
-    return index_districts(load(spark, data_dir, "district_boundaries"))
+    return index_districts(load(spark, data_dir, "district_boundaries"), keep)
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import MAP_TOLERANCE
 from eventatlas.functions.events import LAT, LONG, has_coordinates
+from eventatlas.functions.numbers import named
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.operators.edges import (
+    ABUT,
+    CROSS,
     ENDS,
-    crossing_edges,
     explode_edges,
     explode_rings,
+    meeting_edges,
     upward_edges,
 )
 from eventatlas.operators.graphs import connected_components, smooth_over_graph
@@ -40,55 +43,74 @@ def find_neighbours(boundaries: DataFrame) -> DataFrame:
     """Pairs of districts that have an edge in common, with the size of their border."""
     edges = upward_edges(boundaries.select("adm2_pcode", "adm1_pcode", "geom"))
     # After this one shuffle, removing repeats and pairing the owners of an edge need no other.
-    owned = edges.where("x1 != x2 OR y1 != y2").repartition(*ENDS).distinct()
+    owned = edges.repartition(*ENDS).distinct()
     a, b = (
         owned.selectExpr(*ENDS, f"adm2_pcode AS pcode_{side}", f"adm1_pcode AS province_{side}")
         for side in "ab"
     )
-    return (
-        a.join(b.hint("shuffle_hash"), list(ENDS))
-        .where("pcode_a < pcode_b")
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("shared_edges"),
-            F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_length"),
-            F.expr("every(province_a = province_b) AS same_province"),
+    shared = a.join(b.hint("shuffle_hash"), list(ENDS)).where("pcode_a < pcode_b")
+    borders = shared.groupBy(*PAIR).agg(
+        *named(
+            shared_edges="count_if(x1 != x2 OR y1 != y2)",
+            border_length="sum(hypot(x2 - x1, y2 - y1))",
+            same_province="every(province_a = province_b)",
         )
     )
+    return borders.where("shared_edges > 0")
+
+
+def _probe_points(edges: DataFrame) -> DataFrame:
+    """Points `x`, `y` just to either side of both ends of each edge."""
+    offsets = ", ".join(
+        f"struct({along}D AS along, {side * PROBE_OFFSET}D AS aside)"
+        for along in PROBE_POSITIONS
+        for side in (-1, 1)
+    )
+    placed = edges.selectExpr("*", "hypot(x2 - x1, y2 - y1) AS span", f"inline(array({offsets}))")
+    return placed.selectExpr(
+        "x1 + along * (x2 - x1) + aside * (y2 - y1) / span AS x",
+        "y1 + along * (y2 - y1) - aside * (x2 - x1) / span AS y",
+    )
 
 
 def find_overlaps(boundaries: DataFrame, places: DataFrame) -> DataFrame:
     """Pairs of districts that share some area, with the events of `places` that lie in both.
 
-    Either two of their edges cross, or the shared area has a corner where an edge ends, and a probe
-    just beside that end lies in both districts. A common border never looks like an overlap,
-    because a probe counts only if both districts strictly contain it.
+    Two districts overlap if their edges cross. Short of that, the districts beside an outline can
+    only change where outlines meet or part. So it is enough to probe beside one edge of each ring
+    and beside the edges at such junctions. A common border never looks like an overlap, because a
+    probe counts only if both districts strictly contain it.
     """
     shapes = boundaries.select("adm2_pcode", "geom")
+    rings = explode_rings(shapes).selectExpr(
+        "adm2_pcode", "polygon_no AS part", "ring_no AS outline", "array(array(ring)) AS geom"
+    )
     edges, figures = materialise_with(
-        upward_edges(shapes).selectExpr("*", "hypot(x2 - x1, y2 - y1) AS span").where("span > 0"),
-        scale=F.expr("sqrt(avg(span * span))"),
+        upward_edges(rings), scale="sqrt(avg(pow(x2 - x1, 2) + pow(y2 - y1, 2)))"
     )
-    crossed = crossing_edges(edges.drop("span"), F.lit(2 * (figures["scale"] or 1.0))).selectExpr(
-        "a.adm2_pcode AS a", "b.adm2_pcode AS b", "0L AS events"
+    edges = edges.where("x1 != x2 OR y1 != y2")
+    contacts = materialise(
+        meeting_edges(
+            edges.select("adm2_pcode", *ENDS),
+            f"a.adm2_pcode != b.adm2_pcode AND ({CROSS} OR {ABUT})",
+            F.lit(figures["scale"] or 1.0),
+        )
     )
+    crossed = contacts.where(CROSS).selectExpr("a.adm2_pcode AS a", "b.adm2_pcode AS b", "0L")
 
-    offsets = ", ".join(
-        f"struct({along}D AS along, {side * PROBE_OFFSET}D AS aside)"
-        for along in PROBE_POSITIONS
-        for side in (-1, 1)
+    one_per_ring = edges.groupBy("adm2_pcode", "part", "outline").agg(
+        F.min(F.struct(*ENDS)).alias("edge")
     )
-    probes = (
-        edges.drop("adm2_pcode")
-        .distinct()
-        .selectExpr("*", f"inline(array({offsets}))")
-        .selectExpr(
-            "x1 + along * (x2 - x1) + aside * (y2 - y1) / span AS x",
-            "y1 + along * (y2 - y1) - aside * (x2 - x1) / span AS y",
-            "0L AS events",
-        )
+    ends = edges.select(*ENDS).distinct().selectExpr("*", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    forks = ends.withColumn("degree", F.count("*").over(Window.partitionBy("x", "y")))
+    probed = (
+        forks.where("degree > 2")
+        .select(*ENDS)
+        .union(one_per_ring.select("edge.*"))
+        .union(contacts.select("a.*").select(*ENDS))
     )
-    points = probes.unionByName(places.select("x", "y", "events"))
+    probes = _probe_points(probed).withColumn("events", F.lit(0))
+    points = materialise(places.select(*probes.columns).union(probes))
     shared = (
         ShapeIndex(shapes)
         .locate(points, "x", "y", "inner")
@@ -97,7 +119,7 @@ def find_overlaps(boundaries: DataFrame, places: DataFrame) -> DataFrame:
         .where("size(codes) > 1")
         .selectExpr(_pairs_of("codes"), "events")
     )
-    evidence = shared.unionByName(crossed.where("a < b"))
+    evidence = shared.union(crossed.where("a < b"))
     return evidence.groupBy("a", "b").agg(F.sum("events")).toDF(*PAIR, "shared_events")
 
 
@@ -111,16 +133,20 @@ def measure_districts(boundaries: DataFrame) -> DataFrame:
         "*", "((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2 AS triangle"
     )
     per_ring = triangles.groupBy("adm2_pcode", "polygon_no", "ring_no").agg(
-        F.expr("sum(triangle) AS signed_area"),
-        F.expr("sum(triangle * (x0 + x1 + x2) / 3) AS moment_x"),
-        F.expr("sum(triangle * (y0 + y1 + y2) / 3) AS moment_y"),
+        *named(
+            signed_area="sum(triangle)",
+            moment_x="sum(triangle * (x0 + x1 + x2) / 3)",
+            moment_y="sum(triangle * (y0 + y1 + y2) / 3)",
+        )
     )
     # Shells add and holes subtract, whichever way they are drawn.
     signed = per_ring.selectExpr("*", "signum(signed_area) * if(ring_no = 1, 1, -1) AS sense")
     return signed.groupBy("adm2_pcode").agg(
-        F.expr("sum(sense * signed_area) AS area"),
-        F.expr("try_divide(sum(sense * moment_x), sum(sense * signed_area)) AS centre_long"),
-        F.expr("try_divide(sum(sense * moment_y), sum(sense * signed_area)) AS centre_lat"),
+        *named(
+            area="sum(sense * signed_area)",
+            centre_long="try_divide(sum(sense * moment_x), sum(sense * signed_area))",
+            centre_lat="try_divide(sum(sense * moment_y), sum(sense * signed_area))",
+        )
     )
 
 

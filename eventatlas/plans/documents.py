@@ -7,14 +7,14 @@ areas, never on the number of events.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from eventatlas.config import PERIOD_DAYS
 from eventatlas.functions.dates import date_array, date_label, date_literal, iso_label
 from eventatlas.functions.nesting import keyed_map, ordered_array
-from eventatlas.functions.numbers import round_half_even, total
+from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.plans.periods import latest_date
 from eventatlas.plans.scoring import (
     DISTRICT,
@@ -27,17 +27,13 @@ from eventatlas.plans.series import total_nation
 from eventatlas.sources import schemas
 from eventatlas.sources.workspace import materialise
 
-# How the dashboard draws every line.
-LINE_STYLE = {"backgroundColor": "transparent", "borderWidth": 1.5, "pointRadius": 0, "tension": 0.3}
+# A chart line: its label, values and colour, and how the dashboard draws every line.
+LINE = """struct(label, data, border_color AS borderColor, 'transparent' AS backgroundColor,
+                 1.5D AS borderWidth, 0 AS pointRadius, 0.3D AS tension)"""
 
-# Fields of a map lookup entry and the comparison columns behind them.
-LOOKUP_FIELDS = {
-    "curr": "curr_intensity",
-    "prev": "prev_intensity",
-    "change": "intensity_change",
-    "currEv": "curr_events",
-    "prevEv": "prev_events",
-}
+# What the map knows about one area.
+LOOKUP_ENTRY = """struct(curr_intensity AS curr, prev_intensity AS prev, intensity_change AS change,
+                         curr_events AS currEv, prev_events AS prevEv)"""
 
 _SERIES = schemas.schema(
     label=schemas.TEXT, data=ArrayType(schemas.DOUBLE), borderColor=schemas.TEXT
@@ -55,10 +51,10 @@ def summarise_headlines(
     """
     provinces = index.groupBy("province_name").agg(F.sum("total_intensity").alias("intensity"))
     weeks = total_nation(index).agg(
-        total("events").alias("total_events"),
+        *totals(total_events="events"),
         # Rounding first keeps a sum such as 41.999999999 from being cut to 41.
-        round_half_even(total("intensity"), 2).cast("long").alias("total_intensity"),
-        round_half_even(F.avg("intensity"), 2).alias("grand_mean"),
+        round_half_even("nvl(sum(intensity), 0)", 2).cast("long").alias("total_intensity"),
+        round_half_even("avg(intensity)", 2).alias("grand_mean"),
         F.count("*").alias("week_count"),
         iso_label(F.min("week")).alias("date_min"),
         iso_label(F.max("week")).alias("date_max"),
@@ -91,29 +87,27 @@ def weeks_document(spark: SparkSession, weeks: Sequence[date]) -> DataFrame:
 
 
 def array_document(
-    rows: DataFrame, element: Column, by: str, families: Sequence[str] = ()
+    rows: DataFrame, element: str, by: str, families: Sequence[str] = ()
 ) -> DataFrame:
     """An array of elements in the order of column `by`, or with `families` an object of arrays."""
     if not families:
         return rows.agg(ordered_array(element, by).alias("body"))
-    arrays = [
-        ordered_array(F.when(F.col("family") == family, element), by).alias(family)
-        for family in families
-    ]
-    return rows.agg(F.struct(*arrays).alias("body"))
+    slots = {
+        f"slot_{position}": F.when(F.col("family") == family, F.expr(element))
+        for position, family in enumerate(families)
+    }
+    arrays = rows.withColumns(slots).agg(*(ordered_array(slot, by) for slot in slots))
+    return arrays.toDF(*families).selectExpr("struct(*) AS body")
 
 
 def series_document(series: DataFrame, families: Sequence[str] = ()) -> DataFrame:
     """The result of `top_series` as chart lines in rank order."""
-    style = [F.lit(value).alias(name) for name, value in LINE_STYLE.items()]
-    line = F.struct("label", "data", F.col("border_color").alias("borderColor"), *style)
-    return array_document(series, line, "rank", families)
+    return array_document(series, LINE, "rank", families)
 
 
 def lookup_document(comparison: DataFrame) -> DataFrame:
     """A period comparison as one object keyed by area code."""
-    entry = F.struct(*(F.col(source).alias(name) for name, source in LOOKUP_FIELDS.items()))
-    return comparison.agg(keyed_map("pcode", entry).alias("body"))
+    return comparison.agg(keyed_map("pcode", LOOKUP_ENTRY).alias("body"))
 
 
 def parse_records(documents: DataFrame, record: StructType) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from eventatlas.config import PERIOD_DAYS, RECENT_DAYS
 from eventatlas.functions.dates import date_literal
 from eventatlas.functions.events import trend
-from eventatlas.functions.numbers import round_half_even, total
+from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.operators.ranking import top_k
 from eventatlas.plans.scoring import load_scored, summarise_districts, tally
+from eventatlas.session import spread_by
 from eventatlas.sources import schemas
 
 TOP_DISTRICTS = 25
@@ -54,29 +55,29 @@ def period_totals(
     `curr` is the `days` ending on `latest`, `prev` the `days` before those and `week` the last
     `recent_days`. Keys without a row in any of them are left out.
     """
-    day, last = F.col("event_date"), date_literal(latest)
-
-    def within(length: int, ago: int = 0) -> Column:
-        return (day > F.date_sub(last, ago + length)) & (day <= F.date_sub(last, ago))
-
-    periods = {"curr": within(days), "prev": within(days, ago=days), "week": within(recent_days)}
-    sums = [
-        total(F.when(in_period, F.col(measure))).alias(f"{period}_{measure}")
+    periods = {
+        "curr": f"age < {days}",
+        "prev": f"age >= {days} AND age < {2 * days}",
+        "week": f"age < {recent_days}",
+    }
+    sums = {
+        f"{period}_{measure}": f"if({in_period}, {measure}, NULL)"
         for period, in_period in periods.items()
         for measure in ("intensity", "events")
-    ]
-    return tallies.where(within(max(2 * days, recent_days))).groupBy(*keys).agg(*sums)
+    }
+    day, last = F.col("event_date"), date_literal(latest)
+    recent = tallies.where((day > F.date_sub(last, max(2 * days, recent_days))) & (day <= last))
+    return recent.withColumn("age", F.datediff(last, day)).groupBy(*keys).agg(*totals(**sums))
 
 
-def with_comparison(totals: DataFrame) -> DataFrame:
+def with_comparison(sums: DataFrame) -> DataFrame:
     """Round both periods' intensities, and add `intensity_change` and `trend`.
 
     The change comes from the unrounded sums, the trend from the rounded ones that readers see.
     """
-    change = F.col("curr_intensity") - F.col("prev_intensity")
-    rounded = totals.withColumns(
+    rounded = sums.withColumns(
         {
-            "intensity_change": round_half_even(change, 2),
+            "intensity_change": round_half_even("curr_intensity - prev_intensity", 2),
             "curr_intensity": round_half_even("curr_intensity", 2),
             "prev_intensity": round_half_even("prev_intensity", 2),
         }
@@ -88,8 +89,8 @@ def compare_periods(
     tallies: DataFrame, latest: date | None, within: Sequence[str] = (), days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Current against previous period for each area code, optionally within further keys."""
-    totals = period_totals(tallies, [*within, "pcode"], latest, days)
-    return with_comparison(totals).select(*within, *schemas.PERIOD_COMPARISON.names)
+    sums = period_totals(tallies, [*within, "pcode"], latest, days)
+    return with_comparison(sums).select(*within, *schemas.PERIOD_COMPARISON.names)
 
 
 def tabulate_districts(summary: DataFrame, periods: DataFrame) -> DataFrame:
@@ -98,13 +99,12 @@ def tabulate_districts(summary: DataFrame, periods: DataFrame) -> DataFrame:
     joined = summary.join(periods.select("pcode", *figures), "pcode", "left").fillna(0, figures)
     # One row per district, so the ranking stays small however many events there are.
     rank = F.row_number().over(Window.orderBy(F.desc("total_intensity"), *TIE_BREAK))
-    shown = {
-        name: round_half_even(round_half_even(name, 2), 1)
-        for name in DISTRICT_TABLE.names
-        if name.endswith("_intensity")
-    }
-    ranked = with_comparison(joined).withColumn("rank", rank)
-    return ranked.withColumns(shown).select("rank", *DISTRICT_TABLE.names)
+    ranked = with_comparison(joined).withColumns(
+        {"rank": rank, "week_intensity": round_half_even("week_intensity", 2)}
+    )
+    intensities = [name for name in DISTRICT_TABLE.names if name.endswith("_intensity")]
+    shown = ranked.withColumns({name: round_half_even(name, 1) for name in intensities})
+    return shown.select("rank", *DISTRICT_TABLE.names)
 
 
 def rank_districts(summary: DataFrame, k: int = TOP_DISTRICTS) -> DataFrame:
@@ -142,7 +142,7 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """The comparison and trend of each area as of every day that has two full periods behind it.
 
     Each day with rows is extended over the quiet days up to the area's next one, as long as it
-    stays in view. That gives one row per area and day without copying any day's sums sixty times.
+    stays in view. A period's sum is then the difference of two running totals.
     """
     earliest, latest = tallies.agg(F.min("event_date"), F.max("event_date")).first()
     reach = 2 * days - 1
@@ -151,7 +151,7 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     next_day = F.lead("event_date").over(Window.partitionBy("pcode").orderBy("event_date"))
     until = F.least(F.date_sub(next_day, 1), F.date_add("event_date", reach), date_literal(latest))
     calendar = (
-        tally(tallies, "pcode", "event_date")
+        spread_by(tally(tallies, "pcode", "event_date"), "pcode")
         .withColumn("until", until)
         .withColumn("as_of", F.explode(F.sequence("event_date", "until")))
         .selectExpr(
@@ -162,16 +162,18 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
             "if(as_of = event_date, events, 0) AS events",
         )
     )
-    by_day = Window.partitionBy("pcode").orderBy("day_no")
-    frames = {"curr": by_day.rangeBetween(1 - days, 0), "prev": by_day.rangeBetween(-reach, -days)}
-    totals = calendar.withColumns(
-        {
-            f"{period}_{measure}": F.coalesce(F.sum(measure).over(frame), F.lit(0))
-            for period, frame in frames.items()
-            for measure in ("intensity", "events")
-        }
-    )
-    complete = totals.where(F.col("as_of") >= date_literal(first_as_of))
+
+    def running(measure: str, ago: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {ago} PRECEDING"
+        return f"nvl(sum({measure}) OVER (PARTITION BY pcode ORDER BY day_no {frame}), 0)"
+
+    sums = [
+        f"{running(measure, ago)} - {running(measure, ago + days)} AS {period}_{measure}"
+        for period, ago in (("curr", 0), ("prev", days))
+        for measure in ("intensity", "events")
+    ]
+    summed = calendar.selectExpr("as_of", "pcode", *sums)
+    complete = summed.where(F.col("as_of") >= date_literal(first_as_of))
     return with_comparison(complete).select("as_of", "pcode", *PERIOD_FIGURES, "trend")
 
 

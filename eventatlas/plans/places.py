@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import SNAPSHOT
-from eventatlas.functions.events import LAT, LONG, in_box, intensity
-from eventatlas.functions.numbers import round_half_even, total
+from eventatlas.functions.events import INTENSITY, LAT, LONG, in_box
+from eventatlas.functions.numbers import named, round_half_even, totals
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.operators.lookup import Lookup
 from eventatlas.operators.nearest import nearest_shape
@@ -38,7 +38,7 @@ def total_on_grids(events: DataFrame, sizes: Sequence[float] = HEATMAP_CELL_SIZE
         "cell_size",
         F.expr(f"int(floor({LONG} / cell_size)) AS cell_x"),
         F.expr(f"int(floor({LAT} / cell_size)) AS cell_y"),
-    ).agg(F.count(intensity()).alias("event_count"), total(intensity()).alias("total_intensity"))
+    ).agg(*named(event_count=f"count({INTENSITY})"), *totals(total_intensity=INTENSITY))
 
 
 def find_dominant_places(scored: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def find_dominant_places(scored: DataFrame) -> DataFrame:
 def suggest_districts(located: DataFrame, boundaries: DataFrame) -> DataFrame:
     """For each place that no district contains, the nearest district and its distance."""
     shapes = boundaries.select("adm2_pcode", "geom")
-    strays = ShapeIndex(shapes).locate(count_places(located).drop("id"), "x", "y", "anti")
+    places = materialise(count_places(located).drop("id"))
+    strays = ShapeIndex(shapes).locate(places, "x", "y", "anti")
     return nearest_shape(strays, shapes, "adm2_pcode").select(
         F.col("y").alias(LAT),
         F.col("x").alias(LONG),
@@ -94,7 +95,7 @@ def find_hotspots(
 
 
 def link_chains(events: DataFrame, reach: float = CHAIN_REACH) -> DataFrame:
-    """Chains of deduplicated events that share a code and lie near each other, a day apart at most."""
+    """Chains of deduplicated events that share a code, are near, and at most a day apart."""
     points = events.selectExpr(
         "event_id AS id",
         f"{LONG} AS x",

@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import Scope
 from eventatlas.functions.dates import try_parse_date_key, utc_date, week_start
-from eventatlas.functions.events import LAT, LONG, has_coordinates, in_box, intensity
-from eventatlas.functions.numbers import is_number, round_half_even, total
+from eventatlas.functions.events import INTENSITY, LAT, LONG, has_coordinates, in_box
+from eventatlas.functions.numbers import nan_to_null, round_half_even, totals
 from eventatlas.operators.ranking import number_texts
 from eventatlas.plans.scoring import index_provinces, load_scored
 from eventatlas.sources import schemas
 from eventatlas.sources.tables import load
 
+STATISTICS = {
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "minimum": "min({})",
+    "q25": "percentile({}, 0.25)",
+    "q50": "percentile({}, 0.5)",
+    "q75": "percentile({}, 0.75)",
+    "maximum": "max({})",
+}
+
 
 def missing_values(rows: DataFrame) -> Column:
     """An aggregate that maps each column's lower-case name to its number of nulls and NaNs."""
     counts = [
-        F.count_if(~is_number(name) if kind == "double" else F.isnull(name))
+        F.count_if(F.isnull(nan_to_null(name) if kind == "double" else name))
         for name, kind in rows.dtypes
     ]
     return F.map_from_arrays(F.lit([name.lower() for name in rows.columns]), F.array(*counts))
@@ -44,21 +54,10 @@ def statistics(measures: Sequence[str]) -> Column:
     """
 
     def describe(measure: str) -> Column:
-        quartiles = F.expr(f"percentile({measure}, array(0.25, 0.5, 0.75))")
-        figures = {
-            "mean": F.avg(measure),
-            "std": F.stddev_samp(measure),
-            "minimum": F.min(measure),
-            "q25": quartiles[0],
-            "q50": quartiles[1],
-            "q75": quartiles[2],
-            "maximum": F.max(measure),
-        }
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n"),
-            *(round_half_even(figure, 3).alias(name) for name, figure in figures.items()),
-        )
+        fields = [F.lit("measure"), F.lit(measure), F.lit("n"), F.count(measure)]
+        for name, figure in STATISTICS.items():
+            fields += [F.lit(name), round_half_even(figure.format(measure), 3)]
+        return F.named_struct(*fields)
 
     return F.array(*map(describe, measures))
 
@@ -78,7 +77,7 @@ def measure_coverage(feed: DataFrame) -> DataFrame:
     return days.groupBy("country").agg(
         F.sum("deliveries").alias("row_count"),
         F.sum("events").alias("distinct_events"),
-        total(F.when(F.isnull("day"), F.col("deliveries"))).alias("invalid_dates"),
+        *totals(invalid_dates="if(day IS NULL, deliveries, 0)"),
         F.min("day").alias("earliest"),
         F.max("day").alias("latest"),
         F.datediff(F.max("day"), F.min("day")).alias("span_days"),
@@ -113,9 +112,10 @@ def faults(scope: Scope) -> Column:
         "no_coordinates": ~located,
         "off_globe": located & ((F.abs(LAT) > 90) | (F.abs(LONG) > 180)),
         "outside_box": located & monitored & ~in_box(scope.box),
-        "unscored": intensity().isNull(),
+        "unscored": F.expr(INTENSITY).isNull(),
     }
-    return F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
+    verdicts = [F.when(failed, name).otherwise("") for name, failed in checks.items()]
+    return F.array_remove(F.array(*verdicts), "")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

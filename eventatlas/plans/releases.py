@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventatlas.functions.events import LAT, LONG, has_coordinates
 from eventatlas.functions.geometry import edge_scale
 from eventatlas.operators.containment import ShapeIndex
-from eventatlas.operators.edges import crossing_edges, upward_edges
+from eventatlas.operators.edges import CROSS, meeting_edges, upward_edges
 from eventatlas.sources.archives import decode_archives, read_archives
 from eventatlas.sources.tables import load, table_path
 from eventatlas.sources.workspace import materialise
@@ -80,7 +80,7 @@ def find_defects(records: DataFrame) -> DataFrame:
         )
     )
     edges = upward_edges(records.select(*RECORD, "scale", "geom"))
-    crossings = crossing_edges(edges, F.col("scale") * CROSSING_CELL_EDGES, RECORD)
+    crossings = meeting_edges(edges, CROSS, F.col("scale") * CROSSING_CELL_EDGES, RECORD)
     crossed = crossings.groupBy(*RECORD).agg(F.lit(True).alias("self_crossing"))
 
     # Geometry is reduced to flags before the records are shuffled.
@@ -91,7 +91,7 @@ def find_defects(records: DataFrame) -> DataFrame:
         "geom IS NULL AS no_geometry",
         "adm2_pcode IS NULL AS no_code",
         "adm2_en IS NULL AS no_name",
-        """exists(flatten(geom), ring -> size(ring) < 4 OR get(ring, 0) != get(ring, size(ring) - 1))
+        """exists(flatten(geom), ring -> size(ring) < 4 OR get(ring, 0) != try_element_at(ring, -1))
            AS open_ring""",
         """exists(flatten(geom), ring -> size(filter(ring, (p, i) -> p = get(ring, i + 1))) > 0)
            AS repeated_point""",

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import UNKNOWN_CODE, UNKNOWN_NAME
-from eventatlas.functions.dates import date_key, date_label, week_start
-from eventatlas.functions.events import family, intensity
-from eventatlas.functions.numbers import nan_to_null, round_half_even, total
+from eventatlas.functions.dates import date_key, date_label
+from eventatlas.functions.events import FAMILY, INTENSITY, SCALE
+from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.sources import schemas
 from eventatlas.sources.tables import load
 
@@ -24,27 +24,24 @@ def score(events: DataFrame) -> DataFrame:
     An event that lacks its mentions or its scale has no intensity and is not counted, but it
     still makes its week and its area appear in results.
     """
-    scale = nan_to_null("goldsteinscale")
-    value = intensity()
-    return events.withColumns(
-        {
-            "week": week_start("event_date"),
-            "family": family(),
-            "pcode": F.coalesce("adm2_pcode", F.lit(UNKNOWN_CODE)),
-            "district_name": F.coalesce("adm2_en", F.lit(UNKNOWN_NAME)),
-            "province_name": F.coalesce("adm1_en", F.lit(UNKNOWN_NAME)),
-            "intensity": value,
-            "events": value.isNotNull().cast("long"),
-            "scale_sum": scale,
-            "scale_count": scale.isNotNull().cast("long"),
-        }
+    return events.selectExpr(
+        "*",
+        "trunc(event_date, 'week') AS week",
+        f"{FAMILY} AS family",
+        f"coalesce(adm2_pcode, '{UNKNOWN_CODE}') AS pcode",
+        f"coalesce(adm2_en, '{UNKNOWN_NAME}') AS district_name",
+        f"coalesce(adm1_en, '{UNKNOWN_NAME}') AS province_name",
+        f"{INTENSITY} AS intensity",
+        f"bigint({INTENSITY} IS NOT NULL) AS events",
+        f"{SCALE} AS scale_sum",
+        f"bigint({SCALE} IS NOT NULL) AS scale_count",
     )
 
 
 def tally(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up, per key, the tally columns that are present. Spark prunes those left unused."""
-    present = [name for name in schemas.TALLY.names if name in tallies.columns]
-    return tallies.groupBy(*keys).agg(*(total(name).alias(name) for name in present))
+    present = {name: name for name in schemas.TALLY.names if name in tallies.columns}
+    return tallies.groupBy(*keys).agg(*totals(**present))
 
 
 def with_index_measures(tallies: DataFrame) -> DataFrame:
@@ -53,8 +50,8 @@ def with_index_measures(tallies: DataFrame) -> DataFrame:
         {
             "total_intensity": round_half_even("intensity", 2),
             "event_count": F.col("events"),
-            "mean_goldstein": round_half_even(F.try_divide("scale_sum", "scale_count"), 3),
-            "intensity_per_event": round_half_even(F.try_divide("intensity", "events"), 3),
+            "mean_goldstein": round_half_even("try_divide(scale_sum, scale_count)", 3),
+            "intensity_per_event": round_half_even("try_divide(intensity, events)", 3),
         }
     )
 

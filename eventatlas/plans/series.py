@@ -8,7 +8,7 @@ partition are only taken over one row per week.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.config import FAMILIES, ROLLING_WEEKS
@@ -16,7 +16,6 @@ from eventatlas.functions.dates import date_array
 from eventatlas.functions.nesting import keyed_map
 from eventatlas.functions.numbers import rolling_mean, round_half_even
 from eventatlas.operators.ranking import top_k
-from eventatlas.plans.periods import TOP_DISTRICTS
 from eventatlas.plans.scoring import index_provinces, load_scored, tally
 
 TOP_PROVINCES = 8
@@ -40,10 +39,8 @@ def fill_weeks(tallies: DataFrame, keys: Sequence[str], weeks: Sequence[date]) -
 
     `week_no` is the position in `weeks`, from 0.
     """
-    figures = F.struct("intensity", "events")
-    histories = (
-        tally(tallies, *keys, "week").groupBy(*keys).agg(keyed_map("week", figures).alias("seen"))
-    )
+    seen = keyed_map("week", "struct(intensity, events)").alias("seen")
+    histories = tally(tallies, *keys, "week").groupBy(*keys).agg(seen)
     return (
         histories.select(*keys, "seen", F.posexplode(date_array(weeks)).alias("week_no", "week"))
         .withColumn("figures", F.try_element_at("seen", "week"))
@@ -58,9 +55,9 @@ def fill_weeks(tallies: DataFrame, keys: Sequence[str], weeks: Sequence[date]) -
 
 
 def total_nation(index: DataFrame) -> DataFrame:
-    """The weekly province index added up per week, so that the nation equals its published parts."""
+    """The weekly province index added up per week, so the nation equals its published parts."""
     return index.groupBy("week").agg(
-        round_half_even(F.sum("total_intensity"), 2).alias("intensity"),
+        round_half_even("sum(total_intensity)", 2).alias("intensity"),
         F.sum("event_count").alias("events"),
     )
 
@@ -68,9 +65,8 @@ def total_nation(index: DataFrame) -> DataFrame:
 def smooth_nation(index: DataFrame, span: int = ROLLING_WEEKS) -> DataFrame:
     """National intensity with a rounded rolling mean that starts in the first week."""
     mean = rolling_mean("intensity", Window.orderBy("week"), span)
-    return total_nation(index).select(
-        "week", "intensity", round_half_even(mean, 2).alias("rolling4")
-    )
+    smoothed = total_nation(index).withColumn("mean", mean)
+    return smoothed.select("week", "intensity", round_half_even("mean", 2).alias("rolling4"))
 
 
 def chart_nation(index: DataFrame, span: int = ROLLING_WEEKS) -> DataFrame:
@@ -100,19 +96,12 @@ def smooth_families(
     )
     rows = tallies.where(F.col("family").isin(*families)).select(*zeros.columns)
     series = Window.partitionBy("family").orderBy("week")
-    return tally(rows.unionByName(zeros), "family", "week").select(
-        "family",
-        "week",
-        "events",
-        round_half_even("intensity", 2).alias("intensity"),
-        round_half_even(rolling_mean("events", series, span), 2).alias("rolling4_count"),
-        round_half_even(rolling_mean("intensity", series, span), 2).alias("rolling4_intens"),
+    means = {"rolling4_count": "events", "rolling4_intens": "intensity"}
+    smoothed = tally(rows.unionByName(zeros), "family", "week").withColumns(
+        {name: rolling_mean(measure, series, span) for name, measure in means.items()}
     )
-
-
-def _colour(rank: str) -> Column:
-    palette = F.split(F.lit(" ".join(PALETTE)), " ")
-    return F.get(palette, (F.col(rank) - 1) % len(PALETTE))
+    rounded = {name: round_half_even(name, 2) for name in ("intensity", *means)}
+    return smoothed.withColumns(rounded).select("family", "week", "events", *rounded)
 
 
 def top_series(
@@ -129,16 +118,17 @@ def top_series(
     order in which doubles were added cannot break a tie.
     """
     value = round_half_even({"count": "events", "intensity": "intensity"}[measure], 2)
-    weekly = tally(tallies, *within, F.col(label).alias("label"), "week")
-    histories = weekly.groupBy(*within, "label").agg(
-        round_half_even(F.sum(value), 2).alias("total"), keyed_map("week", value).alias("seen")
-    )
-    winners = top_k(histories, k, [F.desc("total"), "label"], within)
-    data = F.transform(
-        date_array(weeks), lambda week: F.coalesce(F.try_element_at("seen", week), F.lit(0.0))
+    weekly = tally(tallies, *within, label, "week").withColumn("value", value)
+    histories = weekly.groupBy(*within, label).agg(
+        round_half_even("sum(value)", 2).alias("total"), keyed_map("week", "value").alias("seen")
     )
-    return winners.select(
-        *within, "rank", "label", data.alias("data"), _colour("rank").alias("border_color")
+    winners = top_k(histories, k, [F.desc("total"), label], within)
+    return winners.withColumn("weeks", date_array(weeks)).selectExpr(
+        *within,
+        "rank",
+        f"{label} AS label",
+        "transform(weeks, week -> coalesce(try_element_at(seen, week), 0)) AS data",
+        f"array{tuple(PALETTE)}[(rank - 1) % {len(PALETTE)}] AS border_color",
     )
 
 

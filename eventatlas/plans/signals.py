@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import ASSAULT, FIGHT, PROTEST, ROLLING_WEEKS, SNAPSHOT, Scope
 from eventatlas.functions.dates import date_array, key_of, try_parse_date_key, week_start
-from eventatlas.functions.events import has_coordinates, in_families, intensity
-from eventatlas.functions.numbers import rolling_mean, total
+from eventatlas.functions.events import INTENSITY, has_coordinates, in_families
+from eventatlas.functions.numbers import rolling_mean, totals
 from eventatlas.operators.ranking import keep_best
 from eventatlas.plans.cleaning import SAME_EVENT, report_merit
 from eventatlas.plans.scoring import index_provinces, load_scored, tally
@@ -136,7 +136,7 @@ def trace_escalation(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def index_countries(feed: DataFrame, scope: Scope, span: int = ROLLING_WEEKS) -> DataFrame:
-    """The deduplicated weekly series of every country. Only the scope's families and dates apply."""
+    """The deduplicated weekly series of every country, for the scope's families and dates."""
     reports = feed.where(
         F.isnotnull("actiongeo_countrycode")
         & in_families(scope.families)
@@ -147,14 +147,14 @@ def index_countries(feed: DataFrame, scope: Scope, span: int = ROLLING_WEEKS) ->
         *SAME_EVENT,
         "event_id",
         "numsources",
-        intensity().alias("intensity"),
+        F.expr(INTENSITY).alias("intensity"),
     )
     weekly = (
         keep_best(reports, ["country", *SAME_EVENT], report_merit())
         .withColumn("week", week_start(try_parse_date_key("sqldate")))
         .where(F.isnotnull("week"))
         .groupBy("country", "week")
-        .agg(F.count("intensity").alias("events"), total("intensity").alias("intensity"))
+        .agg(F.count("intensity").alias("events"), *totals(intensity="intensity"))
     )
     series = Window.partitionBy("country").orderBy("week")
     return weekly.withColumn("rolling4", rolling_mean("intensity", series, span))

@@ -1,5 +1,5 @@
 -- The feed with NaN as null, its dates parsed, and the tests that extraction and cleaning apply.
--- It asks isfinite, because DuckDB can answer isnan with false for a NaN that it reads from Parquet.
+-- It asks isfinite, because DuckDB can answer isnan with false for a NaN read from Parquet.
 SELECT * REPLACE (if(isfinite(actiongeo_lat), actiongeo_lat, NULL) AS actiongeo_lat,
                   if(isfinite(actiongeo_long), actiongeo_long, NULL) AS actiongeo_long,
                   if(isfinite(goldsteinscale), goldsteinscale, NULL) AS goldsteinscale,

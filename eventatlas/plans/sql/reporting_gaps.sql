@@ -4,7 +4,8 @@ WITH calendar AS (
     FROM scored_events
 ), silent AS (
     SELECT province_name, event_date,
-           event_date - row_number() OVER (PARTITION BY province_name ORDER BY event_date)::INT AS run
+           event_date - row_number() OVER (PARTITION BY province_name ORDER BY event_date)::INT
+               AS run
     FROM (SELECT province_name, unnest((SELECT days FROM calendar)) AS event_date
           FROM (SELECT DISTINCT province_name FROM scored_events))
     ANTI JOIN scored_events USING (province_name, event_date)

@@ -1,11 +1,11 @@
-"""A Spark session with the settings that suit these jobs, and concurrent actions on it."""
+"""A Spark session with the settings that suit these jobs, and ways to keep its cores busy."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
 
@@ -32,6 +32,14 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows that are small in bytes but costly to process over all cores.
+
+    Adaptive execution sizes tasks by bytes alone, and would merge them into one or two.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at the same time, as none of them fills a cluster alone.
 

@@ -24,7 +24,8 @@ def read_archives(spark: SparkSession, location: str, layer: str | None = None)
     was released. Any other is its own territory, released on the day it was last changed.
     """
     if layer is None:
-        return spread_over_cores(read_table(spark, location, schemas.BOUNDARY_ARCHIVES), "archive_id")
+        table = read_table(spark, location, schemas.BOUNDARY_ARCHIVES)
+        return spread_over_cores(table, "archive_id")
     files = spark.read.format("binaryFile").load(
         location, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )

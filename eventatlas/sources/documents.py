@@ -3,16 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.session import side_by_side
 from eventatlas.sources.files import Folder, join
 
-
-def as_json(value: Column | str) -> Column:
-    """Compact JSON with null fields kept and non-ASCII characters unescaped."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+# Compact JSON with null fields kept and non-ASCII characters unescaped.
+_AS_JSON = "to_json(body, map('ignoreNullFields', 'false'))"
 
 
 def write_documents(spark: SparkSession, documents: Mapping[str, DataFrame], output: str) -> None:
@@ -25,8 +23,8 @@ def write_documents(spark: SparkSession, documents: Mapping[str, DataFrame], out
     with folder.staging() as staging:
 
         def stage(name: str) -> None:
-            document = documents[name]
-            document.select(as_json(*document.columns)).write.text(join(output, staging, name))
+            text = documents[name].toDF("body").selectExpr(_AS_JSON)
+            text.write.text(join(output, staging, name))
 
         side_by_side(spark, [partial(stage, name) for name in documents])
         for name in documents:

@@ -55,7 +55,7 @@ class Folder:
         self.rename(draft, name, replace)
 
     def rename(self, source: str, target: str, replace: bool = True) -> None:
-        """Give a finished file its final name. Without `replace`, an existing target is an error."""
+        """Give a finished file its final name. Without `replace`, an existing target fails."""
         kind = self._hadoop.Options.Rename
         options = self._gateway.new_array(kind, 1)
         options[0] = kind.OVERWRITE if replace else kind.NONE

@@ -35,7 +35,7 @@ def feature_collection(feature: str, by: str) -> list[Column]:
     """The aggregate columns of a FeatureCollection, its features in the order of column `by`."""
     return [
         F.lit("FeatureCollection").alias("type"),
-        ordered_array(F.col(feature), by).alias("features"),
+        ordered_array(feature, by).alias("features"),
     ]
 
 

@@ -3,7 +3,6 @@
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventatlas.sources import schemas
@@ -57,9 +56,9 @@ def read_checked(spark: SparkSession, location: str, schema: StructType) -> Data
     return table
 
 
-def write_table(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
+def write_table(rows: DataFrame, path: str, **figures: Column | str) -> dict[str, Any]:
     """Replace a Parquet table. Returns its `row_count` and any other aggregates asked for."""
-    observed, observation = observe(rows, row_count=F.count("*"), **figures)
+    observed, observation = observe(rows, row_count="count(*)", **figures)
     observed.write.mode("overwrite").parquet(path)
     return observation.get
 

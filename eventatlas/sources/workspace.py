@@ -8,6 +8,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from eventatlas.sources.files import join
 
@@ -42,18 +43,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observe(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action computes on the side.
+def observe(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, Observation]:
+    """Attach aggregates, as columns or SQL, that the next action computes on the side.
 
     Use it as the last step before the action. There each partition counts exactly once, whatever
     is retried, and adaptive execution cannot prune the step away.
     """
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
+    named = [
+        F.expr(f"{figure} AS `{name}`") if isinstance(figure, str) else figure.alias(name)
+        for name, figure in figures.items()
+    ]
     return rows.observe(observation, *named), observation
 
 
-def materialise_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_with(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, dict[str, Any]]:
     """`materialise`, and in the same pass compute small aggregates of the rows."""
     observed, observation = observe(rows, **figures)
     return materialise(observed), observation.get

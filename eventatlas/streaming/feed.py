@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import SNAPSHOT, Scope
 from eventatlas.functions.dates import try_parse_date_key, utc_date
-from eventatlas.functions.events import has_coordinates, intensity
+from eventatlas.functions.events import INTENSITY, has_coordinates
 from eventatlas.jobs.updates import clean_table, merge_reports, raw_table
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.plans.cleaning import extract, load_districts
@@ -46,7 +46,7 @@ def keep_feed_health(feed: DataFrame, path: str) -> LiveTable:
     daily = feed.groupBy(arrival.alias("arrival_date")).agg(
         F.count("*").alias("row_count"),
         F.count_if(~has_coordinates()).alias("no_coordinates"),
-        F.count_if(intensity().isNull()).alias("unscored"),
+        F.count_if(F.expr(INTENSITY).isNull()).alias("unscored"),
         F.count_if(day.isNull()).alias("invalid_dates"),
         F.count_if(F.datediff(arrival, day) > LATE_AFTER_DAYS).alias("late_rows"),
     )
@@ -62,7 +62,8 @@ def stream_extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the whole feed has been streamed into it."""
-    feed, districts = replay(spark, data_dir, "news_events"), load_districts(spark, data_dir)
+    feed = replay(spark, data_dir, "news_events")
+    districts = load_districts(spark, data_dir, keep=True)
     return keep_clean_events(feed, new_work_folder(spark, "clean"), SNAPSHOT, districts).catch_up()
 
 

@@ -129,7 +129,8 @@ def keep_episodes(events: DataFrame, path: str, gap_days: int = EPISODE_GAP_DAYS
         table.commit(join_episodes(fragments, gap_days), years, {LAST_BATCH: number})
 
     tagged = score(events.where(F.isnotnull("adm2_pcode")))
-    return LiveTable(tagged.select("adm2_pcode", "event_date", "intensity", "events"), table, extend)
+    stream = tagged.select("adm2_pcode", "event_date", "intensity", "events")
+    return LiveTable(stream, table, extend)
 
 
 def stream_weekly_province_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from eventatlas.sources.workspace import new_work_folder
 CHECKPOINT = "_checkpoint"
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,9 +36,18 @@ class LiveTable:
         """Start the stream. It stops once it has caught up, unless `every` gives an interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.apply).start(
-            checkpointLocation=join(self.table.path, CHECKPOINT)
-        )
+        # A stream copies the settings at its start, and commits a state file per shuffle partition
+        # in every batch. The state here is small, so more partitions than cores only cost time.
+        spark = self.stream.sparkSession
+        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        if self.output_mode == "update":
+            cores = spark.sparkContext.defaultParallelism
+            spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), cores))
+        try:
+            checkpoint = join(self.table.path, CHECKPOINT)
+            return writer.foreachBatch(self.apply).start(checkpointLocation=checkpoint)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived so far and return the table."""

@@ -1,4 +1,4 @@
-"""Slow, plain versions of the geometry and graph operators, which compare everything with everything."""
+"""Slow, plain versions of the geometry and graph operators, which compare all with all."""
 
 from fractions import Fraction
 from itertools import combinations, pairwise

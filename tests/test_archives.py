@@ -108,13 +108,14 @@ def test_a_folder_of_zip_files_is_ingested_and_exported(spark, tmp_path):
     (folder / "bare.zip").write_bytes(zipped([]))
     (folder / "broken.zip").write_bytes(b"made up for the test, not a ZIP file")
 
-    assert run_ingest(spark, str(folder), str(output), "*_adm2.shp") == {"records": 3, "rejected": 1}
+    arguments = (spark, str(folder), str(output), "*_adm2.shp")
+    assert run_ingest(*arguments) == {"records": 3, "rejected": 1}
     first = spark.read.parquet(str(output / outputs.BOUNDARIES)).where("feature_no = 1").first()
     assert (first.territory, first.released_on) == ("north", date(2024, 3, 1))
     assert first.geom == [[SHELL, LAKE], [ISLAND]]
 
     for _ in range(2):
-        assert run_export(spark, str(folder), str(output), "*_adm2.shp") == {"maps": 2, "rejected": 1}
+        assert run_export(*arguments) == {"maps": 2, "rejected": 1}
     files = (output / outputs.BOUNDARY_MAPS).glob("*/*.json")
     empty, full = sorted((file.read_text(encoding="utf-8") for file in files), key=len)
     assert json.loads(empty) == {"type": "FeatureCollection", "features": []}
@@ -244,7 +245,8 @@ def test_upsert_boundary_releases(spark, data_dir):
 
 
 def test_locate_events_worldwide(spark, data_dir, any_size):
-    shapes = [(row, brute.edges_of(row.geom)) for row in current_records(spark, data_dir) if row.geom]
+    records = current_records(spark, data_dir)
+    shapes = [(row, brute.edges_of(row.geom)) for row in records if row.geom]
     boxes = [(row, *edges[:, :2].min(axis=0), *edges[:, :2].max(axis=0)) for row, edges in shapes]
     expected = set()
     for event in read_rows(data_dir, "news_events"):

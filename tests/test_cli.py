@@ -34,7 +34,9 @@ def test_the_chain_runs_command_by_command(run, odd_dir):
     matrix = run("matrix --events OUT/clean_events --output OUT")
     assert len(matrix["provinces"]) == indexed["provinces"]
     run(f"prepare --events OUT/clean_events --weekly OUT/weekly_province {MAP} --output OUT/web")
-    published = run("publish --events OUT/clean_events --summaries OUT/web --output OUT/web --lookups")
+    published = run(
+        "publish --events OUT/clean_events --summaries OUT/web --output OUT/web --lookups"
+    )
     assert len(published["documents"]) == 16
     assert list(run(f"refresh {FEED} {MAP} --output OUT --only extract")) == ["extract"]
 

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from eventatlas.operators.containment import ShapeIndex
+from eventatlas.operators.lookup import BROADCAST_SETTING
 from tests.support import brute
 from tests.support.rows import assert_same_rows, rectangle, ring
 
@@ -40,7 +41,10 @@ def test_tangled_rings_match_brute_force_on_any_grid(spark, cell_size):
 
 def test_holes_islands_borders_and_overlaps(spark, any_size):
     shapes = {
-        "lakeland": [[rectangle(0, 0, 4, 4), rectangle(1, 1, 3, 3)], [rectangle(1.5, 1.5, 2.5, 2.5)]],
+        "lakeland": [
+            [rectangle(0, 0, 4, 4), rectangle(1, 1, 3, 3)],
+            [rectangle(1.5, 1.5, 2.5, 2.5)],
+        ],
         "neighbour": [[rectangle(4, 0, 6, 4)[::-1]]],
         "overlapping": [[rectangle(3, 3, 5, 5)]],
         "shapeless": None,
@@ -49,6 +53,12 @@ def test_holes_islands_borders_and_overlaps(spark, any_size):
     check(spark, shapes, lattice(-0.5, 6.5, 0.5) + [(3.5, 3.5)] * 200, 1)
 
 
+def test_many_distinct_points_are_joined_to_broadcast_pieces(spark, configure):
+    configure({BROADCAST_SETTING: "20000"})
+    shapes = {"wedge": [[ring((0, 0), (4, 1), (1, 4))]]}
+    check(spark, shapes, lattice(-1, 5, 0.125), 1)
+
+
 def test_a_finely_drawn_coast_is_cut_into_strips_without_loss(spark):
     turns = [2 * math.pi * n / 1500 for n in range(1500)]
     radii = [0.3 + 0.02 * math.sin(25 * turn) for turn in turns]
@@ -65,5 +75,6 @@ def test_coordinates_far_beyond_the_globe_stay_exact_and_cheap(spark):
 def test_missing_coordinates_match_nothing_and_open_rings_are_closed(spark):
     shapes = spark.createDataFrame([("open", [[rectangle(350, 350, 999, 999)[:-1]]])], SHAPES)
     points = [(1, 400.0, 400.0), (2, math.nan, 400.0), (3, 400.0, None), (4, 400.0, math.nan)]
-    located = ShapeIndex(shapes).locate(spark.createDataFrame(points, f"id int, {POINTS}"), "x", "y")
+    numbered = spark.createDataFrame(points, f"id int, {POINTS}")
+    located = ShapeIndex(shapes).locate(numbered, "x", "y")
     assert_same_rows(located.select("id", "name"), [(1, "open"), (2, None), (3, None), (4, None)])

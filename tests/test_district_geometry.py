@@ -63,11 +63,16 @@ def light_shapes(spark, data_dir):
 def test_the_nearest_shape_is_found_at_any_distance(spark, any_size):
     chance = random.Random(5)
     boundaries = [
-        district(f"{n}", [[wavy_ring(chance.uniform(-9, 9), chance.uniform(-9, 9), 1, 0.2, chance)]])
+        district(
+            f"{n}", [[wavy_ring(chance.uniform(-9, 9), chance.uniform(-9, 9), 1, 0.2, chance)]]
+        )
         for n in range(8)
     ]
-    boundaries += [district("W", [[rectangle(20, 0, 21, 40)]]), district("E", [[rectangle(23, 0, 24, 40)]])]
-    points = [(chance.gauss(0, far), chance.gauss(0, far)) for far in (3, 10, 90) for _ in range(60)]
+    boundaries.append(district("W", [[rectangle(20, 0, 21, 40)]]))
+    boundaries.append(district("E", [[rectangle(23, 0, 24, 40)]]))
+    points = [
+        (chance.gauss(0, far), chance.gauss(0, far)) for far in (3, 10, 90) for _ in range(60)
+    ]
     points += [(22.0, 20.0), (21.0, 40.0), (-180.0, -90.0), (5000.0, -7000.0)]
     found = nearest_shape(
         spark.createDataFrame(points, "x double, y double"),
@@ -80,7 +85,8 @@ def test_the_nearest_shape_is_found_at_any_distance(spark, any_size):
 
 
 def test_nearest_district_for_unmatched(spark, data_dir):
-    contained = {(r["actiongeo_lat"], r["actiongeo_long"]) for r in defined_rows(data_dir, "place_districts")}
+    matches = defined_rows(data_dir, "place_districts")
+    contained = {(row["actiongeo_lat"], row["actiongeo_long"]) for row in matches}
     strays = {}
     for row in defined_rows(data_dir, "feed_rows"):
         place = (row["actiongeo_lat"], row["actiongeo_long"])
@@ -113,7 +119,8 @@ def test_overlaps_match_exact_scan_lines(spark):
         if brute.overlap(a["geom"], b["geom"])
     ]
     nowhere = spark.createDataFrame([], "x double, y double, events long")
-    assert_same_rows(find_overlaps(frame(spark, "district_boundaries", boundaries), nowhere), expected)
+    found = find_overlaps(frame(spark, "district_boundaries", boundaries), nowhere)
+    assert_same_rows(found, expected)
 
 
 def test_overlapping_districts_count_the_events_in_both(spark, data_dir):
@@ -128,12 +135,14 @@ def test_overlapping_districts_count_the_events_in_both(spark, data_dir):
 
 
 def test_simplified_districts_are_light_and_valid(spark, data_dir):
-    sources = {r["adm2_pcode"]: r["geom"] for r in read_rows(data_dir, "district_boundaries") if r["geom"]}
+    boundaries = read_rows(data_dir, "district_boundaries")
+    sources = {row["adm2_pcode"]: row["geom"] for row in boundaries if row["geom"]}
     shapes = light_shapes(spark, data_dir)
     assert shapes.keys() == sources.keys()
     for code, source in sources.items():
         brute.assert_simplifies(source, shapes[code], 0.01)
-    textbook = sum(max(4, brute.douglas_peucker_size(r, 0.01)) for g in sources.values() for p in g for r in p)
+    rings = [points for geom in sources.values() for polygon in geom for points in polygon]
+    textbook = sum(max(4, brute.douglas_peucker_size(points, 0.01)) for points in rings)
     assert sum(len(r) for g in shapes.values() for p in g for r in p) <= 1.5 * textbook
 
 
@@ -160,8 +169,9 @@ def test_only_points_beyond_the_tolerance_stay(spark):
         corners = [(0, 0), (-by, 0.5), (0, 1), (0.5, 1 + by), (1, 1), (1 + by, 0.5), (1, 0)]
         return district(f"{by}", [[ring(*corners, (0.5, -by))]])
 
-    light = simplify_shapes(frame(spark, "district_boundaries", [bulging(0.005), bulging(0.05)]), 0.01)
-    assert_same_rows(light.selectExpr("adm2_pcode", "size(geom[0][0])"), [("0.005", 5), ("0.05", 9)])
+    squares = frame(spark, "district_boundaries", [bulging(0.005), bulging(0.05)])
+    sizes = simplify_shapes(squares, 0.01).selectExpr("adm2_pcode", "size(geom[0][0])")
+    assert_same_rows(sizes, [("0.005", 5), ("0.05", 9)])
 
 
 def test_simplification_reassignments(spark, sample_dir, tmp_path):

@@ -44,5 +44,6 @@ def test_smoothing_solves_its_equations(spark, any_size):
 def test_smoothed_district_intensity(spark, data_dir):
     shaded = defined_rows(data_dir, "choropleth_layer")
     values = {row["adm2_pcode"]: row["curr_intensity"] for row in shaded}
-    links = [(row["pcode_a"], row["pcode_b"]) for row in defined_rows(data_dir, "district_adjacency")]
+    borders = defined_rows(data_dir, "district_adjacency")
+    links = [(row["pcode_a"], row["pcode_b"]) for row in borders]
     assert_same_rows(smoothed_district_intensity(spark, data_dir), solve_smoothing(values, links))

@@ -49,10 +49,13 @@ def test_extract_fails_on_an_impossible_date_that_it_would_keep(spark, tmp_path)
 
 def test_the_sample_is_profiled(spark, tmp_path):
     rows = [news(1, math.nan, eventcode="1823")] * 2 + [news(2, sqldate=20260604)] * 5
-    source = write_rows(tmp_path / "feed.parquet", "news_events", [*rows, news(3, sqldate=20260603)])
+    rows.append(news(3, sqldate=20260603))
+    source = write_rows(tmp_path / "feed.parquet", "news_events", rows)
     sample, profile = run_sample(spark, source, SNAPSHOT)
-    assert_same_rows(sample.select("event_id", "actiongeo_long"), [(1, None)] * 2 + [(2, 100.5)] * 5)
-    assert (profile["row_count"], profile["codes"], len(profile["preview"])) == (7, ["1823", "190"], 5)
+    expected = [(1, None)] * 2 + [(2, 100.5)] * 5
+    assert_same_rows(sample.select("event_id", "actiongeo_long"), expected)
+    assert (profile["row_count"], len(profile["preview"])) == (7, 5)
+    assert profile["codes"] == ["1823", "190"]
     assert profile["missing"] == dict.fromkeys(sample.columns, 0) | {"actiongeo_long": 2}
 
 
@@ -84,7 +87,8 @@ def test_clean_reports_the_rows_left_after_each_step(spark, odd_dir, tmp_path, a
 
 def test_index_trend_and_prepare_can_share_a_folder(spark, odd_dir, tmp_path):
     events, weekly = table_path(odd_dir, "district_events"), tmp_path / outputs.WEEKLY_INDEX
-    expected = sorted(defined_rows(odd_dir, "weekly_province_index"), key=lambda r: list(r.values())[:2])
+    expected = defined_rows(odd_dir, "weekly_province_index")
+    expected.sort(key=lambda row: (row["week"], row["province_name"]))
     indexed = run_index(spark, events, str(tmp_path))
     assert indexed["preview"] == expected[:10]
     assert indexed["row_count"] == indexed["statistics"][0]["n"] == len(expected)
@@ -115,7 +119,7 @@ def test_a_full_refresh_publishes_the_table_of_the_clean_events(spark, data_dir,
     assert_same_rows(refresh.full_refresh(spark, data_dir), expected)
 
 
-def test_a_stopped_refresh_carries_on_and_gives_the_same_files(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_carries_on_to_the_same_files(spark, odd_dir, tmp_path, monkeypatch):
     inputs = [table_path(odd_dir, name) for name in ("news_events", "district_boundaries")]
 
     def run(only=None, scope=SNAPSHOT):

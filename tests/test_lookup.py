@@ -42,7 +42,8 @@ def test_the_measured_size_decides_about_broadcasting(spark, configure):
 
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_the_best_report_has_most_sources_then_the_lowest_id(spark, partitions):
-    reports = [("a", 1, 2), ("a", 3, 5), ("a", 2, 5), ("a", 0, None), ("b", 9, None), ("b", 8, None)]
+    reports = [("a", 1, 2), ("a", 3, 5), ("a", 2, 5), ("a", 0, None)]
+    reports += [("b", 9, None), ("b", 8, None)]
     rows = spark.createDataFrame(reports, "key string, event_id long, numsources long")
     best = keep_best(rows.repartition(partitions), ["key"], report_merit(), count_as="reports")
     assert_same_rows(best, [("a", 2, 5, 4), ("b", 8, None, 2)])

@@ -27,7 +27,8 @@ EARLY = TRAINING_END - timedelta(days=1)
 
 
 def test_forecasts_beat_the_four_week_mean(spark, data_dir):
-    cells = {(r["province_name"], r["week"]): r["intensity"] for r in defined_rows(data_dir, "pivot_weekly")}
+    matrix = defined_rows(data_dir, "pivot_weekly")
+    cells = {(row["province_name"], row["week"]): row["intensity"] for row in matrix}
     weeks = sorted({week for _, week in cells})[:-1]
     index = defined_rows(data_dir, "weekly_province_index")
     trained = {row["province_name"] for row in index if row["week"] < weeks[-12]}
@@ -63,7 +64,8 @@ def test_rises_are_labelled_as_in_the_district_table(spark, data_dir):
 def test_rises_are_predicted_well_without_the_current_period(spark, sample_dir):
     scored = load_scored(spark, sample_dir)
     found = rise.predict_rise(scored).collect()
-    up, other = (np.array([r.probability for r in found if r.rose == rose]) for rose in (True, False))
+    up = np.array([row.probability for row in found if row.rose])
+    other = np.array([row.probability for row in found if not row.rose])
     assert ((np.sign(up[:, None] - other) + 1) / 2).mean() >= 0.65
 
     latest = scored.agg(F.max("event_date")).first()[0]
@@ -127,9 +129,11 @@ def test_names_locate_events_at_least_as_well_as_an_exact_lookup(spark, data_dir
 
 def test_unseen_names_fall_back_on_their_parts(spark):
     boundaries = [district(code, [[rectangle(n, 0, n + 1, 1)]]) for n, code in enumerate("ABC")]
-    seen = [("Capital, Centre", 0.5), ("Capital, Centre", 0.5), ("Quay, Coast", 1.5), ("Peak, Hills", 2.5)]
+    seen = [("Capital, Centre", 0.5)] * 2 + [("Quay, Coast", 1.5), ("Peak, Hills", 2.5)]
     asked = {"QUAY,  coast": "B", "Peak": "C", "Cove, Coast": "B", "Elsewhere": "A"}
-    events = [news(-n - 1, x, actiongeo_fullname=name, added_at=EARLY) for n, (name, x) in enumerate(seen)]
+    events = [
+        news(-n - 1, x, actiongeo_fullname=name, added_at=EARLY) for n, (name, x) in enumerate(seen)
+    ]
     events += [news(n, None, actiongeo_fullname=name) for n, name in enumerate(asked)]
     found = gazetteer.locate_by_name(
         frame(spark, "news_events", events),

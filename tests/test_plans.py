@@ -49,7 +49,9 @@ def test_boundaries_beyond_the_limit_are_joined_on_a_salted_key(spark, odd_dir,
     assert re.search(r"SortMergeJoin \[cell_x#\d+, cell_y#\d+, _salt", plan)
 
 
-@pytest.mark.parametrize("name", ["dedup_keep_best", "source_to_weekly_index", "country_weekly_index"])
+@pytest.mark.parametrize(
+    "name", ["dedup_keep_best", "source_to_weekly_index", "country_weekly_index"]
+)
 def test_repeated_reports_are_reduced_before_the_shuffle(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert "partial_max" in plan[plan.rindex("Exchange hashpartitioning") :]

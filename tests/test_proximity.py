@@ -18,7 +18,8 @@ def test_density_clusters_match_brute_force(spark, any_size):
     places |= {(chance.gauss(1, 0.2), chance.gauss(-1, 0.2)) for _ in range(300)}
     places |= {(chance.uniform(-6, 6), chance.uniform(-6, 6)) for _ in range(300)}
     points = [(n, x, y, chance.choice([1, 1, 1, 2, 9])) for n, (x, y) in enumerate(sorted(places))]
-    clustered = cluster_by_density(spark.createDataFrame(points, f"{POINTS}, weight long"), 0.25, 12)
+    weighted = spark.createDataFrame(points, f"{POINTS}, weight long")
+    clustered = cluster_by_density(weighted, 0.25, 12)
     expected = brute.dbscan(points, 0.25, 12)
     assert {row[4] for row in expected} == {"core", "border", "noise"}
     assert_same_rows(clustered, expected)

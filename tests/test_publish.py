@@ -14,7 +14,8 @@ from tests.support.rows import assert_same_rows, defined_rows
 
 def pick(rows, order, **wanted):
     """The rows that have the wanted values, in order, without those columns and without `rank`."""
-    chosen = sorted((r for r in rows if wanted.items() <= r.items()), key=lambda r: [r[k] for k in order])
+    chosen = [row for row in rows if wanted.items() <= row.items()]
+    chosen.sort(key=lambda row: [row[name] for name in order])
     return [
         {k: str(v) if k == "week" else v for k, v in row.items() if k not in [*wanted, "rank"]}
         for row in chosen
@@ -55,7 +56,8 @@ def expected_documents(data_dir):
         "map_lookup": {row.pop("pcode"): camel_case(row) for row in rows("map_lookup")},
         "district_table": pick(rows("district_table"), ["rank"]),
     }
-    for measure, short, field in [("count", "count", "event_count"), ("intensity", "intens", "total_intensity")]:
+    measures = [("count", "count", "event_count"), ("intensity", "intens", "total_intensity")]
+    for measure, short, field in measures:
         top = pick(rows("top_districts"), ["rank"], measure=measure)
         documents[f"top25_{measure}"] = [{field: row.pop("value")} | row for row in top]
         documents[f"district_trend_{short}"] = lines(rows("district_series"), measure=measure)
@@ -83,7 +85,8 @@ def test_documents_hold_the_defined_figures_as_compact_json(spark, data_dir, tmp
     documents = {name: json.loads(text) for name, text in texts.items()}
     assert documents == expected_documents(data_dir)
     for name, document in documents.items():
-        assert texts[name].strip() == json.dumps(document, separators=(",", ":"), ensure_ascii=False)
+        compact = json.dumps(document, separators=(",", ":"), ensure_ascii=False)
+        assert texts[name].strip() == compact
     assert isinstance(documents["top25_count"][0]["event_count"], int)
 
 

@@ -82,7 +82,8 @@ def test_commits_append_replace_and_keep_earlier_reads_intact(spark, tmp_path):
     table.commit(spark.createDataFrame([(3,), (29,)], NUMBERS), replacing=[0, 1], marks={"next": 2})
 
     assert_same_rows(earlier, [(n,) for n in range(25)])
-    assert_same_rows(read_table(spark, str(tmp_path), NUMBERS), [(n,) for n in [3, *range(20, 25), 29]])
+    current = read_table(spark, str(tmp_path), NUMBERS)
+    assert_same_rows(current, [(n,) for n in [3, *range(20, 25), 29]])
     reopened = by_tens(spark, tmp_path)
     assert (reopened.marks, sorted(reopened.partitions)) == ({"first": 1, "next": 2}, [0, 2])
 

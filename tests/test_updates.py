@@ -71,7 +71,8 @@ def test_a_better_report_replaces_all_rows_of_the_beaten_event(spark, tmp_path,
         updates.merge_reports(table, raw, districts, SNAPSHOT.box)
         return table
 
-    first = merge([news(5), news(6, sqldate=20260501, numsources=3), news(7, 120.0, numsources=None)])
+    early = [news(5), news(6, sqldate=20260501, numsources=3), news(7, 120.0, numsources=None)]
+    first = merge(early)
     late = [news(9, numsources=2), news(1, sqldate=20260501), news(8, sqldate=20260502)]
     late += [news(2, 120.0, numsources=None)]
     stop_before_commit(monkeypatch, lambda: merge(late))
