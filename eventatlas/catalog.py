@@ -1,8 +1,9 @@
 """All named queries. Each takes a session and a data folder and returns a DataFrame."""
 
 from eventatlas.jobs import boundaries, clean, extract, index, prepare, publish, refresh, updates
-from eventatlas.models import forecast, gazetteer, growth, mentions, profiles, rise
+from eventatlas.models import forecast, gazetteer, growth, mentions, nowcast, profiles, rise
 from eventatlas.plans import (
+    audits,
     cleaning,
     districts,
     documents,
@@ -68,6 +69,11 @@ QUERIES = {
         profiling.feed_coverage,
         profiling.describe_measures,
         profiling.arrival_lag_profile,
+        audits.deduplication_impact,
+        audits.coordinate_repairs,
+        audits.outlet_concentration,
+        audits.district_label_audit,
+        audits.incidents_behind_rises,
         estimates.approx_intensity_quantiles,
         estimates.approx_distinct_coverage,
         estimates.approx_top_places,
@@ -100,5 +106,6 @@ QUERIES = {
         gazetteer.locate_by_place_name,
         profiles.cluster_district_profiles,
         growth.district_growth_rates,
+        nowcast.nowcast_weekly_events,
     )
 }

@@ -10,21 +10,21 @@ from eventatlas.jobs import outputs
 from eventatlas.jobs.index import write_index
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.operators.simplify import simplify_shapes
+from eventatlas.parallel import side_by_side, spread_scan
 from eventatlas.plans.periods import compare_periods, latest_date
 from eventatlas.plans.scoring import DISTRICT, INDEX_KEYS, score, summarise_districts
-from eventatlas.session import side_by_side
 from eventatlas.sources import schemas
 from eventatlas.sources.csv_files import read_csv, write_csv
 from eventatlas.sources.documents import write_documents
 from eventatlas.sources.files import join
 from eventatlas.sources.geojson import district_feature, feature_collection, read_features
-from eventatlas.sources.tables import read_table, spread_over_cores, table_path
+from eventatlas.sources.tables import read_table, table_path
 from eventatlas.sources.workspace import materialise, new_work_folder
 
 
 def district_map(boundaries: DataFrame, tolerance: float = MAP_TOLERANCE) -> DataFrame:
     """All districts as one FeatureCollection. They are gathered only after being thinned out."""
-    light = simplify_shapes(spread_over_cores(boundaries, "adm2_pcode"), tolerance)
+    light = simplify_shapes(spread_scan(boundaries, "adm2_pcode"), tolerance)
     features = light.select("adm2_pcode", district_feature().alias("feature"))
     return features.agg(F.struct(*feature_collection("feature", "adm2_pcode")).alias("body"))
 

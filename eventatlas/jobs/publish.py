@@ -11,6 +11,7 @@ from eventatlas.jobs import outputs
 from eventatlas.jobs.index import write_index
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.jobs.prepare import run_prepare
+from eventatlas.parallel import side_by_side
 from eventatlas.plans import documents as shapes
 from eventatlas.plans.periods import (
     DISTRICT_TABLE,
@@ -30,7 +31,6 @@ from eventatlas.plans.series import (
     smooth_nation,
     top_series,
 )
-from eventatlas.session import side_by_side
 from eventatlas.sources import schemas
 from eventatlas.sources.csv_files import read_csv
 from eventatlas.sources.documents import read_documents, write_documents

@@ -4,6 +4,7 @@ Each reads and rewrites only the partitions that its batch touches, commits in o
 repeated or restarted without counting anything twice.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
@@ -14,6 +15,7 @@ from eventatlas.config import SNAPSHOT, Box, Scope
 from eventatlas.functions.dates import key_of, month_key
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.operators.containment import ShapeIndex
+from eventatlas.operators.lookup import Lookup
 from eventatlas.plans.cleaning import (
     SAME_EVENT,
     assign_districts,
@@ -29,7 +31,7 @@ from eventatlas.sources import schemas
 from eventatlas.sources.archives import decode_archives, read_archives
 from eventatlas.sources.tables import load, read_table, table_path
 from eventatlas.sources.versioned import VersionedTable
-from eventatlas.sources.workspace import materialise_with, new_work_folder
+from eventatlas.sources.workspace import new_work_folder
 
 # The index keeps its unrounded sums, and counts the batches that each group has been part of.
 STORED_INDEX = schemas.schema(schemas.WEEKLY_INDEX, schemas.TALLY, revisions=schemas.LONG)
@@ -67,6 +69,17 @@ def boundary_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.BOUNDARY_RECORDS, bucket)
 
 
+def find_stored(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A batch, computed once, and the stored rows of its partitions that share a key with it.
+
+    While the batch fits a broadcast, the stored table is only scanned and never shuffled.
+    """
+    batch = Lookup(rows, keys, touched=F.collect_set(table.partition))
+    return batch.table, batch.join(table.read(batch.figures["touched"]), "semi")
+
+
 def advance_window(
     table: VersionedTable, feed: DataFrame, scope: Scope, arrived_before: datetime | None = None
 ) -> DataFrame:
@@ -117,21 +130,22 @@ def merge_reports(table: VersionedTable, raw: DataFrame, districts: ShapeIndex,
         table.commit(assign_districts(best, districts))
         return
 
-    batch, touched = table.stage(best)
-    rivals = table.read(touched).select(
+    batch, stored = find_stored(table, best, SAME_EVENT)
+    rivals = stored.select(
         *SAME_EVENT, F.col("event_id").alias("rival_id"), report_merit().alias("rival_merit")
     )
     contest = batch.join(rivals.distinct(), list(SAME_EVENT), "left")
-    winners, figures = materialise_with(
+    winners = Lookup(
         contest.where(F.isnull("rival_id") | (report_merit() > F.col("rival_merit"))),
-        size=F.count("*"),
-        beaten_months=F.collect_set(F.when(F.isnotnull("rival_id"), month_key("sqldate"))),
+        ["rival_id"],
+        beaten_months=F.collect_set(F.when(F.isnotnull("rival_id"), table.partition)),
     )
-    if figures["size"]:
-        beaten = winners.select(F.col("rival_id").alias("event_id"))
-        survivors = table.read(figures["beaten_months"]).join(beaten, "event_id", "anti")
-        arrivals = assign_districts(winners.select(*raw.columns), districts)
-        table.commit(survivors.unionByName(arrivals), figures["beaten_months"])
+    if winners.size:
+        months = winners.figures["beaten_months"]
+        challenged = table.read(months).withColumn("rival_id", F.col("event_id"))
+        survivors = winners.join(challenged, "anti")
+        arrivals = assign_districts(winners.table.drop("rival_merit"), districts)
+        table.commit(survivors.unionByName(arrivals), months)
 
 
 def merge_index(table: VersionedTable, events: DataFrame, batch_name: str) -> None:

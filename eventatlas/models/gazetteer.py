@@ -31,7 +31,7 @@ _CLUE = ["reading", "clue"]
 def _with_clues(rows: DataFrame) -> DataFrame:
     folded = rows.withColumn("folded", F.regexp_replace(F.lower("name"), r"\s+", ""))
     clues = f"posexplode(array({', '.join(READINGS)})) AS (reading, clue)"
-    return folded.selectExpr("*", clues).drop("name", "folded")
+    return folded.selectExpr("*", clues).drop("folded")
 
 
 def fit_gazetteer(training: DataFrame, boundaries: DataFrame) -> Lookup:
@@ -41,7 +41,8 @@ def fit_gazetteer(training: DataFrame, boundaries: DataFrame) -> Lookup:
     standby = boundaries.selectExpr(
         "adm2_pcode AS code", "0L AS count", f"{len(READINGS) - 1} AS reading", "'' AS clue"
     )
-    totals = votes.unionByName(standby).groupBy(*_CLUE, "code").agg(F.sum("count").alias("votes"))
+    ballots = votes.drop("name").unionByName(standby)
+    totals = ballots.groupBy(*_CLUE, "code").agg(F.sum("count").alias("votes"))
     favourite = F.min_by("code", F.struct(-F.col("votes"), "code")).alias("favourite")
     return Lookup(totals.groupBy(*_CLUE).agg(favourite), _CLUE)
 
@@ -66,11 +67,14 @@ def locate_by_name(events: DataFrame, boundaries: DataFrame, training_end: datet
     )
     trains = F.col("early") & F.isnotnull("actual_pcode")
     gazetteer = fit_gazetteer(labelled.where(trains), boundaries)
-    return (
-        gazetteer.join(_with_clues(labelled.where(~trains)))
-        .groupBy("event_id", "actual_pcode")
+    others = labelled.where(~trains)
+    guesses = (
+        gazetteer.join(_with_clues(others.select("name").distinct()))
+        .groupBy("name")
         .agg(F.min_by("favourite", "reading").alias("predicted_pcode"))
     )
+    guessed = Lookup(guesses, ["name"]).join(others)
+    return guessed.select("event_id", "actual_pcode", "predicted_pcode")
 
 
 def locate_by_place_name(spark: SparkSession, data_dir: str) -> DataFrame:

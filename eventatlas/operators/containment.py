@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventatlas.functions.geometry import close_rings, edge_scale
 from eventatlas.operators.edges import upward_edges
 from eventatlas.operators.lookup import Lookup
-from eventatlas.session import spread_by
+from eventatlas.parallel import spread_by
 from eventatlas.sources.workspace import materialise
 
 DEFAULT_CELL_SIZE = 0.25
@@ -51,7 +51,7 @@ def _grid_position(degrees: str, cell_size: float) -> str:
 
 
 def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
-    """The pieces of each shape, with its other columns, which must identify it."""
+    """The pieces of each shape, with its other columns."""
     labels = shapes.drop("geom").columns
 
     def column_of(x: str) -> str:
@@ -64,12 +64,14 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
     wanted = f"least({cell_size}D / ({EDGES_PER_STRIP} * nvl(scale, {cell_size}D)), {MAX_STRIPS})"
     strips = f"int(pow(2, greatest(rint(log2({wanted})), 0))) AS strips"
 
-    # Whole shapes are shuffled once. The grouping and the window below reuse that partitioning.
+    # Whole shapes are shuffled once. The grouping and the window below reuse that partitioning,
+    # so the number that tells shapes with equal labels apart never leaves its task.
+    shape_no = "monotonically_increasing_id() AS shape_no"
     measured = spread_by(shapes, *labels).withColumns(
         {"geom": close_rings("geom"), "scale": edge_scale("geom")}
     )
     bordering = (
-        upward_edges(measured.selectExpr(*labels, "geom", strips))
+        upward_edges(measured.selectExpr(*labels, "geom", strips, shape_no))
         .selectExpr(
             "*",
             f"{column_of('least(x1, x2)')} AS first_column",
@@ -82,7 +84,7 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
             f"explode(sequence(first_strip, {strip_of('y2')})) AS strip",
             "CASE WHEN cell_x < last_column THEN if(x2 > x1, y2, y1) END AS exit_y",
         )
-        .groupBy(*labels, "cell_x", "strip", "strips")
+        .groupBy("shape_no", "cell_x", "strip", "strips", *labels)
         .agg(
             F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
             F.expr("count_if(exit_y IS NOT NULL AND strip = first_strip) AS exits"),
@@ -90,7 +92,7 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
     )
 
     # Going down a grid column, the gap below a piece is inside after an odd number of exits.
-    downward = Window.partitionBy(*labels, "cell_x").orderBy(F.desc("strip"))
+    downward = Window.partitionBy("shape_no", "cell_x", *labels).orderBy(F.desc("strip"))
     stacked = bordering.withColumns(
         {"passed": F.sum("exits").over(downward), "below": F.lead("strip").over(downward)}
     ).selectExpr(
@@ -108,7 +110,7 @@ def cut_into_pieces(shapes: DataFrame, cell_size: float) -> DataFrame:
 class ShapeIndex:
     """Shapes prepared for containment joins.
 
-    `shapes` has a `geom` column, and other columns that together identify a shape. The cell size,
+    `shapes` has a `geom` column, and other columns that label a shape. The cell size, which is
     in degrees, affects speed only; it should not be much larger than a typical shape. With `keep`,
     the pieces are computed once and stored, for an index that serves many batches.
     """

@@ -42,13 +42,14 @@ class Lookup:
     """A table that is computed once, measured, and then joined to any number of others.
 
     Up to `spark.eventatlas.broadcastLimitBytes` it is broadcast, and the other side is not
-    shuffled at all. Beyond that both sides are shuffled, with hot keys salted.
+    shuffled at all. Beyond that both sides are shuffled, with hot keys salted. Any further
+    aggregates given as `figures` are computed along with the size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], **figures: Column | str) -> None:
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        self.table, figures = materialise_with(table, size=f"sum({row_bytes})")
-        self.size = figures["size"] or 0
+        self.table, self.figures = materialise_with(table, _bytes=f"sum({row_bytes})", **figures)
+        self.size = self.figures.pop("_bytes") or 0
         self.keys = list(keys)
         limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.fits_broadcast = self.size <= int(limit)

@@ -15,7 +15,8 @@ def keep_best(
     many copies of it there are.
     """
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    best = rows.groupBy(*keys).agg(
+    # Spark sorts to aggregate structs, which is fastest when the first key tells rows apart.
+    best = rows.groupBy(F.hash(*keys), *keys).agg(
         F.max_by(F.expr(f"struct({others})"), merit).alias("_best"), F.expr("count(*) AS _size")
     )
     columns = [f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns]

@@ -1,5 +1,6 @@
 """From the feed to clean events: select, drop bad positions, deduplicate, assign districts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,15 +44,15 @@ def in_scope(scope: Scope, first_day: date | None = None) -> Column:
     )
 
 
-def select_reports(feed: DataFrame) -> DataFrame:
-    """The columns of the feed that later steps use, with NaN as null."""
+def select_reports(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The columns of the feed that later steps use, with NaN as null, and `also` any others."""
     doubles = {name: nan_to_null(name) for name in (LAT, LONG, "goldsteinscale")}
-    return feed.select(*schemas.REPORT.names).withColumns(doubles)
+    return feed.select(*schemas.REPORT.names, *also).withColumns(doubles)
 
 
-def extract(feed: DataFrame, scope: Scope) -> DataFrame:
+def extract(feed: DataFrame, scope: Scope, also: Sequence[str] = ()) -> DataFrame:
     """The raw events of a scope. A kept row whose date is impossible fails the job."""
-    kept = select_reports(feed.where(in_scope(scope)))
+    kept = select_reports(feed.where(in_scope(scope)), also)
     return kept.withColumn("event_date", parse_date_key("sqldate"))
 
 

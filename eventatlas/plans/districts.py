@@ -18,11 +18,12 @@ from eventatlas.operators.edges import (
 )
 from eventatlas.operators.graphs import connected_components, smooth_over_graph
 from eventatlas.operators.simplify import simplify_shapes
+from eventatlas.parallel import spread_scan
 from eventatlas.plans.cleaning import load_best_reports
 from eventatlas.plans.periods import latest_date, period_totals, with_comparison
 from eventatlas.plans.places import count_places
 from eventatlas.plans.scoring import load_scored
-from eventatlas.sources.tables import load, spread_over_cores
+from eventatlas.sources.tables import load
 from eventatlas.sources.workspace import materialise, materialise_with
 
 PAIR = ["pcode_a", "pcode_b"]
@@ -239,7 +240,7 @@ def find_reassignments(
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district boundaries of a data folder, spread over the cores."""
-    return spread_over_cores(load(spark, data_dir, "district_boundaries"), "adm2_pcode")
+    return spread_scan(load(spark, data_dir, "district_boundaries"), "adm2_pcode")
 
 
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from eventatlas.functions.dates import date_literal
 from eventatlas.functions.events import trend
 from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.operators.ranking import top_k
+from eventatlas.parallel import spread_by
 from eventatlas.plans.scoring import load_scored, summarise_districts, tally
-from eventatlas.session import spread_by
 from eventatlas.sources import schemas
 
 TOP_DISTRICTS = 25

@@ -1,13 +1,9 @@
-"""A Spark session with the settings that suit these jobs, and ways to keep its cores busy."""
+"""A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CONCURRENT_ACTIONS = 8
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Long-running streams checkpoint every batch; Spark drops those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # The chain and the streams run the same stages again; the default cache forgets their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,19 +30,12 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows that are small in bytes but costly to process over all cores.
-
-    Adaptive execution sizes tasks by bytes alone, and would merge them into one or two.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions at the same time, as none of them fills a cluster alone.
-
-    Returns their results in order, or raises the first failure once all have ended.
-    """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+@contextmanager
+def capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold a numeric session setting at or below `limit` for the length of a block."""
+    value = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(value), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, value)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventatlas.functions.dates import utc_date
+from eventatlas.parallel import spread_scan
 from eventatlas.sources import schemas
 from eventatlas.sources.shapefile import read_layer
-from eventatlas.sources.tables import read_table, spread_over_cores
+from eventatlas.sources.tables import read_table
 
 # Decoded records leave a task in batches of about this many points.
 POINTS_PER_BATCH = 200_000
@@ -25,7 +26,7 @@ def read_archives(spark: SparkSession, location: str, layer: str | None = None)
     """
     if layer is None:
         table = read_table(spark, location, schemas.BOUNDARY_ARCHIVES)
-        return spread_over_cores(table, "archive_id")
+        return spread_scan(table, "archive_id")
     files = spark.read.format("binaryFile").load(
         location, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.session import side_by_side
+from eventatlas.parallel import side_by_side
 from eventatlas.sources.files import Folder, join
 
 # Compact JSON with null fields kept and non-ASCII characters unescaped.

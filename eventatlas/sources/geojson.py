@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.functions.nesting import ordered_array
+from eventatlas.parallel import core_count
+from eventatlas.session import capped
 from eventatlas.sources.schemas import GEOMETRY
 
 # Published property names and the boundary columns behind them.
@@ -13,6 +15,8 @@ PROPERTIES = {"pcode": "adm2_pcode", "district": "adm2_en", "province": "adm1_en
 _COLLECTION = """features array<struct<
     properties: struct<pcode: string, district: string, province: string>, geometry: string>>"""
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def district_feature() -> Column:
     """The feature of a boundary row: a Polygon if it has one part, else a MultiPolygon or null."""
@@ -44,8 +48,10 @@ def read_features(spark: SparkSession, path: str, partition: str | None = None)
 
     `partition` declares the column that names the subfolders of `path`, like "archive_id bigint".
     """
-    collections = spark.read.schema(f"{_COLLECTION}, {partition}" if partition else _COLLECTION)
-    collections = collections.json(path, mode="FAILFAST", multiLine=True)
+    reader = spark.read.schema(f"{_COLLECTION}, {partition}" if partition else _COLLECTION)
+    # Spark would otherwise start one task for every subfolder just to list it.
+    with capped(spark, _LISTING_TASKS, core_count(spark)):
+        collections = reader.json(path, mode="FAILFAST", multiLine=True)
     keys = collections.drop("features").columns
     features = collections.select(*keys, F.posexplode("features").alias("position", "feature"))
     geometry = F.from_json("feature.geometry", "type string, coordinates string")

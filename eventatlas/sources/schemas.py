@@ -59,6 +59,10 @@ REPORT = schema(
     nummentions=LONG,
     numsources=LONG,
 )
+
+# What the streams need of the feed.
+ARRIVING_REPORT = schema(REPORT, actiongeo_countrycode=TEXT, added_at=TIMESTAMP)
+
 RAW_EVENTS = schema(REPORT, event_date=DATE)
 CLEAN_EVENTS = schema(RAW_EVENTS, AREA)
 
@@ -66,7 +70,8 @@ CLEAN_EVENTS = schema(RAW_EVENTS, AREA)
 TAGGED_EVENTS = schema(
     AREA, event_date=DATE, eventcode=TEXT, goldsteinscale=DOUBLE, nummentions=LONG
 )
-DISTRICT_EVENTS = schema(TAGGED_EVENTS, incident_id=LONG, numsources=LONG, added_at=TIMESTAMP)
+ARRIVING_EVENT = schema(TAGGED_EVENTS, added_at=TIMESTAMP)
+DISTRICT_EVENTS = schema(ARRIVING_EVENT, incident_id=LONG, numsources=LONG)
 
 DISTRICT_BOUNDARIES = schema(AREA, geom=GEOMETRY)
 

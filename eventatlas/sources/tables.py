@@ -71,12 +71,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables of a data folder."""
     return spark.read.schema(STANDARD_TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Shuffle a file scan only if it has fewer splits than there are cores.
-
-    It is for tables whose rows are few but costly, such as archives and shapes.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -33,7 +33,7 @@ class VersionedTable:
         self.path = str(path)
         self._spark = spark
         self._schema = schema
-        self._partition = F.lit(0) if partition is None else partition
+        self.partition = F.lit(0) if partition is None else partition
         self._folder = Folder(spark, path)
         self._state = {"version": 0, "partitions": {}, "marks": {}}
         if versions := self._folder.names(VERSIONS):
@@ -68,7 +68,7 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Compute a batch once, and find the partitions that it touches."""
-        staged, figures = materialise_with(rows, touched=F.collect_set(self._partition))
+        staged, figures = materialise_with(rows, touched=F.collect_set(self.partition))
         return staged, figures["touched"]
 
     def commit(
@@ -87,7 +87,7 @@ class VersionedTable:
         version = self.version + 1
         data = f"v{version}-{uuid4().hex[:12]}"
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
         balanced.write.partitionBy("part").parquet(join(self.path, data))
         for name in self._folder.names(data):
             if name.startswith("part="):

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from eventatlas.config import SNAPSHOT, Scope
 from eventatlas.functions.dates import try_parse_date_key, utc_date
 from eventatlas.functions.events import INTENSITY, has_coordinates
-from eventatlas.jobs.updates import clean_table, merge_reports, raw_table
+from eventatlas.jobs.updates import clean_table, find_stored, merge_reports, raw_table
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.plans.cleaning import extract, load_districts
+from eventatlas.sources import schemas
+from eventatlas.sources.tables import table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import new_work_folder
 from eventatlas.streaming.runner import LiveTable, keep_totals, replay
@@ -24,8 +26,8 @@ def keep_raw_events(feed: DataFrame, path: str, scope: Scope) -> LiveTable:
     table = raw_table(feed.sparkSession, path)
 
     def append_unseen(raw: DataFrame, _: int) -> None:
-        batch, touched = table.stage(raw.distinct())
-        table.commit(batch.join(table.read(touched), "event_id", "anti"))
+        batch, seen = find_stored(table, raw.distinct(), ["event_id"])
+        table.commit(batch.join(seen, "event_id", "anti"))
 
     return LiveTable(extract(feed, scope), table, append_unseen)
 
@@ -54,20 +56,24 @@ def keep_feed_health(feed: DataFrame, path: str) -> LiveTable:
     return keep_totals(daily, table, ["arrival_date"])
 
 
+def _replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "news_events"), schemas.ARRIVING_REPORT)
+
+
 def stream_extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the whole feed has been streamed into it."""
-    feed = replay(spark, data_dir, "news_events")
+    feed = _replay_feed(spark, data_dir)
     return keep_raw_events(feed, new_work_folder(spark, "raw"), SNAPSHOT).catch_up()
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the whole feed has been streamed into it."""
-    feed = replay(spark, data_dir, "news_events")
+    feed = _replay_feed(spark, data_dir)
     districts = load_districts(spark, data_dir, keep=True)
     return keep_clean_events(feed, new_work_folder(spark, "clean"), SNAPSHOT, districts).catch_up()
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily volume, lateness and unusable rows, after all of it has been streamed."""
-    feed = replay(spark, data_dir, "news_events")
+    feed = _replay_feed(spark, data_dir)
     return keep_feed_health(feed, new_work_folder(spark, "health")).catch_up()

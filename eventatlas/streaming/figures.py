@@ -12,6 +12,7 @@ from eventatlas.plans.periods import PERIOD_FIGURES, period_totals, with_compari
 from eventatlas.plans.scoring import INDEX_KEYS, index_provinces, score, tally
 from eventatlas.sources import schemas
 from eventatlas.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT
+from eventatlas.sources.tables import table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import materialise_with, new_work_folder
 from eventatlas.streaming.runner import LiveTable, keep_totals, replay
@@ -133,26 +134,30 @@ def keep_episodes(events: DataFrame, path: str, gap_days: int = EPISODE_GAP_DAYS
     return LiveTable(stream, table, extend)
 
 
+def _replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "district_events"), schemas.ARRIVING_EVENT)
+
+
 def stream_weekly_province_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly province index after all district events have been streamed."""
-    events = replay(spark, data_dir, "district_events")
+    events = _replay_events(spark, data_dir)
     return keep_weekly_index(events, new_work_folder(spark, "index")).catch_up()
 
 
 def stream_sliding_family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week totals per province and family after all district events have been streamed."""
-    events = replay(spark, data_dir, "district_events")
+    events = _replay_events(spark, data_dir)
     return keep_sliding_totals(events, new_work_folder(spark, "sliding")).catch_up()
 
 
 def stream_district_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's 30-day comparison and trend after all district events have been streamed."""
-    events = replay(spark, data_dir, "district_events")
+    events = _replay_events(spark, data_dir)
     trends = keep_trends(events, new_work_folder(spark, "trends")).catch_up()
     return trends.select("pcode", *PERIOD_FIGURES, "trend")
 
 
 def stream_district_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's episodes of sustained unrest after all district events have been streamed."""
-    events = replay(spark, data_dir, "district_events")
+    events = _replay_events(spark, data_dir)
     return keep_episodes(events, new_work_folder(spark, "episodes")).catch_up().drop("days")

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventatlas.parallel import core_count
+from eventatlas.session import capped
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import load, table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import new_work_folder
 
 CHECKPOINT = "_checkpoint"
 REPLAY_BATCHES = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -36,18 +35,15 @@ class LiveTable:
         """Start the stream. It stops once it has caught up, unless `every` gives an interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        # A stream copies the settings at its start, and commits a state file per shuffle partition
-        # in every batch. The state here is small, so more partitions than cores only cost time.
+        writer = writer.foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", join(self.table.path, CHECKPOINT))
+        if self.output_mode == "append":
+            return writer.start()
+        # An aggregation commits a state file per shuffle partition in every batch. Its state here
+        # is small, so more partitions than cores only cost time.
         spark = self.stream.sparkSession
-        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        if self.output_mode == "update":
-            cores = spark.sparkContext.defaultParallelism
-            spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), cores))
-        try:
-            checkpoint = join(self.table.path, CHECKPOINT)
-            return writer.foreachBatch(self.apply).start(checkpointLocation=checkpoint)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        with capped(spark, "spark.sql.shuffle.partitions", core_count(spark)):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived so far and return the table."""
@@ -77,16 +73,17 @@ def read_arrivals(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A standard table as a stream of several batches, to backfill a live table from history.
+    """The declared columns of an event table as a stream, to backfill a live table from history.
 
-    A file is never split over batches, so a table with too few files is first copied into more.
+    A file is never split over batches, so a table with too few files is first cut into more, by
+    its `added_at` column.
     """
-    table, folder = load(spark, data_dir, name), table_path(data_dir, name)
+    table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < batches:
-        folder = new_work_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table.schema, max(files // batches, 1))
+        files = batches * math.ceil(max(table.rdd.getNumPartitions(), 1) / batches)
+        path = new_work_folder(spark, "replay")
+        table.repartitionByRange(files, "added_at").write.parquet(path)
+    return read_arrivals(spark, path, schema, files // batches)

@@ -78,3 +78,9 @@ def test_missing_coordinates_match_nothing_and_open_rings_are_closed(spark):
     numbered = spark.createDataFrame(points, f"id int, {POINTS}")
     located = ShapeIndex(shapes).locate(numbered, "x", "y")
     assert_same_rows(located.select("id", "name"), [(1, "open"), (2, None), (3, None), (4, None)])
+
+
+def test_shapes_with_equal_labels_each_match(spark):
+    shapes = spark.createDataFrame([("twin", [[rectangle(0, 0, 1, 1)]])] * 2, SHAPES)
+    located = ShapeIndex(shapes).locate(spark.createDataFrame([(0.5, 0.5)], POINTS), "x", "y")
+    assert_same_rows(located, [(0.5, 0.5, "twin")] * 2)

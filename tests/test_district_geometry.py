@@ -8,6 +8,7 @@ import numpy as np
 
 from eventatlas.operators.nearest import nearest_shape
 from eventatlas.operators.simplify import simplify_shapes
+from eventatlas.plans.audits import coordinate_repairs
 from eventatlas.plans.districts import (
     find_overlaps,
     overlapping_districts,
@@ -21,6 +22,7 @@ from tests.support.rows import (
     defined_rows,
     district,
     frame,
+    news,
     read_rows,
     rectangle,
     ring,
@@ -194,3 +196,14 @@ def test_simplification_reassignments(spark, sample_dir, tmp_path):
     assert expected
     found = simplification_reassignments(spark, sample_dir)
     assert_same_rows(found.select("event_id", "counted_in", "shown_in", "effect"), expected)
+
+
+def test_garbled_coordinates_are_traced_back_to_their_district(spark, tmp_path):
+    garbled = [news(1, -8.5, 100.5), news(2, 100.5, 8.5), news(3, -100.5, -8.5)]
+    garbled += [news(4, -100.5, 8.5, actiongeo_fullname=None)] * 2
+    others = [news(5, 100.5, -8.5), news(6, 0.0, 0.0), news(7, math.nan, 8.5), news(8, 100.0, 8.5)]
+    boundaries = [district("A", [[rectangle(100, -9, 101, -8)]])]
+    folder = write_tables(tmp_path, news_events=garbled + others, district_boundaries=boundaries)
+    slips = {1: "swapped", 2: "latitude_sign", 3: "longitude_sign", 4: "both_signs"}
+    expected = [(event, slip, -8.5, 100.5, "A", event != 4) for event, slip in slips.items()]
+    assert_same_rows(coordinate_repairs(spark, folder), expected)

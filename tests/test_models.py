@@ -1,18 +1,19 @@
 """Held-out accuracy of the models, and that none of them sees what it has to predict."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from eventatlas.config import TRAINING_END
-from eventatlas.models import forecast, gazetteer, growth, mentions, profiles, rise
+from eventatlas.models import forecast, gazetteer, growth, mentions, nowcast, profiles, rise
 from eventatlas.plans.scoring import load_scored, score
 from eventatlas.sources.tables import load
 from tests.support.rows import (
     LATEST,
+    NOON,
     assert_same_rows,
     defined_rows,
     district,
@@ -194,3 +195,25 @@ def test_growth_counts_calendar_weeks_across_an_outage(spark):
         growth.fit_growth(score(frame(spark, "district_events", rows))),
         [("doubling", 11, 2.0), ("first", 2, None), ("last", 2, None), ("none", 0, None)],
     )
+
+
+def test_a_steady_delay_is_corrected_exactly(spark):
+    """Every day has two events that arrive at once, one that takes 3 days and one that takes 10."""
+    rows = [
+        incident(event_date=LATEST - timedelta(age), added_at=NOON + timedelta(delay - age))
+        for age in range(25)
+        for delay in (-1, 0, 3, 10)
+        if delay <= age
+    ]
+    events = frame(spark, "district_events", [*rows, incident(nummentions=None)])
+    found = nowcast.nowcast(score(events)).select("reported_events", "expected_events")
+    assert_same_rows(found, [(28, 28.0), (28, 28.0), (22, 28.0), (9, 16.0)])
+
+
+def test_nowcasts_come_closer_to_the_final_counts(spark, sample_dir):
+    scored, cut = load_scored(spark, sample_dir), datetime(2025, 10, 6, tzinfo=UTC)
+    recent = F.col("week").between(date(2025, 8, 4), date(2025, 9, 29))
+    then = nowcast.nowcast(scored.where(F.col("added_at") < cut)).where(recent)
+    reported, expected = then.agg(F.sum("reported_events"), F.sum("expected_events")).first()
+    final = scored.where(recent).agg(F.sum("events")).first()[0]
+    assert abs(expected - final) < abs(reported - final) / 2

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from eventatlas.config import SNAPSHOT
 from eventatlas.plans.cleaning import load_districts
-from eventatlas.sources.tables import STANDARD_TABLES
+from eventatlas.sources import schemas
+from eventatlas.sources.tables import STANDARD_TABLES, table_path
 from eventatlas.streaming import feed, figures
 from eventatlas.streaming.runner import read_arrivals, replay
 from tests.support.rows import (
@@ -97,6 +98,7 @@ def test_areas_age_out_of_the_trends_without_new_rows(spark, tmp_path):
 
 
 def test_a_table_is_replayed_in_several_batches(spark, odd_dir, tmp_path):
-    live = figures.keep_weekly_index(replay(spark, odd_dir, "district_events"), str(tmp_path))
+    events = replay(spark, table_path(odd_dir, "district_events"), schemas.DISTRICT_EVENTS)
+    live = figures.keep_weekly_index(events, str(tmp_path))
     live.catch_up()
     assert live.table.version >= 3
