@@ -27,6 +27,10 @@ DEFAULT_CELL_SIZE = 0.25
 EDGES_PER_STRIP = 4
 MAX_STRIPS = 1024
 
+# Up to this many distinct coordinates are sent to the shapes and tested there, once each. One shape
+# may hold them all, so the limit is what a single task gets through in a few seconds.
+MAX_TESTED_PLACES = 250_000
+
 _CELL = ("cell_x", "cell_y")
 _PIECE_COLUMNS = (*_CELL, "_row", "_bottom", "_top", "_exits_above", "_edges")
 
@@ -140,15 +144,15 @@ class ShapeIndex:
         Points on an edge, in a hole or with a missing coordinate match nothing. `how` is "left" to
         keep them once, "inner" to drop them, or "anti" to keep only them.
 
-        If the distinct coordinates are few enough to broadcast, each is tested once and the points
-        look up the answer. They are read from `among`, if a table that has them all is cheaper to
-        read than `points`. Otherwise the points are joined to the pieces directly, and are only
-        shuffled if the pieces are too large to broadcast as well.
+        If there are few distinct coordinates, each is tested once and the points look up the
+        answer; `among` may name a table that has them all and is cheaper to read than `points`.
+        Otherwise the points are joined to the pieces directly, and are only shuffled if the pieces
+        are too large to broadcast.
         """
         inside = F.expr(_INSIDE.format(x=x, y=y))
         coordinates = (points if among is None else among).select(x, y).distinct()
-        places = Lookup(self._on_grid(coordinates, x, y), _CELL)
-        if places.fits_broadcast:
+        places = Lookup(self._on_grid(coordinates, x, y), _CELL, count="count(*)")
+        if places.fits_broadcast and places.figures["count"] <= MAX_TESTED_PLACES:
             matches = places.join(self._pieces, condition=inside).drop(*_PIECE_COLUMNS)
             answers = Lookup(matches, [x, y])
             if answers.fits_broadcast:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,21 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     release, fields = schemas.RELEASE.names, schemas.AREA.names
     layout = to_arrow_schema(schemas.BOUNDARY_RECORDS)
 
+    def nest(groups: list, members: pa.Array, mask: pa.Array | None = None) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, groups)]), members, mask=mask)
+
+    def to_batch(rows: list[dict]) -> pa.RecordBatch:
+        # Points go from NumPy to Arrow in one piece, never as Python objects.
+        shapes = [row.pop("geom", None) or [] for row in rows]
+        polygons = [polygon for shape in shapes for polygon in shape]
+        rings = [ring for polygon in polygons for ring in polygon]
+        values = np.concatenate([np.empty((0, 2)), *rings]).ravel()
+        points = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, 2), values)
+        absent = pa.array([not shape for shape in shapes])
+        geom = nest(shapes, nest(polygons, nest(rings, points)), absent)
+        batch = pa.RecordBatch.from_pylist(rows, layout)
+        return batch.set_column(layout.get_field_index("geom"), "geom", geom)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, points = [], 0
         for archive in (row for batch in batches for row in batch.to_pylist()):
@@ -60,11 +76,11 @@ def decode_archives(archives: DataFrame) -> DataFrame:
             for number, record in enumerate([{}, *records]):
                 rows.append(header | record | {"feature_no": number})
                 points += 1 + record.get("vertices", 0)
-            if points >= POINTS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, layout)
-                rows, points = [], 0
+                if points >= POINTS_PER_BATCH:
+                    yield to_batch(rows)
+                    rows, points = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, layout)
+            yield to_batch(rows)
 
     source = archives.select(*schemas.BOUNDARY_ARCHIVES.names)
     return source.mapInArrow(decode, schemas.BOUNDARY_RECORDS)

@@ -57,7 +57,8 @@ def _read_rings(shp: bytes) -> Iterator[list[np.ndarray]]:
         points = np.frombuffer(record, "<f8", 2 * point_count, 44 + 4 * ring_count).reshape(-1, 2)
         if shape_type != POLYGON or not np.isfinite(points).all():
             raise ValueError("a record is no polygon")
-        yield [points[start:stop] for start, stop in pairwise([*starts, point_count])]
+        rings = (points[start:stop] for start, stop in pairwise([*starts, point_count]))
+        yield [ring for ring in rings if len(ring)]
 
 
 def _read_fields(dbf: bytes, names: Sequence[str], encoding: str) -> list[dict[str, str | None]]:
@@ -107,27 +108,35 @@ def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
     return True
 
 
-def _describe_shape(rings: list[np.ndarray]) -> dict[str, Any]:
-    """Counts, area, a digest of the stored points, and the rings grouped into polygons.
+def _group_rings(rings: list[np.ndarray], areas: list[float]) -> list[list[np.ndarray]]:
+    """The rings as polygons, each hole with the smallest shell around it.
 
-    A hole goes to the smallest shell around it. One that no shell encloses becomes a polygon of
-    its own, which covers the same points as it does in the file.
+    A hole that no shell encloses becomes a polygon of its own, which covers the same points as it
+    does in the file.
     """
-    areas = [_signed_area(ring) for ring in rings]
-    polygons = {at: [ring] for at, ring in enumerate(rings) if areas[at] < 0}
-    smallest_first = sorted(polygons, key=lambda at: -areas[at])
+    shells = sorted((at for at, area in enumerate(areas) if area < 0), key=lambda at: -areas[at])
+    polygons = {at: [rings[at]] for at in shells}
+    low = np.array([rings[at].min(axis=0) for at in shells]).reshape(-1, 2)
+    high = np.array([rings[at].max(axis=0) for at in shells]).reshape(-1, 2)
     for at, ring in enumerate(rings):
         if areas[at] >= 0:
-            owner = next((shell for shell in smallest_first if _encloses(rings[shell], ring)), at)
+            boxed = np.flatnonzero(((low <= ring[0]) & (ring[0] <= high)).all(axis=1))
+            owner = next((shells[n] for n in boxed if _encloses(rings[shells[n]], ring)), at)
             polygons.setdefault(owner, []).append(ring)
+    return [polygons[at] for at in sorted(polygons)]
+
+
+def _describe_shape(rings: list[np.ndarray]) -> dict[str, Any]:
+    """Counts, area, a digest of the stored points, and `geom` with an array for each ring."""
+    areas = [_signed_area(ring) for ring in rings]
     stored = b"".join(struct.pack("<I", len(ring)) + (ring + 0.0).tobytes() for ring in rings)
     return {
-        "shells": len(smallest_first),
-        "holes": len(rings) - len(smallest_first),
+        "shells": sum(area < 0 for area in areas),
+        "holes": sum(area >= 0 for area in areas),
         "vertices": sum(map(len, rings)),
         "area": 0.0 - sum(areas),
         "outline_digest": hashlib.sha256(stored).hexdigest(),
-        "geom": [[ring.tolist() for ring in polygons[at]] for at in sorted(polygons)] or None,
+        "geom": _group_rings(rings, areas) or None,
     }
 
 

@@ -35,6 +35,10 @@ def decode(zip_bytes):
     return read_layer(zip_bytes, "maps/x_adm2.shp", ["adm2_pcode", "adm2_en"])
 
 
+def polygons_of(found):
+    return [[points.tolist() for points in polygon] for polygon in found["geom"]]
+
+
 def usable_records(spark, data_dir):
     return load_records(spark, data_dir).where("feature_no > 0").collect()
 
@@ -84,7 +88,20 @@ def test_names_are_decoded_as_the_archive_says(encoding, cpg):
 
 def test_each_hole_goes_to_the_smallest_shell_around_it():
     _, (found,) = decode(zipped([record("A", [POND, LAKE, SHELL, ISLAND])]))
-    assert found["geom"] == [[SHELL, LAKE], [ISLAND, POND]]
+    assert polygons_of(found) == [[SHELL, LAKE], [ISLAND, POND]]
+
+
+def test_a_hole_without_a_shell_is_kept_as_a_polygon():
+    _, (found,) = decode(zipped([record("A", [*SQUARE, POND])]))
+    assert (found["shells"], found["holes"], polygons_of(found)) == (1, 1, [SQUARE, [POND]])
+
+
+def test_an_archipelago_finds_the_island_of_every_lake():
+    corners = [(4 * x, 4 * y) for x in range(40) for y in range(40)]
+    islands = [rectangle(x, y, x + 3, y + 3) for x, y in corners]
+    lakes = [rectangle(x + 1, y + 1, x + 2, y + 2)[::-1] for x, y in corners]
+    _, (found,) = decode(zipped([record("A", lakes[::-1] + islands)]))
+    assert polygons_of(found) == [list(pair) for pair in zip(islands, lakes, strict=True)]
 
 
 def test_ingest_lists_records_and_rejected_archives(spark, tmp_path):
