@@ -15,7 +15,7 @@ from eventatlas.plans.cleaning import index_districts
 from eventatlas.session import build_session
 from eventatlas.sources import schemas
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import read_table, write_table
+from eventatlas.sources.tables import read_boundaries, write_table
 from eventatlas.streaming import feed, figures
 from eventatlas.streaming.runner import LiveTable, read_arrivals
 
@@ -72,7 +72,7 @@ def _live_table(spark: SparkSession, args: Namespace) -> LiveTable:
         return feed.keep_raw_events(arrivals, args.table, _scope(args))
     if not args.boundaries:
         raise SystemExit("stream clean needs --boundaries")
-    shapes = read_table(spark, args.boundaries, schemas.DISTRICT_BOUNDARIES)
+    shapes = read_boundaries(spark, args.boundaries)
     districts = index_districts(shapes, keep=True)
     return feed.keep_clean_events(arrivals, args.table, _scope(args), districts)
 

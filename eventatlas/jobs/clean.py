@@ -11,7 +11,7 @@ from eventatlas.jobs.outputs import Report, report
 from eventatlas.plans.cleaning import best_reports, index_districts
 from eventatlas.sources import schemas
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import read_table, table_path, write_table
+from eventatlas.sources.tables import read_boundaries, read_table, table_path, write_table
 from eventatlas.sources.workspace import new_work_folder, observe
 
 
@@ -21,7 +21,7 @@ def run_clean(spark: SparkSession, raw: str, boundaries: str, output: str, box:
     Events are shuffled once, to remove repeated reports.
     """
     reports = read_table(spark, raw, schemas.RAW_EVENTS)
-    districts = index_districts(read_table(spark, boundaries, schemas.DISTRICT_BOUNDARIES))
+    districts = index_districts(read_boundaries(spark, boundaries))
     funnel = reports.agg(
         F.count("*").alias("raw"),
         F.count_if(has_coordinates()).alias("with_coordinates"),

@@ -18,7 +18,7 @@ from eventatlas.sources.csv_files import read_csv, write_csv
 from eventatlas.sources.documents import write_documents
 from eventatlas.sources.files import join
 from eventatlas.sources.geojson import district_feature, feature_collection, read_features
-from eventatlas.sources.tables import read_table, table_path
+from eventatlas.sources.tables import read_boundaries, read_table, table_path
 from eventatlas.sources.workspace import materialise, new_work_folder
 
 
@@ -40,9 +40,11 @@ def run_prepare(
     latest = latest_date(scored)
 
     def copy_index() -> None:
-        # Read in full first, in case the index already lies in the output folder.
-        index = materialise(read_csv(spark, weekly, schemas.WEEKLY_INDEX))
-        write_csv(index.orderBy(*INDEX_KEYS), join(output, outputs.WEEKLY_INDEX))
+        target = join(output, outputs.WEEKLY_INDEX)
+        if weekly != target:
+            # Read in full first, in case the two paths are different names of one folder.
+            index = materialise(read_csv(spark, weekly, schemas.WEEKLY_INDEX))
+            write_csv(index.orderBy(*INDEX_KEYS), target)
 
     def write_summary() -> None:
         summary = summarise_districts(scored)
@@ -53,7 +55,7 @@ def run_prepare(
         write_csv(comparison.orderBy("pcode"), join(output, outputs.MAP_COMPARISON))
 
     def write_map() -> None:
-        districts = read_table(spark, boundaries, schemas.DISTRICT_BOUNDARIES)
+        districts = read_boundaries(spark, boundaries)
         write_documents(spark, {outputs.DISTRICT_MAP: district_map(districts)}, output)
 
     tables = [copy_index, write_summary, write_comparison]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import FAMILIES
 from eventatlas.jobs import outputs
-from eventatlas.jobs.index import write_index
+from eventatlas.jobs.index import run_index
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.jobs.prepare import run_prepare
 from eventatlas.parallel import side_by_side
@@ -29,6 +29,7 @@ from eventatlas.plans.series import (
     observed_weeks,
     smooth_families,
     smooth_nation,
+    tally_weeks,
     top_series,
 )
 from eventatlas.sources import schemas
@@ -36,7 +37,7 @@ from eventatlas.sources.csv_files import read_csv
 from eventatlas.sources.documents import read_documents, write_documents
 from eventatlas.sources.files import join
 from eventatlas.sources.tables import read_table, table_path
-from eventatlas.sources.workspace import materialise, materialise_with, new_work_folder
+from eventatlas.sources.workspace import materialise, new_work_folder
 
 Documents = dict[str, DataFrame]
 
@@ -168,14 +169,6 @@ def _round_trip(spark: SparkSession, documents: Documents) -> DataFrame:
     return read_documents(spark, output, list(documents))
 
 
-def _load_weekly(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, list[date]]:
-    """A data folder's weekly tallies per key and its observed weeks, from one scan."""
-    weekly, figures = materialise_with(
-        tally(load_scored(spark, data_dir), "week", *keys), weeks=F.collect_set("week")
-    )
-    return weekly, sorted(figures["weeks"])
-
-
 def _with_measure(series: DataFrame, document_name: str) -> DataFrame:
     measure = F.when(F.col(document_name).contains("_count"), "count").otherwise("intensity")
     return series.select(measure.alias("measure"), "*")
@@ -198,21 +191,21 @@ def map_lookup_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly intensity of the eight most intense provinces, parsed back from its document."""
-    weekly, weeks = _load_weekly(spark, data_dir, "province_name")
+    weekly, weeks = tally_weeks(load_scored(spark, data_dir), "province_name")
     published = _round_trip(spark, province_documents(weekly, weeks))
     return shapes.parse_series(published, weeks).drop("document")
 
 
 def district_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly series of the top 25 district names by count and by intensity, parsed back."""
-    weekly, weeks = _load_weekly(spark, data_dir, "district_name")
+    weekly, weeks = tally_weeks(load_scored(spark, data_dir), "district_name")
     published = _round_trip(spark, district_documents(weekly, weeks))
     return _with_measure(shapes.parse_series(published, weeks), "document").drop("document")
 
 
 def district_series_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly series of each family's top 20 district names by both measures, parsed back."""
-    weekly, weeks = _load_weekly(spark, data_dir, "family", "district_name")
+    weekly, weeks = tally_weeks(load_scored(spark, data_dir), "family", "district_name")
     published = _round_trip(spark, family_district_documents(weekly, weeks, FAMILIES))
     series = shapes.parse_series(shapes.split_families(published), weeks)
     return _with_measure(series, "document.name").select(
@@ -223,6 +216,7 @@ def district_series_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of each of the dashboard's 13 documents, read back from its file."""
     events, output = table_path(data_dir, "district_events"), new_work_folder(spark, "publish")
-    run_prepare(spark, events, write_index(spark, data_dir), None, output)
+    run_index(spark, events, output)
+    run_prepare(spark, events, join(output, outputs.WEEKLY_INDEX), None, output)
     published = run_publish(spark, events, output, output)
     return shapes.measure_documents(read_documents(spark, output, published["documents"]))

@@ -29,7 +29,7 @@ from eventatlas.plans.releases import newest_releases, rejected_archives
 from eventatlas.plans.scoring import INDEX_KEYS, score, tally, with_index_measures
 from eventatlas.sources import schemas
 from eventatlas.sources.archives import decode_archives, read_archives
-from eventatlas.sources.tables import load, read_table, table_path
+from eventatlas.sources.tables import load, read_boundaries, read_table, table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import new_work_folder
 
@@ -193,7 +193,7 @@ def run_update_raw(
 def run_update_clean(spark: SparkSession, raw: str, boundaries: str, path: str, box: Box) -> Report:
     """`merge_reports` into the clean table at `path`."""
     table = clean_table(spark, path)
-    districts = index_districts(read_table(spark, boundaries, schemas.DISTRICT_BOUNDARIES))
+    districts = index_districts(read_boundaries(spark, boundaries))
     merge_reports(table, read_table(spark, raw, schemas.RAW_EVENTS), districts, box)
     return report("update-clean", version=table.version)
 

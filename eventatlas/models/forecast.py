@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from eventatlas.config import ROLLING_WEEKS
 from eventatlas.functions.dates import date_literal
-from eventatlas.plans.scoring import load_scored, tally
-from eventatlas.plans.series import fill_weeks
-from eventatlas.sources.workspace import materialise_with
+from eventatlas.plans.scoring import load_scored
+from eventatlas.plans.series import fill_weeks, tally_weeks
 
 TEST_WEEKS = 12
 
@@ -62,10 +61,8 @@ def backtest_forecast(tallies: DataFrame, test_weeks: int = TEST_WEEKS) -> DataF
 
     The last observed week is left out as unfinished, and the weeks before the test weeks train.
     """
-    weekly, figures = materialise_with(
-        tally(tallies, "province_name", "week"), weeks=F.sort_array(F.collect_set("week"))
-    )
-    weeks = figures["weeks"][:-1]
+    weekly, observed = tally_weeks(tallies, "province_name")
+    weeks = observed[:-1]
     trains = F.col("week") <= date_literal(max(weeks[:-test_weeks], default=None))
     in_order = Window.partitionBy("province_name").orderBy("week_no")
     known = weekly.join(weekly.where(trains).select("province_name"), "province_name", "semi")

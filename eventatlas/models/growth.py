@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.functions.dates import date_literal
-from eventatlas.plans.scoring import load_scored, tally
-from eventatlas.sources.workspace import materialise_with
+from eventatlas.plans.scoring import load_scored
+from eventatlas.plans.series import tally_weeks
 
 # No count that fits 64 bits can give a steeper slope, and this many halvings leave 1e-13 of it.
 MAX_SLOPE = 64
@@ -28,10 +28,7 @@ def fit_growth(tallies: DataFrame) -> DataFrame:
 
     It is null where no finite maximum exists: with no events, or all in the first or last week.
     """
-    weekly, figures = materialise_with(
-        tally(tallies, "pcode", "week"), weeks=F.sort_array(F.collect_set("week"))
-    )
-    weeks = figures["weeks"]
+    weekly, weeks = tally_weeks(tallies, "pcode")
     first, last = date_literal(min(weeks, default=None)), date_literal(max(weeks, default=None))
     elapsed = F.datediff("week", first) / 7
     eventful = F.when(F.col("events") > 0, F.col("week"))

@@ -14,6 +14,7 @@ from eventatlas.functions.dates import date_literal
 from eventatlas.functions.events import trend
 from eventatlas.functions.nesting import keyed_map
 from eventatlas.functions.numbers import round_half_even
+from eventatlas.plans.periods import tally_days
 from eventatlas.plans.scoring import load_scored, tally
 from eventatlas.sources.workspace import materialise_with
 
@@ -35,12 +36,12 @@ def describe_periods(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
 
     `periods_ago` is 0 for the current period.
     """
-    earliest, latest = tallies.agg(F.min("event_date"), F.max("event_date")).first()
+    daily, earliest, latest = tally_days(tallies, "pcode")
     oldest = (latest - earliest).days // days if latest else 0
     periods_ago = F.floor(F.datediff(date_literal(latest), "event_date") / days).cast("int")
     seen = keyed_map("periods_ago", "struct(intensity, events)").alias("seen")
     periods = (
-        tally(tallies, "pcode", periods_ago.alias("periods_ago"))
+        tally(daily, "pcode", periods_ago.alias("periods_ago"))
         .withColumn("intensity", round_half_even("intensity", 2))
         .groupBy("pcode")
         .agg(seen, F.max("periods_ago").alias("debut"))

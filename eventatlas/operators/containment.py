@@ -32,18 +32,18 @@ MAX_STRIPS = 1024
 MAX_TESTED_PLACES = 250_000
 
 _CELL = ("cell_x", "cell_y")
-_PIECE_COLUMNS = (*_CELL, "_row", "_bottom", "_top", "_exits_above", "_edges")
+_WORKING_COLUMNS = (*_CELL, "_x", "_y", "_row", "_bottom", "_top", "_exits_above", "_edges")
 
 # Positive if the point is west of the upward edge e, zero if it is on the edge's line.
-_SIDE = "(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+_SIDE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
 
 # A point on an edge makes the count null, and so is not inside.
 _INSIDE = f"""
     _row >= _bottom AND _row < _top AND
     aggregate(_edges, _exits_above, (crossings, e) ->
-        crossings + if(e.exit_y > {{y}}, 1, 0) + CASE
-            WHEN {{y}} < e.y1 OR {{y}} > e.y2 OR {{x}} > greatest(e.x1, e.x2) THEN 0
-            WHEN {{x}} < least(e.x1, e.x2) OR {_SIDE} > 0 THEN if({{y}} < e.y2, 1, 0)
+        crossings + if(e.exit_y > _y, 1, 0) + CASE
+            WHEN _y < e.y1 OR _y > e.y2 OR _x > greatest(e.x1, e.x2) THEN 0
+            WHEN _x < least(e.x1, e.x2) OR {_SIDE} > 0 THEN if(_y < e.y2, 1, 0)
             WHEN {_SIDE} < 0 THEN 0
         END) % 2 = 1
 """
@@ -129,8 +129,12 @@ class ShapeIndex:
     def _on_grid(self, points: DataFrame, x: str, y: str) -> DataFrame:
         column, row = (_grid_position(name, self._cell_size) for name in (x, y))
         usable = f"{x} IS NOT NULL AND {y} IS NOT NULL AND NOT isnan({x}) AND NOT isnan({y})"
+        # The test reads new copies of the coordinates. Spark 4.1 can mistake the first few columns
+        # of a session for a lambda's own variables, and then pushes the test to the wrong side.
         return points.selectExpr(
             "*",
+            f"{x} AS _x",
+            f"{y} AS _y",
             f"if({usable}, int(floor({column})), NULL) AS cell_x",
             f"int(floor({row})) AS cell_y",
             f"{row} AS _row",
@@ -149,13 +153,13 @@ class ShapeIndex:
         Otherwise the points are joined to the pieces directly, and are only shuffled if the pieces
         are too large to broadcast.
         """
-        inside = F.expr(_INSIDE.format(x=x, y=y))
+        inside = F.expr(_INSIDE)
         coordinates = (points if among is None else among).select(x, y).distinct()
         places = Lookup(self._on_grid(coordinates, x, y), _CELL, count="count(*)")
         if places.fits_broadcast and places.figures["count"] <= MAX_TESTED_PLACES:
-            matches = places.join(self._pieces, condition=inside).drop(*_PIECE_COLUMNS)
+            matches = places.join(self._pieces, condition=inside).drop(*_WORKING_COLUMNS)
             answers = Lookup(matches, [x, y])
             if answers.fits_broadcast:
                 return answers.join(points, how)
         located = Lookup(self._pieces, _CELL).join(self._on_grid(points, x, y), how, inside)
-        return located.drop(*_PIECE_COLUMNS)
+        return located.drop(*_WORKING_COLUMNS)

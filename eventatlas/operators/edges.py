@@ -67,9 +67,9 @@ def meeting_edges(
     """Pairs of upward edges that meet in the way that `condition` states, such as `CROSS`.
 
     Only edges that agree on `within` and share a grid cell are compared; `cell_size` should be
-    about the length of an edge, and constant within such a group. The result has the `within`
-    columns and the two rows as structs `a` and `b`. A pair is tested in both orders, and appears
-    once for each cell that it shares.
+    constant within such a group and a few edges long, so that a cell holds only a handful. The
+    result has the `within` columns and the two rows as structs `a` and `b`. A pair is tested in
+    both orders, and appears once for each cell that it shares.
     """
     cells = (
         edges.withColumn("_size", cell_size)
@@ -79,8 +79,12 @@ def meeting_edges(
                                 floor(greatest(x1, x2) / _size))) AS cell_x""",
         )
         .selectExpr("*", "explode(sequence(floor(y1 / _size), floor(y2 / _size))) AS cell_y")
-        .select(*within, "cell_x", "cell_y", F.struct(*edges.drop(*within).columns).alias("a"))
+        .groupBy(*within, "cell_x", "cell_y")
+        .agg(F.collect_list(F.struct(*edges.drop(*within).columns)).alias("edges"))
+    )
+    return (
+        cells.where("size(edges) > 1")
+        .selectExpr(*within, "edges", "explode(edges) AS a")
+        .selectExpr(*within, "a", "explode(edges) AS b")
+        .where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND ({condition})")
     )
-    others = cells.withColumnRenamed("a", "b").hint("merge")
-    pairs = cells.join(others, [*within, "cell_x", "cell_y"])
-    return pairs.where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND ({condition})").select(*within, "a", "b")

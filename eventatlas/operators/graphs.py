@@ -1,7 +1,7 @@
 """Connected components and smoothing on graphs given as rows of edges `a`, `b`.
 
 Both operators count the edges first. A graph that is too large for one task is worked on by
-distributed passes, with a reliable checkpoint between them.
+distributed passes, whose results are kept in the shared folder.
 """
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventatlas.operators.lookup import Lookup
-from eventatlas.sources.workspace import materialise, materialise_with
+from eventatlas.sources.workspace import materialise, materialise_with, store_pass
 
 TASK_EDGES_SETTING = "spark.eventatlas.edgesPerTask"
 DEFAULT_TASK_EDGES = 1_000_000
@@ -24,11 +24,6 @@ def _task_edges(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, figures = materialise_with(rows, size=F.count("*"))
-    return stored, figures["size"]
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
@@ -42,12 +37,11 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """
     options = _both_ways(edges).selectExpr("node", "explode(array(node, neighbour)) AS option")
     lot = F.struct(F.xxhash64(F.lit(seed), "option"), "option")
-    leaders = materialise(options.groupBy("node").agg(F.min_by("option", lot).alias("leader")))
-    for end in ("a", "b"):
-        moved = edges.join(leaders.withColumnRenamed("node", end), end)
-        edges = moved.drop(end).withColumnRenamed("leader", end)
-    between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return leaders, between.distinct()
+    leaders = Lookup(options.groupBy("node").agg(F.min_by("option", lot).alias("leader")), ["node"])
+    half_moved = leaders.join(edges.toDF("node", "b")).selectExpr("leader AS a", "b AS node")
+    moved = leaders.join(half_moved).where("a != leader")
+    between = moved.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b")
+    return leaders.table, between.distinct()
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
@@ -69,20 +63,22 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with the lowest node of its `component`."""
-    edges, size = _counted(edges.select("a", "b").where("a != b"))
+    edges, size = store_pass(edges.select("a", "b").where("a != b"))
     merges = []
     while size > _task_edges(edges):
         leaders, smaller = _contract(edges, seed=len(merges))
         merges.append(leaders)
-        edges, size = _counted(smaller)
+        edges, size = store_pass(smaller)
 
     labels = _label_small_graph(edges)
     if not merges:
         return labels
     for leaders in reversed(merges):
-        inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        above = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"])
         # A leader need not belong to its own group, but it always belongs to the same component.
-        labels = materialise(inherited.selectExpr("node", "nvl(component, leader) AS component"))
+        inherited = above.join(leaders, "left")
+        labels = inherited.selectExpr("node", "nvl(component, leader) AS component")
+    labels = materialise(labels)
     lowest = Lookup(labels.groupBy("component").agg(F.min("node").alias("lowest")), ["component"])
     return lowest.join(labels).selectExpr("node", "lowest AS component")
 

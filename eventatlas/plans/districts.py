@@ -34,27 +34,28 @@ PROBE_OFFSET = 1e-12
 PROBE_POSITIONS = (0.001, 0.999)
 
 
-def _pairs_of(codes: str) -> str:
-    """SQL: one row `a`, `b` per pair in a short sorted array, such as the owners of one edge."""
-    return f"""inline(flatten(transform({codes}, (a, i) ->
-                   transform(slice({codes}, i + 2, size({codes})), b -> struct(a, b)))))"""
+def _pairs_of(rows: DataFrame, districts: str) -> DataFrame:
+    """A row `a` < `b` per pair in an array of the few districts that share an edge or a point."""
+    several = rows.where(f"size({districts}) > 1")
+    pairs = several.withColumn("a", F.explode(districts)).withColumn("b", F.explode(districts))
+    return pairs.where("a < b").drop(districts)
 
 
 def find_neighbours(boundaries: DataFrame) -> DataFrame:
     """Pairs of districts that have an edge in common, with the size of their border."""
     edges = upward_edges(boundaries.select("adm2_pcode", "adm1_pcode", "geom"))
-    # After this one shuffle, removing repeats and pairing the owners of an edge need no other.
-    owned = edges.repartition(*ENDS).distinct()
-    a, b = (
-        owned.selectExpr(*ENDS, f"adm2_pcode AS pcode_{side}", f"adm1_pcode AS province_{side}")
-        for side in "ab"
+    owners = F.expr("collect_set(struct(adm2_pcode, adm1_pcode)) AS owners")
+    shared = (
+        edges.groupBy(*ENDS)
+        .agg(owners)
+        .transform(_pairs_of, "owners")
+        .selectExpr("*", "a.adm2_pcode AS pcode_a", "b.adm2_pcode AS pcode_b")
     )
-    shared = a.join(b.hint("shuffle_hash"), list(ENDS)).where("pcode_a < pcode_b")
     borders = shared.groupBy(*PAIR).agg(
         *named(
             shared_edges="count_if(x1 != x2 OR y1 != y2)",
             border_length="sum(hypot(x2 - x1, y2 - y1))",
-            same_province="every(province_a = province_b)",
+            same_province="every(a.adm1_pcode = b.adm1_pcode)",
         )
     )
     return borders.where("shared_edges > 0")
@@ -116,9 +117,9 @@ def find_overlaps(boundaries: DataFrame, places: DataFrame) -> DataFrame:
         ShapeIndex(shapes)
         .locate(points, "x", "y", "inner")
         .groupBy(*points.columns)
-        .agg(F.sort_array(F.collect_set("adm2_pcode")).alias("codes"))
-        .where("size(codes) > 1")
-        .selectExpr(_pairs_of("codes"), "events")
+        .agg(F.collect_set("adm2_pcode").alias("codes"))
+        .transform(_pairs_of, "codes")
+        .select("a", "b", "events")
     )
     evidence = shared.union(crossed.where("a < b"))
     return evidence.groupBy("a", "b").agg(F.sum("events")).toDF(*PAIR, "shared_events")
@@ -245,7 +246,7 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which districts border each other."""
-    return find_neighbours(load(spark, data_dir, "district_boundaries"))
+    return find_neighbours(load_boundaries(spark, data_dir))
 
 
 def overlapping_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +269,7 @@ def rising_district_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_district_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day intensity map smoothed across borders, so that regions stand out from noise."""
-    boundaries = load(spark, data_dir, "district_boundaries")
-    return smooth_districts(load_scored(spark, data_dir), boundaries)
+    return smooth_districts(load_scored(spark, data_dir), load_boundaries(spark, data_dir))
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from eventatlas.operators.ranking import top_k
 from eventatlas.parallel import spread_by
 from eventatlas.plans.scoring import load_scored, summarise_districts, tally
 from eventatlas.sources import schemas
+from eventatlas.sources.workspace import materialise_with
 
 TOP_DISTRICTS = 25
 PERIOD_FIGURES = ("curr_intensity", "curr_events", "prev_intensity", "prev_events")
@@ -43,6 +44,14 @@ def latest_date(events: DataFrame) -> date | None:
     return events.agg(F.max("event_date")).first()[0]
 
 
+def tally_days(tallies: DataFrame, key: str) -> tuple[DataFrame, date | None, date | None]:
+    """Stored tallies per key and day, and the earliest and latest day, all from one scan."""
+    daily, figures = materialise_with(
+        tally(tallies, key, "event_date"), earliest="min(event_date)", latest="max(event_date)"
+    )
+    return daily, figures["earliest"], figures["latest"]
+
+
 def period_totals(
     tallies: DataFrame,
     keys: Sequence[str],
@@ -144,14 +153,14 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     Each day with rows is extended over the quiet days up to the area's next one, as long as it
     stays in view. A period's sum is then the difference of two running totals.
     """
-    earliest, latest = tallies.agg(F.min("event_date"), F.max("event_date")).first()
+    daily, earliest, latest = tally_days(tallies, "pcode")
     reach = 2 * days - 1
     first_as_of = earliest and earliest + timedelta(days=reach)
 
     next_day = F.lead("event_date").over(Window.partitionBy("pcode").orderBy("event_date"))
     until = F.least(F.date_sub(next_day, 1), F.date_add("event_date", reach), date_literal(latest))
     calendar = (
-        spread_by(tally(tallies, "pcode", "event_date"), "pcode")
+        spread_by(daily, "pcode")
         .withColumn("until", until)
         .withColumn("as_of", F.explode(F.sequence("event_date", "until")))
         .selectExpr(

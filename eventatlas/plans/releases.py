@@ -10,6 +10,7 @@ from eventatlas.functions.events import LAT, LONG, has_coordinates
 from eventatlas.functions.geometry import edge_scale
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.operators.edges import CROSS, meeting_edges, upward_edges
+from eventatlas.parallel import spread_by
 from eventatlas.sources.archives import decode_archives, read_archives
 from eventatlas.sources.tables import load, table_path
 from eventatlas.sources.workspace import materialise
@@ -79,7 +80,8 @@ def find_defects(records: DataFrame) -> DataFrame:
             *RECORD, "territory", "adm2_pcode", "adm2_en", "geom", edge_scale("geom").alias("scale")
         )
     )
-    edges = upward_edges(records.select(*RECORD, "scale", "geom"))
+    # Partitioned by record, the edges need no shuffle of their own.
+    edges = upward_edges(spread_by(records.select(*RECORD, "scale", "geom"), *RECORD))
     crossings = meeting_edges(edges, CROSS, F.col("scale") * CROSSING_CELL_EDGES, RECORD)
     crossed = crossings.groupBy(*RECORD).agg(F.lit(True).alias("self_crossing"))
 

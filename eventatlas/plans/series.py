@@ -17,6 +17,7 @@ from eventatlas.functions.nesting import keyed_map
 from eventatlas.functions.numbers import rolling_mean, round_half_even
 from eventatlas.operators.ranking import top_k
 from eventatlas.plans.scoring import index_provinces, load_scored, tally
+from eventatlas.sources.workspace import materialise_with
 
 TOP_PROVINCES = 8
 TOP_DISTRICTS_PER_FAMILY = 20
@@ -34,13 +35,19 @@ def observed_weeks(rows: DataFrame) -> list[date]:
     return sorted(rows.agg(F.collect_set("week")).first()[0])
 
 
-def fill_weeks(tallies: DataFrame, keys: Sequence[str], weeks: Sequence[date]) -> DataFrame:
+def tally_weeks(tallies: DataFrame, *keys: str) -> tuple[DataFrame, list[date]]:
+    """Stored tallies per week and key, and the observed weeks, both from one scan."""
+    weekly, figures = materialise_with(tally(tallies, "week", *keys), weeks="collect_set(week)")
+    return weekly, sorted(figures["weeks"])
+
+
+def fill_weeks(weekly: DataFrame, keys: Sequence[str], weeks: Sequence[date]) -> DataFrame:
     """`intensity` and `events` of each key in each of `weeks`, zero where it has no row.
 
-    `week_no` is the position in `weeks`, from 0.
+    `weekly` has one row per key and week. `week_no` is the position in `weeks`, from 0.
     """
     seen = keyed_map("week", "struct(intensity, events)").alias("seen")
-    histories = tally(tallies, *keys, "week").groupBy(*keys).agg(seen)
+    histories = weekly.groupBy(*keys).agg(seen)
     return (
         histories.select(*keys, "seen", F.posexplode(date_array(weeks)).alias("week_no", "week"))
         .withColumn("figures", F.try_element_at("seen", "week"))
@@ -155,8 +162,7 @@ def national_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_series_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly events and intensity of protests, assaults and fights, with rolling means."""
-    scored = load_scored(spark, data_dir)
-    return smooth_families(scored, observed_weeks(scored))
+    return smooth_families(*tally_weeks(load_scored(spark, data_dir), "family"))
 
 
 def district_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,17 @@ Events are first reduced to one row per area and day, week or month. Windows run
 so the busiest district costs a window no more than the quietest.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.config import ASSAULT, FIGHT, PROTEST, ROLLING_WEEKS, SNAPSHOT, Scope
 from eventatlas.functions.dates import date_array, key_of, try_parse_date_key, week_start
 from eventatlas.functions.events import INTENSITY, has_coordinates, in_families
-from eventatlas.functions.numbers import rolling_mean, totals
+from eventatlas.functions.numbers import named, rolling_mean, round_half_even, totals
 from eventatlas.operators.ranking import keep_best
 from eventatlas.plans.cleaning import SAME_EVENT, report_merit
-from eventatlas.plans.scoring import index_provinces, load_scored, tally
-from eventatlas.plans.series import fill_weeks, observed_weeks
+from eventatlas.plans.scoring import load_scored, tally
+from eventatlas.plans.series import fill_weeks, tally_weeks
 from eventatlas.sources.tables import load
 from eventatlas.sources.workspace import materialise_with
 
@@ -46,24 +43,26 @@ def roll_up_areas(tallies: DataFrame) -> DataFrame:
     )
 
 
-def find_peak_weeks(index: DataFrame, week_count: int) -> DataFrame:
+def find_peak_weeks(tallies: DataFrame) -> DataFrame:
     """Each province's total, its mean over all observed weeks and its earliest worst week."""
-    worst = F.struct("total_intensity", -F.unix_date("week"))
-    return index.groupBy("province_name").agg(
-        F.sum("total_intensity").alias("total_intensity"),
-        F.count_if(F.col("total_intensity") > 0).alias("active_weeks"),
-        F.try_divide(F.sum("total_intensity"), F.lit(week_count)).alias("weekly_mean"),
-        F.max_by("week", worst).alias("peak_week"),
-        F.max("total_intensity").alias("peak_intensity"),
+    weekly, weeks = tally_weeks(tallies, "province_name")
+    rounded = weekly.withColumn("intensity", round_half_even("intensity", 2))
+    return rounded.groupBy("province_name").agg(
+        *named(
+            total_intensity="sum(intensity)",
+            active_weeks="count_if(intensity > 0)",
+            weekly_mean=f"try_divide(sum(intensity), {len(weeks)})",
+            peak_week="min_by(week, struct(-intensity, week))",
+            peak_intensity="max(intensity)",
+        )
     )
 
 
-def find_spikes(
-    tallies: DataFrame, weeks: Sequence[date], baseline_weeks: int = 12, min_z: float = 3.0
-) -> DataFrame:
+def find_spikes(tallies: DataFrame, baseline_weeks: int = 12, min_z: float = 3.0) -> DataFrame:
     """Weeks in which an area lies over `min_z` standard deviations above its preceding weeks."""
     baseline = Window.partitionBy("pcode").orderBy("week_no").rowsBetween(-baseline_weeks, -1)
-    scored = fill_weeks(tallies, ["pcode"], weeks).withColumns(
+    weekly, weeks = tally_weeks(tallies, "pcode")
+    scored = fill_weeks(weekly, ["pcode"], weeks).withColumns(
         {
             "baseline_mean": F.avg("intensity").over(baseline),
             "baseline_std": F.stddev_samp("intensity").over(baseline),
@@ -167,14 +166,12 @@ def area_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_peak_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's total, average week and worst week."""
-    scored = load_scored(spark, data_dir)
-    return find_peak_weeks(index_provinces(scored), len(observed_weeks(scored)))
+    return find_peak_weeks(load_scored(spark, data_dir))
 
 
 def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which an area's intensity jumps far above its own recent level."""
-    scored = load_scored(spark, data_dir)
-    return find_spikes(scored, observed_weeks(scored))
+    return find_spikes(load_scored(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

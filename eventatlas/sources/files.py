@@ -26,8 +26,9 @@ class Folder:
         return self._system.makeQualified(self._hadoop.Path(join(self.path, name)))
 
     def exists(self, name: str) -> bool:
-        """Whether there is a file or folder of that name."""
-        return self._system.exists(self._locate(name))
+        """Whether there is a file or folder of that name. There is none if `path` is a file."""
+        is_folder = self._system.isDirectory(self._locate(""))
+        return is_folder and self._system.exists(self._locate(name))
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is absent."""
@@ -56,13 +57,17 @@ class Folder:
 
     def rename(self, source: str, target: str, replace: bool = True) -> None:
         """Give a finished file its final name. Without `replace`, an existing target fails."""
-        kind = self._hadoop.Options.Rename
-        options = self._gateway.new_array(kind, 1)
-        options[0] = kind.OVERWRITE if replace else kind.NONE
-        destination = self._locate(target)
+        origin, destination = self._locate(source), self._locate(target)
         self._system.mkdirs(destination.getParent())
+        if not self._system.exists(destination) and self._system.rename(origin, destination):
+            return
+        if not replace:
+            raise FileExistsError(f"{destination} already exists")
+        # File systems disagree on renaming onto a file; this slower interface settles it.
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(destination.toUri(), self._settings)
-        context.rename(self._locate(source), destination, options)
+        context.rename(origin, destination, options)
 
     @contextmanager
     def staging(self) -> Iterator[str]:

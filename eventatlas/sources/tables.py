@@ -35,6 +35,12 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(location)
 
 
+def read_boundaries(spark: SparkSession, location: str) -> DataFrame:
+    """District boundaries, without the archive headers that a table of releases also holds."""
+    table = read_table(spark, location, schemas.DISTRICT_BOUNDARIES)
+    return table.where("adm2_pcode IS NOT NULL OR geom IS NOT NULL")
+
+
 def read_checked(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A table with all its stored columns, after checking that the declared ones are among them.
 

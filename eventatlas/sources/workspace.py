@@ -61,3 +61,15 @@ def materialise_with(rows: DataFrame, **figures: Column | str) -> tuple[DataFram
     """`materialise`, and in the same pass compute small aggregates of the rows."""
     observed, observation = observe(rows, **figures)
     return materialise(observed), observation.get
+
+
+def store_pass(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write one pass of an iteration as a table, and return that table and its number of rows.
+
+    A checkpoint inherits the size estimate of its plan. When each pass joins the last to itself,
+    the digits of that estimate multiply until planning stalls. A table has its true size.
+    """
+    path = new_work_folder(rows.sparkSession, "pass")
+    counted, observation = observe(rows, size="count(*)")
+    counted.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["size"]

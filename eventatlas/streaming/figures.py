@@ -8,13 +8,13 @@ from pyspark.sql.types import ArrayType
 
 from eventatlas.config import PERIOD_DAYS, ROLLING_WEEKS
 from eventatlas.functions.dates import date_literal
-from eventatlas.plans.periods import PERIOD_FIGURES, period_totals, with_comparison
+from eventatlas.plans.periods import PERIOD_FIGURES, period_totals, tally_days, with_comparison
 from eventatlas.plans.scoring import INDEX_KEYS, index_provinces, score, tally
 from eventatlas.sources import schemas
 from eventatlas.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT
 from eventatlas.sources.tables import table_path
 from eventatlas.sources.versioned import VersionedTable
-from eventatlas.sources.workspace import materialise_with, new_work_folder
+from eventatlas.sources.workspace import new_work_folder
 from eventatlas.streaming.runner import LiveTable, keep_totals, replay
 
 EPISODE_GAP_DAYS = 2
@@ -72,12 +72,10 @@ def keep_trends(events: DataFrame, path: str, days: int = PERIOD_DAYS) -> LiveTa
         if number <= table.marks.get(LAST_BATCH, -1):
             return
         remembered = table.read().select("pcode", F.inline("days"))
-        daily, figures = materialise_with(
-            tally(remembered.unionByName(batch), "pcode", "event_date"), latest=F.max("event_date")
-        )
-        in_view = F.datediff(date_literal(figures["latest"]), "event_date") < 2 * days
+        daily, _, latest = tally_days(remembered.unionByName(batch), "pcode")
+        in_view = F.datediff(date_literal(latest), "event_date") < 2 * days
         history = F.collect_list(F.struct(*day_columns)).alias("days")
-        compared = with_comparison(period_totals(daily, ["pcode"], figures["latest"], days))
+        compared = with_comparison(period_totals(daily, ["pcode"], latest, days))
         rows = compared.join(daily.where(in_view).groupBy("pcode").agg(history), "pcode")
         table.commit(rows, table.partitions, {LAST_BATCH: number})
 
@@ -111,12 +109,10 @@ def keep_episodes(events: DataFrame, path: str, gap_days: int = EPISODE_GAP_DAYS
     def extend(batch: DataFrame, number: int) -> None:
         if number <= table.marks.get(LAST_BATCH, -1):
             return
-        daily, figures = materialise_with(
-            tally(batch, "adm2_pcode", "event_date"), earliest=F.min("event_date")
-        )
-        if figures["earliest"] is None:
+        daily, earliest, _ = tally_days(batch, "adm2_pcode")
+        if earliest is None:
             return
-        first_year = (figures["earliest"] - timedelta(days=gap_days)).year
+        first_year = (earliest - timedelta(days=gap_days)).year
         years = [year for year in table.partitions if year >= first_year]
         single_days = daily.selectExpr(
             "adm2_pcode",

@@ -1,5 +1,8 @@
 import json
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -55,8 +58,25 @@ def test_boundary_commands(run):
     assert run(f"export-boundaries {archives} --output OUT") == {"maps": 2, "rejected": 1}
     assert run(f"update-boundaries {archives} --table OUT/now")["rejected"] == {"unreadable": 1}
 
+    run(f"extract {FEED} --output OUT")
+    cleaned = run("clean --raw OUT/raw_events --boundaries OUT/now --output OUT --box 9 12 9 12")
+    assert cleaned["matched"] > 0 and cleaned["unmatched"] > 0
+
 
 def test_streams_and_queries(run, odd_dir, tmp_path):
     write_rows(tmp_path / "in" / "1.parquet", "news_events", read_rows(odd_dir, "news_events"))
     assert run(f"stream clean --arrivals OUT/in --table OUT/live {MAP}") == {"last_batch": 0}
     assert run("query null_counts --data IN/ --output OUT") == {"row_count": 14}
+
+
+def test_a_spatial_query_can_be_the_first_of_a_new_process(odd_dir, tmp_path):
+    """Plans can depend on the ids of a session's first columns, which a shared session hides."""
+    query = ["query", "nearest_district_for_unmatched", "--data", odd_dir, "--output", tmp_path]
+    finished = subprocess.run(
+        [sys.executable, "-m", "eventatlas", *query],
+        cwd=Path(cli.__file__).parents[1],
+        capture_output=True,
+        timeout=300,
+    )
+    assert finished.returncode == 0, finished.stderr[-2000:]
+    assert json.loads(finished.stdout)["row_count"] > 0
