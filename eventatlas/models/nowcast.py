@@ -4,6 +4,9 @@ Recent weeks always look calm, because late reports are still missing. A plain h
 would understate that, since long delays can only be seen for old days. So the share that has
 arrived after a given time is estimated for right-truncated data (Lawless, "Adjustments for
 reporting delays and the prediction of occurred but not reported events", 1994).
+
+Delays longer than the table's history cannot be seen at all. With less than a year of events the
+correction is therefore too small.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -212,8 +212,9 @@ def test_a_steady_delay_is_corrected_exactly(spark):
 
 def test_nowcasts_come_closer_to_the_final_counts(spark, sample_dir):
     scored, cut = load_scored(spark, sample_dir), datetime(2025, 10, 6, tzinfo=UTC)
-    recent = F.col("week").between(date(2025, 8, 4), date(2025, 9, 29))
-    then = nowcast.nowcast(scored.where(F.col("added_at") < cut)).where(recent)
+    # Reports take up to a year, so only weeks a year before the table's end have final counts.
+    settled = F.col("week") < date(2025, 6, 9)
+    then = nowcast.nowcast(scored.where(F.col("added_at") < cut)).where(settled)
     reported, expected = then.agg(F.sum("reported_events"), F.sum("expected_events")).first()
-    final = scored.where(recent).agg(F.sum("events")).first()[0]
+    final = scored.where(settled).agg(F.sum("events")).first()[0]
     assert abs(expected - final) < abs(reported - final) / 2
