@@ -61,7 +61,7 @@ def test_only_rows_that_arrived_since_the_last_run_are_read(spark, tmp_path):
     assert_same_rows(table.read().select("event_id"), [(1,), (2,)])
 
 
-def test_a_better_report_replaces_all_rows_of_the_beaten_event(spark, tmp_path, monkeypatch):
+def test_a_better_report_replaces_all_beaten_rows(spark, tmp_path, monkeypatch, any_size):
     overlapping = [district(code, [[rectangle(100, 0, 101, 1)]]) for code in "AB"]
     districts = index_districts(frame(spark, "district_boundaries", overlapping))
 
