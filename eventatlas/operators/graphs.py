@@ -1,102 +1,68 @@
 """Connected components and smoothing on graphs given as rows of edges `a`, `b`.
 
-Both operators count the edges first. A graph that is too large for one task is worked on by
-distributed passes, whose results are kept in the shared folder.
+Both are passes of joins and aggregations, whose results are kept in the shared folder.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventatlas.operators.lookup import Lookup
-from eventatlas.sources.workspace import materialise, materialise_with, store_pass
+from eventatlas.sources.workspace import materialise, materialise_with, store
 
-TASK_EDGES_SETTING = "spark.eventatlas.edgesPerTask"
-DEFAULT_TASK_EDGES = 1_000_000
-
-# Each smoothing pass halves the error, so this many leave none that a double can hold.
-SMOOTHING_PASSES = 60
+# Each smoothing pass leaves 0.27 of the error, so this many leave under 1e-13 of the highest value.
+SMOOTHING_PASSES = 24
 PASSES_PER_CHECKPOINT = 6
 
 
-def _task_edges(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each node into the `leader` with the lowest hash among itself and its neighbours.
+    """Merge each node into the `leader` with the lowest hash within two steps of it.
 
-    This shrinks any graph, even a long path, by a constant factor on average (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Returns the leaders and the edges
-    between them.
+    This shrinks any graph, even a long path, by a constant factor on average, and finishes a star
+    at once (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+    contractions", 2018). Returns the leaders and the edges between them.
     """
-    options = _both_ways(edges).selectExpr("node", "explode(array(node, neighbour)) AS option")
-    lot = F.struct(F.xxhash64(F.lit(seed), "option"), "option")
-    leaders = Lookup(options.groupBy("node").agg(F.min_by("option", lot).alias("leader")), ["node"])
+
+    def elect(options: DataFrame) -> Lookup:
+        lot = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
+        winners = options.groupBy("node").agg(F.min_by("leader", lot).alias("leader"))
+        return Lookup(winners, ["node"])
+
+    around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+    nearest = elect(around.toDF("node", "leader"))
+    leaders = elect(nearest.join(around).selectExpr("other AS node", "leader"))
     half_moved = leaders.join(edges.toDF("node", "b")).selectExpr("leader AS a", "b AS node")
     moved = leaders.join(half_moved).where("a != leader")
     between = moved.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b")
     return leaders.table, between.distinct()
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to fit one task."""
-
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]), sort=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInPandas(label, f"node {kind}, component {kind}")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that has an edge to another, with the lowest node of its `component`."""
-    edges, size = store_pass(edges.select("a", "b").where("a != b"))
+def label_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that has an edge to another, with some node that stands for its `component`."""
+    edges, figures = store(edges.select("a", "b").where("a != b"))
     merges = []
-    while size > _task_edges(edges):
+    while figures["row_count"] or not merges:
         leaders, smaller = _contract(edges, seed=len(merges))
         merges.append(leaders)
-        edges, size = store_pass(smaller)
+        edges, figures = store(smaller)
 
-    labels = _label_small_graph(edges)
-    if not merges:
-        return labels
+    labels = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
         above = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"])
         # A leader need not belong to its own group, but it always belongs to the same component.
         inherited = above.join(leaders, "left")
         labels = inherited.selectExpr("node", "nvl(component, leader) AS component")
-    labels = materialise(labels)
-    lowest = Lookup(labels.groupBy("component").agg(F.min("node").alias("lowest")), ["component"])
-    return lowest.join(labels).selectExpr("node", "lowest AS component")
-
-
-def _smooth_small_graph(links: DataFrame) -> DataFrame:
-    """All smoothing passes at once, on a graph that is known to fit one task."""
+    return labels
 
-    def smooth(graph: pd.DataFrame) -> pd.DataFrame:
-        node, nodes = pd.factorize(graph["node"])
-        neighbour = nodes.get_indexer(graph["neighbour"])
-        degree = np.bincount(node)
-        smoothed = value = graph["value"].groupby(node).first().to_numpy()
-        for _ in range(SMOOTHING_PASSES):
-            smoothed = (value + np.bincount(node, smoothed[neighbour]) / degree) / 2
-        return pd.DataFrame({"node": nodes, "value": value, "smoothed": smoothed})
 
-    kind = links.schema["node"].dataType.simpleString()
-    return links.groupBy().applyInPandas(smooth, f"node {kind}, value double, smoothed double")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that has an edge to another, with the lowest node of its `component`."""
+    labels = materialise(label_components(edges))
+    lowest = Lookup(labels.groupBy("component").agg(F.min("node").alias("lowest")), ["component"])
+    return lowest.join(labels).selectExpr("node", "lowest AS component")
 
 
 def smooth_over_graph(values: DataFrame, edges: DataFrame) -> DataFrame:
@@ -104,22 +70,43 @@ def smooth_over_graph(values: DataFrame, edges: DataFrame) -> DataFrame:
 
     Values must not be negative, and every end of an edge must be among the nodes. A node without
     edges is its own neighbour, and so keeps its value.
+
+    This is for maps, where a node has few neighbours. It carries their list along, so that a pass
+    is one shuffle and no join. Chebyshev's weights (Golub and Varga, 1961) halve the passes.
     """
-    joined = values.join(_both_ways(edges), "node", "left")
-    links, figures = materialise_with(
-        joined.selectExpr("node", "nvl(neighbour, node) AS neighbour", "value"),
-        size=F.count("*"),
-        highest=F.max("value"),
+    joined = values.join(_both_ways(edges), "node", "left").groupBy("node", "value")
+    lists = joined.agg(F.expr("collect_list(nvl(neighbour, node)) AS neighbours"))
+    state, figures = materialise_with(
+        lists.selectExpr("*", "value AS smoothed", "value AS earlier"), highest="max(value)"
     )
-    if figures["size"] <= _task_edges(links):
-        result = _smooth_small_graph(links)
-    else:
-        result = links.selectExpr("node", "value", "value AS smoothed").distinct()
-        blend = F.expr("(value + avg(smoothed)) / 2 AS smoothed")
-        for done in range(1, SMOOTHING_PASSES + 1):
-            around = links.join(result.selectExpr("node AS neighbour", "smoothed"), "neighbour")
-            result = around.groupBy("node", "value").agg(blend)
-            if done % PASSES_PER_CHECKPOINT == 0:
-                result = materialise(result)
-    # No mean of values can exceed the highest, other than by a rounding error.
-    return result.withColumn("smoothed", F.least("smoothed", F.lit(figures["highest"])))
+    for done in range(1, SMOOTHING_PASSES + 1):
+        messages = state.selectExpr(
+            "*", "posexplode(array_prepend(neighbours, node)) AS (slot, target)"
+        ).selectExpr(
+            "target AS node",
+            "if(slot > 0, smoothed, NULL) AS heard",
+            "if(slot = 0, struct(value, neighbours, smoothed, earlier), NULL) AS own",
+        )
+        inboxes = messages.groupBy("node").agg(
+            F.expr("avg(heard) AS around"), F.expr("collect_list(own)[0] AS own")
+        )
+        step = f"{_chebyshev_weight(done)}D * ((own.value + around) / 2 - own.earlier)"
+        state = inboxes.selectExpr(
+            "node",
+            "own.value",
+            "own.neighbours",
+            f"own.earlier + {step} AS smoothed",
+            "own.smoothed AS earlier",
+        )
+        if done % PASSES_PER_CHECKPOINT == 0:
+            state = materialise(state)
+    # The solution lies between 0 and the highest value; what is left of the error need not.
+    bounded = F.least(F.greatest("smoothed", F.lit(0.0)), F.lit(figures["highest"]))
+    return state.select("node", "value", bounded.alias("smoothed"))
+
+
+def _chebyshev_weight(done: int) -> float:
+    """How far a pass oversteps, in an iteration that would otherwise halve its error each pass."""
+    if done <= 2:
+        return 1.0 if done == 1 else 8 / 7
+    return 1 / (1 - _chebyshev_weight(done - 1) / 16)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from eventatlas.parallel import shuffle_partitions
 from eventatlas.sources.workspace import materialise_with
 
 BROADCAST_SETTING = "spark.eventatlas.broadcastLimitBytes"
@@ -55,17 +56,25 @@ class Lookup:
         self.fits_broadcast = self.size <= int(limit)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", condition: Column | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        condition: Column | None = None,
+        hot_keys: bool = True,
     ) -> DataFrame:
         """Join `rows`, on the left, to the table on equal keys and an optional further condition.
 
-        Apart from the keys, the two sides must have no column name in common.
+        Apart from the keys, the two sides must have no column name in common. A shuffled join
+        reads the keys of `rows` an extra time to find the hot ones; `hot_keys=False` says that
+        there are none.
         """
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, how, condition)
-        salted_rows, salted_table = salt_hot_keys(rows, self.table, self.keys)
-        keys = [*self.keys, "_salt"]
-        return _join(salted_rows, salted_table.hint("merge"), keys, how, condition).drop("_salt")
+        if not hot_keys:
+            return _join(rows, self.table.hint("merge"), self.keys, how, condition)
+        counts, figures = materialise_with(rows.groupBy(*self.keys).count(), total="sum(count)")
+        hot = find_hot_keys(counts, self.keys, figures["total"] or 0)
+        return salted_join(rows, self.table, self.keys, hot, how, condition)
 
 
 def _join(
@@ -78,24 +87,28 @@ def _join(
     return rows.join(table.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
-def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add a `_salt` column to both sides of a join, so that no key of `rows` overloads a task.
+def find_hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """The keys whose `count` is more than one shuffle partition's share of `total` rows.
 
-    A key with n partitions' worth of rows is split n ways, and only its rows of `table` are
-    copied. Fewer keys than there are shuffle partitions can be that frequent, which bounds the
-    broadcast list of them. The salt is a hash of the row, so a retried task sends each row to the
-    same place.
+    Fewer keys than there are partitions can be that frequent, which makes the list safe to
+    broadcast. A key with n partitions' worth of rows is to be split n ways.
     """
-    keys = list(keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, figures = materialise_with(rows.groupBy(*keys).count(), everything="sum(count)")
-    fair_share = max((figures["everything"] or 0) / partitions, 1)
-    hot = counts.where(F.col("count") > fair_share).select(
+    fair_share = max(total / shuffle_partitions(counts.sparkSession), 1)
+    return counts.where(F.col("count") > fair_share).select(
         F.struct(*keys).alias("_hot_key"), F.ceil(F.col("count") / fair_share).alias("_splits")
     )
 
+
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` column to both sides of a join, so that no `hot` key overloads a task.
+
+    Only the hot keys' rows of `table` are copied. The salt is a hash of the row and of the
+    partition that it comes from: a flood of equal rows is spread too, and a retried task sends
+    each row to the same place.
+    """
+
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         # Structs compare null fields as equal, so a flood of null keys is spread too.
         marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
@@ -103,6 +116,20 @@ def salt_hot_keys(
 
     splits = F.coalesce("_splits", F.lit(1))
     return (
-        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), splits)),
+        with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)),
         with_salt(table, F.explode(F.sequence(F.lit(0), splits - 1))),
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """A shuffled join in which the `hot` keys of `rows` are split over several tasks."""
+    salted_rows, salted_table = salt_hot_keys(rows, table, keys, hot)
+    on = [*keys, "_salt"]
+    return _join(salted_rows, salted_table.hint("merge"), on, how, condition).drop("_salt")

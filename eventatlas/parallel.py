@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
 
@@ -15,9 +15,18 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows that are small in bytes but costly to process over all cores."""
-    return rows.repartition(core_count(rows.sparkSession), *keys)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash-partition rows that are costly to process, over at least as many tasks as cores.
+
+    Unlike Spark's own shuffles, these partitions are not merged because they hold few bytes.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(core_count(spark), shuffle_partitions(spark)), *keys)
 
 
 def spread_scan(scan: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +31,16 @@ def build_session(
 
 
 @contextmanager
-def capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
-    """Hold a numeric session setting at or below `limit` for the length of a block."""
-    value = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(value), limit))
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, value)
+        spark.conf.set(setting, earlier)
+
+
+def capped(spark: SparkSession, setting: str, limit: int) -> AbstractContextManager[None]:
+    """Hold a numeric session setting at or below `limit` for the length of a block."""
+    return overridden(spark, setting, min(int(spark.conf.get(setting)), limit))

@@ -10,9 +10,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventatlas.session import overridden
 from eventatlas.sources.files import join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,13 +65,16 @@ def materialise_with(rows: DataFrame, **figures: Column | str) -> tuple[DataFram
     return materialise(observed), observation.get
 
 
-def store_pass(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write one pass of an iteration as a table, and return that table and its number of rows.
+def store(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write one pass of a long job as a table. Returns it, its `row_count` and other `figures`.
 
     A checkpoint inherits the size estimate of its plan. When each pass joins the last to itself,
-    the digits of that estimate multiply until planning stalls. A table has its true size.
+    the digits of that estimate multiply until planning stalls. A table has its true size, and is
+    smaller. Nothing will read the pass's shuffle files again, so Spark may free them at once.
     """
-    path = new_work_folder(rows.sparkSession, "pass")
-    counted, observation = observe(rows, size="count(*)")
-    counted.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["size"]
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "pass")
+    counted, observation = observe(rows, row_count="count(*)", **figures)
+    with overridden(spark, _FREE_SHUFFLE_FILES, "true"):
+        counted.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get

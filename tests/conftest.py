@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from eventatlas.operators.graphs import TASK_EDGES_SETTING
 from eventatlas.operators.lookup import BROADCAST_SETTING
 from eventatlas.session import build_session
 from tests.support.odd_tables import odd_tables
@@ -71,6 +70,6 @@ def configure(spark):
 
 @pytest.fixture(params=["as_small", "as_large"])
 def any_size(request, configure):
-    """Run a test twice, once with the strategies that only very large inputs would get."""
+    """Run a test twice, once with the shuffled joins that only very large inputs would get."""
     if request.param == "as_large":
-        configure({BROADCAST_SETTING: "0", TASK_EDGES_SETTING: "10"})
+        configure({BROADCAST_SETTING: "0"})

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from eventatlas.operators.graphs import TASK_EDGES_SETTING, connected_components, smooth_over_graph
+from eventatlas.operators.graphs import connected_components, smooth_over_graph
 from eventatlas.plans.districts import smoothed_district_intensity
 from tests.support import brute
 from tests.support.rows import assert_same_rows, defined_rows
@@ -31,8 +31,7 @@ def test_components_of_a_long_path_a_hub_and_scraps(spark, any_size):
     assert_same_rows(connected_components(edges), expected.items())
 
 
-def test_many_contraction_passes_stay_quick_to_plan(spark, configure):
-    configure({TASK_EDGES_SETTING: "0"})
+def test_many_contraction_passes_stay_quick_to_plan(spark):
     path = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
     assert_same_rows(connected_components(path).groupBy("component").count(), [(0, 20_001)])
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventatlas.operators.lookup import BROADCAST_SETTING, Lookup, salt_hot_keys
+from eventatlas.operators.lookup import BROADCAST_SETTING, Lookup, find_hot_keys, salt_hot_keys
 from eventatlas.operators.ranking import keep_best, number_texts
 from eventatlas.plans.cleaning import report_merit
 from tests.support.rows import assert_same_rows
@@ -26,12 +26,20 @@ def test_a_lookup_joins_like_a_plain_join(skewed, labels, how, any_size):
 
 
 def test_only_hot_keys_are_split_and_copied(skewed, labels):
-    rows, table = salt_hot_keys(skewed, labels, ["key"])
+    hot = find_hot_keys(skewed.groupBy("key").count(), ["key"], total=3000)
+    rows, table = salt_hot_keys(skewed, labels, ["key"], hot)
     largest = rows.groupBy("key", "_salt").count().agg(F.max("count")).first()[0]
     assert largest < 1.2 * 3000 / 8
     assert table.where("key != 0").count() == labels.where("key != 0").count()
 
 
+def test_a_flood_of_equal_rows_is_spread_over_tasks(spark, labels):
+    flood = spark.range(10_000, numPartitions=40).selectExpr("0L AS key")
+    hot = find_hot_keys(flood.groupBy("key").count(), ["key"], total=10_000)
+    rows, _ = salt_hot_keys(flood, labels, ["key"], hot)
+    assert rows.groupBy("_salt").count().agg(F.max("count")).first()[0] < 10_000 / 3
+
+
 def test_the_measured_size_decides_about_broadcasting(spark, configure):
     configure({BROADCAST_SETTING: "100000"})
     keys = spark.range(100).withColumnRenamed("id", "key")
