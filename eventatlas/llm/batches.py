@@ -79,32 +79,40 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose first column, of strings or lists, holds about `SLICE_BYTES`."""
-    values = batch.column(0)
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    for start, end in stretches(measure(values).fill_null(0).to_numpy(), SLICE_BYTES):
-        yield batch.slice(start, end - start)
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of batches whose first column, of strings or lists, holds about `SLICE_BYTES`."""
+    for batch in batches:
+        values = batch.column(0)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        for start, end in stretches(measure(values).fill_null(0).to_numpy(), SLICE_BYTES):
+            yield batch.slice(start, end - start)
 
 
 def add_columns(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    schema: str,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append the columns that `compute` derives from arrays of `source` values, without a shuffle.
 
-    Columns of `rows` that have the name of a new one are replaced; all others pass through.
+    The columns in `keep`, by default all, pass through unless a new one takes their name.
     """
     added = StructType.fromDDL(schema)
-    places = [at for at, name in enumerate(rows.columns) if name.lower() not in added.names]
+    places = [
+        at
+        for at, name in enumerate(rows.columns)
+        if name.lower() not in added.names and (keep is None or name in keep)
+    ]
     numbered = rows.select(source, "*").toDF("_", *(f"_{at}" for at in range(len(rows.columns))))
     passed = numbered.select("_", *(f"_{at}" for at in places))
     result = StructType([*passed.schema.fields[1:], *added.fields])
     names = result.names
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                yield pa.record_batch([*part.columns[1:], *compute(part.column(0))], names=names)
+        for part in slices(batches):
+            yield pa.record_batch([*part.columns[1:], *compute(part.column(0))], names=names)
 
     extended = passed.mapInArrow(extend, result)
     return extended.toDF(*(rows.columns[at] for at in places), *added.names)

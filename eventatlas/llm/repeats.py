@@ -9,13 +9,17 @@ from eventatlas.operators.lookup import find_hot_keys, salted_join
 from eventatlas.sources.workspace import store
 
 
-def with_repeats(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+def with_repeats(
+    rows: DataFrame, keys: Sequence[str], how: str = "inner", **figures: Column
+) -> DataFrame:
     """The rows whose keys occur more than once, with that `count` and aggregates of their group.
 
-    The rows are read twice. Groups are aggregated before the shuffle, and the rows of a hot group
-    are spread over tasks when they are joined to its figures, so no task sees a whole group.
+    With `how="left"` the other rows stay too, with nulls. The rows are read twice. Groups are
+    aggregated before the shuffle, and the rows of a hot group are spread over tasks when they are
+    joined to its figures, so no task sees a whole group.
     """
     named = [figure.alias(name) for name, figure in {"count": F.count("*"), **figures}.items()]
     groups = rows.groupBy(*keys).agg(*named).where("count > 1")
     repeated, totals = store(groups, total="sum(count)")
-    return salted_join(rows, repeated, keys, find_hot_keys(repeated, keys, totals["total"] or 0))
+    hot = find_hot_keys(repeated, keys, totals["total"] or 0)
+    return salted_join(rows, repeated, keys, hot, how)
