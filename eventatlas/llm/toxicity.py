@@ -3,26 +3,49 @@
 Texts are TF-IDF vectors over the words whose presence goes with the label (Yang and Pedersen,
 1997). Over all words, a few insults in a long article would count for nothing, and its nearest
 examples would merely share its topic. The nearest examples by exact cosine vote, closer ones with
-more weight, and a logistic curve fitted on leave-one-out votes turns that into a probability.
+more weight, and a logistic curve turns their votes into a probability. The curve is fitted by
+cross-validation, in which an example has no part in the choice of words that it is judged by.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.llm.batches import add_columns, list_array, offsets_of
 from eventatlas.llm.block_max import BlockMaxIndex
-from eventatlas.llm.tables import in_fold, load
+from eventatlas.llm.tables import bind, in_fold, load
+from eventatlas.operators.ranking import top_k
 from eventatlas.sources.workspace import store
 
+# A word also counts by its first characters, so that its inflected forms support each other.
+STEM_CHARS = 5
+
+_FOLDS = 4
+
 # A vote weighs 1 / (cosine distance + this), so that an equal text does not outvote all others.
 _DISTANCE_FLOOR = 0.1
 
+# With few examples no word can reach `min_evidence`; this share of the most possible then does.
+_LEAST_SHARE_OF_EVIDENCE = 0.05
+
+_NO_VOTES = (1.0, 0.0, 0.0, 0.0)
+
+# Summaries of polls, each with a count and a toxic count, that steady a curve fitted to few.
+_IMAGINED_POLLS = [
+    (_NO_VOTES, 1, 0.1),
+    ((1.0, 1.0, 0.0, 0.0), 1, 0.1),
+    ((1.0, 1.0, 0.0, 1.0), 1, 0.1),
+    ((1.0, 1.0, 1.0, 0.0), 1, 0.9),
+    ((1.0, 1.0, 1.0, 1.0), 1, 0.9),
+]
+
 
 @dataclass(frozen=True)
 class Voting:
@@ -37,69 +60,84 @@ class Voting:
     max_examples: int = 50_000
     min_evidence: float = 15.0
     max_terms: int = 20_000
-    max_postings: int = 2_000_000
+    max_postings: int = 1_000_000
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The chosen words, and their inverse document frequencies in the whole corpus."""
+class _Poll(NamedTuple):
+    """A text's terms, heaviest first, its voters with their cosines, and a summary for the curve.
 
-    words: list[str]
-    idf: np.ndarray
+    That is a constant, whether anyone voted, the toxic share of the votes, and on how many terms
+    they rest: a cosine cannot tell one stray word from a dozen insults.
+    """
 
-    def weigh(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Weights of (1 + log count) times IDF, scaled so that each owner's vector has length 1."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
+    terms: np.ndarray
+    voters: np.ndarray
+    cosines: np.ndarray
+    summary: tuple[float, ...]
+
+
+class Jury:
+    """Labelled examples as unit TF-IDF vectors over some `words`, indexed for exact search."""
+
+    def __init__(self, postings: pa.Table, idf: Mapping[str, float], neighbours: int) -> None:
+        self.words = pa.array(list(idf), pa.string())
+        self._idf = np.array(list(idf.values()))
+        self._neighbours = neighbours
+        postings = postings.filter(pc.is_in(postings["word"], self.words))
+        _, firsts, owners = np.unique(postings["key"], return_index=True, return_inverse=True)
+        terms = pc.index_in(postings["word"], self.words).to_numpy()
+        weights = self._weigh(owners, terms, postings["count"].to_numpy())
+        # Examples with the same heaviest word share blocks, which makes the blocks' bounds tight.
+        heaviest = np.lexsort((-weights, owners))[firsts]
+        order = np.lexsort((-weights[heaviest], terms[heaviest]))
+        self._index = BlockMaxIndex(np.argsort(order)[owners], terms, weights, len(idf))
+        self.doc_ids = postings["doc_id"].to_numpy()[firsts[order]]
+        self.toxic = postings["toxic"].to_numpy()[firsts[order]]
+
+    def _weigh(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self._idf[terms]
         return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
-    def vectors(self, texts: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The terms and weights of texts that are given as lists of chosen words."""
-        terms = pc.index_in(texts.flatten(), pa.array(self.words, pa.string())).to_numpy()
+    def poll(self, texts: pa.ListArray) -> list[_Poll]:
+        """Let the nearest examples vote on each text, given as a list of words."""
+        terms = pc.index_in(texts.flatten(), self.words).fill_null(-1).to_numpy()
         owners = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
-        pairs, counts = np.unique(owners * len(self.words) + terms, return_counts=True)
+        pairs = (owners * len(self.words) + terms)[terms >= 0]
+        pairs, counts = np.unique(pairs, return_counts=True)
         owners, terms = np.divmod(pairs, max(len(self.words), 1))
-        weights = self.weigh(owners, terms, counts)
+        weights = self._weigh(owners, terms, counts)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return [(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
+        return [self._vote(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
+
+    def _vote(self, terms: np.ndarray, weights: np.ndarray) -> _Poll:
+        if not len(terms):
+            return _Poll(terms, terms, weights, _NO_VOTES)
+        voters, cosines = self._index.nearest(terms, weights, self._neighbours)
+        share = np.average(self.toxic[voters], weights=1 / (1 - cosines + _DISTANCE_FLOOR))
+        heaviest = terms[np.argsort(-weights, kind="stable")]
+        return _Poll(heaviest, voters, cosines, (1.0, 1.0, float(share), 1 - 1 / len(terms)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples with their ids and labels, and the curve that calibrates their votes."""
+    """A jury, and the coefficients of the curve that calibrates its votes."""
 
-    vocabulary: Vocabulary
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    toxic: np.ndarray
-    neighbours: int
+    jury: Jury
     curve: np.ndarray
 
-    def poll(self, examples: np.ndarray, cosines: np.ndarray) -> tuple[float, float, float]:
-        """What the curve is applied to: a constant, whether anyone voted, and the toxic share."""
-        if not len(examples):
-            return 1.0, 0.0, 0.0
-        weights = 1 / (1 - cosines + _DISTANCE_FLOOR)
-        return 1.0, 1.0, float(weights @ self.toxic[examples] / weights.sum())
-
     def judge(self, texts: pa.ListArray) -> list[pa.Array]:
-        """The score, the heaviest words and the voting examples of texts given as chosen words."""
-        vectors = self.vocabulary.vectors(texts)
-        nobody = np.empty(0, np.int64), np.empty(0)
-        nearest = [
-            self.index.nearest(terms, weights, self.neighbours) if len(terms) else nobody
-            for terms, weights in vectors
-        ]
-        scores = _logistic((np.array([self.poll(*found) for found in nearest]) * self.curve).sum(1))
-        heaviest = [terms[np.argsort(-weights, kind="stable")] for terms, weights in vectors]
-        words = pa.array(self.vocabulary.words, pa.string()).take(np.concatenate(heaviest))
-        examples, cosines = map(np.concatenate, zip(*nearest, strict=True))
-        voters = pa.StructArray.from_arrays(
-            [self.doc_ids[examples], cosines, self.toxic[examples]], ["doc_id", "cosine", "toxic"]
+        """The score, the telling words and the voters of each text, given as a list of words."""
+        terms, voters, cosines, summaries = zip(*self.jury.poll(texts), strict=True)
+        chosen = np.concatenate(voters)
+        evidence = pa.StructArray.from_arrays(
+            [self.jury.doc_ids[chosen], np.concatenate(cosines), self.jury.toxic[chosen]],
+            ["doc_id", "cosine", "toxic"],
         )
+        words = self.jury.words.take(np.concatenate(terms))
         return [
-            pa.array(scores),
-            list_array(offsets_of([len(terms) for terms in heaviest]), words),
-            list_array(offsets_of([len(found) for found, _ in nearest]), voters),
+            pa.array(_logistic((np.array(summaries) * self.curve).sum(axis=1))),
+            list_array(offsets_of([len(some) for some in terms]), words),
+            list_array(offsets_of([len(some) for some in voters]), evidence),
         ]
 
 
@@ -108,15 +146,23 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.nvl("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The words of `text`, and the stems of the longer ones, which end in a hyphen."""
+
+    def with_stems(words: Column) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > STEM_CHARS)
+        stems = F.transform(longer, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("-")))
+        return F.concat(words, stems)
+
+    text = F.lower(F.nvl("text", F.lit("")))
+    return bind(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), with_stems)
 
 
-def _among(words: Column, chosen: list[str]) -> Column:
-    return F.filter(words, lambda word: word.isin(chosen))
+def _words_among(chosen: Sequence[str]) -> Column:
+    return F.filter(_words(), lambda word: word.isin(list(chosen)))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One row per distinct labelled text: its hash `key`, lowest `doc_id` and mean label."""
+    """One row per distinct labelled text: its hash `key`, `fold`, lowest `doc_id` and mean label."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.expr("avg(int(int(toxic) > 0)) AS toxic"))
     sample = per_id.orderBy(F.xxhash64("doc_id")).limit(limit)
@@ -124,14 +170,11 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     distinct = labelled.groupBy(F.nvl("text", F.lit("")).alias("text")).agg(
         F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic")
     )
-    return distinct.withColumn("key", F.xxhash64("text"))
+    return distinct.selectExpr("*", "xxhash64(text) AS key", f"pmod(key, {_FOLDS}) AS fold")
 
 
-def _telling_words(examples: DataFrame, n: int, n_toxic: float, voting: Voting) -> list[str]:
-    """The words whose presence says most about the label, within the bounds of the index."""
-    uses = examples.select(F.explode(F.array_distinct(_words())).alias("word"), "toxic")
-    counts = uses.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    having, toxic = F.col("n"), F.col("toxic")
+def _evidence(having: Column, toxic: Column, n: Column, n_toxic: Column) -> Column:
+    """The G statistic of a word that `having` of `n` examples have, `toxic` of `n_toxic` too."""
     cells = [
         (toxic, having * n_toxic),
         (having - toxic, having * (n - n_toxic)),
@@ -139,68 +182,57 @@ def _telling_words(examples: DataFrame, n: int, n_toxic: float, voting: Voting)
         (n - having - n_toxic + toxic, (n - having) * (n - n_toxic)),
     ]
     terms = (seen * F.log(F.try_divide(seen * n, margins)) for seen, margins in cells)
-    evidence = 2 * sum(F.nvl(term, F.lit(0.0)) for term in terms)
-    ranked = counts.select("word", "n", evidence.alias("evidence"))
-    # Among n examples no word can show more evidence than the label has against itself.
-    shares = [part / n for part in (n_toxic, n - n_toxic) if part > 0]
-    attainable = -2 * n * sum(share * np.log(share) for share in shares)
-    needed = max(min(voting.min_evidence, attainable / 30), 1e-9)
-    best = ranked.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "word")
-    rows = best.limit(voting.max_terms).collect()
-    fitting = np.searchsorted(np.cumsum([row["n"] for row in rows]), voting.max_postings, "right")
-    return sorted(row["word"] for row in rows[:fitting])
-
-
-def _vocabulary(documents: DataFrame, words: list[str]) -> Vocabulary:
-    """Count in how many of all the documents each word occurs. The empty word counts them all."""
-    present = F.array_append(F.array_distinct(_among(_words(), words)), "")
+    return 2 * sum(F.nvl(term, F.lit(0.0)) for term in terms)
+
+
+def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
+    """The words that say most about the label: without each fold in turn, and last with all."""
+    rest = "struct(count_if(fold != {0}) AS n, nvl(sum(if(fold != {0}, toxic, 0)), 0) AS toxic)"
+    tallies = F.array(*(F.expr(rest.format(fold)) for fold in range(_FOLDS + 1)))
+    totals = examples.agg(tallies).first()[0]
+    n, n_toxic = (F.lit(list(column))[F.col("left_out")] for column in zip(*totals, strict=True))
+
+    uses = examples.select(F.explode(F.array_distinct(_words())).alias("word"), "fold", "toxic")
+    counts = uses.groupBy("word").agg(tallies.alias("tallies"))
+    rated = counts.selectExpr("word", "posexplode(tallies) AS (left_out, seen)").withColumn(
+        "evidence", _evidence(F.col("seen.n"), F.col("seen.toxic"), n, n_toxic)
+    )
+    modest = _LEAST_SHARE_OF_EVIDENCE * _evidence(n_toxic, n_toxic, n, n_toxic)
+    telling = rated.where(F.col("evidence") > F.least(F.lit(voting.min_evidence), modest))
+    best = top_k(telling, voting.max_terms, [F.desc("evidence"), "word"], within=["left_out"])
+    postings = F.sum("seen.n").over(Window.partitionBy("left_out").orderBy("rank"))
+    fitting = best.select("word", "left_out", postings.alias("postings"))
+    rows = sorted(fitting.where(F.col("postings") <= voting.max_postings).collect())
+    return [[word for word, left_out, _ in rows if left_out == fold] for fold in range(_FOLDS + 1)]
+
+
+def _inverse_frequencies(documents: DataFrame, words: Sequence[str]) -> dict[str, float]:
+    """The smoothed IDF of each word among all documents, which the empty word counts."""
+    present = F.array_append(F.array_distinct(_words_among(words)), "")
     counts = dict(documents.select(F.explode(present)).groupBy("col").count().collect())
-    frequencies = np.array([counts[word] for word in words], float)
-    return Vocabulary(words, 1 + np.log((1 + counts.get("", 0)) / (1 + frequencies)))
+    return {word: 1 + np.log((1 + counts[""]) / (1 + counts[word])) for word in words}
 
 
-def _index(examples: DataFrame, vocabulary: Vocabulary, k: int) -> tuple[ToxicityModel, np.ndarray]:
-    """An uncalibrated model of the examples that have a chosen word, and their keys in its order."""
-    uses = examples.select("key", "doc_id", "toxic", F.explode("words").alias("word"))
-    postings = uses.groupBy(*uses.columns).count().toArrow()
-    postings = postings.sort_by([("key", "ascending"), ("word", "ascending")])
-    keys, firsts, owners = np.unique(postings["key"].to_numpy(), True, True)
-    terms = pc.index_in(postings["word"], pa.array(vocabulary.words, pa.string())).to_numpy()
-    weights = vocabulary.weigh(owners, terms, postings["count"].to_numpy())
-    # Examples with the same heaviest word share blocks, which makes the blocks' bounds tight.
-    heaviest = np.lexsort((-weights, owners))[firsts]
-    order = np.lexsort((-weights[heaviest], terms[heaviest]))
-    index = BlockMaxIndex(np.argsort(order)[owners], terms, weights, len(vocabulary.words))
-    doc_ids, toxic = (postings[name].to_numpy()[firsts[order]] for name in ("doc_id", "toxic"))
-    return ToxicityModel(vocabulary, index, doc_ids, toxic, k, np.zeros(3)), keys[order]
-
-
-def _calibrate(examples: DataFrame, model: ToxicityModel, keys: np.ndarray) -> np.ndarray:
-    """Fit the curve (Platt, 1999) to the votes that each example gets from all the others."""
-    shared = examples.sparkSession.sparkContext.broadcast((model, keys))
-
-    def leave_one_out(batches):
-        model, keys = shared.value
+def _calibrate(examples: DataFrame, juries: Sequence[Jury]) -> np.ndarray:
+    """Fit the curve (Platt, 1999) to the votes that each fold gets from the jury that lacks it."""
+    shared = examples.sparkSession.sparkContext.broadcast(juries)
+
+    def cross_examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            polls = []
-            vectors = model.vocabulary.vectors(batch["words"])
-            for key, (terms, weights) in zip(batch["key"].to_pylist(), vectors, strict=True):
-                found, cosines = model.index.nearest(terms, weights, model.neighbours + 1)
-                others = np.flatnonzero(keys[found] != key)[: model.neighbours]
-                polls.append(model.poll(found[others], cosines[others]))
-            yield pa.record_batch({"poll": polls, "toxic": batch["toxic"]})
-
-    polled = examples.mapInArrow(leave_one_out, "poll array<double>, toxic double")
-    rounded = F.transform("poll", lambda value: F.round(value, 3)).alias("poll")
+            for fold in batch["fold"].unique().to_pylist():
+                unseen = batch.filter(pc.equal(batch["fold"], fold))
+                summaries = [poll.summary for poll in shared.value[fold].poll(unseen["words"])]
+                yield pa.record_batch({"summary": summaries, "toxic": unseen["toxic"]})
+
+    polled = examples.mapInArrow(cross_examine, "summary array<double>, toxic double")
+    rounded = F.transform("summary", lambda value: F.round(value, 3))
     bins = sorted(polled.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect())
-    # Three imagined examples keep the curve finite and rising when there is little to learn from.
-    bins += [([1.0, 0.0, 0.0], 1, 0.1), ([1.0, 1.0, 0.0], 1, 0.1), ([1.0, 1.0, 1.0], 1, 0.9)]
-    polls, counts, toxic = map(np.array, zip(*bins, strict=True))
-    curve = np.zeros(3)
+    summaries, counts, toxic = map(np.array, zip(*bins, *_IMAGINED_POLLS, strict=True))
+    curve = np.zeros(len(_NO_VOTES))
     for _ in range(50):
-        chances = _logistic(polls @ curve)
-        curvature = (polls.T * counts * chances * (1 - chances)) @ polls
-        curve += np.linalg.solve(curvature, polls.T @ (toxic - counts * chances))
+        chances = _logistic(summaries @ curve)
+        curvature = (summaries.T * counts * chances * (1 - chances)) @ summaries
+        curve += np.linalg.solve(curvature, summaries.T @ (toxic - counts * chances))
     return curve
 
 
@@ -212,26 +244,33 @@ def fit_toxicity(
     Document frequencies are counted over all `documents`. Labels with a null in them are ignored.
     Copies of a text are one example, and conflicting labels are averaged.
     """
-    texts, figures = store(_examples(documents, labels, voting.max_examples), toxic="sum(toxic)")
-    words = _telling_words(texts, figures["row_count"], figures["toxic"] or 0.0, voting)
-    examples, _ = store(texts.withColumn("words", _among(_words(), words)).drop("text"))
-    model, keys = _index(examples, _vocabulary(documents, words), voting.neighbours)
-    return replace(model, curve=_calibrate(examples, model, keys))
+    texts, _ = store(_examples(documents, labels, voting.max_examples))
+    choices = _telling_words(texts, voting)
+    idf = _inverse_frequencies(documents, sorted(set().union(*choices)))
+    examples, _ = store(texts.withColumn("words", _words_among(list(idf))).drop("text"))
+    uses = examples.withColumn("word", F.explode("words")).drop("words")
+    postings = uses.groupBy(*uses.columns).count().toArrow()
+    postings = postings.sort_by([("key", "ascending"), ("word", "ascending")])
+    *partial, whole = (
+        Jury(postings.filter(pc.field("fold") != n), {w: idf[w] for w in words}, voting.neighbours)
+        for n, words in enumerate(choices)
+    )
+    return ToxicityModel(whole, _calibrate(examples, partial))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row, with the `score` of its whole `text`, `predicted` (1 from 0.5 on) and evidence.
 
-    `words` are the text's words that bear on the label, heaviest first, and `neighbours` the
-    examples that voted, nearest first. A text without any such word, an empty or null one too,
-    has no neighbours and scores the toxic share among such examples. Each row is judged by its
-    text alone, without a shuffle; ties between examples have a fixed winner. Columns of these
+    `words` are the text's words and stems that bear on the label, heaviest first, and `neighbours`
+    the examples that voted, nearest first. A text without any such word, an empty or null one
+    too, has no neighbours and scores the toxic share among such examples. Each row is judged by
+    its text alone, without a shuffle; ties between examples have a fixed winner. Columns of these
     names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     judged = add_columns(
         documents,
-        _among(_words(), model.vocabulary.words),
+        _words_among(model.jury.words.to_pylist()),
         lambda texts: shared.value.judge(texts),
         "score double, words array<string>, "
         "neighbours array<struct<doc_id long, cosine double, toxic double>>",
