@@ -1,7 +1,7 @@
 """What is monitored, and the constants that published figures depend on."""
 
 import calendar
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 # Event families: the first two characters of an event code.
@@ -24,6 +24,13 @@ TREND_DOWN = 0.85
 # How far, in degrees, a web map outline may stray from the true one.
 MAP_TOLERANCE = 0.01
 
+# The dashboard's line colours, by rank, unless the caller gives others.
+PALETTE = """
+    #e74c3c #3498db #2ecc71 #f39c12 #9b59b6 #1abc9c #e67e22 #34495e #e91e63 #00bcd4
+    #8bc34a #ff5722 #607d8b #795548 #9c27b0 #03a9f4 #4caf50 #ff9800 #c0392b #2980b9
+    #27ae60 #d35400 #16a085 #8e44ad #e67e22
+""".split()
+
 
 @dataclass(frozen=True)
 class Box:
@@ -47,7 +54,7 @@ class Scope:
     families: tuple[str, ...] = FAMILIES
     months: int = 24
     box: Box = Box()
-    run_date: date = field(default_factory=lambda: datetime.now(UTC).date())
+    run_date: date | None = None
 
     def __post_init__(self) -> None:
         if not self.families or any(len(family) != 2 for family in self.families):
@@ -55,12 +62,18 @@ class Scope:
         if self.months < 0:
             raise ValueError(f"months must not be negative, got {self.months}")
 
+    @property
+    def today(self) -> date:
+        """The run date if one was named, or else the current day in UTC."""
+        return self.run_date or datetime.now(UTC).date()
+
     @property
     def first_day(self) -> date:
         """The run date moved back by `months`, or that month's last day if it is shorter."""
-        year, month = divmod(self.run_date.year * 12 + self.run_date.month - 1 - self.months, 12)
+        today = self.today
+        year, month = divmod(today.year * 12 + today.month - 1 - self.months, 12)
         length = calendar.monthrange(year, month + 1)[1]
-        return date(year, month + 1, min(self.run_date.day, length))
+        return date(year, month + 1, min(today.day, length))
 
 
 # The named queries use a fixed run date, so that their results do not change with the clock.

@@ -1,6 +1,6 @@
 """Date keys, weeks and labels. None of them depends on the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# Dates that are the same for a whole table, or a column of them where they differ between groups.
+type Day = date | Column | None
+type Days = Sequence[date] | Column
+
 
 def key_of(day: date) -> int:
     """A Python date as the integer yyyymmdd, so that filters on it reach the file scan."""
@@ -46,13 +50,15 @@ def utc_date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))")
 
 
-def date_literal(day: date | None) -> Column:
-    """A constant date, which may be null."""
+def date_literal(day: Day) -> Column:
+    """A date as a column; it may be null."""
     return F.lit(day).cast("date")
 
 
-def date_array(days: Iterable[date]) -> Column:
-    """A constant array of dates, which may be empty."""
+def date_array(days: Days) -> Column:
+    """Dates as an array column; it may be empty."""
+    if isinstance(days, Column):
+        return days
     spelled = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
     return F.expr(f"cast(array({spelled}) AS array<date>)")
 

@@ -8,9 +8,9 @@ from eventatlas.functions.geometry import ring_counts
 from eventatlas.jobs import outputs
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.operators.simplify import simplify_shapes
-from eventatlas.plans.releases import RECORD, rejected_archives
+from eventatlas.plans.releases import RECORD
 from eventatlas.sources import schemas
-from eventatlas.sources.archives import decode_archives, read_archives
+from eventatlas.sources.archives import decode_archives, read_archives, rejected_archives
 from eventatlas.sources.files import join
 from eventatlas.sources.geojson import (
     PROPERTIES,
@@ -69,11 +69,10 @@ def ingest_boundary_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every usable archive, and each rejected archive as `feature_no` 0."""
     output = new_work_folder(spark, "ingest")
     run_ingest(spark, table_path(data_dir, "boundary_archives"), output)
-    loaded, rejected = (
-        read_table(spark, join(output, name), schemas.BOUNDARY_RECORDS)
-        for name in (outputs.BOUNDARIES, outputs.REJECTED_ARCHIVES)
-    )
-    return loaded.unionByName(rejected.withColumn("feature_no", F.lit(0))).select(
+    loaded = read_table(spark, join(output, outputs.BOUNDARIES), schemas.BOUNDARY_RECORDS)
+    reasons = schemas.schema(archive_id=schemas.LONG, status=schemas.TEXT)
+    rejected = read_table(spark, join(output, outputs.REJECTED_ARCHIVES), reasons)
+    return loaded.unionByName(rejected.withColumn("feature_no", F.lit(0)), True).select(
         *RECORD, "status", *schemas.AREA.names, "shells", "holes", "vertices", "area"
     )
 

@@ -26,12 +26,16 @@ QUARANTINE = schemas.schema(
 
 
 def run_extract(spark: SparkSession, source: str, output: str, scope: Scope) -> Report:
-    """Replace the raw event table with the scope's rows of the feed. One scan, no shuffle."""
-    raw = extract(read_table(spark, source, schemas.NEWS_EVENTS), scope)
+    """Replace the raw event table with the scope's rows of the feed, partitioned by month.
+
+    A missing column or an impossible date fails the job and leaves the earlier pull in place.
+    """
+    raw = extract(read_table(spark, source, schemas.WORLD_REPORT), scope)
     earliest, latest = F.min("event_date"), F.max("event_date")
     written = write_table(
         raw,
         join(output, outputs.RAW_EVENTS),
+        by_month=True,
         earliest=earliest,
         latest=latest,
         span_days=F.datediff(latest, earliest),
@@ -43,8 +47,8 @@ def run_sample(
     spark: SparkSession, source: str, scope: Scope, days: int = SAMPLE_DAYS, size: int = SAMPLE_SIZE
 ) -> tuple[DataFrame, Report]:
     """Any `size` matching rows of the last `days`, and a profile of those very rows."""
-    feed = read_table(spark, source, schemas.NEWS_EVENTS)
-    recent = select_reports(feed.where(in_scope(scope, scope.run_date - timedelta(days=days))))
+    feed = read_table(spark, source, schemas.WORLD_REPORT)
+    recent = select_reports(feed.where(in_scope(scope, scope.today - timedelta(days=days))))
     sample, profile = materialise_with(
         recent.limit(size),
         row_count=F.count("*"),

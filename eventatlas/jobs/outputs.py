@@ -9,12 +9,16 @@ from typing import Any
 RAW_EVENTS = "raw_events"
 CLEAN_EVENTS = "clean_events"
 CHECKED_EVENTS = "checked_events"
-WEEKLY_INDEX = "weekly_province"
-WEEKLY_MATRIX = "weekly_matrix"
-NATIONAL_TREND = "national_trend"
-DISTRICT_SUMMARY = "district_summary"
-MAP_COMPARISON = "map_comparison"
+WEEKLY_INDEX = "weekly_province.csv"
+WEEKLY_MATRIX = "weekly_matrix.csv"
+NATIONAL_TREND = "national_trend.csv"
+DISTRICT_SUMMARY = "district_summary.csv"
+MAP_COMPARISON = "map_comparison.csv"
 DISTRICT_MAP = "districts.geojson"
+PROVINCE_MAP = "provinces.geojson"
+COUNTRY_DASHBOARDS = "dashboards"
+CROSSWALK = "district_crosswalk"
+REBASED_HISTORY = "rebased_history"
 BOUNDARIES = "boundaries"
 BOUNDARY_MAPS = "boundary_maps"
 REJECTED_ARCHIVES = "rejected_archives"

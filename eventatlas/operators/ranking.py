@@ -1,23 +1,27 @@
 """Best rows, top-k lists and row numbers that do not depend on the order of the input."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_best(
-    rows: DataFrame, keys: Sequence[str], merit: Column, count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    merit: Column,
+    count_as: str | None = None,
+    choose: Callable[[Column, Column], Column] = F.max_by,
 ) -> DataFrame:
     """The whole row of highest `merit` for each key, optionally with the size of its group.
 
     This is an aggregation, so every task sends at most one row per key into the shuffle, however
-    many copies of it there are.
+    many copies of it there are. With `choose=F.min_by` the lowest merit wins.
     """
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     # Spark sorts to aggregate structs, which is fastest when the first key tells rows apart.
     best = rows.groupBy(F.hash(*keys), *keys).agg(
-        F.max_by(F.expr(f"struct({others})"), merit).alias("_best"), F.expr("count(*) AS _size")
+        choose(F.expr(f"struct({others})"), merit).alias("_best"), F.expr("count(*) AS _size")
     )
     columns = [f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns]
     return best.selectExpr(*columns, *([f"_size AS {count_as}"] if count_as else []))

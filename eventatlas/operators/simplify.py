@@ -4,18 +4,14 @@ Spark spreads the shapes over tasks. Within a task, all rings of an Arrow batch
 on flat NumPy arrays. A *shortcut* is the edge between two kept points that replaces those between.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from eventatlas.functions.geometry import close_rings
-
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from eventatlas.sources.workspace import ship_code
 
 MIN_RING_POINTS = 4
 
@@ -146,5 +142,6 @@ def simplify_shapes(shapes: DataFrame, tolerance: float) -> DataFrame:
         for batch in batches:
             yield batch.set_column(position, "geom", _simplify_column(batch[position], tolerance))
 
+    ship_code(shapes.sparkSession)
     closed = shapes.withColumn("geom", close_rings("geom"))
     return closed.mapInArrow(simplify, shapes.schema)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -13,13 +13,14 @@ from eventatlas.parallel import spread_scan
 from eventatlas.sources import schemas
 from eventatlas.sources.shapefile import read_layer
 from eventatlas.sources.tables import read_table
+from eventatlas.sources.workspace import materialise_with, ship_code
 
 # Decoded records leave a task in batches of about this many points.
 POINTS_PER_BATCH = 200_000
 
 
 def read_archives(spark: SparkSession, location: str, layer: str | None = None) -> DataFrame:
-    """A table of archives or, if `layer` is given, the ZIP files below a folder in that form.
+    """A table of archives or, if `layer` is given, a ZIP file or a folder of them in that form.
 
     `layer` is the path of the district layer inside each ZIP, or "*" followed by the end of that
     path, as in "*_adm2.shp". A file named TERRITORY_yyyymmdd.zip says what it covers and when it
@@ -50,7 +51,7 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     The header has `feature_no` 0 and tells the archive's `status`, so an archive that is rejected
     or has no records still shows. No archive can fail the job.
     """
-    release, fields = schemas.RELEASE.names, schemas.AREA.names
+    release, fields = schemas.RELEASE.names, [*schemas.AREA.names, "adm0_pcode"]
     layout = to_arrow_schema(schemas.BOUNDARY_RECORDS)
 
     def nest(groups: list, members: pa.Array, mask: pa.Array | None = None) -> pa.ListArray:
@@ -82,5 +83,41 @@ def decode_archives(archives: DataFrame) -> DataFrame:
         if rows:
             yield to_batch(rows)
 
+    ship_code(archives.sparkSession)
     source = archives.select(*schemas.BOUNDARY_ARCHIVES.names)
     return source.mapInArrow(decode, schemas.BOUNDARY_RECORDS)
+
+
+def newest_releases(records: DataFrame, count: int = 1) -> DataFrame:
+    """The rows of each territory's `count` newest usable releases, `recency` 1 being current.
+
+    Each task drops all but its own newest releases before the shuffle, so a territory with very
+    many releases does not pile up.
+    """
+    newest_first = Window.partitionBy("territory").orderBy(
+        F.desc("released_on"), F.desc("archive_id")
+    )
+    ranked = records.where("status = 'ok'").withColumn("recency", F.dense_rank().over(newest_first))
+    return ranked.where(F.col("recency") <= count)
+
+
+def rejected_archives(records: DataFrame) -> DataFrame:
+    """The archives that could not be used, with the reason as `status`."""
+    return records.where("status != 'ok'").select("archive_id", "territory", "file_name", "status")
+
+
+def read_boundaries(spark: SparkSession, location: str, layer: str | None = None) -> DataFrame:
+    """District boundaries from a table or, with `layer`, straight from zipped shapefiles.
+
+    Of a territory with several releases only the newest counts, or its events would count twice.
+    """
+    if layer is None:
+        table = read_table(spark, location, schemas.DISTRICT_BOUNDARIES, schemas.RELEASE_RECORD)
+    else:
+        records = decode_archives(read_archives(spark, location, layer))
+        table, figures = materialise_with(records, statuses="collect_set(status)")
+        if "ok" not in figures["statuses"]:
+            raise ValueError(f"{location} has no usable layer {layer}: {figures['statuses']}")
+    if set(schemas.RELEASE_RECORD.names) <= set(table.columns):
+        table = newest_releases(table).where("feature_no > 0")
+    return table.select(*schemas.DISTRICT_BOUNDARIES.names)

@@ -1,8 +1,14 @@
-"""CSV with a header, in a dialect that returns every name exactly as it was written."""
+"""CSV with a header, in a dialect that returns every name exactly as it was written.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Each table is one named file, so this is for summaries, which grow with weeks and areas only.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from eventatlas.sources.documents import write_files
+from eventatlas.sources.files import split
+
 # Quotes are doubled as in RFC 4180, and blanks around a value are part of it.
 DIALECT = {
     "escape": '"',
@@ -16,9 +22,20 @@ DIALECT = {
 _NEVER_A_VALUE = "\uffff"
 
 
+def in_file_order(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows of a summary as one sorted partition."""
+    return rows.repartition(1).sortWithinPartitions(*by)
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for `write_files`, of rows that are `in_file_order`."""
+    return rows.write.format("csv").options(header=True, **DIALECT)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at `path`. Its parts follow the order of `rows`."""
-    rows.write.mode("overwrite").options(header=True, **DIALECT).csv(path)
+    """Replace the CSV file at `path`, once the new one is complete."""
+    folder, name = split(path)
+    write_files(rows.sparkSession, {name: csv_writer(rows.coalesce(1))}, folder)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -26,15 +43,20 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, by_position: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    by_position: bool = False,
+    only: str | None = None,
 ) -> DataFrame:
-    """Read CSV files, failing on a value that does not fit the declared schema.
+    """Read CSV files, or `only` those of one name, failing on a value that does not fit the schema.
 
     The header must name the declared columns too, unless they are taken `by_position`.
     """
-    return _reader(spark).csv(path, schema, header=True, enforceSchema=by_position)
+    reader = _reader(spark)
+    return reader.csv(path, schema, header=True, enforceSchema=by_position, pathGlobFilter=only)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV folder exactly as written, even if they repeat or are empty."""
+    """The column names of a CSV file exactly as written, even if they repeat or are empty."""
     return list(_reader(spark).csv(path).first() or ())

@@ -1,35 +1,55 @@
-"""JSON documents as single named files, which is how a web page asks for them."""
+"""Single named files, which is how a web page asks for them, and JSON documents as such files."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.parallel import side_by_side
 from eventatlas.sources.files import Folder, join
 
-# Compact JSON with null fields kept and non-ASCII characters unescaped.
-_AS_JSON = "to_json(body, map('ignoreNullFields', 'false'))"
 
+def as_json(value: str) -> str:
+    """SQL: compact JSON with null fields kept and non-ASCII characters unescaped."""
+    return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
-def write_documents(spark: SparkSession, documents: Mapping[str, DataFrame], output: str) -> None:
-    """Write each one-row, one-column DataFrame as the JSON file of that name in `output`.
 
-    Executors write all documents to a staging folder first. They replace the published files only
-    when every one is complete, so a failed run leaves the earlier set in place.
+def write_files(
+    spark: SparkSession, writers: Mapping[str, DataFrameWriter], output: str, per: str | None = None
+) -> None:
+    """Let each writer, whose rows lie in one partition, make the file of that name in `output`.
+
+    With `per`, that holds for the rows of each value of this column, which gets its own subfolder.
+    Executors write all files to a staging folder first. They replace the published ones only when
+    every one is complete, so a failed run leaves the earlier set in place.
     """
     folder = Folder(spark, output)
+
+    def entries(place: str, prefix: str) -> list[str]:
+        return [entry for entry in folder.names(place) if entry.startswith(prefix)]
+
     with folder.staging() as staging:
 
         def stage(name: str) -> None:
-            text = documents[name].toDF("body").selectExpr(_AS_JSON)
-            text.write.text(join(output, staging, name))
+            writers[name].save(join(output, staging, name), partitionBy=per)
+
+        side_by_side(spark, [partial(stage, name) for name in writers])
+        for name in writers:
+            for subfolder in entries(join(staging, name), f"{per}=") if per else ["."]:
+                staged = join(staging, name, subfolder)
+                folder.rename(join(staged, entries(staged, "part-")[-1]), join(subfolder, name))
 
-        side_by_side(spark, [partial(stage, name) for name in documents])
-        for name in documents:
-            parts = [part for part in folder.names(join(staging, name)) if part.startswith("part-")]
-            folder.rename(join(staging, name, parts[-1]), name)
+
+def json_writer(documents: DataFrame, *keys: str) -> DataFrameWriter:
+    """A writer for `write_files` of the last column as JSON. `keys` name its subfolders."""
+    body = documents.toDF(*documents.columns[:-1], "body")
+    return body.selectExpr(*keys, f"{as_json('body')} AS json").write.format("text")
+
+
+def write_documents(spark: SparkSession, documents: Mapping[str, DataFrame], output: str) -> None:
+    """`write_files` for one-row, one-column DataFrames, each of which becomes a JSON file."""
+    write_files(spark, {name: json_writer(rows) for name, rows in documents.items()}, output)
 
 
 def read_documents(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:

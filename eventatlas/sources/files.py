@@ -2,16 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def split(path: str) -> tuple[str, str]:
+    """The folder that a path or URI lies in, and its name there."""
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    return folder + slash or ".", name
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -37,6 +46,10 @@ class Folder:
         entries = self._system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._locate("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))
@@ -46,11 +59,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str, replace: bool = True) -> None:
-        """Write a small UTF-8 file that readers see either whole or not at all."""
+        """`write_bytes` for a text, in UTF-8."""
+        self.write_bytes(name, text.encode(), replace)
+
+    def write_bytes(self, name: str, content: bytes, replace: bool = True) -> None:
+        """Write a small file that readers see either whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name, replace)
@@ -69,6 +86,12 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(destination.toUri(), self._settings)
         context.rename(origin, destination, options)
 
+    def swap_in(self, source: str, target: str) -> None:
+        """Give a finished folder its final name. What had that name is kept in `REPLACED`."""
+        if self.exists(target):
+            self.rename(target, join(REPLACED, f"{target}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+        self.rename(source, target, replace=False)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Yield the name of a new hidden subfolder, and remove that subfolder afterwards."""

@@ -1,11 +1,14 @@
 """GeoJSON features of districts, built and parsed as Spark columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.functions.nesting import ordered_array
 from eventatlas.parallel import core_count
 from eventatlas.session import capped
+from eventatlas.sources.documents import as_json
 from eventatlas.sources.schemas import GEOMETRY
 
 # Published property names and the boundary columns behind them.
@@ -18,7 +21,7 @@ _COLLECTION = """features array<struct<
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def district_feature() -> Column:
+def district_feature(names: Mapping[str, str] = PROPERTIES) -> Column:
     """The feature of a boundary row: a Polygon if it has one part, else a MultiPolygon or null."""
     geom = F.col("geom")
     one_part = F.array_size(geom) == 1
@@ -27,7 +30,7 @@ def district_feature() -> Column:
         F.when(one_part, "Polygon").otherwise("MultiPolygon").alias("type"),
         coordinates.alias("coordinates"),
     )
-    properties = F.struct(*(F.col(source).alias(name) for name, source in PROPERTIES.items()))
+    properties = F.struct(*(F.col(source).alias(name) for name, source in names.items()))
     return F.struct(
         F.lit("Feature").alias("type"),
         properties.alias("properties"),
@@ -43,6 +46,22 @@ def feature_collection(feature: str, by: str) -> list[Column]:
     ]
 
 
+def collection_writer(rows: DataFrame, feature: Column, by: str) -> DataFrameWriter:
+    """A writer for `write_files` of one FeatureCollection, in the order of column `by`.
+
+    Features become text in parallel and then stream into the file, so no row ever holds them all.
+    """
+    features = rows.withColumn("feature", feature).selectExpr("1", by, as_json("feature"))
+    brackets = rows.sparkSession.range(1, numPartitions=1).selectExpr(
+        """stack(2, 0, '', '{"type":"FeatureCollection","features":[', 2, '', ']}')"""
+    )
+    lines = features.union(brackets).toDF("section", "place", "line").repartition(1)
+    ordered = lines.sortWithinPartitions(*lines.columns)
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    separated = "if(section = 1 AND number > 1, ',' || line, line) AS line"
+    return numbered.selectExpr(separated).write.format("text")
+
+
 def read_features(spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
     """One row per feature: `feature_no`, its properties, `geometry_json` and `geom`.
 

@@ -1,4 +1,4 @@
-"""Declared schemas of every table that a job reads. Nothing is inferred from files."""
+"""Declared schemas of every table that a job reads. No type is inferred from files."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -60,8 +60,9 @@ REPORT = schema(
     numsources=LONG,
 )
 
-# What the streams need of the feed.
-ARRIVING_REPORT = schema(REPORT, actiongeo_countrycode=TEXT, added_at=TIMESTAMP)
+# What a pull needs of the feed, and what the streams and merges need.
+WORLD_REPORT = schema(REPORT, actiongeo_countrycode=TEXT)
+ARRIVING_REPORT = schema(WORLD_REPORT, added_at=TIMESTAMP)
 
 RAW_EVENTS = schema(REPORT, event_date=DATE)
 CLEAN_EVENTS = schema(RAW_EVENTS, AREA)
@@ -77,11 +78,11 @@ DISTRICT_BOUNDARIES = schema(AREA, geom=GEOMETRY)
 
 RELEASE = schema(archive_id=LONG, territory=TEXT, released_on=DATE, file_name=TEXT)
 BOUNDARY_ARCHIVES = schema(RELEASE, layer_name=TEXT, zip_bytes=BinaryType())
+RELEASE_RECORD = schema(RELEASE, feature_no=INT, status=TEXT)
 BOUNDARY_RECORDS = schema(
-    RELEASE,
+    RELEASE_RECORD,
     AREA,
-    feature_no=INT,
-    status=TEXT,
+    adm0_pcode=TEXT,
     shells=INT,
     holes=INT,
     vertices=INT,

@@ -3,8 +3,8 @@
 import codecs
 import hashlib
 import io
+import lzma
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -12,10 +12,8 @@ from itertools import pairwise
 from typing import Any
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from eventatlas.functions.rings import group_rings, signed_area
 
 # Constants of the shapefile and dBASE formats.
 FILE_CODE = 9994
@@ -29,10 +27,12 @@ DEFAULT_ENCODING = "iso-8859-1"
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     struct.error,
     EOFError,
-    IndexError,
+    LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -87,48 +87,16 @@ def _encoding(cpg: bytes) -> str:
     if name.isdigit():
         name = f"iso-8859-{name[4:]}" if name.startswith("8859") else f"cp{name}"
     try:
-        return codecs.lookup(name).name
-    except LookupError:
+        # Python also knows codecs that give no text, or that cannot skip a bad byte.
+        b"\xff".decode(name, "replace")
+    except (LookupError, ValueError):
         return DEFAULT_ENCODING
-
-
-def _signed_area(ring: np.ndarray) -> float:
-    """Negative for a clockwise ring. Measured from its first point, to keep small areas precise."""
-    x, y = (ring - ring[:1]).T
-    return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum() / 2)
-
-
-def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
-    """Whether the hole lies in the shell, judged at its first point that is not on the shell."""
-    for point in hole:
-        (x1, y1), (x2, y2) = (shell - point).T, (np.roll(shell, -1, axis=0) - point).T
-        turn = x1 * y2 - x2 * y1
-        if not ((turn == 0) & (x1 * x2 <= 0) & (y1 * y2 <= 0)).any():
-            return bool((((y1 > 0) != (y2 > 0)) & ((turn > 0) == (y2 > y1))).sum() % 2)
-    return True
-
-
-def _group_rings(rings: list[np.ndarray], areas: list[float]) -> list[list[np.ndarray]]:
-    """The rings as polygons, each hole with the smallest shell around it.
-
-    A hole that no shell encloses becomes a polygon of its own, which covers the same points as it
-    does in the file.
-    """
-    shells = sorted((at for at, area in enumerate(areas) if area < 0), key=lambda at: -areas[at])
-    polygons = {at: [rings[at]] for at in shells}
-    low = np.array([rings[at].min(axis=0) for at in shells]).reshape(-1, 2)
-    high = np.array([rings[at].max(axis=0) for at in shells]).reshape(-1, 2)
-    for at, ring in enumerate(rings):
-        if areas[at] >= 0:
-            boxed = np.flatnonzero(((low <= ring[0]) & (ring[0] <= high)).all(axis=1))
-            owner = next((shells[n] for n in boxed if _encloses(rings[shells[n]], ring)), at)
-            polygons.setdefault(owner, []).append(ring)
-    return [polygons[at] for at in sorted(polygons)]
+    return name
 
 
 def _describe_shape(rings: list[np.ndarray]) -> dict[str, Any]:
     """Counts, area, a digest of the stored points, and `geom` with an array for each ring."""
-    areas = [_signed_area(ring) for ring in rings]
+    areas = [signed_area(ring) for ring in rings]
     stored = b"".join(struct.pack("<I", len(ring)) + (ring + 0.0).tobytes() for ring in rings)
     return {
         "shells": sum(area < 0 for area in areas),
@@ -136,7 +104,7 @@ def _describe_shape(rings: list[np.ndarray]) -> dict[str, Any]:
         "vertices": sum(map(len, rings)),
         "area": 0.0 - sum(areas),
         "outline_digest": hashlib.sha256(stored).hexdigest(),
-        "geom": _group_rings(rings, areas) or None,
+        "geom": group_rings(rings, [-area for area in areas]) or None,
     }
 
 

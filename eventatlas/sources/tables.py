@@ -2,21 +2,25 @@
 
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventatlas.functions.dates import month_key
 from eventatlas.sources import schemas
-from eventatlas.sources.files import Folder, join
+from eventatlas.sources.files import Folder, join, split
 from eventatlas.sources.versioned import VERSIONS, VersionedTable
 from eventatlas.sources.workspace import observe
 
 CATALOG_PREFIX = "table:"
+MONTH = "event_month"
 
 # The tables of a data folder, each stored as NAME.parquet.
 STANDARD_TABLES = {
     "news_events": schemas.NEWS_EVENTS,
     "district_events": schemas.DISTRICT_EVENTS,
     "district_boundaries": schemas.DISTRICT_BOUNDARIES,
+    "revised_boundaries": schemas.DISTRICT_BOUNDARIES,
     "boundary_archives": schemas.BOUNDARY_ARCHIVES,
 }
 
@@ -25,27 +29,43 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet path, a versioned table or `table:NAME` in the catalog."""
+def _stored_names(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a Parquet table, or None if it was written whole but without any row."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if has_no_files and Folder(spark, path).exists("_SUCCESS"):
+            return None
+        raise
+
+
+def read_table(
+    spark: SparkSession, location: str, schema: StructType, optional: StructType | None = None
+) -> DataFrame:
+    """The declared columns of a Parquet path, a versioned table or `table:NAME` in the catalog.
+
+    Parquet would read an absent column as nulls, so one is an error unless it is `optional`.
+    """
+
+    def declared(stored_names: list[str] | None) -> StructType:
+        stored = {name.lower() for name in stored_names or schema.names}
+        if absent := [name for name in schema.names if name not in stored]:
+            raise SchemaMismatch(f"{location} has no column {', '.join(absent)}")
+        return StructType([*schema, *(extra for extra in optional or () if extra.name in stored)])
+
     if location.startswith(CATALOG_PREFIX):
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
-        return table.select(*schema.names).to(schema)
+        return table.to(declared(table.columns))
     if Folder(spark, location).exists(VERSIONS):
-        return VersionedTable(spark, location, schema).read()
-    return spark.read.schema(schema).parquet(location)
-
-
-def read_boundaries(spark: SparkSession, location: str) -> DataFrame:
-    """District boundaries, without the archive headers that a table of releases also holds."""
-    table = read_table(spark, location, schemas.DISTRICT_BOUNDARIES)
-    return table.where("adm2_pcode IS NOT NULL OR geom IS NOT NULL")
+        stored_names = VersionedTable(spark, location, schema).stored_names
+        return VersionedTable(spark, location, declared(stored_names)).read()
+    columns = declared(_stored_names(spark, location))
+    return spark.read.schema(columns).parquet(location).selectExpr(*columns.names)
 
 
 def read_checked(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """A table with all its stored columns, after checking that the declared ones are among them.
-
-    Parquet reads an absent column as nulls, so a renamed column would otherwise go unnoticed.
-    """
+    """A table with all its stored columns, after checking the declared ones in every file."""
     if location.startswith(CATALOG_PREFIX):
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
     else:
@@ -62,10 +82,22 @@ def read_checked(spark: SparkSession, location: str, schema: StructType) -> Data
     return table
 
 
-def write_table(rows: DataFrame, path: str, **figures: Column | str) -> dict[str, Any]:
-    """Replace a Parquet table. Returns its `row_count` and any other aggregates asked for."""
+def write_table(
+    rows: DataFrame, path: str, by_month: bool = False, **figures: Column | str
+) -> dict[str, Any]:
+    """Replace a Parquet table. Returns its `row_count` and any other aggregates asked for.
+
+    The earlier table stays in place until the new one is complete. With `by_month` it is
+    partitioned by the month of its `sqldate`.
+    """
+    if by_month:
+        rows = rows.withColumn(MONTH, month_key("sqldate")).hint("rebalance", MONTH)
     observed, observation = observe(rows, row_count="count(*)", **figures)
-    observed.write.mode("overwrite").parquet(path)
+    parent, name = split(path)
+    folder = Folder(rows.sparkSession, parent)
+    with folder.staging() as staging:
+        observed.write.parquet(join(parent, staging, name), partitionBy=MONTH if by_month else None)
+        folder.swap_in(join(staging, name), name)
     return observation.get
 
 
@@ -76,4 +108,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables of a data folder."""
-    return spark.read.schema(STANDARD_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name), STANDARD_TABLES[name])

@@ -4,9 +4,13 @@ An update writes its rows to a new folder and then adds one small version file,
 folders that make up each partition. A run that stops before that leaves the table as it was.
 The version file also carries the writer's progress marks, so rows and progress change together
 and no batch is applied twice. There must be one writer at a time. No file is ever removed.
+
+A partition is the unit that is replaced, and can be as fine as a day. So that a commit does not
+write a file for each, neighbouring partitions share a folder, sorted by partition.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from typing import Any
 from uuid import uuid4
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventatlas.sources.files import Folder, join
-from eventatlas.sources.workspace import materialise_with
+from eventatlas.sources.workspace import materialise_with, observe
 
 VERSIONS = "_versions"
 
@@ -25,11 +29,20 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 
 class VersionedTable:
-    """The table at `path`. Writers also give `partition`, an integer expression over its rows."""
+    """The table at `path`. Writers also give `partition`, an integer expression over its rows.
+
+    Partitions whose numbers agree after division by `per_folder` are written together.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | None = None,
+        per_folder: int = 1,
     ) -> None:
+        self._per_folder = per_folder
         self.path = str(path)
         self._spark = spark
         self._schema = schema
@@ -44,6 +57,11 @@ class VersionedTable:
         """The number of commits so far."""
         return self._state["version"]
 
+    @property
+    def stored_names(self) -> list[str] | None:
+        """The columns that the last commit wrote, if there was one."""
+        return self._state.get("columns")
+
     @property
     def marks(self) -> Mapping[str, Any]:
         """What writers have recorded about their progress."""
@@ -56,15 +74,21 @@ class VersionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of some or all partitions. Later commits do not change the result."""
-        paths = [
-            join(self.path, folder)
-            for key, folders in self.partitions.items()
-            if partitions is None or key in partitions
-            for folder in folders
-        ]
+        wanted = None if partitions is None else set(partitions)
+        paths, current = set(), defaultdict(list)
+        for key, folders in self.partitions.items():
+            for folder in folders if wanted is None or key in wanted else ():
+                paths.add(join(self.path, folder))
+                current[folder.partition("/")[0]].append(str(key))
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        # A folder may still hold rows of partitions that a later commit has replaced.
+        is_current = " OR ".join(
+            f"_commit = '{commit}' AND _part IN ({', '.join(keys)})"
+            for commit, keys in current.items()
+        )
+        stored = self._spark.read.schema(f"{self._schema.toDDL()}, _commit string, _part long")
+        return stored.parquet(*sorted(paths)).where(is_current).selectExpr(*self._schema.names)
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Compute a batch once, and find the partitions that it touches."""
@@ -86,14 +110,21 @@ class VersionedTable:
 
         version = self.version + 1
         data = f"v{version}-{uuid4().hex[:12]}"
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(join(self.path, data))
-        for name in self._folder.names(data):
-            if name.startswith("part="):
-                kept.setdefault(int(name.removeprefix("part=")), []).append(join(data, name))
-
-        state = {"version": version, "partitions": kept, "marks": {**self.marks, **(marks or {})}}
+        marked = rows.withColumns({"_commit": F.lit(data), "_part": self.partition.cast("long")})
+        filed = marked.withColumn("folder", F.floor(F.col("_part") / self._per_folder))
+        # Rebalancing gathers a small folder into one file and splits a large one over tasks.
+        ordered = filed.hint("rebalance", "folder").sortWithinPartitions("folder", "_part")
+        observed, written = observe(ordered, partitions="collect_set(_part)")
+        observed.write.partitionBy("folder").parquet(join(self.path, data))
+        for key in written.get["partitions"]:
+            kept.setdefault(key, []).append(join(data, f"folder={key // self._per_folder}"))
+
+        state = {
+            "version": version,
+            "columns": self._schema.names,
+            "partitions": kept,
+            "marks": {**self.marks, **(marks or {})},
+        }
         name = join(VERSIONS, f"{version:012d}.json")
         self._folder.write_text(name, json.dumps(state), replace=False)
         self._state = state

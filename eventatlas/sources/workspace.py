@@ -1,21 +1,29 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import io
 import re
 import shutil
 import tempfile
+import zipfile
+from pathlib import Path
+from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.session import overridden
-from eventatlas.sources.files import join
+from eventatlas.sources.files import Folder, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_PACKAGE = Path(__file__).parents[1]
+_shipping, _shipped_to = Lock(), WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -39,6 +47,24 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
+def ship_code(spark: SparkSession) -> None:
+    """Let tasks import this package, so that it need not be installed on the executors.
+
+    A package that was itself imported from a ZIP file came by `--py-files`, and is there already.
+    """
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        folder, name = new_work_folder(spark, "code"), f"{_PACKAGE.name}-code.zip"
+        Folder(spark, folder).write_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(join(folder, name))
+        _shipped_to.add(spark.sparkContext)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for results that are read several times."""
     shared_folder(rows.sparkSession)

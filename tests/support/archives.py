@@ -48,7 +48,7 @@ def _dbf(records, encoding):
     return table
 
 
-def zipped(records, shape_type=5, encoding="utf-8", **members):
+def zipped(records, shape_type=5, encoding="utf-8", compression=zipfile.ZIP_DEFLATED, **members):
     """A ZIP with the layer `maps/x_adm2`. Members named by their ending replace or omit its own."""
     layer = {
         "shp": _shp(records, shape_type),
@@ -57,7 +57,7 @@ def zipped(records, shape_type=5, encoding="utf-8", **members):
         "cpg": encoding.upper(),
     } | members
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as packed:
+    with zipfile.ZipFile(buffer, "w", compression) as packed:
         packed.writestr("maps/x_adm1.shp", _shp([], 5))
         packed.writestr("maps/x_adm1.dbf", _dbf([], encoding))
         for ending, content in layer.items():

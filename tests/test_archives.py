@@ -2,6 +2,7 @@
 
 import json
 import random
+import zipfile
 from datetime import date
 
 import pytest
@@ -18,9 +19,9 @@ from eventatlas.plans.releases import (
     boundary_release_changes,
     load_records,
     locate_events_worldwide,
-    rejected_archives,
     validate_boundaries,
 )
+from eventatlas.sources.archives import rejected_archives
 from eventatlas.sources.shapefile import read_layer
 from tests.support import brute
 from tests.support.archives import archive, record, zipped
@@ -69,9 +70,11 @@ def test_an_archive_gets_the_first_status_that_applies(status, zip_bytes):
     assert decode(zip_bytes) == (status, [])
 
 
-def test_no_damage_to_the_bytes_can_raise():
+@pytest.mark.parametrize("method", ["ZIP_STORED", "ZIP_DEFLATED", "ZIP_BZIP2", "ZIP_LZMA"])
+def test_no_damage_to_the_bytes_can_raise(method):
     # Random corruption, made up for the test.
-    chance, whole = random.Random(4), zipped([record("A", [SHELL, LAKE]), record("B", SQUARE)])
+    records = [record("A", [SHELL, LAKE]), record("B", SQUARE)]
+    chance, whole = random.Random(4), zipped(records, compression=getattr(zipfile, method))
     for _ in range(3000):
         damaged = bytearray(whole)
         damaged[chance.randrange(len(whole))] = chance.randrange(256)
@@ -79,7 +82,12 @@ def test_no_damage_to_the_bytes_can_raise():
 
 
 @pytest.mark.parametrize(
-    ("encoding", "cpg"), [("utf-8", "UTF-8\n"), ("latin-1", None), ("cp1252", "ANSI 1252")]
+    ("encoding", "cpg"),
+    [
+        ("utf-8", "UTF-8\n"),
+        ("cp1252", "ANSI 1252"),
+        *(("latin-1", useless) for useless in (None, "hex", "rot13", "idna", "undefined", "a\0b")),
+    ],
 )
 def test_names_are_decoded_as_the_archive_says(encoding, cpg):
     _, (found,) = decode(zipped([record("", SQUARE, " Crénölzãr ")], encoding=encoding, cpg=cpg))
@@ -255,6 +263,16 @@ def test_releases_merge_in_any_order_and_any_number_of_times(spark, tmp_path, or
     assert_same_rows(rejected_archives(stored), [(5, "kept", "5.zip", "unreadable")])
 
 
+def test_a_release_rewrites_only_its_own_territory(spark, tmp_path):
+    table, release = boundary_table(spark, str(tmp_path)), zipped([record("A", SQUARE)])
+    archives = [archive(n, release, f"T{n}") for n in range(100)]
+    for batch in (archives, [archive(100, release, "T7", 2025)]):
+        merge_releases(table, frame(spark, "boundary_archives", batch))
+    (second,) = tmp_path.glob("v2-*")
+    assert_same_rows(spark.read.parquet(str(second)).select("archive_id").distinct(), [(100,)])
+    assert table.read().where("feature_no > 0").count() == 100
+
+
 def test_upsert_boundary_releases(spark, data_dir):
     found = upsert_boundary_releases(spark, data_dir)
     expected = [[row[name] for name in found.columns] for row in current_records(spark, data_dir)]
