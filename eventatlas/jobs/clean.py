@@ -4,39 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import SNAPSHOT, Box
-from eventatlas.functions.events import LAT, LONG, has_coordinates, in_box
+from eventatlas.functions.events import has_coordinates, in_box
 from eventatlas.jobs import outputs
 from eventatlas.jobs.extract import run_extract
 from eventatlas.jobs.outputs import Report, report
-from eventatlas.plans.cleaning import best_reports, index_districts
+from eventatlas.operators.ranking import keep_best
+from eventatlas.parallel import side_by_side
+from eventatlas.plans.cleaning import SAME_EVENT, assign_districts, index_districts, report_merit
 from eventatlas.sources import schemas
+from eventatlas.sources.archives import read_boundaries
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import read_boundaries, read_table, table_path, write_table
-from eventatlas.sources.workspace import new_work_folder, observe
+from eventatlas.sources.tables import read_table, table_path, write_table
+from eventatlas.sources.workspace import materialise_with, new_work_folder
 
 
-def run_clean(spark: SparkSession, raw: str, boundaries: str, output: str, box: Box) -> Report:
+def run_clean(
+    spark: SparkSession, raw: str, boundaries: str, output: str, box: Box, layer: str | None = None
+) -> Report:
     """Replace the clean table, and report the rows left after each step.
 
-    Events are shuffled once, to remove repeated reports.
+    The raw table is read once: the aggregation that removes repeated reports also counts them.
+    `boundaries` and `layer` are as in `read_boundaries`.
     """
     reports = read_table(spark, raw, schemas.RAW_EVENTS)
-    districts = index_districts(read_boundaries(spark, boundaries))
-    funnel = reports.agg(
-        F.count("*").alias("raw"),
-        F.count_if(has_coordinates()).alias("with_coordinates"),
-        F.count_if(in_box(box)).alias("in_box"),
-    ).first()
-    events, kept = observe(best_reports(reports, box), events=F.count("*"))
+    events = keep_best(reports, SAME_EVENT, report_merit(), count_as="reports")
+    steps = {"raw": F.lit(True), "with_coordinates": has_coordinates(), "in_box": in_box(box)}
+    counts = {
+        step: F.nvl(F.sum(F.when(passed, F.col("reports"))), F.lit(0))
+        for step, passed in steps.items()
+    }
+    (stored, funnel), districts = side_by_side(
+        spark,
+        [
+            lambda: materialise_with(events, **counts, deduplicated=F.count_if(in_box(box))),
+            lambda: index_districts(read_boundaries(spark, boundaries, layer)),
+        ],
+    )
     written = write_table(
-        districts.locate(events, LONG, LAT, among=reports),
+        assign_districts(stored.where(in_box(box)).drop("reports"), districts, stored=True),
         join(output, outputs.CLEAN_EVENTS),
+        by_month=True,
         matched=F.count("adm2_pcode"),
         unmatched=F.count_if(F.isnull("adm2_pcode")),
     )
-    # Spark prunes an empty input from the plan, along with its observation.
-    deduplicated = kept.get["events"] if written["row_count"] else 0
-    return report("clean", **funnel.asDict(), deduplicated=deduplicated, **written)
+    return report("clean", **funnel, **written)
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,6 @@ DEFAULT_CELL_SIZE = 0.25
 EDGES_PER_STRIP = 4
 MAX_STRIPS = 1024
 
-# Up to this many distinct coordinates are sent to the shapes and tested there, once each. One shape
-# may hold them all, so the limit is what a single task gets through in a few seconds.
-MAX_TESTED_PLACES = 250_000
-
 _CELL = ("cell_x", "cell_y")
 _WORKING_COLUMNS = (*_CELL, "_x", "_y", "_row", "_bottom", "_top", "_exits_above", "_edges")
 
@@ -115,16 +111,13 @@ class ShapeIndex:
     """Shapes prepared for containment joins.
 
     `shapes` has a `geom` column, and other columns that label a shape. The cell size, which is
-    in degrees, affects speed only; it should not be much larger than a typical shape. With `keep`,
-    the pieces are computed once and stored, for an index that serves many batches.
+    in degrees, affects speed only; it should not be much larger than a typical shape. The pieces
+    are computed and stored at once, and then serve any number of joins.
     """
 
-    def __init__(
-        self, shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, keep: bool = False
-    ) -> None:
+    def __init__(self, shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> None:
         self._cell_size = float(cell_size)
-        pieces = cut_into_pieces(shapes, self._cell_size)
-        self._pieces = materialise(pieces) if keep else pieces
+        self._pieces = Lookup(cut_into_pieces(shapes, self._cell_size), _CELL)
 
     def _on_grid(self, points: DataFrame, x: str, y: str) -> DataFrame:
         column, row = (_grid_position(name, self._cell_size) for name in (x, y))
@@ -140,26 +133,24 @@ class ShapeIndex:
             f"{row} AS _row",
         )
 
-    def locate(
-        self, points: DataFrame, x: str, y: str, how: str = "left", among: DataFrame | None = None
-    ) -> DataFrame:
-        """Join each point to the shapes that strictly contain it, adding their columns.
+    def locate_places(self, places: DataFrame, x: str, y: str, how: str = "left") -> DataFrame:
+        """Join each row to the shapes that strictly contain its point, adding their columns.
 
         Points on an edge, in a hole or with a missing coordinate match nothing. `how` is "left" to
-        keep them once, "inner" to drop them, or "anti" to keep only them.
-
-        If there are few distinct coordinates, each is tested once and the points look up the
-        answer; `among` may name a table that has them all and is cheaper to read than `points`.
-        Otherwise the points are joined to the pieces directly, and are only shuffled if the pieces
-        are too large to broadcast.
+        keep them once, "inner" to drop them, or "anti" to keep only them. Every row is tested, so
+        this is for points that do not repeat.
         """
-        inside = F.expr(_INSIDE)
-        coordinates = (points if among is None else among).select(x, y).distinct()
-        places = Lookup(self._on_grid(coordinates, x, y), _CELL, count="count(*)")
-        if places.fits_broadcast and places.figures["count"] <= MAX_TESTED_PLACES:
-            matches = places.join(self._pieces, condition=inside).drop(*_WORKING_COLUMNS)
-            answers = Lookup(matches, [x, y])
-            if answers.fits_broadcast:
-                return answers.join(points, how)
-        located = Lookup(self._pieces, _CELL).join(self._on_grid(points, x, y), how, inside)
+        located = self._pieces.join(self._on_grid(places, x, y), how, F.expr(_INSIDE))
         return located.drop(*_WORKING_COLUMNS)
+
+    def locate(
+        self, points: DataFrame, x: str, y: str, how: str = "left", stored: bool = False
+    ) -> DataFrame:
+        """`locate_places` for rows that share coordinates: each distinct pair is tested once.
+
+        The rows then look up the answers, and are only shuffled if those are too many to
+        broadcast. They are computed once and stored for that, unless they are `stored` already.
+        """
+        points = points if stored else materialise(points)
+        answers = self.locate_places(points.select(x, y).distinct(), x, y, "inner")
+        return Lookup(answers, [x, y]).join(points, how)

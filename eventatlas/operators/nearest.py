@@ -14,7 +14,7 @@ EDGES_PER_STRETCH = 32
 
 # Cell sizes in degrees. One cell of the last size, with those around it, covers the globe.
 LANDMARK_GRIDS = (0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 32.0, 128.0, 512.0)
-STRETCH_GRIDS = (0.5, 4.0, 128.0)
+STRETCH_GRIDS = (0.5, 2.0, 8.0, 32.0, 128.0)
 
 # A search uses the finest grid on which its radius spans at most this many cells.
 MAX_RADIUS_CELLS = 2

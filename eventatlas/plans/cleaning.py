@@ -66,14 +66,14 @@ def best_reports(raw: DataFrame, box: Box) -> DataFrame:
     return keep_best(raw.where(in_box(box)), SAME_EVENT, report_merit())
 
 
-def index_districts(boundaries: DataFrame, keep: bool = False) -> ShapeIndex:
-    """District boundaries prepared for `assign_districts`; `keep` them to use them repeatedly."""
-    return ShapeIndex(boundaries.select(*schemas.DISTRICT_BOUNDARIES.names), keep=keep)
+def index_districts(boundaries: DataFrame) -> ShapeIndex:
+    """District boundaries prepared for `assign_districts`."""
+    return ShapeIndex(boundaries.select(*schemas.DISTRICT_BOUNDARIES.names))
 
 
-def assign_districts(events: DataFrame, districts: ShapeIndex) -> DataFrame:
+def assign_districts(events: DataFrame, districts: ShapeIndex, stored: bool = False) -> DataFrame:
     """One row per event and district that contains it, or one without a district."""
-    return districts.locate(events, LONG, LAT)
+    return districts.locate(events, LONG, LAT, stored=stored)
 
 
 def count_stages(feed: DataFrame, districts: ShapeIndex, scope: Scope) -> DataFrame:
@@ -87,7 +87,7 @@ def count_stages(feed: DataFrame, districts: ShapeIndex, scope: Scope) -> DataFr
     )
     events = feed.where(extracted & in_box(scope.box)).select(*SAME_EVENT).distinct()
     places, figures = materialise_with(events.groupBy(LAT, LONG).count(), events="sum(count)")
-    located = assign_districts(places, districts).agg(
+    located = districts.locate_places(places, LONG, LAT).agg(
         *named(
             deduplicated=f"{figures['events'] or 0}L",
             joined="sum(count)",
@@ -105,13 +105,13 @@ def load_best_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_reports(extract(load(spark, data_dir, "news_events"), SNAPSHOT), SNAPSHOT.box)
 
 
-def load_districts(spark: SparkSession, data_dir: str, keep: bool = False) -> ShapeIndex:
+def load_districts(spark: SparkSession, data_dir: str) -> ShapeIndex:
     """The district boundaries of a data folder, prepared for containment joins."""
-    return index_districts(load(spark, data_dir, "district_boundaries"), keep)
+    return index_districts(load(spark, data_dir, "district_boundaries"))
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events of a data folder's feed, as one plan without files in between."""
+    """The clean events of a data folder's feed, without writing the raw and the clean table."""
     return assign_districts(load_best_reports(spark, data_dir), load_districts(spark, data_dir))
 
 

@@ -69,7 +69,7 @@ def suggest_districts(located: DataFrame, boundaries: DataFrame) -> DataFrame:
     """For each place that no district contains, the nearest district and its distance."""
     shapes = boundaries.select("adm2_pcode", "geom")
     places = materialise(count_places(located).drop("id"))
-    strays = ShapeIndex(shapes).locate(places, "x", "y", "anti")
+    strays = ShapeIndex(shapes).locate_places(places, "x", "y", "anti")
     return nearest_shape(strays, shapes, "adm2_pcode").select(
         F.col("y").alias(LAT),
         F.col("x").alias(LONG),

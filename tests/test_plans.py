@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from eventatlas.catalog import QUERIES
 from eventatlas.config import SNAPSHOT
 from eventatlas.operators.lookup import BROADCAST_SETTING
-from eventatlas.plans.cleaning import extract
+from eventatlas.plans.cleaning import extract, load_best_reports
 from eventatlas.sources.tables import load
+from tests.support.rows import incident, news, write_tables
 
 
 @pytest.fixture
@@ -43,20 +46,46 @@ def test_district_assignment_shuffles_no_events_and_runs_no_python(spark, sample
     assert not re.search("hashpartitioning|NestedLoop|Python|Arrow", plan)
 
 
-def test_boundaries_beyond_the_limit_are_joined_on_a_salted_key(spark, odd_dir, plan_of, configure):
+def test_places_beyond_the_limit_are_joined_on_a_salted_key(spark, odd_dir, plan_of, configure):
     configure({BROADCAST_SETTING: "1000"})
     plan = plan_of(QUERIES["spatial_join_within"](spark, odd_dir))
-    assert re.search(r"SortMergeJoin \[cell_x#\d+, cell_y#\d+, _salt", plan)
+    assert re.search(r"SortMergeJoin \[[^\]]*actiongeo_long[^\]]*_salt", plan)
 
 
 @pytest.mark.parametrize(
-    "name", ["dedup_keep_best", "source_to_weekly_index", "country_weekly_index"]
+    "query", [QUERIES["dedup_keep_best"], load_best_reports, QUERIES["country_weekly_index"]]
 )
-def test_repeated_reports_are_reduced_before_the_shuffle(spark, odd_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_repeated_reports_are_reduced_before_the_shuffle(spark, odd_dir, plan_of, query):
+    plan = plan_of(query(spark, odd_dir))
     assert "partial_max" in plan[plan.rindex("Exchange hashpartitioning") :]
 
 
 @pytest.mark.parametrize("name", ["stratified_review_sample", "boundary_release_changes"])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir, plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("source_to_weekly_index", "news_events.parquet"),
+        ("spatial_join_within", "news_events.parquet"),
+        ("clean_events", "raw_events"),
+        ("prepare_dashboard_files", "district_events.parquet"),
+        ("publish_dashboard_bundle", "district_events.parquet"),
+        ("summary_meta", "district_events.parquet"),
+        ("full_refresh", "clean_events"),
+    ],
+)
+def test_events_are_read_once(spark, tmp_path, monkeypatch, name, table):
+    rows_read, read_parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+    counted = F.udf(lambda _: rows_read.add(1) is None, "boolean").asNondeterministic()
+
+    def read_and_count(reader, path, **options):
+        rows = read_parquet(reader, path, **options)
+        return rows.where(counted("eventcode")) if path.endswith(table) else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    folder = write_tables(tmp_path, news_events=[news(1)], district_events=[incident()])
+    QUERIES[name](spark, folder).collect()
+    assert rows_read.value == 1
