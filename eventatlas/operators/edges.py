@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ENDS = ("x1", "y1", "x2", "y2")
@@ -30,27 +30,32 @@ def explode_edges(rings: DataFrame) -> DataFrame:
     )
 
 
-def upward_edges(shapes: DataFrame) -> DataFrame:
-    """The shapes' edges, each from its lower end, or its left end if it is level.
+def turn_upward(edges: DataFrame, *sides: tuple[str, str]) -> DataFrame:
+    """Each edge from its lower end, or its left end if it is level, swapping `sides` with the ends.
 
     Neighbours then hold a common edge as the very same four numbers, so it compares equal and
     any arithmetic on it rounds alike for both.
     """
-    edges = explode_edges(explode_rings(shapes).drop("polygon_no", "ring_no"))
-    opposite = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
+    pairs = [("x1", "x2"), ("y1", "y2"), *sides]
+    opposite = dict(pairs) | {second: first for first, second in pairs}
     upward = "y1 < y2 OR y1 = y2 AND x1 <= x2"
     return edges.withColumns(
-        {end: F.expr(f"if({upward}, {end}, {other})") for end, other in opposite.items()}
+        {name: F.expr(f"if({upward}, {name}, {other})") for name, other in opposite.items()}
     )
 
 
+def upward_edges(shapes: DataFrame) -> DataFrame:
+    """The shapes' edges, turned upward."""
+    return turn_upward(explode_edges(explode_rings(shapes).drop("polygon_no", "ring_no")))
+
+
 def _side(edge: str, other: str, end: int) -> str:
     """SQL: -1, 0 or 1 for the side of the line through `edge` on which an end of `other` lies."""
     return f"""signum(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)
                     - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"""
 
 
-def _ends_within(end: int) -> str:
+def ends_within(end: int) -> str:
     """SQL: that end of edge a lies on edge b, strictly between the ends of b."""
     toward_ends = " + ".join(f"(b.{v}1 - a.{v}{end}) * (b.{v}2 - a.{v}{end})" for v in "xy")
     return f"{_side('b', 'a', end)} = 0 AND {toward_ends} < 0"
@@ -58,33 +63,48 @@ def _ends_within(end: int) -> str:
 
 # Conditions on two edges a and b: they cross at a point that is an end of neither; a ends on b.
 CROSS = " AND ".join(f"{_side(e, f, 1)} * {_side(e, f, 2)} < 0" for e, f in ("ab", "ba"))
-ABUT = f"{_ends_within(1)} OR {_ends_within(2)}"
+ABUT = f"{ends_within(1)} OR {ends_within(2)}"
+
+# An edge's level is that of the finest grid, with cells of 4 ** level degrees, that it fits.
+_LEVEL = "int(greatest(ceil(log(4, greatest(abs(x2 - x1), y2 - y1))), -20))"
 
 
-def meeting_edges(
-    edges: DataFrame, condition: str, cell_size: Column, within: Sequence[str] = ()
-) -> DataFrame:
+def meeting_edges(edges: DataFrame, condition: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of upward edges that meet in the way that `condition` states, such as `CROSS`.
 
-    Only edges that agree on `within` and share a grid cell are compared; `cell_size` should be
-    constant within such a group and a few edges long, so that a cell holds only a handful. The
-    result has the `within` columns and the two rows as structs `a` and `b`. A pair is tested in
-    both orders, and appears once for each cell that it shares.
+    Each edge lives in the cells of a grid that suits its own length, where it has few neighbours
+    however finely other parts are drawn. It meets the edges that live there, and visits its cell
+    in each coarser grid that is in use to meet the longer ones. Short edges never meet each other
+    in a large cell, so the work is linear in the edges.
+
+    Only edges that agree on `within` are compared. Without such columns `edges` is read twice. The
+    result has them and the two rows as structs `a` and `b`. A pair is tested in both orders, and
+    appears once for each cell that it shares.
     """
-    cells = (
-        edges.withColumn("_size", cell_size)
-        .selectExpr(
-            "*",
-            """explode(sequence(floor(least(x1, x2) / _size),
-                                floor(greatest(x1, x2) / _size))) AS cell_x""",
-        )
-        .selectExpr("*", "explode(sequence(floor(y1 / _size), floor(y2 / _size))) AS cell_y")
-        .groupBy(*within, "cell_x", "cell_y")
-        .agg(F.collect_list(F.struct(*edges.drop(*within).columns)).alias("edges"))
+    edge = F.struct(*edges.drop(*within).columns).alias("edge")
+    sized = edges.where("x1 != x2 OR y1 != y2").select(*within, edge, F.expr(f"{_LEVEL} AS own"))
+    if within:
+        in_use = F.collect_set("own").over(Window.partitionBy(*within))
+    else:
+        in_use = sized.agg(F.collect_set("own")).scalar()
+
+    def cells(low: str, high: str) -> str:
+        return f"explode(sequence(floor({low} / pow(4, level)), floor({high} / pow(4, level))))"
+
+    visits = (
+        sized.withColumn("in_use", in_use)
+        .selectExpr(*within, "edge", "own", "explode(in_use) AS level")
+        .where("level >= own")
+        .selectExpr("*", f"{cells('least(edge.x1, edge.x2)', 'greatest(edge.x1, edge.x2)')} AS x")
+        .selectExpr("*", f"{cells('edge.y1', 'edge.y2')} AS y")
     )
+    cell = Window.partitionBy(*within, "level", "x", "y")
+    residents = F.expr("collect_list(if(level = own, edge, NULL))").over(cell)
     return (
-        cells.where("size(edges) > 1")
-        .selectExpr(*within, "edges", "explode(edges) AS a")
-        .selectExpr(*within, "a", "explode(edges) AS b")
-        .where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND ({condition})")
+        visits.withColumn("residents", residents)
+        .selectExpr(*within, "edge", "level > own AS is_guest", "explode(residents) AS host")
+        .where("edge.y1 <= host.y2 AND host.y1 <= edge.y2")
+        .selectExpr(*within, "stack(2, edge, host, true, host, edge, is_guest) AS (a, b, is_new)")
+        .where(f"is_new AND ({condition})")
+        .drop("is_new")
     )

@@ -7,16 +7,9 @@ from eventatlas.config import MAP_TOLERANCE
 from eventatlas.functions.events import LAT, LONG, has_coordinates
 from eventatlas.functions.numbers import named
 from eventatlas.operators.containment import ShapeIndex
-from eventatlas.operators.edges import (
-    ABUT,
-    CROSS,
-    ENDS,
-    explode_edges,
-    explode_rings,
-    meeting_edges,
-    upward_edges,
-)
+from eventatlas.operators.edges import ENDS, explode_edges, explode_rings, upward_edges
 from eventatlas.operators.graphs import connected_components, smooth_over_graph
+from eventatlas.operators.overlay import overlapping_pairs
 from eventatlas.operators.simplify import simplify_shapes
 from eventatlas.parallel import spread_scan
 from eventatlas.plans.cleaning import load_best_reports
@@ -24,15 +17,10 @@ from eventatlas.plans.periods import latest_date, period_totals, with_comparison
 from eventatlas.plans.places import count_places
 from eventatlas.plans.scoring import load_scored
 from eventatlas.sources.tables import load
-from eventatlas.sources.workspace import materialise, materialise_with
+from eventatlas.sources.workspace import materialise
 
 PAIR = ["pcode_a", "pcode_b"]
 
-# Overlaps are probed this far to the side of an edge, in degrees (a ten-thousandth of a
-# millimetre), and at these fractions of its length.
-PROBE_OFFSET = 1e-12
-PROBE_POSITIONS = (0.001, 0.999)
-
 
 def _pairs_of(rows: DataFrame, districts: str) -> DataFrame:
     """A row `a` < `b` per pair in an array of the few districts that share an edge or a point."""
@@ -61,80 +49,31 @@ def find_neighbours(boundaries: DataFrame) -> DataFrame:
     return borders.where("shared_edges > 0")
 
 
-def _probe_points(edges: DataFrame) -> DataFrame:
-    """Points `x`, `y` just to either side of both ends of each edge."""
-    offsets = ", ".join(
-        f"struct({along}D AS along, {side * PROBE_OFFSET}D AS aside)"
-        for along in PROBE_POSITIONS
-        for side in (-1, 1)
-    )
-    placed = edges.selectExpr("*", "hypot(x2 - x1, y2 - y1) AS span", f"inline(array({offsets}))")
-    return placed.selectExpr(
-        "x1 + along * (x2 - x1) + aside * (y2 - y1) / span AS x",
-        "y1 + along * (y2 - y1) - aside * (x2 - x1) / span AS y",
-    )
-
-
 def find_overlaps(boundaries: DataFrame, places: DataFrame) -> DataFrame:
-    """Pairs of districts that share some area, with the events of `places` that lie in both.
-
-    Two districts overlap if their edges cross. Short of that, the districts beside an outline can
-    only change where outlines meet or part. So it is enough to probe beside one edge of each ring
-    and beside the edges at such junctions. A common border never looks like an overlap, because a
-    probe counts only if both districts strictly contain it.
-    """
-    shapes = boundaries.select("adm2_pcode", "geom")
-    rings = explode_rings(shapes).selectExpr(
-        "adm2_pcode", "polygon_no AS part", "ring_no AS outline", "array(array(ring)) AS geom"
-    )
-    edges, figures = materialise_with(
-        upward_edges(rings), scale="sqrt(avg(pow(x2 - x1, 2) + pow(y2 - y1, 2)))"
-    )
-    edges = edges.where("x1 != x2 OR y1 != y2")
-    contacts = materialise(
-        meeting_edges(
-            edges.select("adm2_pcode", *ENDS),
-            f"a.adm2_pcode != b.adm2_pcode AND ({CROSS} OR {ABUT})",
-            F.lit(figures["scale"] or 1.0),
-        )
-    )
-    crossed = contacts.where(CROSS).selectExpr("a.adm2_pcode AS a", "b.adm2_pcode AS b", "0L")
-
-    one_per_ring = edges.groupBy("adm2_pcode", "part", "outline").agg(
-        F.min(F.struct(*ENDS)).alias("edge")
-    )
-    ends = edges.select(*ENDS).distinct().selectExpr("*", "stack(2, x1, y1, x2, y2) AS (x, y)")
-    forks = ends.withColumn("degree", F.count("*").over(Window.partitionBy("x", "y")))
-    probed = (
-        forks.where("degree > 2")
-        .select(*ENDS)
-        .union(one_per_ring.select("edge.*"))
-        .union(contacts.select("a.*").select(*ENDS))
-    )
-    probes = _probe_points(probed).withColumn("events", F.lit(0))
-    points = materialise(places.select(*probes.columns).union(probes))
+    """Pairs of districts that share some area, with the events of distinct `places` in both."""
+    shapes = boundaries.selectExpr("adm2_pcode AS label", "geom")
+    index = ShapeIndex(shapes)
     shared = (
-        ShapeIndex(shapes)
-        .locate(points, "x", "y", "inner")
-        .groupBy(*points.columns)
-        .agg(F.collect_set("adm2_pcode").alias("codes"))
+        index.locate_places(places.select("x", "y", "events"), "x", "y", "inner")
+        .groupBy("x", "y", "events")
+        .agg(F.collect_set("label").alias("codes"))
         .transform(_pairs_of, "codes")
         .select("a", "b", "events")
     )
-    evidence = shared.union(crossed.where("a < b"))
+    evidence = shared.union(overlapping_pairs(shapes, index).withColumn("events", F.lit(0)))
     return evidence.groupBy("a", "b").agg(F.sum("events")).toDF(*PAIR, "shared_events")
 
 
-def measure_districts(boundaries: DataFrame) -> DataFrame:
-    """The planar `area` and centroid of each district that has a shape."""
+def measure_shapes(shapes: DataFrame, key: str) -> DataFrame:
+    """The planar `area` and centroid for each `key` that has a shape."""
     # Each ring is measured from its own first point, which keeps tiny islets precise.
-    rings = explode_rings(boundaries.select("adm2_pcode", "geom")).selectExpr(
+    rings = explode_rings(shapes.select(key, "geom")).selectExpr(
         "*", "ring[0][0] AS x0", "ring[0][1] AS y0"
     )
     triangles = explode_edges(rings).selectExpr(
         "*", "((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2 AS triangle"
     )
-    per_ring = triangles.groupBy("adm2_pcode", "polygon_no", "ring_no").agg(
+    per_ring = triangles.groupBy(key, "polygon_no", "ring_no").agg(
         *named(
             signed_area="sum(triangle)",
             moment_x="sum(triangle * (x0 + x1 + x2) / 3)",
@@ -143,7 +82,7 @@ def measure_districts(boundaries: DataFrame) -> DataFrame:
     )
     # Shells add and holes subtract, whichever way they are drawn.
     signed = per_ring.selectExpr("*", "signum(signed_area) * if(ring_no = 1, 1, -1) AS sense")
-    return signed.groupBy("adm2_pcode").agg(
+    return signed.groupBy(key).agg(
         *named(
             area="sum(sense * signed_area)",
             centre_long="try_divide(sum(sense * moment_x), sum(sense * signed_area))",
@@ -161,7 +100,7 @@ def total_listed_districts(scored: DataFrame, boundaries: DataFrame) -> DataFram
 def shade_districts(scored: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each district's label point, area and current intensity per area."""
     totals = total_listed_districts(scored, boundaries)
-    return totals.join(measure_districts(boundaries), "adm2_pcode", "left").selectExpr(
+    return totals.join(measure_shapes(boundaries, "adm2_pcode"), "adm2_pcode", "left").selectExpr(
         "adm2_pcode",
         "area",
         "centre_long",

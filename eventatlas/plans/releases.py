@@ -1,4 +1,4 @@
-"""Boundary releases of many territories: which is current, what changed and what is broken.
+"""Boundary releases of many territories: what changed and what is broken.
 
 The transforms take the rows of `decode_archives`, headers included.
 """
@@ -7,37 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.functions.events import LAT, LONG, has_coordinates
-from eventatlas.functions.geometry import edge_scale
 from eventatlas.operators.containment import ShapeIndex
 from eventatlas.operators.edges import CROSS, meeting_edges, upward_edges
 from eventatlas.parallel import spread_by
-from eventatlas.sources.archives import decode_archives, read_archives
+from eventatlas.sources.archives import decode_archives, newest_releases, read_archives
 from eventatlas.sources.tables import load, table_path
 from eventatlas.sources.workspace import materialise
 
 RECORD = ["archive_id", "feature_no"]
 
-# Cells for the search for crossings are this many typical edges wide.
-CROSSING_CELL_EDGES = 4
-
-
-def newest_releases(records: DataFrame, count: int = 1) -> DataFrame:
-    """The rows of each territory's `count` newest usable releases, `recency` 1 being current.
-
-    Each task drops all but its own newest releases before the shuffle, so a territory with very
-    many releases does not pile up.
-    """
-    newest_first = Window.partitionBy("territory").orderBy(
-        F.desc("released_on"), F.desc("archive_id")
-    )
-    ranked = records.where("status = 'ok'").withColumn("recency", F.dense_rank().over(newest_first))
-    return ranked.where(F.col("recency") <= count)
-
-
-def rejected_archives(records: DataFrame) -> DataFrame:
-    """The archives that could not be used, with the reason as `status`."""
-    return records.where("status != 'ok'").select("archive_id", "territory", "file_name", "status")
-
 
 def compare_releases(records: DataFrame) -> DataFrame:
     """The district codes that differ between each territory's two newest releases.
@@ -75,14 +53,13 @@ def compare_releases(records: DataFrame) -> DataFrame:
 
 def find_defects(records: DataFrame) -> DataFrame:
     """One row per record and defect that would spoil district assignment or the map."""
+    is_record = F.col("feature_no") > 0
     records = materialise(
-        records.where("feature_no > 0").select(
-            *RECORD, "territory", "adm2_pcode", "adm2_en", "geom", edge_scale("geom").alias("scale")
-        )
+        records.select(*RECORD, "territory", "adm2_pcode", "adm2_en", "geom").where(is_record)
     )
     # Partitioned by record, the edges need no shuffle of their own.
-    edges = upward_edges(spread_by(records.select(*RECORD, "scale", "geom"), *RECORD))
-    crossings = meeting_edges(edges, CROSS, F.col("scale") * CROSSING_CELL_EDGES, RECORD)
+    edges = upward_edges(spread_by(records.select(*RECORD, "geom"), *RECORD))
+    crossings = meeting_edges(edges, CROSS, RECORD)
     crossed = crossings.groupBy(*RECORD).agg(F.lit(True).alias("self_crossing"))
 
     # Geometry is reduced to flags before the records are shuffled.
