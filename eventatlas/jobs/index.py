@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from eventatlas.jobs import outputs
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.plans.profiling import statistics
-from eventatlas.plans.scoring import INDEX_KEYS, index_provinces, score
+from eventatlas.plans.scoring import INDEX_KEYS, DailyTally, index_provinces, score, tally_daily
 from eventatlas.plans.series import chart_nation
 from eventatlas.sources import schemas
-from eventatlas.sources.csv_files import read_csv, read_header, write_csv
+from eventatlas.sources.csv_files import in_file_order, read_csv, read_header, write_csv
 from eventatlas.sources.files import join
 from eventatlas.sources.tables import read_table, table_path
 from eventatlas.sources.workspace import materialise_with, new_work_folder, observe
@@ -17,11 +17,21 @@ from eventatlas.sources.workspace import materialise_with, new_work_folder, obse
 PREVIEW_ROWS = 10
 
 
-def run_index(spark: SparkSession, events: str, output: str) -> Report:
+def read_tally(spark: SparkSession, events: str | DailyTally) -> DailyTally:
+    """Tally a table of district-tagged events. Jobs that are given the result read no events."""
+    if isinstance(events, DailyTally):
+        return events
+    return tally_daily(score(read_table(spark, events, schemas.TAGGED_EVENTS)))
+
+
+def run_index(spark: SparkSession, events: str | DailyTally, output: str) -> Report:
     """Replace the weekly province index, ordered by week and province."""
-    index = index_provinces(score(read_table(spark, events, schemas.TAGGED_EVENTS)))
+    if isinstance(events, DailyTally):
+        tallies = events.rows
+    else:
+        tallies = score(read_table(spark, events, schemas.TAGGED_EVENTS))
     ordered, observation = observe(
-        index.orderBy(*INDEX_KEYS),
+        in_file_order(index_provinces(tallies), *INDEX_KEYS),
         row_count=F.count("*"),
         weeks=F.size(F.collect_set("week")),
         provinces=F.size(F.collect_set("province_name")),
@@ -38,7 +48,7 @@ def run_index(spark: SparkSession, events: str, output: str) -> Report:
 def run_trend(spark: SparkSession, weekly: str, output: str) -> Report:
     """Replace the table behind the national trend chart, made from the weekly index CSV."""
     chart, observation = observe(
-        chart_nation(read_csv(spark, weekly, schemas.WEEKLY_INDEX)).orderBy("week"),
+        in_file_order(chart_nation(read_csv(spark, weekly, schemas.WEEKLY_INDEX)), "week"),
         weeks=F.count("*"),
         mean=F.max("grand_mean"),
         peak_week=F.max(F.when(F.col("is_peak"), F.col("week"))),
@@ -60,7 +70,7 @@ def run_matrix(spark: SparkSession, events: str, output: str) -> Report:
     weeks = index.withColumn("position", position).groupBy("week")
     matrix = weeks.pivot("position", range(1, len(provinces) + 1)).sum("total_intensity")
     write_csv(
-        matrix.fillna(0).orderBy("week").toDF("week", *provinces),
+        in_file_order(matrix.fillna(0), "week").toDF("week", *provinces),
         join(output, outputs.WEEKLY_MATRIX),
     )
     return report("matrix", provinces=provinces)

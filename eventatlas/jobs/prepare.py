@@ -2,64 +2,65 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import MAP_TOLERANCE, PERIOD_DAYS
 from eventatlas.jobs import outputs
-from eventatlas.jobs.index import write_index
+from eventatlas.jobs.index import read_tally, run_index
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.operators.simplify import simplify_shapes
-from eventatlas.parallel import side_by_side, spread_scan
-from eventatlas.plans.periods import compare_periods, latest_date
-from eventatlas.plans.scoring import DISTRICT, INDEX_KEYS, score, summarise_districts
+from eventatlas.parallel import spread_by
+from eventatlas.plans.periods import compare_periods
+from eventatlas.plans.scoring import DISTRICT, INDEX_KEYS, DailyTally, summarise_districts
 from eventatlas.sources import schemas
-from eventatlas.sources.csv_files import read_csv, write_csv
-from eventatlas.sources.documents import write_documents
+from eventatlas.sources.archives import read_boundaries
+from eventatlas.sources.csv_files import csv_writer, in_file_order, read_csv
+from eventatlas.sources.documents import write_files
 from eventatlas.sources.files import join
-from eventatlas.sources.geojson import district_feature, feature_collection, read_features
-from eventatlas.sources.tables import read_boundaries, read_table, table_path
-from eventatlas.sources.workspace import materialise, new_work_folder
+from eventatlas.sources.geojson import collection_writer, district_feature, read_features
+from eventatlas.sources.tables import table_path
+from eventatlas.sources.workspace import new_work_folder
 
+# The order of the lines in each summary file.
+SUMMARY_ORDER = {
+    outputs.WEEKLY_INDEX: INDEX_KEYS,
+    outputs.DISTRICT_SUMMARY: DISTRICT,
+    outputs.MAP_COMPARISON: ("pcode",),
+}
 
-def district_map(boundaries: DataFrame, tolerance: float = MAP_TOLERANCE) -> DataFrame:
-    """All districts as one FeatureCollection. They are gathered only after being thinned out."""
-    light = simplify_shapes(spread_scan(boundaries, "adm2_pcode"), tolerance)
-    features = light.select("adm2_pcode", district_feature().alias("feature"))
-    return features.agg(F.struct(*feature_collection("feature", "adm2_pcode")).alias("body"))
+
+def district_map(boundaries: DataFrame, tolerance: float = MAP_TOLERANCE) -> DataFrameWriter:
+    """A writer of all districts as one FeatureCollection, thinned out in parallel first."""
+    light = simplify_shapes(spread_by(boundaries, "adm2_pcode"), tolerance)
+    return collection_writer(light, district_feature(), by="adm2_pcode")
 
 
 def run_prepare(
-    spark: SparkSession, events: str, weekly: str, boundaries: str | None, output: str
+    spark: SparkSession,
+    events: str | DailyTally,
+    weekly: str,
+    boundaries: str | None,
+    output: str,
+    layer: str | None = None,
 ) -> Report:
     """Replace the weekly index, district summary, period comparison and map in `output`.
 
-    Without `boundaries`, the map is left as it is.
+    The events are read once. `boundaries` and `layer` are as in `read_boundaries`; without them
+    the map is left as it is.
     """
-    scored = score(read_table(spark, events, schemas.TAGGED_EVENTS))
-    latest = latest_date(scored)
-
-    def copy_index() -> None:
-        target = join(output, outputs.WEEKLY_INDEX)
-        if weekly != target:
-            # Read in full first, in case the two paths are different names of one folder.
-            index = materialise(read_csv(spark, weekly, schemas.WEEKLY_INDEX))
-            write_csv(index.orderBy(*INDEX_KEYS), target)
-
-    def write_summary() -> None:
-        summary = summarise_districts(scored)
-        write_csv(summary.orderBy(*DISTRICT), join(output, outputs.DISTRICT_SUMMARY))
-
-    def write_comparison() -> None:
-        comparison = compare_periods(scored, latest)
-        write_csv(comparison.orderBy("pcode"), join(output, outputs.MAP_COMPARISON))
-
-    def write_map() -> None:
-        districts = read_boundaries(spark, boundaries)
-        write_documents(spark, {outputs.DISTRICT_MAP: district_map(districts)}, output)
-
-    tables = [copy_index, write_summary, write_comparison]
-    side_by_side(spark, [write_map, *tables] if boundaries else tables)
+    daily, latest = read_tally(spark, events)
+    tables = {
+        outputs.WEEKLY_INDEX: read_csv(spark, weekly, schemas.WEEKLY_INDEX),
+        outputs.DISTRICT_SUMMARY: summarise_districts(daily),
+        outputs.MAP_COMPARISON: compare_periods(daily, latest),
+    }
+    writers = {
+        name: csv_writer(in_file_order(rows, *SUMMARY_ORDER[name])) for name, rows in tables.items()
+    }
+    if boundaries:
+        writers[outputs.DISTRICT_MAP] = district_map(read_boundaries(spark, boundaries, layer))
+    write_files(spark, writers, output)
 
     def period(ago: int) -> list | None:
         return latest and [latest - timedelta(ago + PERIOD_DAYS - 1), latest - timedelta(ago)]
@@ -70,13 +71,10 @@ def run_prepare(
 def prepare_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard's data folder says about each area code, read back from its files."""
     output = new_work_folder(spark, "prepare")
-    run_prepare(
-        spark,
-        table_path(data_dir, "district_events"),
-        write_index(spark, data_dir),
-        table_path(data_dir, "district_boundaries"),
-        output,
-    )
+    events = read_tally(spark, table_path(data_dir, "district_events"))
+    run_index(spark, events, output)
+    boundaries = table_path(data_dir, "district_boundaries")
+    run_prepare(spark, events, join(output, outputs.WEEKLY_INDEX), boundaries, output)
     features = read_features(spark, join(output, outputs.DISTRICT_MAP))
     summary = read_csv(spark, join(output, outputs.DISTRICT_SUMMARY), schemas.DISTRICT_SUMMARY)
     comparison = read_csv(spark, join(output, outputs.MAP_COMPARISON), schemas.PERIOD_COMPARISON)

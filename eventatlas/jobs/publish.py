@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.config import FAMILIES
+from eventatlas.config import FAMILIES, PALETTE
+from eventatlas.functions.dates import Day, Days
 from eventatlas.jobs import outputs
-from eventatlas.jobs.index import run_index
+from eventatlas.jobs.index import read_tally, run_index
 from eventatlas.jobs.outputs import Report, report
 from eventatlas.jobs.prepare import run_prepare
-from eventatlas.parallel import side_by_side
 from eventatlas.plans import documents as shapes
 from eventatlas.plans.periods import (
     DISTRICT_TABLE,
@@ -22,7 +22,7 @@ from eventatlas.plans.periods import (
     rank_districts,
     tabulate_districts,
 )
-from eventatlas.plans.scoring import load_scored, score, tally
+from eventatlas.plans.scoring import DailyTally, load_scored
 from eventatlas.plans.series import (
     TOP_DISTRICTS_PER_FAMILY,
     TOP_PROVINCES,
@@ -36,7 +36,7 @@ from eventatlas.sources import schemas
 from eventatlas.sources.csv_files import read_csv
 from eventatlas.sources.documents import read_documents, write_documents
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import read_table, table_path
+from eventatlas.sources.tables import table_path
 from eventatlas.sources.workspace import materialise, new_work_folder
 
 Documents = dict[str, DataFrame]
@@ -47,51 +47,66 @@ MEASURE_FIELDS = {"count": "event_count", "intensity": "total_intensity"}
 
 
 def national_documents(
-    index: DataFrame, tallies: DataFrame, weeks: Sequence[date], families: Sequence[str]
+    index: DataFrame,
+    tallies: DataFrame,
+    weeks: Days,
+    families: Sequence[str],
+    within: Sequence[str],
 ) -> Documents:
     """The list of weeks, and the national series overall and by family."""
-    by_family = smooth_families(tallies, weeks, families)
-    point = "struct(week, events, intensity, rolling4_count, rolling4_intens)"
+    overall = smooth_nation(index, within=within)
+    by_family = smooth_families(tallies, weeks, families, within=within)
+    point = "struct(week, intensity, rolling4)"
+    family_point = "struct(week, events, intensity, rolling4_count, rolling4_intens)"
     return {
-        "weeks.json": shapes.weeks_document(index.sparkSession, weeks),
-        "national.json": shapes.array_document(smooth_nation(index), "struct(*)", "week"),
-        "national_by_code.json": shapes.array_document(by_family, point, "week", families),
+        "weeks.json": shapes.weeks_document(index, weeks, within),
+        "national.json": shapes.array_document(overall, point, "week", within=within),
+        "national_by_code.json": shapes.array_document(
+            by_family, family_point, "week", families, within
+        ),
     }
 
 
-def province_documents(tallies: DataFrame, weeks: Sequence[date]) -> Documents:
+def province_documents(
+    tallies: DataFrame, weeks: Days, palette: Sequence[str] = PALETTE, within: Sequence[str] = ()
+) -> Documents:
     """The lines of the most intense provinces."""
-    series = top_series(tallies, "province_name", "intensity", weeks, TOP_PROVINCES)
-    return {"province_datasets.json": shapes.series_document(series)}
+    series = top_series(tallies, "province_name", "intensity", weeks, TOP_PROVINCES, within)
+    return {"province_datasets.json": shapes.series_document(series, palette, within=within)}
 
 
-def district_documents(tallies: DataFrame, weeks: Sequence[date]) -> Documents:
+def district_documents(
+    tallies: DataFrame, weeks: Days, palette: Sequence[str] = PALETTE, within: Sequence[str] = ()
+) -> Documents:
     """The lines of the leading district names, one document per measure."""
-    return {
-        f"district_trend_{suffix}.json": shapes.series_document(
-            top_series(tallies, "district_name", measure, weeks, TOP_DISTRICTS)
-        )
-        for measure, suffix in MEASURE_SUFFIXES.items()
-    }
+    documents = {}
+    for measure, suffix in MEASURE_SUFFIXES.items():
+        series = top_series(tallies, "district_name", measure, weeks, TOP_DISTRICTS, within)
+        document = shapes.series_document(series, palette, within=within)
+        documents[f"district_trend_{suffix}.json"] = document
+    return documents
 
 
 def family_district_documents(
-    tallies: DataFrame, weeks: Sequence[date], families: Sequence[str]
+    tallies: DataFrame,
+    weeks: Days,
+    families: Sequence[str],
+    palette: Sequence[str] = PALETTE,
+    within: Sequence[str] = (),
 ) -> Documents:
     """The lines of each family's leading district names, one document per measure."""
-    chosen = tallies.where(F.col("family").isin(*families))
-    k = TOP_DISTRICTS_PER_FAMILY
-    return {
-        f"dist_trend_{suffix}_by_code.json": shapes.series_document(
-            top_series(chosen, "district_name", measure, weeks, k, within=["family"]), families
-        )
-        for measure, suffix in MEASURE_SUFFIXES.items()
-    }
+    chosen, keys = tallies.where(F.col("family").isin(*families)), [*within, "family"]
+    documents = {}
+    for measure, suffix in MEASURE_SUFFIXES.items():
+        series = top_series(chosen, "district_name", measure, weeks, TOP_DISTRICTS_PER_FAMILY, keys)
+        document = shapes.series_document(series, palette, families, within)
+        documents[f"dist_trend_{suffix}_by_code.json"] = document
+    return documents
 
 
-def ranking_documents(summary: DataFrame, periods: DataFrame) -> Documents:
+def ranking_documents(summary: DataFrame, periods: DataFrame, within: Sequence[str]) -> Documents:
     """The two top lists and the table of all districts."""
-    ranked = rank_districts(summary)
+    ranked = rank_districts(summary, within=within)
     documents = {}
     for measure, field in MEASURE_FIELDS.items():
         value = f"cast(value AS {summary.schema[field].dataType.simpleString()}) AS {field}"
@@ -99,10 +114,39 @@ def ranking_documents(summary: DataFrame, periods: DataFrame) -> Documents:
             ranked.where(F.col("measure") == measure),
             f"struct(district_name, province_name, {value})",
             "rank",
+            within=within,
         )
-    table = tabulate_districts(summary, periods)
+    table = tabulate_districts(summary, periods, within)
     line = f"struct({', '.join(DISTRICT_TABLE.names)})"
-    return documents | {"district_table.json": shapes.array_document(table, line, "rank")}
+    documents["district_table.json"] = shapes.array_document(table, line, "rank", within=within)
+    return documents
+
+
+def dashboard_documents(
+    daily: DataFrame,
+    index: DataFrame,
+    summary: DataFrame,
+    comparison: DataFrame,
+    weeks: Days,
+    latest: Day,
+    families: Sequence[str],
+    palette: Sequence[str],
+    within: Sequence[str] = (),
+) -> Documents:
+    """The 13 documents, from the daily tally and the three summary tables."""
+    keys = [*within, "pcode"]
+    last_days = period_totals(daily, keys, latest).select(*keys, "week_intensity", "week_events")
+    headlines = shapes.summarise_headlines(index, summary, latest, within=within)
+    provinces = index.withColumnRenamed("total_intensity", "intensity")
+    return {
+        "meta.json": shapes.headline_document(headlines, within),
+        "map_lookup.json": shapes.lookup_document(comparison, within),
+        **ranking_documents(summary, comparison.join(last_days, keys, "full"), within),
+        **national_documents(index, daily, weeks, families, within),
+        **province_documents(provinces, weeks, palette, within),
+        **district_documents(daily, weeks, palette, within),
+        **family_district_documents(daily, weeks, families, palette, within),
+    }
 
 
 def family_lookup_documents(
@@ -120,44 +164,27 @@ def family_lookup_documents(
 
 def run_publish(
     spark: SparkSession,
-    events: str,
+    events: str | DailyTally,
     summaries: str,
     output: str,
     families: Sequence[str] = FAMILIES,
     family_lookups: bool = False,
+    palette: Sequence[str] = PALETTE,
 ) -> Report:
     """Replace the 13 documents in `output`, and on request the map lookups by family.
 
-    `summaries` is the folder that `run_prepare` filled. All documents share one list of weeks and
-    one latest date, and all series share one aggregation of the events.
+    `summaries` is the folder that `run_prepare` filled. The events are read once, and all
+    documents share one list of weeks and one latest date.
     """
-    scored = score(read_table(spark, events, schemas.TAGGED_EVENTS))
+    daily, latest = read_tally(spark, events)
     index = read_csv(spark, join(summaries, outputs.WEEKLY_INDEX), schemas.WEEKLY_INDEX)
     summary = read_csv(spark, join(summaries, outputs.DISTRICT_SUMMARY), schemas.DISTRICT_SUMMARY)
     comparison = read_csv(spark, join(summaries, outputs.MAP_COMPARISON), schemas.PERIOD_COMPARISON)
-    weekly, weeks, latest = side_by_side(
-        spark,
-        [
-            lambda: materialise(tally(scored, "week", "family", "district_name")),
-            lambda: observed_weeks(index),
-            lambda: latest_date(scored),
-        ],
-    )
-
-    last_days = period_totals(scored, ["pcode"], latest)
-    periods = comparison.join(
-        last_days.select("pcode", "week_intensity", "week_events"), "pcode", "full"
-    )
-    documents = {
-        "meta.json": shapes.headline_document(shapes.summarise_headlines(index, summary, latest)),
-        "map_lookup.json": shapes.lookup_document(comparison),
-        **ranking_documents(summary, periods),
-        **national_documents(index, weekly, weeks, families),
-        **province_documents(index.withColumnRenamed("total_intensity", "intensity"), weeks),
-        **district_documents(weekly, weeks),
-        **family_district_documents(weekly, weeks, families),
-        **(family_lookup_documents(scored, latest, families) if family_lookups else {}),
-    }
+    weeks = observed_weeks(index)
+    tables = index, summary, comparison
+    documents = dashboard_documents(daily, *tables, weeks, latest, families, palette)
+    if family_lookups:
+        documents |= family_lookup_documents(daily, latest, families)
     write_documents(spark, documents, output)
     return report("publish", documents=sorted(documents), weeks=len(weeks), latest=latest)
 
@@ -215,7 +242,8 @@ def district_series_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of each of the dashboard's 13 documents, read back from its file."""
-    events, output = table_path(data_dir, "district_events"), new_work_folder(spark, "publish")
+    output = new_work_folder(spark, "publish")
+    events = read_tally(spark, table_path(data_dir, "district_events"))
     run_index(spark, events, output)
     run_prepare(spark, events, join(output, outputs.WEEKLY_INDEX), None, output)
     published = run_publish(spark, events, output, output)

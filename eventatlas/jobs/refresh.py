@@ -1,15 +1,18 @@
 """The whole chain from the source feed to the published dashboard, able to resume after a stop."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventatlas.config import SNAPSHOT, Scope
+from eventatlas.config import PALETTE, SNAPSHOT, Scope
 from eventatlas.jobs import outputs
 from eventatlas.jobs.clean import run_clean
 from eventatlas.jobs.extract import run_extract
-from eventatlas.jobs.index import run_index, run_trend
+from eventatlas.jobs.index import read_tally, run_index, run_trend
 from eventatlas.jobs.outputs import Report
 from eventatlas.jobs.prepare import run_prepare
 from eventatlas.jobs.publish import run_publish
@@ -39,18 +42,25 @@ class StageNotReady(RuntimeError):
 
 
 def _stage_jobs(
-    spark: SparkSession, source: str, boundaries: str, output: str, scope: Scope
+    spark: SparkSession,
+    source: str,
+    boundaries: str,
+    output: str,
+    scope: Scope,
+    layer: str | None,
+    palette: Sequence[str],
 ) -> dict[str, Callable[[], Report]]:
-    raw, clean = join(output, outputs.RAW_EVENTS), join(output, outputs.CLEAN_EVENTS)
-    weekly, dashboard = join(output, outputs.WEEKLY_INDEX), join(output, DASHBOARD)
+    raw, weekly = join(output, outputs.RAW_EVENTS), join(output, outputs.WEEKLY_INDEX)
+    dashboard = join(output, DASHBOARD)
+    tally = cache(lambda: read_tally(spark, join(output, outputs.CLEAN_EVENTS)))
     return {
         "extract": lambda: run_extract(spark, source, output, scope),
-        "clean": lambda: run_clean(spark, raw, boundaries, output, scope.box),
-        "index": lambda: run_index(spark, clean, output),
+        "clean": lambda: run_clean(spark, raw, boundaries, output, scope.box, layer),
+        "index": lambda: run_index(spark, tally(), output),
         "trend": lambda: run_trend(spark, weekly, output),
-        "prepare": lambda: run_prepare(spark, clean, weekly, boundaries, dashboard),
+        "prepare": lambda: run_prepare(spark, tally(), weekly, boundaries, dashboard, layer),
         "publish": lambda: run_publish(
-            spark, clean, dashboard, dashboard, scope.families, family_lookups=True
+            spark, tally(), dashboard, dashboard, scope.families, True, palette
         ),
     }
 
@@ -62,18 +72,27 @@ def run_refresh(
     output: str,
     scope: Scope,
     only: str | None = None,
+    layer: str | None = None,
+    palette: Sequence[str] = PALETTE,
 ) -> dict[str, Report]:
     """Run all stages, or `only` one, and return the reports of those that ran.
 
     A progress file lists the finished stages. A stage is struck from it before it starts, with all
     that build on it, and entered after its last write, so a half-written output never counts. An
     unfinished run with the same arguments is continued. After a finished run, or with other
-    arguments, everything runs again.
+    arguments, everything runs again. Unless the scope names a run date, the stages that build on
+    an extract keep the date of that extract, on whatever day they run.
     """
     folder = Folder(spark, output)
-    arguments = repr((source, boundaries, scope))
+    arguments = repr((source, boundaries, layer, replace(scope, run_date=None)))
     progress = json.loads(folder.read_text(PROGRESS)) if folder.exists(PROGRESS) else {}
     finished = set(progress["finished"]) if progress.get("arguments") == arguments else set()
+    starts_anew = only == "extract" or (only is None and finished == set(STAGES))
+    carries_on = finished and not starts_anew
+    extracted_on = date.fromisoformat(progress["run_date"]) if carries_on else None
+    scope = replace(scope, run_date=scope.run_date or extracted_on or scope.today)
+    if scope.run_date != extracted_on:
+        finished = set()
 
     if only is None:
         pending = [stage for stage in STAGES if stage not in finished] or list(STAGES)
@@ -83,10 +102,10 @@ def run_refresh(
         pending = [only]
 
     def record(stages: set[str]) -> None:
-        state = {"arguments": arguments, "finished": sorted(stages)}
+        state = {"arguments": arguments, "run_date": str(scope.today), "finished": sorted(stages)}
         folder.write_text(PROGRESS, json.dumps(state))
 
-    jobs = _stage_jobs(spark, source, boundaries, output, scope)
+    jobs = _stage_jobs(spark, source, boundaries, output, scope, layer, palette)
     reports = {}
     for stage in pending:
         finished = {done for done in finished if done != stage and stage not in STAGES[done]}

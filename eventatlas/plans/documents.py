@@ -1,7 +1,8 @@
 """The shapes of the dashboard's JSON documents, and the way back from their text to rows.
 
-A document is a DataFrame of one row and one column. Its size depends on the number of weeks and
-areas, never on the number of events.
+A document is a DataFrame of one row and one column, `body`. With keys given as `within`, it has
+such a row for each of their values. Its size depends on the number of weeks and areas, never on
+the number of events.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from eventatlas.config import PERIOD_DAYS
-from eventatlas.functions.dates import date_array, date_label, date_literal, iso_label
+from eventatlas.functions.dates import Day, Days, date_array, date_label, date_literal, iso_label
 from eventatlas.functions.nesting import keyed_map, ordered_array
 from eventatlas.functions.numbers import round_half_even, totals
-from eventatlas.plans.periods import latest_date
-from eventatlas.plans.scoring import (
-    DISTRICT,
-    index_provinces,
-    load_scored,
-    summarise_districts,
-    tally,
-)
-from eventatlas.plans.series import total_nation
+from eventatlas.plans.scoring import index_provinces, load_scored, summarise_districts, tally_daily
+from eventatlas.plans.series import one_row_each, total_nation
 from eventatlas.sources import schemas
-from eventatlas.sources.workspace import materialise
 
 # A chart line: its label, values and colour, and how the dashboard draws every line.
 LINE = """struct(label, data, border_color AS borderColor, 'transparent' AS backgroundColor,
@@ -35,7 +28,7 @@ LINE = """struct(label, data, border_color AS borderColor, 'transparent' AS back
 LOOKUP_ENTRY = """struct(curr_intensity AS curr, prev_intensity AS prev, intensity_change AS change,
                          curr_events AS currEv, prev_events AS prevEv)"""
 
-_SERIES = schemas.schema(
+SERIES = schemas.schema(
     label=schemas.TEXT, data=ArrayType(schemas.DOUBLE), borderColor=schemas.TEXT
 )
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -43,71 +36,87 @@ _JSON_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 
 
 def summarise_headlines(
-    index: DataFrame, summary: DataFrame, latest: date | None, days: int = PERIOD_DAYS
+    index: DataFrame,
+    summary: DataFrame,
+    latest: Day,
+    days: int = PERIOD_DAYS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The dashboard's headline figures and period labels, as one row.
 
     A period is labelled with the day before its first, so the two periods share a label.
     """
-    provinces = index.groupBy("province_name").agg(F.sum("total_intensity").alias("intensity"))
-    weeks = total_nation(index).agg(
+    provinces = index.groupBy(*within, "province_name").agg(
+        F.expr("sum(total_intensity) > 0 AS is_active_province")
+    )
+    parts = (
+        total_nation(index, within)
+        .unionByName(provinces, allowMissingColumns=True)
+        .unionByName(summary.selectExpr(*within, "true AS is_district"), allowMissingColumns=True)
+    )
+    figures = parts.groupBy(*within).agg(
         *totals(total_events="events"),
         # Rounding first keeps a sum such as 41.999999999 from being cut to 41.
         round_half_even("nvl(sum(intensity), 0)", 2).cast("long").alias("total_intensity"),
         round_half_even("avg(intensity)", 2).alias("grand_mean"),
-        F.count("*").alias("week_count"),
+        F.count("week").alias("week_count"),
         iso_label(F.min("week")).alias("date_min"),
         iso_label(F.max("week")).alias("date_max"),
+        F.count_if("is_active_province").alias("province_count"),
+        F.count_if("is_district").alias("district_count"),
     )
     ago = {"curr_start": days, "curr_end": 0, "prev_start": 2 * days, "prev_end": days}
-    return weeks.select(
-        "*",
-        provinces.agg(F.count_if(F.col("intensity") > 0)).scalar().alias("province_count"),
-        summary.agg(F.count("*")).scalar().alias("district_count"),
-        *(
-            date_label(F.date_sub(date_literal(latest), back)).alias(f"map_{name}")
-            for name, back in ago.items()
-        ),
+    return figures.withColumns(
+        {f"map_{name}": date_label(F.date_sub(date_literal(latest), n)) for name, n in ago.items()}
     )
 
 
-def headline_document(headlines: DataFrame) -> DataFrame:
+def headline_document(headlines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The headline row as one object with camelCase field names."""
 
     def camel_case(name: str) -> str:
         first, *rest = name.split("_")
         return first + "".join(word.title() for word in rest)
 
-    return headlines.toDF(*map(camel_case, headlines.columns)).select(F.struct("*").alias("body"))
+    fields = (f"{name} AS {camel_case(name)}" for name in headlines.drop(*within).columns)
+    return headlines.selectExpr(*within, f"struct({', '.join(fields)}) AS body")
 
 
-def weeks_document(spark: SparkSession, weeks: Sequence[date]) -> DataFrame:
+def weeks_document(index: DataFrame, weeks: Days, within: Sequence[str] = ()) -> DataFrame:
     """The list of weeks that all series are aligned to."""
-    return spark.range(1, numPartitions=1).select(date_array(weeks).alias("body"))
+    return one_row_each(index, within).select(*within, date_array(weeks).alias("body"))
 
 
 def array_document(
-    rows: DataFrame, element: str, by: str, families: Sequence[str] = ()
+    rows: DataFrame, element: str, by: str, families: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
     """An array of elements in the order of column `by`, or with `families` an object of arrays."""
     if not families:
-        return rows.agg(ordered_array(element, by).alias("body"))
-    slots = {
-        f"slot_{position}": F.when(F.col("family") == family, F.expr(element))
-        for position, family in enumerate(families)
-    }
-    arrays = rows.withColumns(slots).agg(*(ordered_array(slot, by) for slot in slots))
-    return arrays.toDF(*families).selectExpr("struct(*) AS body")
+        return rows.groupBy(*within).agg(ordered_array(element, by).alias("body"))
+    slots = {family: f"slot_{position}" for position, family in enumerate(families)}
+    slotted = rows.withColumns(
+        {slot: F.when(F.col("family") == family, F.expr(element)) for family, slot in slots.items()}
+    )
+    arrays = (ordered_array(slot, by).alias(family) for family, slot in slots.items())
+    return slotted.groupBy(*within).agg(F.struct(*arrays).alias("body"))
 
 
-def series_document(series: DataFrame, families: Sequence[str] = ()) -> DataFrame:
-    """The result of `top_series` as chart lines in rank order."""
-    return array_document(series, LINE, "rank", families)
+def series_document(
+    series: DataFrame,
+    palette: Sequence[str],
+    families: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The result of `top_series` as chart lines in rank order, cycling through the palette."""
+    if not palette:
+        raise ValueError("the palette has no colours")
+    colour = F.lit(list(palette))[(F.col("rank") - 1) % len(palette)]
+    return array_document(series.withColumn("border_color", colour), LINE, "rank", families, within)
 
 
-def lookup_document(comparison: DataFrame) -> DataFrame:
+def lookup_document(comparison: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A period comparison as one object keyed by area code."""
-    return comparison.agg(keyed_map("pcode", LOOKUP_ENTRY).alias("body"))
+    return comparison.groupBy(*within).agg(keyed_map("pcode", LOOKUP_ENTRY).alias("body"))
 
 
 def parse_records(documents: DataFrame, record: StructType) -> DataFrame:
@@ -129,7 +138,7 @@ def split_families(documents: DataFrame) -> DataFrame:
 def parse_series(documents: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Series documents as one row per rank and week."""
     points = F.arrays_zip(date_array(weeks).alias("week"), F.col("data").alias("value"))
-    lines = parse_records(documents, _SERIES).select("*", F.inline(points))
+    lines = parse_records(documents, SERIES).select("*", F.inline(points))
     return lines.selectExpr(
         "document", "rank", "week", "label", "value", "borderColor AS border_color"
     )
@@ -161,8 +170,5 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 
 def summary_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's twelve headline figures and period labels."""
-    scored = load_scored(spark, data_dir)
-    weekly = materialise(tally(scored, "week", *DISTRICT))
-    return summarise_headlines(
-        index_provinces(weekly), summarise_districts(weekly), latest_date(scored)
-    )
+    daily, latest = tally_daily(load_scored(spark, data_dir))
+    return summarise_headlines(index_provinces(daily), summarise_districts(daily), latest)

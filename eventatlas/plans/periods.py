@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.config import PERIOD_DAYS, RECENT_DAYS
-from eventatlas.functions.dates import date_literal
+from eventatlas.functions.dates import Day, date_literal
 from eventatlas.functions.events import trend
 from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.operators.ranking import top_k
@@ -55,7 +55,7 @@ def tally_days(tallies: DataFrame, key: str) -> tuple[DataFrame, date | None, da
 def period_totals(
     tallies: DataFrame,
     keys: Sequence[str],
-    latest: date | None,
+    latest: Day,
     days: int = PERIOD_DAYS,
     recent_days: int = RECENT_DAYS,
 ) -> DataFrame:
@@ -95,35 +95,41 @@ def with_comparison(sums: DataFrame) -> DataFrame:
 
 
 def compare_periods(
-    tallies: DataFrame, latest: date | None, within: Sequence[str] = (), days: int = PERIOD_DAYS
+    tallies: DataFrame, latest: Day, within: Sequence[str] = (), days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Current against previous period for each area code, optionally within further keys."""
     sums = period_totals(tallies, [*within, "pcode"], latest, days)
     return with_comparison(sums).select(*within, *schemas.PERIOD_COMPARISON.names)
 
 
-def tabulate_districts(summary: DataFrame, periods: DataFrame) -> DataFrame:
+def tabulate_districts(
+    summary: DataFrame, periods: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Every district of the summary, ranked by intensity, with its code's `period_totals`."""
-    figures = [*PERIOD_FIGURES, "week_intensity", "week_events"]
-    joined = summary.join(periods.select("pcode", *figures), "pcode", "left").fillna(0, figures)
+    keys, figures = [*within, "pcode"], [*PERIOD_FIGURES, "week_intensity", "week_events"]
+    joined = summary.join(periods.select(*keys, *figures), keys, "left").fillna(0, figures)
     # One row per district, so the ranking stays small however many events there are.
-    rank = F.row_number().over(Window.orderBy(F.desc("total_intensity"), *TIE_BREAK))
+    by_intensity = Window.partitionBy(*within).orderBy(F.desc("total_intensity"), *TIE_BREAK)
+    rank = F.row_number().over(by_intensity)
     ranked = with_comparison(joined).withColumns(
         {"rank": rank, "week_intensity": round_half_even("week_intensity", 2)}
     )
     intensities = [name for name in DISTRICT_TABLE.names if name.endswith("_intensity")]
     shown = ranked.withColumns({name: round_half_even(name, 1) for name in intensities})
-    return shown.select("rank", *DISTRICT_TABLE.names)
+    return shown.select(*within, "rank", *DISTRICT_TABLE.names)
 
 
-def rank_districts(summary: DataFrame, k: int = TOP_DISTRICTS) -> DataFrame:
+def rank_districts(
+    summary: DataFrame, k: int = TOP_DISTRICTS, within: Sequence[str] = ()
+) -> DataFrame:
     """The `k` districts of a summary with most events, and the `k` with most intensity."""
     measures = summary.selectExpr(
+        *within,
         *TIE_BREAK,
         "stack(2, 'count', double(event_count), 'intensity', total_intensity) AS (measure, value)",
     )
-    ranked = top_k(measures, k, [F.desc("value"), *TIE_BREAK], within=["measure"])
-    return ranked.select("measure", "rank", "district_name", "province_name", "value")
+    ranked = top_k(measures, k, [F.desc("value"), *TIE_BREAK], [*within, "measure"])
+    return ranked.select(*within, "measure", "rank", "district_name", "province_name", "value")
 
 
 def find_rank_movers(comparison: DataFrame, k: int = TOP_DISTRICTS) -> DataFrame:
@@ -151,7 +157,7 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """The comparison and trend of each area as of every day that has two full periods behind it.
 
     Each day with rows is extended over the quiet days up to the area's next one, as long as it
-    stays in view. A period's sum is then the difference of two running totals.
+    stays in view. Each period is summed by itself, so an old outlier cannot blur later sums.
     """
     daily, earliest, latest = tally_days(tallies, "pcode")
     reach = 2 * days - 1
@@ -172,12 +178,12 @@ def replay_trends(tallies: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
         )
     )
 
-    def running(measure: str, ago: int) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {ago} PRECEDING"
+    def period_sum(measure: str, ago: int) -> str:
+        frame = f"RANGE BETWEEN {ago + days - 1} PRECEDING AND {ago} PRECEDING"
         return f"nvl(sum({measure}) OVER (PARTITION BY pcode ORDER BY day_no {frame}), 0)"
 
     sums = [
-        f"{running(measure, ago)} - {running(measure, ago + days)} AS {period}_{measure}"
+        f"{period_sum(measure, ago)} AS {period}_{measure}"
         for period, ago in (("curr", 0), ("prev", days))
         for measure in ("intensity", "events")
     ]

@@ -4,6 +4,10 @@ A *tally* is a row with the additive columns of `schemas.TALLY`. A scored event
 so the transforms that take tallies accept scored events and pre-aggregated tables alike.
 """
 
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from eventatlas.functions.events import FAMILY, INTENSITY, SCALE
 from eventatlas.functions.numbers import round_half_even, totals
 from eventatlas.sources import schemas
 from eventatlas.sources.tables import load
+from eventatlas.sources.workspace import materialise_with
 
 DISTRICT = ("pcode", "district_name", "province_name")
 INDEX_KEYS = ("week", "province_name")
@@ -44,6 +49,20 @@ def tally(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*totals(**present))
 
 
+class DailyTally(NamedTuple):
+    """Stored tallies per day, family and district, from which every dashboard figure follows."""
+
+    rows: DataFrame
+    latest: date | None
+
+
+def tally_daily(scored: DataFrame, *also: str) -> DailyTally:
+    """Reduce scored events, in one scan, to a table that grows with days and districts only."""
+    days = tally(scored, *also, "event_date", "week", "family", *DISTRICT)
+    rows, figures = materialise_with(days, latest="max(event_date)")
+    return DailyTally(rows, figures["latest"])
+
+
 def with_index_measures(tallies: DataFrame) -> DataFrame:
     """Add the four rounded measures of the index. The ratios use the unrounded sums."""
     return tallies.withColumns(
@@ -56,14 +75,16 @@ def with_index_measures(tallies: DataFrame) -> DataFrame:
     )
 
 
-def index_provinces(tallies: DataFrame) -> DataFrame:
-    """The index measures per week and province."""
-    return with_index_measures(tally(tallies, *INDEX_KEYS)).select(*schemas.WEEKLY_INDEX.names)
+def index_provinces(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The index measures per week and province, optionally within further keys."""
+    measured = with_index_measures(tally(tallies, *within, *INDEX_KEYS))
+    return measured.select(*within, *schemas.WEEKLY_INDEX.names)
 
 
-def summarise_districts(tallies: DataFrame) -> DataFrame:
+def summarise_districts(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The index measures over all dates, per district code, name and province."""
-    return with_index_measures(tally(tallies, *DISTRICT)).select(*schemas.DISTRICT_SUMMARY.names)
+    measured = with_index_measures(tally(tallies, *within, *DISTRICT))
+    return measured.select(*within, *schemas.DISTRICT_SUMMARY.names)
 
 
 def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:

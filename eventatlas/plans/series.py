@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventatlas.config import FAMILIES, ROLLING_WEEKS
-from eventatlas.functions.dates import date_array
+from eventatlas.functions.dates import Days, date_array
 from eventatlas.functions.nesting import keyed_map
 from eventatlas.functions.numbers import rolling_mean, round_half_even
 from eventatlas.operators.ranking import top_k
@@ -22,13 +22,6 @@ from eventatlas.sources.workspace import materialise_with
 TOP_PROVINCES = 8
 TOP_DISTRICTS_PER_FAMILY = 20
 
-# The dashboard's line colours, by rank.
-PALETTE = """
-    #e74c3c #3498db #2ecc71 #f39c12 #9b59b6 #1abc9c #e67e22 #34495e #e91e63 #00bcd4
-    #8bc34a #ff5722 #607d8b #795548 #9c27b0 #03a9f4 #4caf50 #ff9800 #c0392b #2980b9
-    #27ae60 #d35400 #16a085 #8e44ad #e67e22
-""".split()
-
 
 def observed_weeks(rows: DataFrame) -> list[date]:
     """The distinct values of `week`, in order. The calendar bounds their number."""
@@ -61,19 +54,22 @@ def fill_weeks(weekly: DataFrame, keys: Sequence[str], weeks: Sequence[date]) ->
     )
 
 
-def total_nation(index: DataFrame) -> DataFrame:
+def total_nation(index: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The weekly province index added up per week, so the nation equals its published parts."""
-    return index.groupBy("week").agg(
+    return index.groupBy(*within, "week").agg(
         round_half_even("sum(total_intensity)", 2).alias("intensity"),
         F.sum("event_count").alias("events"),
     )
 
 
-def smooth_nation(index: DataFrame, span: int = ROLLING_WEEKS) -> DataFrame:
+def smooth_nation(
+    index: DataFrame, span: int = ROLLING_WEEKS, within: Sequence[str] = ()
+) -> DataFrame:
     """National intensity with a rounded rolling mean that starts in the first week."""
-    mean = rolling_mean("intensity", Window.orderBy("week"), span)
-    smoothed = total_nation(index).withColumn("mean", mean)
-    return smoothed.select("week", "intensity", round_half_even("mean", 2).alias("rolling4"))
+    mean = rolling_mean("intensity", Window.partitionBy(*within).orderBy("week"), span)
+    smoothed = total_nation(index, within).withColumn("mean", mean)
+    rounded = round_half_even("mean", 2).alias("rolling4")
+    return smoothed.select(*within, "week", "intensity", rounded)
 
 
 def chart_nation(index: DataFrame, span: int = ROLLING_WEEKS) -> DataFrame:
@@ -88,34 +84,43 @@ def chart_nation(index: DataFrame, span: int = ROLLING_WEEKS) -> DataFrame:
     )
 
 
+def one_row_each(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The distinct values of `within`. Without such keys that is one row, even for no rows."""
+    if within:
+        return rows.select(*within).distinct()
+    return rows.sparkSession.range(1, numPartitions=1)
+
+
 def smooth_families(
     tallies: DataFrame,
-    weeks: Sequence[date],
+    weeks: Days,
     families: Sequence[str] = FAMILIES,
     span: int = ROLLING_WEEKS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Each family's weekly events and intensity with rolling means, quiet weeks counting as 0."""
+    keys = [*within, "family"]
     zeros = (
-        tallies.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(families))).alias("family"))
+        one_row_each(tallies, within)
+        .select(*within, F.explode(F.lit(list(families))).alias("family"))
         .withColumn("week", F.explode(date_array(weeks)))
         .withColumns({"intensity": F.lit(0.0), "events": F.lit(0)})
     )
     rows = tallies.where(F.col("family").isin(*families)).select(*zeros.columns)
-    series = Window.partitionBy("family").orderBy("week")
+    series = Window.partitionBy(*keys).orderBy("week")
     means = {"rolling4_count": "events", "rolling4_intens": "intensity"}
-    smoothed = tally(rows.unionByName(zeros), "family", "week").withColumns(
+    smoothed = tally(rows.unionByName(zeros), *keys, "week").withColumns(
         {name: rolling_mean(measure, series, span) for name, measure in means.items()}
     )
     rounded = {name: round_half_even(name, 2) for name in ("intensity", *means)}
-    return smoothed.withColumns(rounded).select("family", "week", "events", *rounded)
+    return smoothed.withColumns(rounded).select(*keys, "week", "events", *rounded)
 
 
 def top_series(
     tallies: DataFrame,
     label: str,
     measure: str,
-    weeks: Sequence[date],
+    weeks: Days,
     k: int,
     within: Sequence[str] = (),
 ) -> DataFrame:
@@ -135,7 +140,6 @@ def top_series(
         "rank",
         f"{label} AS label",
         "transform(weeks, week -> coalesce(try_element_at(seen, week), 0)) AS data",
-        f"array{tuple(PALETTE)}[(rank - 1) % {len(PALETTE)}] AS border_color",
     )
 
 

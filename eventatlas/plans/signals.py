@@ -134,8 +134,8 @@ def trace_escalation(events: DataFrame, days: int = 7) -> DataFrame:
     return traced.where("protests > 0").fillna(0, ["violent_before", "violent_after"])
 
 
-def index_countries(feed: DataFrame, scope: Scope, span: int = ROLLING_WEEKS) -> DataFrame:
-    """The deduplicated weekly series of every country, for the scope's families and dates."""
+def best_world_reports(feed: DataFrame, scope: Scope) -> DataFrame:
+    """The best report of each located event of any `country`, in the scope's families and dates."""
     reports = feed.where(
         F.isnotnull("actiongeo_countrycode")
         & in_families(scope.families)
@@ -146,14 +146,19 @@ def index_countries(feed: DataFrame, scope: Scope, span: int = ROLLING_WEEKS) ->
         *SAME_EVENT,
         "event_id",
         "numsources",
-        F.expr(INTENSITY).alias("intensity"),
+        "nummentions",
+        "goldsteinscale",
     )
+    best = keep_best(reports, ["country", *SAME_EVENT], report_merit())
+    return best.withColumn("event_date", try_parse_date_key("sqldate")).dropna(subset="event_date")
+
+
+def index_countries(feed: DataFrame, scope: Scope, span: int = ROLLING_WEEKS) -> DataFrame:
+    """The deduplicated weekly series of every country, for the scope's families and dates."""
     weekly = (
-        keep_best(reports, ["country", *SAME_EVENT], report_merit())
-        .withColumn("week", week_start(try_parse_date_key("sqldate")))
-        .where(F.isnotnull("week"))
-        .groupBy("country", "week")
-        .agg(F.count("intensity").alias("events"), *totals(intensity="intensity"))
+        best_world_reports(feed, scope)
+        .groupBy("country", week_start(F.col("event_date")).alias("week"))
+        .agg(F.count(F.expr(INTENSITY)).alias("events"), *totals(intensity=INTENSITY))
     )
     series = Window.partitionBy("country").orderBy("week")
     return weekly.withColumn("rolling4", rolling_mean("intensity", series, span))

@@ -13,6 +13,7 @@ from eventatlas.jobs.clean import run_clean
 from eventatlas.jobs.extract import run_extract, run_sample, run_validate, sample_recent_events
 from eventatlas.jobs.index import run_index, run_trend
 from eventatlas.jobs.prepare import run_prepare
+from eventatlas.plans.scoring import DISTRICT
 from eventatlas.sources.tables import load, table_path
 from tests.support.rows import (
     assert_same_rows,
@@ -106,11 +107,17 @@ def test_index_trend_and_prepare_can_share_a_folder(spark, odd_dir, tmp_path):
         "current_period": [date(2026, 5, 13), date(2026, 6, 11)],
         "previous_period": [date(2026, 4, 13), date(2026, 5, 12)],
     }
-    lines = []
-    for part in sorted(weekly.glob("*.csv")):
-        with part.open(encoding="utf-8", newline="") as file:
-            lines += [(line["week"], line["province_name"]) for line in csv.DictReader(file)]
-    assert lines == [(str(row["week"]), row["province_name"]) for row in expected]
+
+    def lines(name, *columns):
+        with (tmp_path / name).open(encoding="utf-8", newline="") as file:
+            return [tuple(line[column] for column in columns) for line in csv.DictReader(file)]
+
+    assert lines("weekly_province.csv", "week", "province_name") == [
+        (str(row["week"]), row["province_name"]) for row in expected
+    ]
+    assert lines("district_summary.csv", *DISTRICT) == sorted(
+        tuple(row[name] for name in DISTRICT) for row in defined_rows(odd_dir, "district_summary")
+    )
 
 
 def test_a_full_refresh_publishes_the_table_of_the_clean_events(spark, data_dir, tmp_path):
@@ -129,8 +136,7 @@ def test_a_stopped_refresh_carries_on_to_the_same_files(spark, odd_dir, tmp_path
         return {file.name: file.read_bytes() for file in tmp_path.glob("dashboard/[!.]*json")}
 
     def stop_halfway(*_):
-        (tmp_path / outputs.WEEKLY_INDEX).mkdir()
-        (tmp_path / outputs.WEEKLY_INDEX / "part-0.csv").write_text("made up half-written fi")
+        (tmp_path / outputs.WEEKLY_INDEX).write_text("made up half-written fi")
         raise InterruptedError
 
     with monkeypatch.context() as patch:

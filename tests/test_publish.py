@@ -1,13 +1,18 @@
 """The published documents, read with Python's own JSON parser, against the SQL definitions."""
 
 import json
+from datetime import date
 from itertools import groupby
+from statistics import fmean
 
-from eventatlas.config import FAMILIES
+import pytest
+
+from eventatlas.config import FAMILIES, SNAPSHOT
 from eventatlas.jobs import outputs
 from eventatlas.jobs.index import run_index
 from eventatlas.jobs.prepare import run_prepare
 from eventatlas.jobs.publish import publish_dashboard_bundle, run_publish
+from eventatlas.jobs.refresh import run_refresh
 from eventatlas.sources.tables import table_path
 from tests.support.rows import assert_same_rows, defined_rows
 
@@ -74,6 +79,15 @@ def numbers_in(value):
     return [value] if isinstance(value, (int, float)) else []
 
 
+def assert_documents_agree(documents):
+    """Relations between the documents that hold whatever the SQL definitions say."""
+    weeks, national = documents["weeks"], [week["intensity"] for week in documents["national"]]
+    assert all(date.fromisoformat(week).weekday() == 0 for week in weeks)
+    assert all(len(line["data"]) == len(weeks) for line in documents["district_trend_count"])
+    for end, week in enumerate(documents["national"], start=1):
+        assert week["rolling4"] == pytest.approx(fmean(national[:end][-4:]), abs=0.00501)
+
+
 def test_documents_hold_the_defined_figures_as_compact_json(spark, data_dir, tmp_path):
     events, folder = table_path(data_dir, "district_events"), str(tmp_path)
     (tmp_path / "meta.json").write_text('{"from": "an earlier run"}')
@@ -88,6 +102,26 @@ def test_documents_hold_the_defined_figures_as_compact_json(spark, data_dir, tmp
         compact = json.dumps(document, separators=(",", ":"), ensure_ascii=False)
         assert texts[name].strip() == compact
     assert isinstance(documents["top25_count"][0]["event_count"], int)
+    assert_documents_agree(documents)
+
+
+def test_the_families_add_up_to_the_nation(spark, sample_dir, tmp_path):
+    inputs = [table_path(sample_dir, name) for name in ("news_events", "district_boundaries")]
+    run_refresh(spark, *inputs, str(tmp_path), SNAPSHOT)
+    files = tmp_path.glob("dashboard/*.json")
+    documents = {file.stem: json.loads(file.read_text("utf-8")) for file in files}
+    weeks = list(zip(*documents["national_by_code"].values(), strict=True))
+    assert [sum(family["intensity"] for family in week) for week in weeks] == pytest.approx(
+        [week["intensity"] for week in documents["national"]]
+    )
+    events = sum(family["events"] for week in weeks for family in week)
+    assert events == documents["meta"]["totalEvents"]
+    lookups = [documents[f"map_lookup_{family}"] for family in FAMILIES]
+    assert set().union(*lookups) == documents["map_lookup"].keys()
+    for code, entry in documents["map_lookup"].items():
+        parts = [lookup[code] for lookup in lookups if code in lookup]
+        added = {field: sum(part[field] for part in parts) for field in entry}
+        assert added == pytest.approx(entry)
 
 
 def test_the_bundle_query_fingerprints_every_document(spark, odd_dir):
