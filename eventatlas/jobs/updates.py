@@ -25,19 +25,25 @@ from eventatlas.plans.cleaning import (
     load_districts,
     report_merit,
 )
-from eventatlas.plans.releases import newest_releases, rejected_archives
 from eventatlas.plans.scoring import INDEX_KEYS, score, tally, with_index_measures
 from eventatlas.sources import schemas
-from eventatlas.sources.archives import decode_archives, read_archives
-from eventatlas.sources.tables import load, read_boundaries, read_table, table_path
+from eventatlas.sources.archives import (
+    decode_archives,
+    newest_releases,
+    read_archives,
+    read_boundaries,
+    rejected_archives,
+)
+from eventatlas.sources.tables import load, read_table, table_path
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import new_work_folder
 
 # The index keeps its unrounded sums, and counts the batches that each group has been part of.
 STORED_INDEX = schemas.schema(schemas.WEEKLY_INDEX, schemas.TALLY, revisions=schemas.LONG)
 
-# Territories are spread over this many partitions. It must not change once a table exists.
-TERRITORY_BUCKETS = 16
+# A territory's partition is a hash of so many bits, which must not change once a table exists.
+TERRITORY_BITS = 16
+TERRITORY_FOLDERS = 16
 
 # Where the named queries split their table into a first load and a later batch.
 FIRST_EXTRACT = Scope(run_date=date(2026, 5, 11))
@@ -49,13 +55,13 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def raw_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A stored raw event table, partitioned by month."""
-    return VersionedTable(spark, path, schemas.RAW_EVENTS, month_key("sqldate"))
+    """A stored raw event table, partitioned by day and filed by month."""
+    return VersionedTable(spark, path, schemas.RAW_EVENTS, F.col("sqldate"), per_folder=100)
 
 
 def clean_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A stored clean event table, partitioned by month."""
-    return VersionedTable(spark, path, schemas.CLEAN_EVENTS, month_key("sqldate"))
+    """A stored clean event table, partitioned by day and filed by month."""
+    return VersionedTable(spark, path, schemas.CLEAN_EVENTS, F.col("sqldate"), per_folder=100)
 
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -65,8 +71,9 @@ def index_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def boundary_table(spark: SparkSession, path: str) -> VersionedTable:
     """Stored current boundaries: their records, their headers and those of rejected archives."""
-    bucket = F.pmod(F.hash("territory"), F.lit(TERRITORY_BUCKETS))
-    return VersionedTable(spark, path, schemas.BOUNDARY_RECORDS, bucket)
+    hashed = F.pmod(F.hash("territory"), F.lit(2**TERRITORY_BITS))
+    per_folder = 2**TERRITORY_BITS // TERRITORY_FOLDERS
+    return VersionedTable(spark, path, schemas.BOUNDARY_RECORDS, hashed, per_folder)
 
 
 def find_stored(
@@ -77,7 +84,12 @@ def find_stored(
     While the batch fits a broadcast, the stored table is only scanned and never shuffled.
     """
     batch = Lookup(rows, keys, touched=F.collect_set(table.partition))
-    return batch.table, batch.join(table.read(batch.figures["touched"]), "semi")
+    return batch.table, batch.join(table.read(batch.figures["touched"]), "semi", hot_keys=False)
+
+
+def _newest_arrival(feed: DataFrame) -> datetime | None:
+    micros = feed.agg(F.unix_micros(F.max("added_at"))).first()[0]
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
 def advance_window(
@@ -85,32 +97,33 @@ def advance_window(
 ) -> DataFrame:
     """Add the scope's rows that arrived since the last run, and drop days that left the window.
 
-    `arrived_before` says up to when the feed is complete; by default all of it is read. Months
-    outside the window are dropped without being read, and only the month in which the window
-    starts is rewritten. Returns the changes per month, counted only when they are asked for.
+    `arrived_before` says up to when the feed is complete; by default all of it is read. More rows
+    may yet come with the newest time stamp, so the next run reads that instant again and adds
+    what it has gained. Days outside the window are dropped without being read, and no stored row
+    is rewritten. Returns the changes per month, counted only when they are asked for.
     """
     selection, first_key = [scope.country, *sorted(scope.families)], key_of(scope.first_day)
     marks = {"selection": selection, "first_key": first_key, **table.marks}
     if marks["selection"] != selection or marks["first_key"] > first_key:
         raise ValueError(f"{table.path} lacks rows of this scope; extract into a new table instead")
 
-    if "read_until" in marks:
-        read_until = datetime.fromisoformat(marks["read_until"])
-        feed = feed.where(F.col("added_at") >= read_until)
-        arrived_before = arrived_before and max(arrived_before, read_until)
-    if arrived_before is None:
-        newest = feed.agg(F.unix_micros(F.max("added_at"))).first()[0]
-        if newest is not None:
-            arrived_before = _EPOCH + timedelta(microseconds=newest + 1)
-    if arrived_before is not None:
-        marks["read_until"] = arrived_before.isoformat()
-
-    before = table.read()
-    added = extract(feed.where(F.col("added_at") < F.lit(arrived_before)), scope)
-    first_month = first_key // 100
-    remainder = table.read([first_month]).where(F.col("sqldate") >= first_key)
-    outdated = [month for month in table.partitions if month <= first_month]
-    table.commit(added.unionByName(remainder), outdated, marks | {"first_key": first_key})
+    arrival, gains = F.col("added_at"), []
+    if arrived_before:
+        feed = feed.where(arrival < arrived_before)
+    read_until = datetime.fromisoformat(marks["read_until"]) if "read_until" in marks else None
+    if read_until:
+        again = extract(feed.where(arrival == read_until), scope)
+        delivered, stored = find_stored(table, again, ["event_id"])
+        gains.append(delivered.exceptAll(stored))
+        feed = feed.where(arrival > read_until)
+    reached = arrived_before or _newest_arrival(feed)
+    gains.append(extract(feed.where(arrival <= F.lit(reached)), scope))
+    if reached:
+        marks["read_until"] = max(reached, read_until or reached).isoformat()
+
+    before, added = table.read(), reduce(DataFrame.union, gains)
+    outdated = [day for day in table.partitions if day < first_key]
+    table.commit(added, outdated, marks | {"first_key": first_key})
 
     expired = before.where(F.col("sqldate") < first_key)
     parts = {"before": before, "added": added, "expired": expired, "after": table.read()}
@@ -122,7 +135,7 @@ def advance_window(
 def merge_reports(table: VersionedTable, raw: DataFrame, districts: ShapeIndex, box: Box) -> None:
     """Merge raw reports into a clean table, where a better report replaces the stored event.
 
-    New events are appended. A month is rewritten only if one of its events was beaten, and only
+    New events are appended. A day is rewritten only if one of its events was beaten, and only
     the winning reports are assigned to districts.
     """
     best = best_reports(raw, box)
@@ -138,14 +151,14 @@ def merge_reports(table: VersionedTable, raw: DataFrame, districts: ShapeIndex,
     winners = Lookup(
         contest.where(F.isnull("rival_id") | (report_merit() > F.col("rival_merit"))),
         ["rival_id"],
-        beaten_months=F.collect_set(F.when(F.isnotnull("rival_id"), table.partition)),
+        beaten_days=F.collect_set(F.when(F.isnotnull("rival_id"), table.partition)),
     )
     if winners.size:
-        months = winners.figures["beaten_months"]
-        challenged = table.read(months).withColumn("rival_id", F.col("event_id"))
-        survivors = winners.join(challenged, "anti")
-        arrivals = assign_districts(winners.table.drop("rival_merit"), districts)
-        table.commit(survivors.unionByName(arrivals), months)
+        days = winners.figures["beaten_days"]
+        challenged = table.read(days).withColumn("rival_id", F.col("event_id"))
+        survivors = winners.join(challenged, "anti", hot_keys=False)
+        arrivals = assign_districts(winners.table.drop("rival_merit"), districts, stored=True)
+        table.commit(survivors.unionByName(arrivals), days)
 
 
 def merge_index(table: VersionedTable, events: DataFrame, batch_name: str) -> None:
@@ -184,16 +197,18 @@ def run_update_raw(
     arrived_before: datetime | None = None,
 ) -> Report:
     """`advance_window` on the raw table at `path`, reporting the changes of each month."""
-    feed = read_table(spark, source, schemas.NEWS_EVENTS)
+    feed = read_table(spark, source, schemas.ARRIVING_REPORT)
     months = advance_window(raw_table(spark, path), feed, scope, arrived_before)
     changed = months.where("rows_added > 0 OR rows_expired > 0").orderBy("event_month")
     return report("update-raw", months=[month.asDict() for month in changed.collect()])
 
 
-def run_update_clean(spark: SparkSession, raw: str, boundaries: str, path: str, box: Box) -> Report:
+def run_update_clean(
+    spark: SparkSession, raw: str, boundaries: str, path: str, box: Box, layer: str | None = None
+) -> Report:
     """`merge_reports` into the clean table at `path`."""
     table = clean_table(spark, path)
-    districts = index_districts(read_boundaries(spark, boundaries))
+    districts = index_districts(read_boundaries(spark, boundaries, layer))
     merge_reports(table, read_table(spark, raw, schemas.RAW_EVENTS), districts, box)
     return report("update-clean", version=table.version)
 
@@ -227,7 +242,7 @@ def upsert_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after a first load and a later batch, with what the batch did to each row."""
     table = clean_table(spark, new_work_folder(spark, "clean"))
     feed = load(spark, data_dir, "news_events")
-    districts = load_districts(spark, data_dir, keep=True)
+    districts = load_districts(spark, data_dir)
     early = F.col("added_at") < FIRST_EVENTS_END
     merge_reports(table, extract(feed.where(early), SNAPSHOT), districts, SNAPSHOT.box)
     first_load = table.read().select(*SAME_EVENT, F.col("event_id").alias("first_id")).distinct()

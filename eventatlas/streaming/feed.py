@@ -21,7 +21,7 @@ LATE_AFTER_DAYS = 7
 def keep_raw_events(feed: DataFrame, path: str, scope: Scope) -> LiveTable:
     """Append the scope's events to a raw table, each once however often it is delivered.
 
-    A repeated delivery has the same date, so only the ids of the batch's months are looked up.
+    A repeated delivery has the same date, so only the ids of the batch's days are looked up.
     """
     table = raw_table(feed.sparkSession, path)
 
@@ -69,7 +69,7 @@ def stream_extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the whole feed has been streamed into it."""
     feed = _replay_feed(spark, data_dir)
-    districts = load_districts(spark, data_dir, keep=True)
+    districts = load_districts(spark, data_dir)
     return keep_clean_events(feed, new_work_folder(spark, "clean"), SNAPSHOT, districts).catch_up()
 
 

@@ -9,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventatlas.parallel import core_count
-from eventatlas.session import capped
-from eventatlas.sources.files import join
+from eventatlas.sources.files import Folder, join
+from eventatlas.sources.tables import read_table
 from eventatlas.sources.versioned import VersionedTable
 from eventatlas.sources.workspace import new_work_folder
 
 CHECKPOINT = "_checkpoint"
-REPLAY_BATCHES = 3
+
+# A replay takes at least this many batches, and more if one would exceed so many bytes per core.
+MIN_REPLAY_BATCHES = 3
+REPLAY_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,7 @@ class LiveTable:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(self.apply)
-        writer = writer.option("checkpointLocation", join(self.table.path, CHECKPOINT))
-        if self.output_mode == "append":
-            return writer.start()
-        # An aggregation commits a state file per shuffle partition in every batch. Its state here
-        # is small, so more partitions than cores only cost time.
-        spark = self.stream.sparkSession
-        with capped(spark, "spark.sql.shuffle.partitions", core_count(spark)):
-            return writer.start()
+        return writer.option("checkpointLocation", join(self.table.path, CHECKPOINT)).start()
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived so far and return the table."""
@@ -72,18 +68,17 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def replay(
-    spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of an event table as a stream, to backfill a live table from history.
 
-    A file is never split over batches, so a table with too few files is first cut into more, by
-    its `added_at` column.
+    Batches are bounded by bytes. A file is never split over batches, so a table whose files are
+    too large for that is first cut into smaller ones, by its `added_at` column.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        files = batches * math.ceil(max(table.rdd.getNumPartitions(), 1) / batches)
+    table = read_table(spark, path, schema)
+    limit = REPLAY_BYTES_PER_CORE * core_count(spark)
+    batches = max(math.ceil(Folder(spark, path).size() / limit), MIN_REPLAY_BATCHES)
+    if len(table.inputFiles()) < batches:
         path = new_work_folder(spark, "replay")
-        table.repartitionByRange(files, "added_at").write.parquet(path)
-    return read_arrivals(spark, path, schema, files // batches)
+        table.repartitionByRange(batches, "added_at").write.parquet(path)
+    batch_bytes = math.ceil(Folder(spark, path).size() / batches)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

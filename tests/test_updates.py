@@ -61,6 +61,13 @@ def test_only_rows_that_arrived_since_the_last_run_are_read(spark, tmp_path):
     assert_same_rows(table.read().select("event_id"), [(1,), (2,)])
 
 
+def test_rows_delivered_later_under_the_newest_stamp_are_added_exactly_once(spark, tmp_path):
+    table = updates.raw_table(spark, str(tmp_path))
+    for ids in ([1, 1, 2], [1, 1, 1, 2, 3], [1, 1, 1, 2, 3]):
+        updates.advance_window(table, frame(spark, "news_events", [news(n) for n in ids]), SNAPSHOT)
+        assert_same_rows(table.read().select("event_id"), [(n,) for n in ids])
+
+
 def test_a_better_report_replaces_all_beaten_rows(spark, tmp_path, monkeypatch, any_size):
     overlapping = [district(code, [[rectangle(100, 0, 101, 1)]]) for code in "AB"]
     districts = index_districts(frame(spark, "district_boundaries", overlapping))
@@ -72,16 +79,17 @@ def test_a_better_report_replaces_all_beaten_rows(spark, tmp_path, monkeypatch,
         return table
 
     early = [news(5), news(6, sqldate=20260501, numsources=3), news(7, 120.0, numsources=None)]
-    first = merge(early)
+    first = merge([*early, news(4, 120.0, sqldate=20260610)])
     late = [news(9, numsources=2), news(1, sqldate=20260501), news(8, sqldate=20260502)]
     late += [news(2, 120.0, numsources=None)]
     stop_before_commit(monkeypatch, lambda: merge(late))
     assert updates.clean_table(spark, str(tmp_path)).partitions == first.partitions
 
     second = merge(late)
-    expected = [(event, code) for event in (9, 6, 8) for code in "AB"] + [(2, None)]
+    expected = [(event, code) for event in (9, 6, 8) for code in "AB"] + [(2, None), (4, None)]
     assert_same_rows(second.read().select("event_id", "adm2_pcode"), expected)
-    assert second.partitions[202605][0] == first.partitions[202605][0]
+    rewritten = [day for day in first.partitions if second.partitions[day] != first.partitions[day]]
+    assert rewritten == [20260611]
     assert merge(late).version == second.version
 
 
