@@ -40,19 +40,17 @@ def estimate_completeness(arrivals: DataFrame) -> DataFrame:
 def nowcast(scored: DataFrame) -> DataFrame:
     """Per week and province, the events reported so far and the number expected in the end.
 
-    Time is counted up to the last arrival. The expectation is null if the delays seen so far
-    cannot tell how much of a day is missing.
+    Time is counted up to the last arrival; an event that is dated later counts as just arrived.
+    The expectation is null if the delays seen so far cannot tell how much of a day is missing.
     """
-    arrival = F.greatest(utc_date("added_at"), "event_date").alias("arrival_date")
+    arrival = utc_date("added_at").alias("arrival_date")
     days, figures = materialise_with(
         tally(scored.where("events > 0"), *INDEX_KEYS, "event_date", arrival),
         today="max(arrival_date)",
     )
+    ends = {"delay": F.col("arrival_date"), "age": date_literal(figures["today"])}
     arrivals = days.withColumns(
-        {
-            "delay": F.datediff("arrival_date", "event_date"),
-            "age": F.datediff(date_literal(figures["today"]), "event_date"),
-        }
+        {name: F.greatest(F.datediff(end, "event_date"), F.lit(0)) for name, end in ends.items()}
     )
     weeks = arrivals.join(estimate_completeness(arrivals), "age").groupBy(*INDEX_KEYS)
     expected = "if(min(completeness) > 0, sum(try_divide(events, completeness)), NULL)"

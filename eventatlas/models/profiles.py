@@ -1,24 +1,24 @@
 """Types of districts, by their mix of protests, assaults and fights."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventatlas.config import FAMILIES
 from eventatlas.functions.events import in_families
+from eventatlas.parallel import side_by_side
 from eventatlas.sources.tables import load
 from eventatlas.sources.workspace import materialise_with
 
 TYPES = 4
 MIN_ROWS = 10
 
-# K-means can settle on a poor grouping. It is restarted, up to this often, until all types are in
-# use and no more than this share of the profiles' spread is left within them.
-MAX_STARTS = 10
-GOOD_ENOUGH = 0.35
+# K-means can settle on a poor grouping, so it is started this often and the best result is kept.
+STARTS = 6
 
 
 def profile_districts(events: DataFrame, families: Sequence[str], min_rows: int) -> DataFrame:
@@ -43,15 +43,13 @@ def cluster_profiles(profiles: DataFrame, types: int = TYPES) -> DataFrame:
     if not figures["spread"]:
         return points.select(*profiles.columns, F.lit(1).alias("cluster_no"))
 
-    fits = []
-    for seed in range(MAX_STARTS):
+    def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
         model = KMeans(k=types, seed=seed, maxIter=200, tol=1e-3).fit(points)
         unused = types - sum(size > 0 for size in model.summary.clusterSizes)
-        left_within = model.summary.trainingCost / figures["spread"]
-        fits.append((unused, left_within, seed, model))
-        if not unused and left_within <= GOOD_ENOUGH:
-            break
-    *_, best = min(fits)
+        # Rounding lets the lowest seed win among starts that end in the same grouping.
+        return unused, round(model.summary.trainingCost / figures["spread"], 9), seed, model
+
+    *_, best = min(side_by_side(points.sparkSession, [partial(fit, n) for n in range(STARTS)]))
     number = (F.col("prediction") + 1).alias("cluster_no")
     return best.transform(points).select(*profiles.columns, number)
 

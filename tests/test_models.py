@@ -209,6 +209,10 @@ def test_a_steady_delay_is_corrected_exactly(spark):
     found = nowcast.nowcast(score(events)).select("reported_events", "expected_events")
     assert_same_rows(found, [(28, 28.0), (28, 28.0), (22, 28.0), (9, 16.0)])
 
+    misdated = frame(spark, "district_events", [incident(event_date=LATEST + timedelta(365))])
+    weeks = nowcast.nowcast(score(events.union(misdated)))
+    assert weeks.where("reported_events = 9").first()["expected_events"] == pytest.approx(16.0)
+
 
 def test_nowcasts_come_closer_to_the_final_counts(spark, sample_dir):
     scored, cut = load_scored(spark, sample_dir), datetime(2025, 10, 6, tzinfo=UTC)
