@@ -1,7 +1,19 @@
 """All named queries. Each takes a session and a data folder and returns a DataFrame."""
 
-from eventatlas.jobs import boundaries, clean, extract, index, prepare, publish, refresh, updates
-from eventatlas.models import forecast, gazetteer, growth, mentions, nowcast, profiles, rise
+from eventatlas.jobs import (
+    boundaries,
+    clean,
+    countries,
+    extract,
+    index,
+    prepare,
+    provinces,
+    publish,
+    refresh,
+    revisions,
+    updates,
+)
+from eventatlas.models import alerts, forecast, gazetteer, growth, mentions, nowcast, profiles, rise
 from eventatlas.plans import (
     audits,
     cleaning,
@@ -107,5 +119,10 @@ QUERIES = {
         profiles.cluster_district_profiles,
         growth.district_growth_rates,
         nowcast.nowcast_weekly_events,
+        alerts.space_time_alerts,
+        provinces.province_outlines,
+        revisions.rebase_district_history,
+        revisions.reassign_after_boundary_change,
+        countries.publish_country_dashboards,
     )
 }

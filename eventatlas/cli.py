@@ -9,13 +9,27 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from eventatlas.catalog import QUERIES
-from eventatlas.config import MAP_TOLERANCE, Box, Scope
-from eventatlas.jobs import boundaries, clean, extract, index, prepare, publish, refresh, updates
+from eventatlas.config import MAP_TOLERANCE, PALETTE, Box, Scope
+from eventatlas.jobs import (
+    boundaries,
+    clean,
+    countries,
+    extract,
+    index,
+    prepare,
+    provinces,
+    publish,
+    refresh,
+    revisions,
+    sync,
+    updates,
+)
 from eventatlas.plans.cleaning import index_districts
 from eventatlas.session import build_session
 from eventatlas.sources import schemas
+from eventatlas.sources.archives import read_boundaries
 from eventatlas.sources.files import join
-from eventatlas.sources.tables import read_boundaries, write_table
+from eventatlas.sources.tables import write_table
 from eventatlas.streaming import feed, figures
 from eventatlas.streaming.runner import LiveTable, read_arrivals
 
@@ -40,18 +54,20 @@ OPTIONS = {
     "source": {"required": True, "help": f"the news feed ({_TABLE})"},
     "raw": {"required": True, "help": f"raw events ({_TABLE})"},
     "events": {"required": True, "help": f"district-tagged events ({_TABLE})"},
-    "boundaries": {"required": True, "help": f"district boundaries ({_TABLE})"},
+    "boundaries": {"required": True, "help": f"districts ({_TABLE}), or with --layer ZIP files"},
+    "revised": {"required": True, "help": f"the new release of the districts ({_TABLE})"},
     "weekly": {"required": True, "help": "the weekly province CSV"},
     "summaries": {"required": True, "help": "the folder that 'prepare' filled"},
-    "archives": {"required": True, "help": "a table of archives, or with --layer a folder of ZIPs"},
+    "archives": {"required": True, "help": "a table of archives, or with --layer ZIP files"},
     "layer": {"help": "the district layer inside each ZIP, such as '*_adm2.shp'"},
     "output": {"required": True, "help": "the folder to write into"},
     "table": {"required": True, "help": "the stored table to keep current"},
     "tolerance": {"type": float, "default": MAP_TOLERANCE, "help": "in degrees"},
+    "palette": {"nargs": "+", "default": PALETTE, "help": "the line colours, by rank"},
     "country": {"default": _DEFAULT.country},
     "families": {"nargs": "+", "default": _DEFAULT.families},
     "months": {"type": int, "default": _DEFAULT.months},
-    "run-date": {"type": date.fromisoformat, "default": _DEFAULT.run_date, "help": "or else today"},
+    "run-date": {"type": date.fromisoformat, "help": "or else today"},
     "box": {"type": float, "nargs": 4, "default": (), "help": "south, north, west and east"},
 }
 SCOPE = "country families months run-date box"
@@ -72,8 +88,7 @@ def _live_table(spark: SparkSession, args: Namespace) -> LiveTable:
         return feed.keep_raw_events(arrivals, args.table, _scope(args))
     if not args.boundaries:
         raise SystemExit("stream clean needs --boundaries")
-    shapes = read_boundaries(spark, args.boundaries)
-    districts = index_districts(shapes, keep=True)
+    districts = index_districts(read_boundaries(spark, args.boundaries, args.layer))
     return feed.keep_clean_events(arrivals, args.table, _scope(args), districts)
 
 
@@ -102,8 +117,10 @@ def build_parser() -> ArgumentParser:
     command(
         "refresh",
         "run the whole chain, or carry on after a stop",
-        f"source boundaries output {SCOPE}",
-        lambda s, a: refresh.run_refresh(s, a.source, a.boundaries, a.output, _scope(a), a.only),
+        f"source boundaries layer output palette {SCOPE}",
+        lambda s, a: refresh.run_refresh(
+            s, a.source, a.boundaries, a.output, _scope(a), a.only, a.layer, a.palette
+        ),
     ).add_argument("--only", choices=refresh.STAGES, help="run this stage alone")
     command(
         "validate",
@@ -126,8 +143,8 @@ def build_parser() -> ArgumentParser:
     command(
         "clean",
         "deduplicate raw events and assign their districts",
-        "raw boundaries output box",
-        lambda s, a: clean.run_clean(s, a.raw, a.boundaries, a.output, Box(*a.box)),
+        "raw boundaries layer output box",
+        lambda s, a: clean.run_clean(s, a.raw, a.boundaries, a.output, Box(*a.box), a.layer),
     )
     command(
         "index",
@@ -150,15 +167,49 @@ def build_parser() -> ArgumentParser:
     command(
         "prepare",
         "write the dashboard's summary tables and district map",
-        "events weekly boundaries output",
-        lambda s, a: prepare.run_prepare(s, a.events, a.weekly, a.boundaries, a.output),
+        "events weekly boundaries layer output",
+        lambda s, a: prepare.run_prepare(s, a.events, a.weekly, a.boundaries, a.output, a.layer),
     )
     command(
         "publish",
         "write the dashboard's JSON documents",
-        "events summaries output families",
-        lambda s, a: publish.run_publish(s, a.events, a.summaries, a.output, a.families, a.lookups),
+        "events summaries output families palette",
+        lambda s, a: publish.run_publish(
+            s, a.events, a.summaries, a.output, a.families, a.lookups, a.palette
+        ),
     ).add_argument("--lookups", action="store_true", help="add a map lookup for each family")
+    command(
+        "countries",
+        "write a whole dashboard for every country that the archives cover",
+        f"source archives layer output palette {SCOPE}",
+        lambda s, a: countries.run_countries(
+            s, a.source, a.archives, a.output, _scope(a), a.layer, a.palette
+        ),
+    )
+    command(
+        "provinces",
+        "dissolve the districts into a map of the provinces",
+        "boundaries layer output",
+        lambda s, a: provinces.run_provinces(s, a.boundaries, a.output, a.layer)[1],
+    )
+    command(
+        "rebase",
+        "share the history of old districts out among those of a new release",
+        "events boundaries revised output",
+        lambda s, a: revisions.run_rebase(s, a.events, a.boundaries, a.revised, a.output),
+    )
+    command(
+        "reassign",
+        "bring a stored clean table in line with a new release of the districts",
+        "table boundaries revised",
+        lambda s, a: revisions.run_reassign(s, a.table, a.boundaries, a.revised),
+    )
+    command(
+        "sync",
+        "make a stored clean table equal a full pull that has no ids",
+        "raw boundaries layer table box",
+        lambda s, a: sync.run_sync(s, a.raw, a.boundaries, a.table, Box(*a.box), a.layer)[1],
+    )
     command(
         "ingest-boundaries",
         "load zipped shapefiles into a boundary table",
@@ -180,8 +231,10 @@ def build_parser() -> ArgumentParser:
     command(
         "update-clean",
         "merge raw events into a stored clean table",
-        "raw boundaries table box",
-        lambda s, a: updates.run_update_clean(s, a.raw, a.boundaries, a.table, Box(*a.box)),
+        "raw boundaries layer table box",
+        lambda s, a: updates.run_update_clean(
+            s, a.raw, a.boundaries, a.table, Box(*a.box), a.layer
+        ),
     )
     command(
         "update-index",
@@ -196,7 +249,7 @@ def build_parser() -> ArgumentParser:
         lambda s, a: updates.run_update_boundaries(s, a.archives, a.table, a.layer),
     )
 
-    stream = command("stream", "keep a table current from new files", f"table {SCOPE}", _stream)
+    stream = command("stream", "update a table from new files", f"table layer {SCOPE}", _stream)
     stream.add_argument("kind", choices=[*FEED_STREAMS, *FIGURE_STREAMS])
     stream.add_argument("--arrivals", required=True, help="the folder where Parquet files appear")
     stream.add_argument("--boundaries", help=f"for 'clean': district boundaries ({_TABLE})")

@@ -26,21 +26,22 @@ FEED = "--source IN/news_events.parquet --run-date 2026-06-11"
 MAP = "--boundaries IN/district_boundaries.parquet"
 
 
-def test_the_chain_runs_command_by_command(run, odd_dir):
+def test_the_chain_runs_command_by_command(run, odd_dir, tmp_path):
     assert run(f"validate {FEED} --output OUT")["quarantined"] > 0
     assert run(f"sample {FEED}")["row_count"] > 0
     run(f"extract {FEED} --output OUT")
     run(f"clean --raw OUT/raw_events {MAP} --output OUT --box -11 6 95 141")
     indexed = run("index --events OUT/clean_events --output OUT")
     assert indexed["row_count"] == len(defined_rows(odd_dir, "source_to_weekly_index"))
-    assert run("trend --weekly OUT/weekly_province --output OUT")["weeks"] == indexed["weeks"]
+    assert run("trend --weekly OUT/weekly_province.csv --output OUT")["weeks"] == indexed["weeks"]
     matrix = run("matrix --events OUT/clean_events --output OUT")
     assert len(matrix["provinces"]) == indexed["provinces"]
-    run(f"prepare --events OUT/clean_events --weekly OUT/weekly_province {MAP} --output OUT/web")
-    published = run(
-        "publish --events OUT/clean_events --summaries OUT/web --output OUT/web --lookups"
-    )
+    events = "--events OUT/clean_events --output OUT/web"
+    run(f"prepare {events} --weekly OUT/weekly_province.csv {MAP}")
+    published = run(f"publish {events} --summaries OUT/web --lookups --palette red blue")
     assert len(published["documents"]) == 16
+    lines = json.loads((tmp_path / "web" / "province_datasets.json").read_text("utf-8"))
+    assert [line["borderColor"] for line in lines[:3]] == ["red", "blue", "red"]
     assert list(run(f"refresh {FEED} {MAP} --output OUT --only extract")) == ["extract"]
 
 
