@@ -38,7 +38,8 @@ class RunRule:
         """Whether `count` lines exist from position `first` on, and are enough for a run."""
         if count == self.min_lines:
             return (first >= 0) & (first + count <= F.size(lines))
-        return reduce(add, (F.get(lines, first + n)["size"] for n in range(count))) >= self.min_chars
+        sizes = (F.get(lines, first + n)["size"] for n in range(count))
+        return reduce(add, sizes) >= self.min_chars
 
 
 def _lines(text: Column) -> Column:
@@ -82,12 +83,12 @@ def _extend(lines: Column, position: Column, rule: RunRule) -> Column:
     extensions = []
     for count in range(1, rule.min_lines + 1):
         for before in range(count):
-            members = [F.get(lines, position - before + n) for n in range(count)]
+            *members, following = (F.get(lines, position - before + n) for n in range(count + 1))
             content = F.xxhash64(F.lit(before), *(line["hash"] for line in members))
             run = F.struct(
                 content.alias("content"),
                 members[0]["number"].alias("first_line"),
-                members[-1]["number"].alias("last_line"),
+                F.nvl(following["number"] - 1, members[-1]["number"]).alias("last_line"),
             )
             extensions.append(F.when(rule.holds(lines, position - before, count), run))
     return F.array_compact(F.array(*extensions))
@@ -128,8 +129,8 @@ def remove_repeated_lines(
 
     Earlier means in a document with a smaller `doc_id` (null is smallest), or higher up in the
     same text, so the first occurrence of a run never goes on account of that run. Lines compare
-    by a 64-bit hash, without the blanks around them. Blank lines neither count nor end a run, and
-    go with a run that encloses them. The column `removed_as` lists the removed lines, from 0.
+    by a 64-bit hash, without the blanks around them. Blank lines neither count nor end a run;
+    between two lines they go with the first. Column `removed_as` lists the removed lines, from 0.
 
     Null and empty texts stay as they are. Rows with equal id and text are one document and get
     the same result; different texts under one id are ordered by their hash. `n_chars` is updated,
