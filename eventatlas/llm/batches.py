@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventatlas.sources.workspace import ship_code
+
 SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -88,6 +90,16 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for a function that uses this package."""
+    ship_code(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def add_columns(
     rows: DataFrame,
     source: Column,
@@ -114,7 +126,7 @@ def add_columns(
         for part in slices(batches):
             yield pa.record_batch([*part.columns[1:], *compute(part.column(0))], names=names)
 
-    extended = passed.mapInArrow(extend, result)
+    extended = map_batches(passed, extend, result)
     return extended.toDF(*(rows.columns[at] for at in places), *added.names)
 
 

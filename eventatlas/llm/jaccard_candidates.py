@@ -1,4 +1,4 @@
-"""The first half of the Jaccard join: which shingle sets could have a partner, and by what signature.
+"""The first half of the Jaccard join: which shingle sets could have a partner.
 
 Only signatures are shuffled here. Most sets share too few of theirs with any other set to link
 with one, and go no further.
@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import add_columns, list_array, offsets_of, scramble, slices, valid_text
+from eventatlas.llm.batches import (
+    add_columns,
+    list_array,
+    map_batches,
+    offsets_of,
+    scramble,
+    slices,
+    valid_text,
+)
 from eventatlas.llm.part_enum import Similarity
 from eventatlas.llm.repeats import with_repeats
 from eventatlas.llm.tables import document_key
@@ -107,7 +115,7 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity, bins: int) -> D
         return pa.table({"signature": signatures[wanted], "key": keys[wanted]})
 
     schema = "bin long, signatures array<long>, keys array<long>, known array<boolean>"
-    dealt = texts.select(valid_text().alias("text")).mapInArrow(deal, schema)
+    dealt = map_batches(texts.select(valid_text().alias("text")), deal, schema)
     return dealt.groupBy("bin").applyInArrow(match, "signature long, key long")
 
 
@@ -120,7 +128,8 @@ def _rarest(shared: DataFrame, distinct: DataFrame) -> DataFrame:
     spare = distinct.groupBy("key").agg(F.array(F.min("even"), F.min("odd")).alias("spare"))
     rated = with_repeats(shared, ["signature"], pivot=F.min("key")).join(spare, "key")
     band = F.expr("int(signature & 1)")
-    rank = F.row_number().over(Window.partitionBy("key", band).orderBy(F.desc("count"), "signature"))
+    commonest_first = Window.partitionBy("key", band).orderBy(F.desc("count"), "signature")
+    rank = F.row_number().over(commonest_first)
     needed = rated.withColumn("rank", rank).where(F.col("rank") > F.col("spare")[band])
     return needed.select("key", "signature", "count", "pivot")
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventatlas.llm.batches import map_batches
 from eventatlas.llm.jaccard_candidates import Candidates, find_candidates
 from eventatlas.llm.part_enum import Similarity
 from eventatlas.llm.repeats import with_repeats
@@ -119,7 +120,7 @@ def _compare(tiles: DataFrame, similarity: Similarity, every_link: bool) -> Data
                     ends = {"a": our_digests.take(rows), "b": their_digests.take(columns)}
                     yield pa.record_batch({**ends, "similarity": ratios})
 
-    return tiles.mapInArrow(compare, "a binary, b binary, similarity double").where("a != b")
+    return map_batches(tiles, compare, "a binary, b binary, similarity double").where("a != b")
 
 
 def _connecting_links(candidates: Candidates, similarity: Similarity) -> DataFrame:
@@ -142,7 +143,7 @@ def _connecting_links(candidates: Candidates, similarity: Similarity) -> DataFra
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every member, with its group's `count`, `first` document and `lowest` id unless it is alone."""
+    """Every member, with its group's `count`, `first` document and `lowest` id if it has one."""
     candidates = find_candidates(documents, similarity)
     labels = label_components(_connecting_links(candidates, similarity)).toDF("digest", "component")
     labelled = Lookup(labels, ["digest"]).join(candidates.members, "left")
@@ -192,7 +193,8 @@ def join_similar(
     links, _ = store(ordered.distinct())
 
     members = candidates.members.select("document.doc_id", "digest")
-    copies = members.groupBy("digest").agg(F.expr("struct(min(doc_id) AS id, count(*) AS n) AS one"))
+    summary = F.expr("struct(min(doc_id) AS id, count(*) AS n) AS one")
+    copies = members.groupBy("digest").agg(summary)
     sets = Lookup(copies, ["digest"])
     half_named = sets.join(links).toDF("other", "digest", "similarity", "two")
     named = sets.join(half_named)

@@ -84,7 +84,7 @@ class LanguageModel:
         return sums / np.maximum(counts, 1)[:, None], counts > 0
 
     def predict(self, texts: pa.StringArray) -> list[pa.Array]:
-        """The likeliest language of each text, its calibrated probability, and if it is rejected."""
+        """Each text's likeliest language, its calibrated probability, and if it is rejected."""
         chosen = np.full(len(texts), len(self.languages))
         scores = np.zeros(len(texts))
         if self.languages:

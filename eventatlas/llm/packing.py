@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import runs
+from eventatlas.llm.batches import map_batches, runs
 from eventatlas.llm.pieces import count_tokens, load_transducer
 from eventatlas.llm.tables import load
 from eventatlas.llm.transducer import Transducer
@@ -40,7 +40,7 @@ def training_costs(
 
 
 def _best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
-    """The sequence and offset of each of the descending `lengths`, opening only sizes in `costs`."""
+    """The sequence and offset for each of the descending `lengths`, given the sizes to open."""
     ascending = lengths[::-1]
     volumes = [0, *accumulate(ascending)]
     rooms, with_room = [], defaultdict(list)
@@ -135,7 +135,7 @@ def plan_sequences(
     dealt = spread_by(chunks.where("length > 0").withColumn("shard", shard), "shard")
     ordered = dealt.sortWithinPartitions("shard", F.desc("length"), *chunks.columns)
     schema = f"{ordered.schema.toDDL()}, sequence int, offset int, capacity int"
-    placed = ordered.mapInArrow(place, schema).selectExpr(
+    placed = map_batches(ordered, place, schema).selectExpr(
         "shiftleft(shard, 32) + sequence AS sequence_id", "capacity", "offset", *chunks.columns
     )
     return placed.unionByName(chunks.where("length = 0"), allowMissingColumns=True)

@@ -23,7 +23,9 @@ _PROSE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MUTE = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_ENDS_OPEN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+
+# The open elements, besides a paragraph, that the start of another one ends.
+_ENDS_OPEN = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
 # Words by which a class, id or role marks what is not the article.
 _FURNITURE_WORD = re.compile(

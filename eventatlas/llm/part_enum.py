@@ -109,6 +109,6 @@ def _chain(hashes: np.ndarray, width: int) -> np.ndarray:
 
 @cache
 def _layout(band: int, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash at which each part of a band starts, and a random name for each of its signatures."""
+    """The hash at which each part of a band starts, and a random name for each signature."""
     numbers = np.arange(groups * _PARTS, dtype=np.uint64)
     return numbers * np.uint64(2**64 // len(numbers)), scramble(numbers + np.uint64(band << 48))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import list_array, offsets_of, ranges, runs
+from eventatlas.llm.batches import list_array, map_batches, offsets_of, ranges, runs
 from eventatlas.llm.tables import load
 from eventatlas.operators.lookup import Lookup
 from eventatlas.operators.ranking import top_k
@@ -85,7 +85,8 @@ class _Shard:
         best, distances = np.empty(0, np.int64), np.empty(0)
         low = high = starts[deepest]
         for depth in range(deepest, -1, -1):
-            gained = ranges(np.r_[starts[depth], high], np.r_[low - starts[depth], ends[depth] - high])
+            widths = np.r_[low - starts[depth], ends[depth] - high]
+            gained = ranges(np.r_[starts[depth], high], widths)
             low, high = starts[depth], ends[depth]
             earlier = seen.copy()
             seen[self.members[gained]] = True
@@ -145,7 +146,7 @@ def build_forest(vectors: DataFrame, trees: int = 48, shard_size: int = 16_384)
 
     schema = f"{dealt.schema.toDDL()}, position int, strings array<long>, members array<int>"
     ordered = spread_by(dealt, "shard").sortWithinPartitions("shard", "vec_id")
-    return PrefixForest(store(ordered.mapInArrow(plant, schema))[0], shards)
+    return PrefixForest(store(map_batches(ordered, plant, schema))[0], shards)
 
 
 def search_forest(
@@ -167,7 +168,8 @@ def search_forest(
                 vectors = _matrix(batch["embedding"]).astype(np.float64)
                 strings = _hash_strings(vectors, len(shard.strings))
                 asked = zip(batch["vec_id"].to_pylist(), vectors, strings, strict=True)
-                ids, scores = zip(*(shard.search(*query, k, recall) for query in asked), strict=True)
+                answers = [shard.search(*query, k, recall) for query in asked]
+                ids, scores = zip(*answers, strict=True)
                 found = pa.StructArray.from_arrays(
                     [np.concatenate(ids), np.concatenate(scores)], ["vec_id", "score"]
                 )
@@ -184,12 +186,14 @@ def search_forest(
     both = forest.table.withColumn("is_query", F.lit(0)).unionByName(visits, True)
     ordered = spread_by(both, "shard").sortWithinPartitions("shard", "is_query", "position")
     schema = "query_id long, nearest array<struct<vec_id long, score double>>"
-    found = ordered.mapInArrow(answer, schema).select("query_id", F.inline("nearest"))
+    found = map_batches(ordered, answer, schema).select("query_id", F.inline("nearest"))
     ranked = top_k(found, k, ["score", "vec_id"], within=["query_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def measure_recall(forest: PrefixForest, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+def measure_recall(
+    forest: PrefixForest, queries: DataFrame, found: DataFrame, k: int = 10
+) -> float:
     """The share of the queries' true `k` nearest, by an exhaustive search, that are in `found`."""
     pair = ["query_id", "vec_id"]
     truth = search_forest(forest, queries, k, recall=1.0)

@@ -47,7 +47,14 @@ _HEX = "0123456789abcdef"
 _SECRET_NAMES = "password passwd pwd secret client_secret token auth_token api_key apiKey".split()
 _DIGEST_NAMES = "commit sha256 sha1 md5 checksum digest etag revision uuid request_id".split()
 _PLAIN_NAMES = "name title class href version date author path value colour".split()
-_ASSIGNMENTS = [("=", " "), (" = ", " "), (' = "', '" '), ("='", "' "), (": ", "\n"), ('": "', '",')]
+_ASSIGNMENTS = [
+    ("=", " "),
+    (" = ", " "),
+    (' = "', '" '),
+    ("='", "' "),
+    (": ", "\n"),
+    ('": "', '",'),
+]
 _LIVE_PATHS = ["", "web", "news", "forum", "src/app.py", ".env", "config/settings.yml", "deploy.sh"]
 _SAMPLE_PATHS = ["tests/fixtures.py", "docs/setup.md", "examples/demo.js", "package-lock.json"]
 
@@ -82,7 +89,8 @@ class _Maker:
 
     def placeholder(self) -> str:
         name = self.identifier()
-        forms = [name, f"<{name}>", f"${{{name}}}", f"config.{name}", "x" * 20, "*" * 10, "changeme"]
+        forms = [name, f"<{name}>", f"${{{name}}}", f"config.{name}"]
+        forms += ["x" * 20, "*" * 10, "changeme"]
         return self.chance.choice(forms)
 
     def issued_token(self) -> str:

@@ -39,6 +39,7 @@ def _features(path: Column, before: Column, candidate: Column, after: Column) ->
     left = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
     around = F.concat(left, F.lit(" "), F.lower(F.left(after, F.lit(CONTEXT_CHARS))))
     words = "(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    uncovered = F.regexp_replace(candidate, words, "")
 
     def rate(pattern: str) -> Column:
         return F.try_divide(F.regexp_count(candidate, F.lit(pattern)), length)
@@ -49,7 +50,7 @@ def _features(path: Column, before: Column, candidate: Column, after: Column) ->
         "letter_digit_changes": rate("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         "doubled_characters": rate(r"(.)(?=\1)"),
         "digits": rate("[0-9]"),
-        "outside_dictionary": F.try_divide(F.length(F.regexp_replace(candidate, words, "")), length),
+        "outside_dictionary": F.try_divide(F.length(uncovered), length),
         "issuer_prefix": candidate.rlike(f"^(?:{'|'.join(ISSUERS)})"),
         "sample_path": F.lower(path).rlike(_SAMPLE_PATH),
         "named_secret": left.rlike(rf"(?:{_SECRET_WORD})\w*\W+$"),

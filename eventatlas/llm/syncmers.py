@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventatlas.llm.tables import bind
 
 # Thai and Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 # An anchor keeps 48 bits of its hash: twelve hexadecimal digits.
@@ -59,9 +59,8 @@ class Syncmers:
         def describe(closed: Column) -> Column:
             found = F.transform(closed, lambda first: anchor(gram(first, self.k), first))
             whole = F.array(anchor(F.xxhash64(words), F.lit(0)))
-            return (
-                F.when(F.size(closed) > 0, found).when(F.size(words) > 0, whole).otherwise(F.array())
-            )
+            fallback = F.when(F.size(words) > 0, whole).otherwise(F.array())
+            return F.when(F.size(closed) > 0, found).otherwise(fallback)
 
         closed = bind(
             F.transform(starts(self.s), lambda first: gram(first, self.s)),
@@ -89,7 +88,9 @@ def _matches(anchors: Column, others: Column) -> Column:
         return F.transform(
             side,
             lambda anchor: F.struct(
-                anchor["hash"].alias("hash"), F.lit(tag).alias("side"), anchor["position"].alias("at")
+                anchor["hash"].alias("hash"),
+                F.lit(tag).alias("side"),
+                anchor["position"].alias("at"),
             ),
         )
 

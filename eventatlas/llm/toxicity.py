@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import add_columns, list_array, offsets_of
+from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of
 from eventatlas.llm.block_max import BlockMaxIndex
 from eventatlas.llm.tables import bind, in_fold, load
 from eventatlas.operators.ranking import top_k
@@ -162,7 +162,7 @@ def _words_among(chosen: Sequence[str]) -> Column:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One row per distinct labelled text: its hash `key`, `fold`, lowest `doc_id` and mean label."""
+    """Each distinct labelled text, with its hash `key`, `fold`, lowest `doc_id` and mean label."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.expr("avg(int(int(toxic) > 0)) AS toxic"))
     sample = per_id.orderBy(F.xxhash64("doc_id")).limit(limit)
@@ -224,7 +224,7 @@ def _calibrate(examples: DataFrame, juries: Sequence[Jury]) -> np.ndarray:
                 summaries = [poll.summary for poll in shared.value[fold].poll(unseen["words"])]
                 yield pa.record_batch({"summary": summaries, "toxic": unseen["toxic"]})
 
-    polled = examples.mapInArrow(cross_examine, "summary array<double>, toxic double")
+    polled = map_batches(examples, cross_examine, "summary array<double>, toxic double")
     rounded = F.transform("summary", lambda value: F.round(value, 3))
     bins = sorted(polled.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect())
     summaries, counts, toxic = map(np.array, zip(*bins, *_IMAGINED_POLLS, strict=True))

@@ -84,9 +84,10 @@ class _MergeOrder:
         return entries & 1 == 1
 
     def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Replay the merges of both pieces, cheapest and then leftmost first, watching their seam."""
+        """Replay both pieces' merges, cheapest and then leftmost first, and watch their seam."""
         apart = np.ones(len(before), bool)
-        live, left, right = np.arange(len(before)), self._first_stage[before], self._first_stage[after]
+        live = np.arange(len(before))
+        left, right = self._first_stage[before], self._first_stage[after]
         while len(live):
             seam = self._last[left] * self._size + self._first[right]
             across = self._merge_costs[self._merges.get_indexer(seam)]
@@ -119,7 +120,7 @@ class Transducer:
 
         byte_pieces = {int(texts[n][1:-1], 16): n for n in np.flatnonzero(kinds == Kind.BYTE)}
         self._byte_ids = np.array([byte_pieces[byte] for byte in sorted(byte_pieces)], np.int32)
-        surfaces = [text.encode() * (kind == Kind.NORMAL) for text, kind in zip(texts, kinds.tolist())]
+        surfaces = [text.encode() for text in texts]
         surfaces[self._unknown] = model.unknown_surface.encode()
         for byte, piece in byte_pieces.items():
             surfaces[piece] = bytes([byte])
@@ -199,7 +200,8 @@ class Transducer:
                 better &= self._order.allows(came_by[start], piece)
             better = np.flatnonzero(better)
             end = end[better]
-            distance[end], came_from[end], came_by[end] = reached[better], start[better], piece[better]
+            distance[end] = reached[better]
+            came_from[end], came_by[end] = start[better], piece[better]
 
         on_path, at = np.zeros(size, bool), np.flatnonzero(is_gate)[1:]
         while len(at):
@@ -221,7 +223,8 @@ class Transducer:
             firsts = bounds[ends[falls_back] - 1]
             counts[falls_back] = bounds[ends[falls_back]] - firsts
             pieces = np.repeat(pieces, counts)
-            pieces[pieces == self._unknown] = self._byte_ids[data[ranges(firsts, counts[falls_back])]]
+            spelled = data[ranges(firsts, counts[falls_back])]
+            pieces[pieces == self._unknown] = self._byte_ids[spelled]
         offsets = offsets_of(counts)[ends.searchsorted(edges, "right")]
         return list_array(offsets, pa.array(pieces.astype(np.int32)))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from eventatlas.llm.batches import runs, valid_text
+from eventatlas.llm.batches import map_batches, runs, valid_text
 from eventatlas.llm.page_tree import Node, parse_page
 from eventatlas.llm.tables import load
 from eventatlas.operators.lookup import Lookup
@@ -28,6 +28,8 @@ from eventatlas.parallel import spread_by
 
 COHORT_CHARS = 16_000_000
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
+
 # A child is matched only this many places off its share of the way, which keeps wide boxes linear.
 _BAND = 12
 
@@ -139,7 +141,7 @@ def _article_box(anchor: Node, content: Sequence[Node]) -> Node:
         return bool(sibling.blocks or (is_alike and (box.name or box.tag == "section")))
 
     for box in boxes[:-1]:
-        siblings = [sibling for sibling in box.parent.children if held[sibling] and sibling is not box]
+        siblings = [other for other in box.parent.children if held[other] and other is not box]
         if 3 * held[box] >= 2 * held[boxes[-1]] and not any(continues(box, s) for s in siblings):
             return box
     return boxes[-1]
@@ -200,7 +202,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     its own markup. Copies of a page count once in the wrapper, and each gets its row. Other
     columns are ignored, and the result does not depend on the order or partitions of the input.
     """
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(F.lower("url"), _HOST, 1)
     named = pages.select(
         "page_id",
         valid_text("url").alias("url"),
@@ -217,13 +219,14 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "cohort"):
             for lot in _bounded(run, 2 * cohort_pages):
-                for row, result in zip(lot, extract_cohort([row["html"] for row in lot]), strict=True):
+                results = extract_cohort([row["html"] for row in lot])
+                for row, result in zip(lot, results, strict=True):
                     row["text"], row["template_chars"] = result
                 yield pa.RecordBatch.from_pylist(lot, arrow_schema)
 
     schema = named.selectExpr("page_id", "url", "html AS text", "0L AS template_chars").schema
     arrow_schema = to_arrow_schema(schema)
-    return ordered.mapInArrow(extract, schema).selectExpr(
+    return map_batches(ordered, extract, schema).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_chars"
     )
 

@@ -46,12 +46,14 @@ def test_held_out_documents_get_their_language_with_honest_scores(spark, sample_
     held_out = [row for row in rows if row["held_out"]]
     accuracy = sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) / len(held_out)
     assert accuracy > 0.98
-    assert sum(row["score"] for row in held_out) / len(held_out) == pytest.approx(accuracy, abs=0.02)
+    confidence = sum(row["score"] for row in held_out) / len(held_out)
+    assert confidence == pytest.approx(accuracy, abs=0.02)
     assert sum(row["rejected"] for row in rows) < 0.01 * len(rows)
 
 
 def test_the_whole_text_decides_and_not_its_start(spark, model):
-    ((language, score, rejected),) = judge(spark, model, speak("aa", 7, 900) + speak("cc", 8, 90_000))
+    text = speak("aa", 7, 900) + speak("cc", 8, 90_000)
+    ((language, score, rejected),) = judge(spark, model, text)
     assert (language, rejected) == ("cc", False) and score > 0.9
 
 

@@ -25,7 +25,7 @@ def plain_best_fit(lengths, capacity):
 
 
 def assert_gapless(plan):
-    """Each sequence is filled from its start, within its capacity. Returns the share that is used."""
+    """Each sequence is filled from its start, within its capacity. Returns the share in use."""
     filled, capacities = defaultdict(int), {}
     for row in sorted((row for row in plan if row["length"]), key=lambda row: row["offset"]):
         assert row["offset"] == filled[row["sequence_id"]]

@@ -39,7 +39,8 @@ def made_up_model(seed, model_type, squeeze, extra=(), normaliser=b""):
     texts = {"".join(chance.choices("abc▁", k=chance.randint(2, 5))) for _ in range(150)}
     spread = 20 if model_type == 2 else 4096
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), *extra]
-    pieces += [(x, -chance.randint(1, spread) / 256, Kind.NORMAL) for x in [*"abc▁", *sorted(texts)]]
+    for text in [*"abc▁", *sorted(texts)]:
+        pieces.append((text, -chance.randint(1, spread) / 256, Kind.NORMAL))
     entries = (field(1, text.encode()) + field(2, x) + field(3, kind) for text, x, kind in pieces)
     settings = field(2, field(3, model_type)) + field(3, normaliser + field(4, int(squeeze)))
     return b"".join(field(1, entry) for entry in entries) + settings
@@ -70,7 +71,8 @@ def test_random_models_without_byte_fallback_agree_too(model_type, squeeze):
     for seed in range(10):
         model = made_up_model(seed, model_type, squeeze)
         texts = ["".join(chance.choices("aaabbcc  ?é", k=chance.randrange(30))) for _ in range(200)]
-        assert_agrees(Transducer(parse_model(model)), SentencePieceProcessor(model_proto=model), texts)
+        library = SentencePieceProcessor(model_proto=model)
+        assert_agrees(Transducer(parse_model(model)), library, texts)
 
 
 def test_a_model_that_cannot_be_followed_exactly_is_refused():

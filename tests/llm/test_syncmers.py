@@ -39,7 +39,8 @@ def test_any_nine_shared_words_give_a_shared_anchor_in_any_context(spark):
 
 def test_moved_passages_are_located_by_their_shift(spark):
     first, second = prose(1, 100), prose(2, 50)
-    score, passages = compare(spark, f"{first} {second}", f"{second}\n{prose(3, 7)}  {first.upper()}")
+    rearranged = f"{second}\n{prose(3, 7)}  {first.upper()}"
+    score, passages = compare(spark, f"{first} {second}", rearranged)
     assert 0.7 < score < 1
     assert [passage["shift"] for passage in passages] == [-100, 57]
     assert 100 <= passages[0]["first"] <= 103 and 141 <= passages[0]["last"] <= 144

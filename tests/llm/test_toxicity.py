@@ -63,7 +63,7 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(sp
     assert (row["predicted"], row["words"]) == (1, ["snarf", "zonk"])
     nearest = [neighbour["cosine"] for neighbour in row["neighbours"]]
     assert nearest == pytest.approx(sorted(cosines.values(), reverse=True)[:15])
-    assert nearest == pytest.approx([cosines[neighbour["doc_id"]] for neighbour in row["neighbours"]])
+    assert nearest == pytest.approx([cosines[voter["doc_id"]] for voter in row["neighbours"]])
 
 
 def test_odd_rows_are_scored_and_an_insult_is_found_at_the_very_end(spark, model):

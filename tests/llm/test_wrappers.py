@@ -42,7 +42,7 @@ def test_the_template_is_learned_from_the_pages_alone():
 
 def test_an_article_that_most_pages_repeat_is_not_taken_for_template():
     texts = [prose("syndicated")] * 5 + [prose("own")]
-    pages = [f"<!-- {n} --><div>Site</div><article>{text}</article>" for n, text in enumerate(texts)]
+    pages = [f"<!-- {n} --><div>Site</div><article>{text}" for n, text in enumerate(texts)]
     assert [text for text, _ in extract_cohort(pages)] == texts
     assert [text for text, _ in extract_cohort(pages[:2])] == texts[:2]
 
@@ -57,7 +57,7 @@ def test_an_article_that_most_pages_repeat_is_not_taken_for_template():
         ("<article>a<ul><li>b<li>c</ul><p class=ad-box>no<p>d</article>later", "a\nb\nc\nd"),
         ("<article>short</article><div id=comments><article>much longer reply", "short"),
         ("<form><div class=has-sidebar><h1>T</h1>all inside<aside>no</aside>", "T\nall inside"),
-        ("<section>the longer first section</section><section>two", "the longer first section\ntwo"),
+        ("<section>the longer first one</section><section>two", "the longer first one\ntwo"),
         ("</div></b><p>cut off <a href='x", "cut off"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
     ],
@@ -73,7 +73,7 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     assert [len(text.split("\n")) for text, _ in extract_cohort(pages)] == [4000, 4000]
 
 
-FRAGMENTS = "< > </ <! <![ <!-- --> ' \" = &# p div a li td svg script main hidden x".split() + [" "]
+FRAGMENTS = [" ", *"< > </ <! <![ <!-- --> ' \" = &# p div a li td svg script main hidden".split()]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
