@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table. Each is written to the shared folder and reread."""
+    """Apply the stages to the `documents` table, writing each result to the shared folder."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs, _ = store(stage(spark, docs, sf_dir))
