@@ -7,7 +7,7 @@ more weight, and a logistic curve turns their votes into a probability. The curv
 cross-validation, in which an example has no part in the choice of words that it is judged by.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -76,36 +76,47 @@ class _Poll(NamedTuple):
     summary: tuple[float, ...]
 
 
+def _count_terms(texts: pa.ListArray, words: pa.StringArray) -> list[pa.ListArray]:
+    """For texts given as lists of some of `words`: which numbers they have, and how often."""
+    terms = pc.index_in(texts.flatten(), words).to_numpy()
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths())
+    pairs, counts = np.unique(owners * len(words) + terms, return_counts=True)
+    owners, terms = np.divmod(pairs, max(len(words), 1))
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return [list_array(offsets, values.astype(np.int32)) for values in (terms, counts)]
+
+
 class Jury:
-    """Labelled examples as unit TF-IDF vectors over some `words`, indexed for exact search."""
-
-    def __init__(self, postings: pa.Table, idf: Mapping[str, float], neighbours: int) -> None:
-        self.words = pa.array(list(idf), pa.string())
-        self._idf = np.array(list(idf.values()))
-        self._neighbours = neighbours
-        postings = postings.filter(pc.is_in(postings["word"], self.words))
-        _, firsts, owners = np.unique(postings["key"], return_index=True, return_inverse=True)
-        terms = pc.index_in(postings["word"], self.words).to_numpy()
-        weights = self._weigh(owners, terms, postings["count"].to_numpy())
+    """Labelled examples as unit TF-IDF vectors, indexed for exact search.
+
+    Terms are numbers of `words`. One whose `idf` is 0 is ignored.
+    """
+
+    def __init__(
+        self, examples: pa.Table, words: pa.StringArray, idf: np.ndarray, neighbours: int
+    ) -> None:
+        self.words, self._idf, self._neighbours = words, idf, neighbours
+        bags = (examples[name].combine_chunks() for name in ("terms", "counts"))
+        owners, terms, weights = self._weigh(*bags)
+        rows, firsts, owners = np.unique(owners, return_index=True, return_inverse=True)
         # Examples with the same heaviest word share blocks, which makes the blocks' bounds tight.
         heaviest = np.lexsort((-weights, owners))[firsts]
         order = np.lexsort((-weights[heaviest], terms[heaviest]))
         self._index = BlockMaxIndex(np.argsort(order)[owners], terms, weights, len(idf))
-        self.doc_ids = postings["doc_id"].to_numpy()[firsts[order]]
-        self.toxic = postings["toxic"].to_numpy()[firsts[order]]
+        self.doc_ids = examples["doc_id"].to_numpy()[rows[order]]
+        self.toxic = examples["toxic"].to_numpy()[rows[order]]
 
-    def _weigh(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self._idf[terms]
-        return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    def _weigh(self, terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """The text, term and weight of each entry of some texts' vectors."""
+        owners = np.repeat(np.arange(len(terms)), terms.value_lengths())
+        numbers = terms.flatten().to_numpy()
+        weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[numbers]
+        owners, numbers, weights = (values[weights > 0] for values in (owners, numbers, weights))
+        return owners, numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
     def poll(self, texts: pa.ListArray) -> list[_Poll]:
         """Let the nearest examples vote on each text, given as a list of words."""
-        terms = pc.index_in(texts.flatten(), self.words).fill_null(-1).to_numpy()
-        owners = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
-        pairs = (owners * len(self.words) + terms)[terms >= 0]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        owners, terms = np.divmod(pairs, max(len(self.words), 1))
-        weights = self._weigh(owners, terms, counts)
+        owners, terms, weights = self._weigh(*_count_terms(texts, self.words))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return [self._vote(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
 
@@ -158,7 +169,9 @@ def _words() -> Column:
 
 
 def _words_among(chosen: Sequence[str]) -> Column:
-    return F.filter(_words(), lambda word: word.isin(list(chosen)))
+    # Words hold only letters, digits and hyphens. As SQL, thousands cost no more than one column.
+    listed = ", ".join(f"'{word}'" for word in ["", *chosen])
+    return F.call_function("filter", _words(), F.expr(f"word -> word IN ({listed})"))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -206,11 +219,11 @@ def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
     return [[word for word, left_out, _ in rows if left_out == fold] for fold in range(_FOLDS + 1)]
 
 
-def _inverse_frequencies(documents: DataFrame, words: Sequence[str]) -> dict[str, float]:
+def _inverse_frequencies(documents: DataFrame, words: Sequence[str]) -> np.ndarray:
     """The smoothed IDF of each word among all documents, which the empty word counts."""
     present = F.array_append(F.array_distinct(_words_among(words)), "")
     counts = dict(documents.select(F.explode(present)).groupBy("col").count().collect())
-    return {word: 1 + np.log((1 + counts[""]) / (1 + counts[word])) for word in words}
+    return 1 + np.log([(1 + counts[""]) / (1 + counts[word]) for word in words])
 
 
 def _calibrate(examples: DataFrame, juries: Sequence[Jury]) -> np.ndarray:
@@ -246,15 +259,23 @@ def fit_toxicity(
     """
     texts, _ = store(_examples(documents, labels, voting.max_examples))
     choices = _telling_words(texts, voting)
-    idf = _inverse_frequencies(documents, sorted(set().union(*choices)))
-    examples, _ = store(texts.withColumn("words", _words_among(list(idf))).drop("text"))
-    uses = examples.withColumn("word", F.explode("words")).drop("words")
-    postings = uses.groupBy(*uses.columns).count().toArrow()
-    postings = postings.sort_by([("key", "ascending"), ("word", "ascending")])
-    *partial, whole = (
-        Jury(postings.filter(pc.field("fold") != n), {w: idf[w] for w in words}, voting.neighbours)
-        for n, words in enumerate(choices)
+    listed = sorted(set().union(*choices))
+    words, idf = pa.array(listed, pa.string()), _inverse_frequencies(documents, listed)
+    examples, _ = store(texts.withColumn("words", _words_among(listed)).drop("text"))
+    counted = add_columns(
+        examples.where("size(words) > 0"),
+        F.col("words"),
+        lambda lists: _count_terms(lists, words),
+        "terms array<int>, counts array<int>",
+        keep=["key", "fold", "doc_id", "toxic"],
     )
+    bags = counted.toArrow().sort_by("key")
+
+    def jury_without(fold: int) -> Jury:
+        in_use = np.isin(listed, choices[fold])
+        return Jury(bags.filter(pc.field("fold") != fold), words, idf * in_use, voting.neighbours)
+
+    *partial, whole = map(jury_without, range(_FOLDS + 1))
     return ToxicityModel(whole, _calibrate(examples, partial))
 
 
