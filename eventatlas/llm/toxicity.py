@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of
 from eventatlas.llm.block_max import BlockMaxIndex
+from eventatlas.llm.syncmers import Syncmers
 from eventatlas.llm.tables import bind, in_fold, load
-from eventatlas.operators.ranking import top_k
+from eventatlas.operators.ranking import keep_best, top_k
 from eventatlas.sources.workspace import store
 
 # A word also counts by its first characters, so that its inflected forms support each other.
@@ -51,13 +52,15 @@ _IMAGINED_POLLS = [
 class Voting:
     """How many neighbours vote, and the bounds of the index that every task holds.
 
-    It has at most `max_examples` labelled documents, a hash sample. Words are ranked by their
-    G statistic against the label, and kept while that reaches `min_evidence` (15 is a chance of
-    1 in 10,000), up to `max_terms` words and `max_postings` pairs of word and example.
+    It has at most `max_examples` labelled documents, a hash sample. A word is telling if it moves
+    the odds of the label by a factor of `min_odds_ratio` and its G statistic exceeds
+    `min_evidence` (15 is a chance of 1 in 10,000). Those with most evidence are kept, up to
+    `max_terms` words and `max_postings` pairs of word and example.
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
+    min_odds_ratio: float = 4.0
     min_evidence: float = 15.0
     max_terms: int = 20_000
     max_postings: int = 1_000_000
@@ -175,15 +178,19 @@ def _words_among(chosen: Sequence[str]) -> Column:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Each distinct labelled text, with its hash `key`, `fold`, lowest `doc_id` and mean label."""
+    """Labelled texts with their `doc_id`, hash `key` and `fold`; of copies, one for each label.
+
+    Near copies mostly have the same least syncmer. Counted apart, they would make every word of
+    one toxic text look telling.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.expr("avg(int(int(toxic) > 0)) AS toxic"))
     sample = per_id.orderBy(F.xxhash64("doc_id")).limit(limit)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    distinct = labelled.groupBy(F.nvl("text", F.lit("")).alias("text")).agg(
-        F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic")
-    )
-    return distinct.selectExpr("*", "xxhash64(text) AS key", f"pmod(key, {_FOLDS}) AS fold")
+    family = F.nvl(F.array_min(Syncmers().anchors(F.col("text"))["hash"]), F.lit(0))
+    keyed = labelled.withColumns({"family": family, "key": F.xxhash64("text", "toxic")})
+    distinct = keep_best(keyed, ["family", "toxic"], F.struct("key", "doc_id"), choose=F.min_by)
+    return distinct.withColumn("fold", F.col("family") % _FOLDS)
 
 
 def _evidence(having: Column, toxic: Column, n: Column, n_toxic: Column) -> Column:
@@ -211,7 +218,12 @@ def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
         "evidence", _evidence(F.col("seen.n"), F.col("seen.toxic"), n, n_toxic)
     )
     modest = _LEAST_SHARE_OF_EVIDENCE * _evidence(n_toxic, n_toxic, n, n_toxic)
-    telling = rated.where(F.col("evidence") > F.least(F.lit(voting.min_evidence), modest))
+    toxic, clean = F.col("seen.toxic"), F.col("seen.n") - F.col("seen.toxic")
+    odds = toxic * (n - n_toxic - clean), clean * (n_toxic - toxic)
+    telling = rated.where(
+        (F.col("evidence") > F.least(F.lit(voting.min_evidence), modest))
+        & (F.greatest(*odds) >= voting.min_odds_ratio * F.least(*odds))
+    )
     best = top_k(telling, voting.max_terms, [F.desc("evidence"), "word"], within=["left_out"])
     postings = F.sum("seen.n").over(Window.partitionBy("left_out").orderBy("rank"))
     fitting = best.select("word", "left_out", postings.alias("postings"))
@@ -255,7 +267,7 @@ def fit_toxicity(
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     Document frequencies are counted over all `documents`. Labels with a null in them are ignored.
-    Copies of a text are one example, and conflicting labels are averaged.
+    Conflicting labels of one id are averaged, and copies of a text count once.
     """
     texts, _ = store(_examples(documents, labels, voting.max_examples))
     choices = _telling_words(texts, voting)
