@@ -117,7 +117,7 @@ def publish_country_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each country's dashboard says about its districts, read back from its files."""
     output = new_work_folder(spark, "countries")
     inputs = (table_path(data_dir, name) for name in ("news_events", "boundary_archives"))
-    run_countries(spark, *inputs, output, SNAPSHOT, palette=SAMPLE_PALETTE)
+    published = run_countries(spark, *inputs, output, SNAPSHOT, palette=SAMPLE_PALETTE)
     folder = join(output, outputs.COUNTRY_DASHBOARDS)
 
     def documents(name: str) -> DataFrame:
@@ -134,8 +134,10 @@ def publish_country_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
         "document AS country", "label AS district_name", "borderColor AS border_color"
     )
     figures = ["event_count", "total_intensity", "curr_intensity", "prev_intensity"]
-    return (
+    districts = (
         summary.join(periods, ["country", "pcode"], "left")
         .join(colours, ["country", "district_name"], "left")
         .select("country", *DISTRICT, *figures, "border_color")
     )
+    # Without any country there is no subfolder for Spark to read the column from.
+    return districts if published["countries"] else districts.limit(0)

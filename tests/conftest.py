@@ -34,6 +34,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def marred_dir():
+    """The sample tables with nulls, repeated rows and repeated keys put in."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "odd")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small tables in which most rows are awkward in some way."""

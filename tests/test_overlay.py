@@ -102,9 +102,12 @@ def test_the_province_map_covers_exactly_what_the_districts_do(spark, sample_dir
     assert len(features) == len({row["adm1_pcode"] for row in districts})
     for feature in features:
         geometry, code = feature["geometry"], feature["properties"]["pcode"]
+        parts = [row["geom"] for row in districts if row["adm1_pcode"] == code and row["geom"]]
+        if not parts:
+            assert geometry is None
+            continue
         union = geometry["coordinates"]
         union = [union] if geometry["type"] == "Polygon" else union
-        parts = [row["geom"] for row in districts if row["adm1_pcode"] == code and row["geom"]]
         for points in (points for polygon in union for points in polygon):
             assert points[0] == points[-1] and len(set(map(tuple, points))) == len(points) - 1 >= 3
         for part in chance.sample(parts, min(len(parts), 8)):
