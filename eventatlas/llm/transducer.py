@@ -1,9 +1,9 @@
 """A SentencePiece model compiled to a weighted finite-state transducer from text to ids.
 
-The normaliser rewrites spaces. The pieces form a trie that returns to its root at the end of each
-piece, with the piece's id as output and its cost as weight. A character that is no piece has a
-fallback arc, whose output is its UTF-8 bytes. Composing a text with this machine gives a lattice
-of arcs between text positions, and the encoding is its shortest path in the tropical semiring.
+The normaliser rewrites characters and spaces. The pieces form a trie that returns to its root at
+the end of each piece, with the piece's id as output and its cost as weight. A character that is no
+piece has a fallback arc, whose output is its UTF-8 bytes. Composing a text with this cascade gives
+a lattice of arcs between positions, and the encoding is its shortest path in the tropical semiring.
 
 That is all a unigram model needs. The scores of a BPE model are not additive: they order merges.
 Its encoding is the one path on which no merge would join across two adjacent pieces (Berglund,
@@ -27,6 +27,7 @@ from eventatlas.llm.batches import (
     stretches,
     string_bytes,
 )
+from eventatlas.llm.character_map import CharacterMap
 from eventatlas.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 _LABEL_BITS = 21
@@ -104,8 +105,7 @@ class Transducer:
     """Encodes and decodes arrays of texts. Its size depends on the vocabulary alone."""
 
     def __init__(self, model: PieceModel) -> None:
-        if model.character_map:
-            raise ValueError("models with a character map are not supported")
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._add_prefix, self._squeeze_spaces = model.add_prefix, model.squeeze_spaces
         kinds = np.array([piece.kind for piece in model.pieces])
         texts = [piece.text.replace(SPACE_MARK, " ") for piece in model.pieces]
@@ -141,14 +141,17 @@ class Transducer:
         self._spans_words = any(" " in text.lstrip(" ") for text in ids)
 
     def _normalise(self, texts: pa.StringArray) -> Words:
-        """Apply the rules for spaces, and cut the texts before the spaces that no piece spans."""
+        """Apply the normaliser, and cut the texts before the spaces that no piece spans."""
         texts = texts.fill_null("")
+        is_empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.rewrite(texts)
         if self._squeeze_spaces:
             squeezed = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(squeezed, f" {SPACE_MARK}")
+            is_empty = pc.equal(texts, "")
         if self._add_prefix:
-            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
-            texts = pc.binary_join_element_wise(prefixes, texts, "")
+            texts = pc.binary_join_element_wise(pc.if_else(is_empty, "", " "), texts, "")
         data, offsets = string_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         is_cut = np.zeros(len(data) + 1, bool)
         if not self._spans_words:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from eventatlas.llm.piece_model import Kind, parse_model
 from eventatlas.llm.pieces import DEFAULT_MODEL, decode, encode, load_transducer, sentencepiece_ids
@@ -33,7 +33,7 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def made_up_model(seed, model_type, squeeze, extra=(), normaliser=b""):
+def made_up_model(seed, model_type, squeeze, extra=(), normaliser=b"", trainer=b""):
     """A model file of random pieces over a few letters, with many equal scores if it is BPE."""
     chance = random.Random(seed)
     texts = {"".join(chance.choices("abc▁", k=chance.randint(2, 5))) for _ in range(150)}
@@ -42,7 +42,8 @@ def made_up_model(seed, model_type, squeeze, extra=(), normaliser=b""):
     for text in [*"abc▁", *sorted(texts)]:
         pieces.append((text, -chance.randint(1, spread) / 256, Kind.NORMAL))
     entries = (field(1, text.encode()) + field(2, x) + field(3, kind) for text, x, kind in pieces)
-    settings = field(2, field(3, model_type)) + field(3, normaliser + field(4, int(squeeze)))
+    settings = field(2, trainer + field(3, model_type))
+    settings += field(3, normaliser + field(4, int(squeeze)))
     return b"".join(field(1, entry) for entry in entries) + settings
 
 
@@ -75,6 +76,18 @@ def test_random_models_without_byte_fallback_agree_too(model_type, squeeze):
         assert_agrees(Transducer(parse_model(model)), library, texts)
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_a_normaliser_with_a_character_map_is_followed(squeeze):
+    published = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    rules = field(2, parse_model(published).character_map)
+    fallback = [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256)]
+    model = made_up_model(0, 2, squeeze, fallback, rules, trainer=field(35, 1))
+    chance = random.Random(3)
+    alphabet = [*"aAb e\n\tＡﬁ①ｶﾞ㍿é😀", *map(chr, (0, 1, 0xA0, 0x301, 0x323, 0x1100, 0x1161))]
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(3000)]
+    assert_agrees(Transducer(parse_model(model)), SentencePieceProcessor(model_proto=model), texts)
+
+
 def test_a_model_that_cannot_be_followed_exactly_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         parse_model(made_up_model(0, 1, True, extra=[("<sep>", 0.0, Kind.USER_DEFINED)]))
