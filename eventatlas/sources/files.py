@@ -50,6 +50,22 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._system.getContentSummary(self._locate("")).getLength()
 
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of one data file, with those that its subfolders name; None without one.
+
+        Reading a footer here is much quicker than the job that Spark would start for it.
+        """
+        place, columns = self._locate(""), []
+        while self._system.isDirectory(place):
+            entries = (entry.getPath() for entry in self._system.listStatus(place))
+            place = next((path for path in entries if path.getName()[0] not in "_."), None)
+            if place is None:
+                return None
+            columns += place.getName().split("=")[:-1]
+        parquet = self._gateway.jvm.org.apache.parquet.hadoop
+        footer = parquet.ParquetFileReader.readFooter(self._settings, place).getFileMetaData()
+        return [field.getName() for field in footer.getSchema().getFields()] + columns
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))

@@ -2,7 +2,6 @@
 
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,17 +28,6 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
-def _stored_names(spark: SparkSession, path: str) -> list[str] | None:
-    """The columns of a Parquet table, or None if it was written whole but without any row."""
-    try:
-        return spark.read.parquet(path).columns
-    except AnalysisException as error:
-        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if has_no_files and Folder(spark, path).exists("_SUCCESS"):
-            return None
-        raise
-
-
 def read_table(
     spark: SparkSession, location: str, schema: StructType, optional: StructType | None = None
 ) -> DataFrame:
@@ -57,10 +45,15 @@ def read_table(
     if location.startswith(CATALOG_PREFIX):
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
         return table.to(declared(table.columns))
-    if Folder(spark, location).exists(VERSIONS):
+    folder = Folder(spark, location)
+    if folder.exists(VERSIONS):
         stored_names = VersionedTable(spark, location, schema).stored_names
         return VersionedTable(spark, location, declared(stored_names)).read()
-    columns = declared(_stored_names(spark, location))
+    stored_names = None if set(location) & set("*?[{") else folder.parquet_columns()
+    if stored_names is None and not folder.exists("_SUCCESS"):
+        # This is no finished table without rows, so Spark either finds its files or fails.
+        stored_names = spark.read.parquet(location).columns
+    columns = declared(stored_names)
     return spark.read.schema(columns).parquet(location).selectExpr(*columns.names)
 
 
