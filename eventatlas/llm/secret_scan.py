@@ -62,46 +62,27 @@ def _features(path: Column, before: Column, candidate: Column, after: Column) ->
     )
 
 
-@dataclass(frozen=True)
-class _Split:
-    feature: str
-    threshold: float
-    low: "_Split | float"
-    high: "_Split | float"
-
-
-def _read_tree(lines: Iterator[str], features: list[str]) -> _Split | float:
-    """A tree from the lines in which Spark ML prints it."""
+def _tree_sql(lines: Iterator[str], features: list[str]) -> str:
+    """SQL: the vote of a tree on a struct `f`, from the lines in which Spark ML prints the tree."""
     line = next(lines)
     test = re.search(r"feature (\d+) <= (.+)\)", line)
     if not test:
-        return float(line.split()[-1])
-    low = _read_tree(lines, features)
-    next(lines)
-    return _Split(features[int(test[1])], float(test[2]), low, _read_tree(lines, features))
-
-
-def _vote(tree: _Split | float, features: Column) -> Column:
-    if not isinstance(tree, _Split):
-        return F.lit(tree)
-    is_low = features[tree.feature] <= tree.threshold
-    return F.when(is_low, _vote(tree.low, features)).otherwise(_vote(tree.high, features))
+        return f"{line.split()[-1]}D"
+    low, _, high = _tree_sql(lines, features), next(lines), _tree_sql(lines, features)
+    return f"if(f.{features[int(test[1])]} <= {test[2]}D, {low}, {high})"
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Decision trees that each vote on whether a candidate is a secret."""
+    """Decision trees, as SQL, that each vote on whether a candidate is a secret."""
 
-    trees: tuple[_Split | float, ...]
+    trees: tuple[str, ...]
 
     def score(self, path: Column, before: Column, candidate: Column, after: Column) -> Column:
         """The share of the trees that take a candidate in these surroundings for a secret."""
-
-        def share(features: Column) -> Column:
-            votes = F.array(*(_vote(tree, features) for tree in self.trees))
-            return F.aggregate(votes, F.lit(0.0), lambda seen, vote: seen + vote) / len(self.trees)
-
-        return bind(_features(path, before, candidate, after), share)
+        share = f"f -> size(array_remove(array({', '.join(self.trees)}), 0D)) / {len(self.trees)}"
+        features = F.array(_features(path, before, candidate, after))
+        return F.call_function("transform", features, F.expr(share))[0]
 
 
 def fit_forest(
@@ -123,7 +104,7 @@ def fit_forest(
     )
     model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
     printed = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
-    return SecretForest(tuple(_read_tree(lines, names) for lines in printed))
+    return SecretForest(tuple(_tree_sql(lines, names) for lines in printed))
 
 
 def _running_totals(lengths: Column) -> Column:
