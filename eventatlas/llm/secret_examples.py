@@ -55,6 +55,7 @@ _ASSIGNMENTS = [
     (": ", "\n"),
     ('": "', '",'),
 ]
+_SCHEMES = "amqp ftp https mongodb mysql postgres redis".split()
 _LIVE_PATHS = ["", "web", "news", "forum", "src/app.py", ".env", "config/settings.yml", "deploy.sh"]
 _SAMPLE_PATHS = ["tests/fixtures.py", "docs/setup.md", "examples/demo.js", "package-lock.json"]
 
@@ -136,6 +137,13 @@ class _Maker:
             "is_secret": is_secret,
         }
 
+    def login(self, value: Callable[[], str], paths: Sequence[str], is_secret: bool) -> dict:
+        """A value in the place of the password in a URL."""
+        found = self.finding(value, [], paths, is_secret)
+        found["before"] += f"{self.chance.choice(_SCHEMES)}://{self.word(4, 6, 9)}:"
+        found["after"] = f"@{self.word(5, 8).lower()}.example/{self.word(4, 7)}{found['after']}"
+        return found
+
 
 def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 0) -> DataFrame:
     """`per_kind` rows of `path`, `before`, `candidate`, `after` and `is_secret` for each kind."""
@@ -161,7 +169,13 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 0) ->
         (make.long_word, [], anywhere, False),
         (make.number, [], anywhere, False),
     ]
+    logins = [
+        (make.password, _LIVE_PATHS, True),
+        (make.hexadecimal, mostly_live, True),
+        (make.placeholder, anywhere, False),
+    ]
     findings = [make.finding(*kind) for kind in kinds for _ in range(per_kind)]
+    findings += [make.login(*kind) for kind in logins for _ in range(per_kind)]
     fields = "path string, before string, candidate string, after string, is_secret boolean"
     # As one JSON constant the rows reach the JVM without any Python on the executors.
     parsed = F.from_json(F.lit(json.dumps(findings)), f"array<struct<{fields}>>")

@@ -21,12 +21,18 @@ from eventatlas.llm.tables import bind, load, quoted, with_text
 REPLACEMENT = "[SECRET]"
 CONTEXT_CHARS = 48
 
-_KEY_HEADER = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-_KEY_BLOCK = _KEY_HEADER + r"[\s\S]{0,16384}?-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = f"-----BEGIN {_KEY_LABEL}"
+# The search for a key's end stops at the next five dashes, so a flood of headers costs linear time.
+_WHOLE_KEY = rf"[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+)++"
+_KEY_BLOCK = f"{_KEY_HEADER}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@\"',;]++(?=@)"
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]++\.[\w-]++"
 _ASSIGNED_VALUE = r"""(?<=[=:] {0,2}["']?)(?!//)[!#-%*+\--:<>-~]{8,}+={0,2}(?![\w=])"""
 _LONG_TOKEN = r"[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
-_CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_FORMS = (_KEY_BLOCK, _URL_PASSWORD, _WEB_TOKEN, _ASSIGNED_VALUE, _LONG_TOKEN)
+_CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_FORMS)})"
 
 _SECRET_WORD = "passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer"
 _DIGEST_WORD = r"commit|sha-?\d|md5|checksum|digest|etag|revision|uuid|_id\b"
@@ -54,6 +60,7 @@ def _features(path: Column, before: Column, candidate: Column, after: Column) ->
         "issuer_prefix": candidate.rlike(f"^(?:{'|'.join(ISSUERS)})"),
         "sample_path": F.lower(path).rlike(_SAMPLE_PATH),
         "named_secret": left.rlike(rf"(?:{_SECRET_WORD})\w*\W+$"),
+        "in_url_login": left.endswith(":") & after.startswith("@"),
         "secret_word_nearby": around.rlike(_SECRET_WORD),
         "digest_word_nearby": around.rlike(_DIGEST_WORD),
     }
@@ -166,7 +173,7 @@ def scan_secrets(
 
     `n_candidates` counts what the pattern proposed. `findings` has the `start` (in characters,
     from 0), `length` and `score` of those that at least `threshold` of the trees voted for; a
-    private key block needs no vote. `redacted` is the text with a marker in their place.
+    private key, whole or cut off, needs no vote. `redacted` has a marker in their place.
 
     Each row is scanned by itself, repeated ones too. A null or empty text has no findings and
     stays as it is, and a null path says nothing. A column named `scan` is replaced.
