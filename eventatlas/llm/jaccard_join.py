@@ -3,6 +3,8 @@
 Equal sets are handled once. PartEnum signatures name the sets that could link, and gather like
 ones in camps. A camp is cut into blocks of bounded size, and two blocks are compared, by a matrix
 product in one task, if their camps have a signature in common. Candidate pairs never become rows.
+Texts that fill in one template have many signatures in common without being similar; they are
+kept apart by counting the shingles that each alone has.
 
 Words are what ASCII white space separates, with A-Z lowered. A text with fewer words than a
 shingle is one shingle. A null or blank text has none and links with nothing. Each row is judged by
@@ -26,6 +28,7 @@ from eventatlas.operators.graphs import label_components
 from eventatlas.operators.lookup import Lookup
 from eventatlas.sources.workspace import store
 
+GRADES = 8
 SETS_PER_BLOCK = 400
 SHINGLES_PER_BLOCK = 200_000
 _SHINGLES_PER_PRODUCT = 8_192
@@ -71,36 +74,69 @@ def _spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ends[0]), np.concatenate(ends[1])
 
 
-def _tiles(camped: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs of blocks to compare, as `ours` and `theirs`.
+def _meetings(camped: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The camps, `one` and `other`, that have a signature in common.
 
-    A camp that is `settled` is known to be connected, and is not compared with itself.
+    A camp that is `settled` is known to be connected, and does not meet itself.
+
+    A common signature gathers few camps. No holder's home exceeds its pivot, and keys are hashes:
+    if one set in m has the signature, only about m keys are that small.
     """
-    needed = f"greatest(count(*) / {SETS_PER_BLOCK}, sum(size(shingles)) / {SHINGLES_PER_BLOCK})"
-    camps = Lookup(camped.groupBy("camp").agg(F.expr(f"ceil({needed}) AS blocks")), ["camp"])
-    sized = camps.join(camped)
-    blocks = sized.groupBy("camp", F.expr("pmod(xxhash64(digest), blocks) AS block")).agg(
-        F.expr("collect_list(struct(digest, shingles)) AS sets")
-    )
-    holders = signatures.join(sized.select("key", "camp", "blocks"), "key").groupBy("signature")
-    meetings = holders.agg(F.expr("sort_array(collect_set(struct(camp, blocks))) AS camps"))
-    pairs = (
-        meetings.where("size(camps) > 1 OR NOT camps[0].camp.settled")
+    holders = signatures.join(camped.select("key", "camp"), "key").groupBy("signature")
+    return (
+        holders.agg(F.expr("sort_array(collect_set(camp)) AS camps"))
+        .where("size(camps) > 1 OR NOT camps[0].settled")
         .selectExpr("camps", "posexplode(camps) AS (at, one)")
         .selectExpr("one", "explode(slice(camps, at + 1, size(camps))) AS other")
-        .where("one != other OR NOT one.camp.settled")
+        .where("one != other OR NOT one.settled")
         .distinct()
-        .selectExpr("*", "explode(sequence(0, one.blocks - 1)) AS block")
+    )
+
+
+def _graded(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that can link with another of them, each with its `grade`.
+
+    A shingle that only one set has is a difference from every partner, and a link permits only so
+    many for each shingle shared. A set's own shingles use up more than `grade` in `GRADES` parts
+    of the most that it could be permitted. So sets whose grades add up to `GRADES` cannot link.
+    """
+    uses = sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = uses.agg(F.min("key").alias("key"), F.count("*").alias("holders")).where("holders = 1")
+    counted = sets.join(single.groupBy("key").agg(F.count("*").alias("own")), "key", "left")
+    used = f"{GRADES * similarity.percent} * own"
+    permitted = f"greatest({100 - similarity.percent} * (size(shingles) - own), 1)"
+    graded = counted.selectExpr(*sets.columns, f"nvl(({used} - 1) DIV {permitted}, 0) AS grade")
+    return graded.where(F.col("grade") < GRADES)
+
+
+def _tiles(camped: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of blocks to compare, as `ours` and `theirs`. A block has one camp and grade."""
+    meetings, _ = store(_meetings(camped, signatures))
+    met = meetings.select(F.explode(F.array("one", "other")).alias("camp")).distinct()
+    contested = Lookup(met, ["camp"]).join(camped.select("camp", "key", "digest", "shingles"))
+    graded, _ = store(_graded(contested, similarity))
+
+    needed = f"greatest(count(*) / {SETS_PER_BLOCK}, sum(size(shingles)) / {SHINGLES_PER_BLOCK})"
+    counts = graded.groupBy("camp", "grade").agg(F.expr(f"ceil({needed}) AS blocks"))
+    sizes = Lookup(counts, ["camp", "grade"])
+    block = F.expr("struct(camp, grade, pmod(xxhash64(digest), blocks) AS number)")
+    blocks = sizes.join(graded).groupBy(block).agg(F.collect_list(F.struct("digest", "shingles")))
+
+    pairs = (
+        meetings.join(sizes.table.toDF("one", "grade", "blocks"), "one")
+        .join(sizes.table.toDF("other", "other_grade", "other_blocks"), "other")
+        .where(f"grade + other_grade < {GRADES}")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS number")
+        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_number")
         .selectExpr(
-            "one.camp",
-            "block",
-            "other.camp AS other_camp",
-            "explode(sequence(if(one = other, block, 0), other.blocks - 1)) AS other_block",
+            "struct(one AS camp, grade, number) AS block",
+            "struct(other AS camp, other_grade AS grade, other_number AS number) AS other_block",
         )
+        .where("block <= other_block")
     )
-    half_filled = pairs.join(blocks.toDF("camp", "block", "ours"), ["camp", "block"])
-    others = blocks.toDF("other_camp", "other_block", "theirs")
-    return half_filled.join(others, ["other_camp", "other_block"]).select("ours", "theirs")
+    half_filled = pairs.join(blocks.toDF("block", "ours"), "block")
+    filled = half_filled.join(blocks.toDF("other_block", "theirs"), "other_block")
+    return filled.select("ours", "theirs")
 
 
 def _compare(tiles: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
@@ -138,8 +174,8 @@ def _connecting_links(candidates: Candidates, similarity: Similarity) -> DataFra
         beside.select("digest", "key", "shingles", camp, F.col("centre.digest").alias("centre"))
     )
     spokes = camped.where("camp.settled").selectExpr("digest AS a", "centre AS b")
-    others = _compare(_tiles(camped, candidates.signatures), similarity, every_link=False)
-    return spokes.union(others.select("a", "b"))
+    tiles = _tiles(camped, candidates.signatures, similarity)
+    return spokes.union(_compare(tiles, similarity, every_link=False).select("a", "b"))
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,7 +224,7 @@ def join_similar(
     """
     candidates = find_candidates(documents, similarity)
     camped = candidates.sets.selectExpr("*", "struct(home, false AS settled) AS camp")
-    found = _compare(_tiles(camped, candidates.signatures), similarity, every_link=True)
+    found = _compare(_tiles(camped, candidates.signatures, similarity), similarity, every_link=True)
     ordered = found.selectExpr("least(a, b) AS digest", "greatest(a, b) AS other", "similarity")
     links, _ = store(ordered.distinct())
 

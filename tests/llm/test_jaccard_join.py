@@ -95,6 +95,32 @@ def test_a_passage_that_all_texts_quote_makes_few_of_them_candidates(spark):
     assert find_candidates(documents(spark, rows), Similarity()).sets.count() < 10
 
 
+def filled_in(own_words):
+    """One template with so many words of their own after it, which make as many shingles."""
+    endings = (" ".join(f"own{n}x{at}" for at in range(count)) for n, count in enumerate(own_words))
+    return list(enumerate(f"{prose('template', 104)} {ending}" for ending in endings))
+
+
+def test_a_crowd_just_short_of_the_threshold_is_never_compared(spark, monkeypatch):
+    compared, compare = [], jaccard_join._compare
+
+    def counting(tiles, *arguments, **options):
+        compared.append(tiles.count())
+        return compare(tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    groups = group_similar(documents(spark, filled_in([13, 14, 20, 30] * 500)))
+    assert groups.where("group_size = 1").count() == 2000
+    assert compared == [0]
+
+
+def test_texts_of_one_template_link_right_up_to_the_threshold(spark):
+    rows = filled_in([*range(30), 12, 13])
+    links = all_links(shingle_sets(rows, 5), 80)
+    assert {(0, 25, 0.8), (12, 13, 0.8)} <= set(links)
+    assert_same_rows(join_similar(documents(spark, rows))[0], links)
+
+
 def test_one_row_stays_of_each_group_of_odd_rows(spark):
     crowd = [(n, f"{prose('crowd', 100)} ending{n}") for n in range(600)]
     rows = [*crowd, *odd_documents(), (906, ""), (907, prose("long", 119_000))]
