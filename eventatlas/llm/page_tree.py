@@ -22,6 +22,7 @@ _PROSE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MUTE = set("audio button canvas iframe noscript object select svg template video".split())
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 
 # The open elements, besides a paragraph, that the start of another one ends.
@@ -29,9 +30,17 @@ _ENDS_OPEN = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="t
 
 # Words by which a class, id or role marks what is not the article.
 _FURNITURE_WORD = re.compile(
-    r"\b(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*"
-    r"|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)\b"
+    r"\b(?:ads?|advert\w*|alert|banner|bread ?crumbs?|comments?(?:box|list)?|complementary|consent"
+    r"|contentinfo|cookies?(?:bar)?|(?:main|site|sub|top)?(?:footer|menu|nav)|masthead|modal|navbar"
+    r"|navigation|news ?letter|notice|pagination|pop ?up|promo\w*|related|replies|share|sharing"
+    r"|side ?bar|site ?header|social|sponsor\w*|subscribe|top ?bar)\b"
+)
+# Subheadings by which a box announces the same, in English, German, French and Spanish.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*+(?:(?:readers?'? )?comments?|replies|leave a (?:comment|reply)|advertisement"
+    r"|related(?: articles| posts| stories)?|most (?:popular|read)"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*+",
+    re.IGNORECASE,
 )
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -41,6 +50,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(
     r"""(?:"[^"]*"|'[^']*'|[^"'])*?\s(?:hidden\b|style\s*=\s*["'][^"']*display:\s*none)""",
     re.IGNORECASE,
@@ -59,6 +69,7 @@ class Node:
     blocks: list[str] = field(default_factory=list)
     link_chars: int = 0
     has_headline: bool = False
+    opens_section: bool = False
 
     def add(self, tag: str, name: str = "") -> "Node":
         """Append a child and return it."""
@@ -72,6 +83,10 @@ class Node:
             yield (node := waiting.pop())
             waiting += reversed(node.children)
 
+    def runs(self) -> Iterator["Node"]:
+        """The runs of text in and below this node, in page order."""
+        return (node for node in self.walk() if node.blocks)
+
     def ancestors(self) -> Iterator["Node"]:
         """The boxes around this node, innermost first."""
         node = self
@@ -88,12 +103,27 @@ class Node:
         """Whether the page itself marks this box as holding its content."""
         return self.tag in ("article", "main")
 
+    @property
+    def caption(self) -> str:
+        """The subheading that this box begins with, or nothing."""
+        first = self.children[:1]
+        if first and first[0].tag in _SUBHEADINGS:
+            first = first[0].children[:1]
+        return first[0].blocks[0] if first and first[0].opens_section else ""
+
     @property
     def is_furniture(self) -> bool:
         """Whether the page itself marks this box as a menu, advert, footer or the like."""
         if self.tag == "header" and any(box.is_landmark for box in self.ancestors()):
             return False
-        return self.tag in _FURNITURE or bool(_FURNITURE_WORD.search(self.name))
+        if self.tag in _FURNITURE:
+            return True
+        is_reply = self.tag == "article" and any(box.tag == "article" for box in self.ancestors())
+        is_named = _FURNITURE_WORD.search(self.name) or _FURNITURE_CAPTION.fullmatch(self.caption)
+        # A name such as "with-sidebar" or "tag-social" also occurs around the article itself.
+        return bool(is_reply or is_named) and not any(
+            run.has_headline for box in self.walk() if box.is_landmark for run in box.runs()
+        )
 
 
 class _Open(NamedTuple):
@@ -122,6 +152,8 @@ class _Builder:
         if block := " ".join("".join(self.pieces).split()):
             box = self.stack[-1].box
             run = box.children[-1] if box.children and box.children[-1].blocks else box.add(TEXT)
+            if not run.blocks:
+                run.opens_section = self.stack[self.stack[-1].block].tag in _SUBHEADINGS
             run.blocks.append(block)
             run.link_chars += min(self.link_chars, len(block))
             run.has_headline |= self.open_tags["h1"] > 0
@@ -141,7 +173,7 @@ class _Builder:
         _, box, block, in_link, is_mute = self.stack[-1]
         name = ""
         if attributes and tag not in ("html", "body"):
-            name = " ".join(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes)).lower()))
+            name = " ".join(_NAME_PART.findall(" ".join(_NAMING.findall(attributes)))).lower()
             is_mute |= bool(_HIDING.match(attributes))
         if is_block:
             block = len(self.stack)

@@ -3,17 +3,18 @@
 The trees of a host's pages are aligned one after the other with a growing wrapper, by simple tree
 matching (Yang, 1991; Zhai and Liu, 2005). A slot of the wrapper whose text keeps coming back is
 template; one whose text varies is content. Comments and adverts vary too, so they are told from
-the article by their markup, their links and their distance from the weightiest slot.
+the article by their markup, their links, their form and their distance from the weightiest slot.
 
 A large host is dealt by hash into cohorts, each of which induces a wrapper from all its pages. No
 task holds more than one cohort.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from operator import itemgetter
+from itertools import groupby, islice, takewhile
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,24 +37,40 @@ _BAND = 12
 # A block within varying text is template if it is on this share of the pages, and on this many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.9, 4
 
+# A comment or teaser opens with a line, such as a name and a date, of at most this length.
+_BYLINE_CHARS = 60
+
 # Matched children, last first: their places, the matches below them, and the earlier ones.
 type _Matches = tuple[int, int, _Matches, _Matches] | None
 
 
 @dataclass(eq=False)
 class _Slot:
-    """A node of the wrapper, with the text that the aligned pages have there."""
+    """A node of the wrapper, with the blocks of text that have been `seen` there."""
 
     tag: str
     name: str
     children: list["_Slot"] = field(default_factory=list)
+    seen: set[str] = field(default_factory=set)
+
+
+@dataclass
+class _Filling:
+    """The text that the aligned pages have in one slot."""
+
     pages: int = 0
     blocks: Counter = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
 
+    def add(self, run: Node) -> None:
+        self.pages += 1
+        self.blocks.update(set(run.blocks))
+        self.chars += run.chars
+        self.link_chars += run.link_chars
+
     @cached_property
-    def is_template(self) -> bool:
+    def is_repetitive(self) -> bool:
         """Whether at least half of its text is a repeat of what another page has here."""
         distinct = sum(map(len, self.blocks))
         return 2 * distinct <= sum(len(block) * pages for block, pages in self.blocks.items())
@@ -65,12 +82,12 @@ class _Slot:
     @cached_property
     def weight(self) -> float:
         """How much text of its own, outside links, a page has here."""
-        own = sum(len(block) * (1 if pages == 1 else 0.1) for block, pages in self.blocks.items())
+        own = sum(len(block) * (10 if pages == 1 else 1) for block, pages in self.blocks.items())
         return own / self.pages * (1 - self.link_chars / self.chars)
 
     def is_constant(self, block: str) -> bool:
         needed = max(_CONSTANT_PAGES, _CONSTANT_SHARE * self.pages)
-        return self.blocks[block] >= needed and not self.is_template
+        return self.blocks[block] >= needed and not self.is_repetitive
 
 
 def _match(slot: _Slot, node: Node) -> tuple[int, _Matches]:
@@ -87,7 +104,7 @@ def _match(slot: _Slot, node: Node) -> tuple[int, _Matches]:
                 options.append((before[0] + score, (place, other, below, before[1])))
             before, best[other + 1] = options[0], max(options, key=itemgetter(0))
     score, matches = max(best, key=itemgetter(0))
-    is_familiar = bool(node.blocks) and node.blocks[0] in slot.blocks
+    is_familiar = bool(node.blocks) and node.blocks[0] in slot.seen
     return score + 1 + 2 * (slot.name == node.name) + 2 * is_familiar, matches
 
 
@@ -95,10 +112,7 @@ def _merge(slot: _Slot, node: Node, matches: _Matches, slots: dict[Node, _Slot])
     """Add a page's node to its slot. Children without a match become new slots in their place."""
     if node.blocks:
         slots[node] = slot
-        slot.pages += 1
-        slot.blocks.update(set(node.blocks))
-        slot.chars += sum(map(len, node.blocks))
-        slot.link_chars += node.link_chars
+        slot.seen.update(node.blocks)
     partners = {}
     while matches:
         place, other, below, matches = matches
@@ -127,6 +141,32 @@ def _unmarked_runs(node: Node, page_chars: int) -> Iterator[Node]:
             yield from _unmarked_runs(child, page_chars)
 
 
+def _has_byline(box: Node) -> bool:
+    """Whether a box has several blocks, the first a short one that is no heading or sentence."""
+    opening = list(islice(((run, block) for run in box.runs() for block in run.blocks), 2))
+    if len(opening) < 2:
+        return False
+    run, block = opening[0]
+    is_prose = run.opens_section or run.has_headline or block.endswith((".", "!", "?"))
+    return len(block) <= _BYLINE_CHARS and not is_prose
+
+
+def _record_runs(anchor: Node) -> set[Node]:
+    """The runs in records after the article: like boxes in a row, each of them with a byline."""
+    box = next((box for box in anchor.ancestors() if box.tag == "article"), anchor.parent)
+    found = set()
+    while box.parent:
+        later = box.parent.children[box.parent.children.index(box) :]
+        for siblings in [later, *(node.children for top in later[1:] for node in top.walk())]:
+            for (tag, _), group in groupby(siblings, attrgetter("tag", "name")):
+                alike = list(group)
+                is_list = tag in ("article", "div", "li") and len(alike) > 1 and box not in alike
+                if is_list and all(map(_has_byline, alike)):
+                    found.update(run for record in alike for run in record.runs())
+        box = box.parent
+    return found
+
+
 def _article_box(anchor: Node, content: Sequence[Node]) -> Node:
     """The landmark around the weightiest run, or else the smallest box with most of the content."""
     boxes = list(anchor.ancestors())
@@ -147,35 +187,78 @@ def _article_box(anchor: Node, content: Sequence[Node]) -> Node:
     return boxes[-1]
 
 
+class _Wrapper:
+    """The aligned pages of one site, and the part that each run of their text plays."""
+
+    def __init__(self, trees: Sequence[Node]) -> None:
+        root, self._slots = _Slot("#page", ""), {}
+        for tree in trees:
+            _merge(root, tree, _match(root, tree)[1], self._slots)
+        self._unmarked = {tree: list(_unmarked_runs(tree, tree.chars)) for tree in trees}
+        self._fillings = self._fill(self._slots)
+
+        # Pages that carry the same article count once, or all its parts would look constant.
+        articles, distinct, in_records = {}, {}, set()
+        for tree in trees:
+            anchor = max(self._unmarked[tree], key=self._standing, default=tree)
+            article = articles.setdefault(tuple(anchor.blocks), len(articles))
+            distinct.update({(article, self._slots[run], *run.blocks): run for run in tree.runs()})
+            if anchor.blocks:
+                in_records |= _record_runs(anchor)
+        self._fillings = self._fill(distinct.values())
+        self._records = Counter(self._slots[run] for run in in_records & set(distinct.values()))
+        self._quorum = min(_CONSTANT_PAGES, len(articles) / 2)
+
+    def _fill(self, counted: Iterable[Node]) -> dict[_Slot, _Filling]:
+        fillings = defaultdict(_Filling)
+        for run in counted:
+            fillings[self._slots[run]].add(run)
+        return fillings
+
+    def _filling(self, run: Node) -> _Filling:
+        return self._fillings[self._slots[run]]
+
+    def _standing(self, run: Node) -> tuple[bool, float]:
+        return any(box.is_landmark for box in run.ancestors()), self._filling(run).weight
+
+    def _is_template(self, run: Node) -> bool:
+        return self._filling(run).is_repetitive and self._filling(run).pages >= self._quorum
+
+    def _is_record(self, run: Node) -> bool:
+        """Judged by the slot, so that a lone comment is known from the pages that have several."""
+        return 2 * self._records[self._slots[run]] >= self._filling(run).pages
+
+    def _article(self, tree: Node) -> list[Node]:
+        """The varying runs in the article's box; without a headline, also the last one before."""
+        varying = [run for run in self._unmarked[tree] if not self._is_template(run)]
+        body = [run for run in varying if not (self._filling(run).is_menu or self._is_record(run))]
+        if not body:
+            return []
+        inside = set(_article_box(max(body, key=self._standing), body).runs())
+        kept = inside & {*body, *(run for run in varying if run.has_headline)}
+        if not any(run.has_headline for run in kept):
+            before = takewhile(lambda run: run not in inside, body)
+            kept.update([run for run in before if run.has_headline][-1:])
+        return [run for run in varying if run in kept]
+
+    def extract(self, tree: Node) -> tuple[str, int]:
+        """The main text of one of the pages, and how many of its characters are template."""
+        template = sum(run.chars for run in tree.runs() if self._is_template(run))
+        lines = []
+        for run in self._article(tree):
+            for block in run.blocks:
+                if self._filling(run).is_constant(block):
+                    template += len(block)
+                else:
+                    lines.append(block)
+        return "\n".join(lines), template
+
+
 def extract_cohort(pages: Sequence[str]) -> list[tuple[str, int]]:
     """The main text of each of some pages of one site, and how many characters were template."""
-    wrapper, slots, trees = _Slot("#page", ""), {}, {}
-    for html in dict.fromkeys(pages):
-        trees[html] = tree = parse_page(html)
-        _merge(wrapper, tree, _match(wrapper, tree)[1], slots)
-    unmarked = {html: list(_unmarked_runs(tree, tree.chars)) for html, tree in trees.items()}
-
-    def standing(run: Node) -> tuple[bool, float]:
-        return any(box.is_landmark for box in run.ancestors()), slots[run].weight
-
-    # If most pages carry one article, its slot looks constant; it is still the weightiest.
-    heaviest = max((run for some in unmarked.values() for run in some), key=standing, default=None)
-
-    def is_template(run: Node) -> bool:
-        return slots[run].is_template and slots[run] is not slots.get(heaviest)
-
-    def extract(html: str) -> tuple[str, int]:
-        template = sum(run.chars for run in trees[html].walk() if run.blocks and is_template(run))
-        content = [run for run in unmarked[html] if not (is_template(run) or slots[run].is_menu)]
-        if not content:
-            return "", template
-        inside = set(_article_box(max(content, key=standing), content).walk())
-        article = [run for run in content if run in inside or run.has_headline]
-        blocks = [(block, slots[run].is_constant(block)) for run in article for block in run.blocks]
-        template += sum(len(block) for block, is_constant in blocks if is_constant)
-        return "\n".join(block for block, is_constant in blocks if not is_constant), template
-
-    results = {html: extract(html) for html in trees}
+    trees = {html: parse_page(html) for html in dict.fromkeys(pages)}
+    wrapper = _Wrapper(list(trees.values()))
+    results = {html: wrapper.extract(tree) for html, tree in trees.items()}
     return [results[html] for html in pages]
 
 
@@ -199,7 +282,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     or has no article. `template_chars` counts the text that the wrapper found to be constant.
 
     A page that is alone on its host, or whose URL names none, has no template and is judged by
-    its own markup. Copies of a page count once in the wrapper, and each gets its row. Other
+    its own markup. Pages with one article count once in the wrapper, and each gets its row. Other
     columns are ignored, and the result does not depend on the order or partitions of the input.
     """
     host = F.regexp_extract(F.lower("url"), _HOST, 1)

@@ -47,6 +47,66 @@ def test_an_article_that_most_pages_repeat_is_not_taken_for_template():
     assert [text for text, _ in extract_cohort(pages[:2])] == texts[:2]
 
 
+def boxed_page(n, advert, items=(), edit=""):
+    """A page whose article is spread over several boxes, and that article's text."""
+    title, *paragraphs = article(n)
+    listed = "".join(f"<li>{item}" for item in items)
+    page = f"""<div>{prose(advert, 5)}</div><article><h1 class=title>{title}</h1>
+        <div><p>{"<p>".join(paragraphs)}{edit}</div><ul>{listed}</ul></article>"""
+    return page, "\n".join([title, *paragraphs[:-1], paragraphs[-1] + edit, *items])
+
+
+@pytest.mark.parametrize("others", [0, 1, 10])
+@pytest.mark.parametrize("copies", [2, 6])
+def test_an_article_under_several_addresses_keeps_its_title_and_lists(copies, others):
+    site = [boxed_page(0, advert, ["salt", "pepper"]) for advert in range(copies)]
+    pages, texts = zip(*site, *(boxed_page(n + 1, n) for n in range(others)), strict=True)
+    assert tuple(text for text, _ in extract_cohort(pages)) == texts
+
+
+def test_a_list_that_two_versions_of_an_article_share_is_not_template():
+    site = [boxed_page(0, 0, ["salt", "pepper"], edit) for edit in ("", " Updated.")]
+    pages, texts = zip(*site, *(boxed_page(n + 1, n) for n in range(10)), strict=True)
+    assert tuple(text for text, _ in extract_cohort(pages)) == texts
+
+
+def test_unmarked_comments_go_even_if_they_outweigh_the_article():
+    def page(n):
+        title, *paragraphs = article(n)
+        comments = "".join(
+            f"<div><div>reader{n}{at}</div><p>{prose(f'comment {n} {at}', 40)}</div>"
+            for at in range(n)
+        )
+        return f"<main><div><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</div><div>{comments}</div>"
+
+    results = extract_cohort([page(n) for n in range(8)])
+    assert [text for text, _ in results] == ["\n".join(article(n)) for n in range(8)]
+    assert alone(page(7)) == "\n".join(article(7))
+
+
+STEPS = "<div><div><p>Step 1<p>Mix</div><div><p>Step 2<p>Bake</div></div>"
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<main>body<div class=commentList>no</div><div id=topnav>no</div>", "body"),
+        ("<article><header><h1><a href=/t>T</a></h1></header>body</article>", "T\nbody"),
+        ("<div><h1>Site</h1></div><article><h1>T</h1>body</article>", "T\nbody"),
+        ("<div><h1>Site</h1></div><div><h1>T</h1></div><article>body</article>", "T\nbody"),
+        ("<article class=tag-social><h1>T</h1>body</article><footer>a longer footer", "T\nbody"),
+        ("<main><p>body<section><h2>2 Comments</h2><p>a much longer reply", "body"),
+        ("<main><p>body<div><h3 class=x>Related articles</h3><p>a teaser</div>end", "body\nend"),
+        ("<main><p>body<h2>Comments</h2><p>begin with #", "body\nComments\nbegin with #"),
+        ("<article><h1>T</h1>body<article>a much longer reply</article></article>", "T\nbody"),
+        (f"<article><div>A short recipe</div>{STEPS}", "A short recipe\nStep 1\nMix\nStep 2\nBake"),
+    ],
+    ids=range(10),
+)
+def test_headlines_stay_and_what_follows_the_article_goes(page, expected):
+    assert alone(page) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
