@@ -1,10 +1,12 @@
 """The rewriting rules of a SentencePiece normaliser, such as NFKC, as a transducer over bytes.
 
 A model file holds them as a double-array trie whose leaves point to the replacements. The longest
-rule at each position applies, from left to right.
+rule at each position applies, from left to right. User-defined symbols pass through unchanged.
 """
 
+import re
 import struct
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,10 +18,26 @@ from eventatlas.llm.batches import string_bytes
 _IS_LEAF, _HAS_LEAF, _IS_FAR, _LABEL = 1 << 31, 1 << 8, 1 << 9, 0xFF
 
 
+class Symbols:
+    """Strings, such as `<sep>`, that are never rewritten, cut or merged with their neighbours."""
+
+    def __init__(self, symbols: Iterable[str]) -> None:
+        longest_first = sorted((symbol.encode() for symbol in symbols), key=len, reverse=True)
+        self._pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+
+    def spans(self, data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The start and end of each leftmost, longest one in the texts between `edges`."""
+        if self._pattern.pattern:
+            source = data.tobytes()
+            for start, end in pairwise(edges.tolist()):
+                yield from (found.span() for found in self._pattern.finditer(source, start, end))
+
+
 class CharacterMap:
     """Rewrites arrays of texts."""
 
-    def __init__(self, compiled: bytes) -> None:
+    def __init__(self, compiled: bytes, protected: Symbols) -> None:
+        self._protected = protected
         (size,) = struct.unpack_from("<I", compiled)
         self._units = units = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64)
         self._offsets = units >> 10 << np.where(units & _IS_FAR, 8, 0)
@@ -44,10 +62,14 @@ class CharacterMap:
             starts, ends, states = starts[going], ends[going], states[going]
         return rules
 
+    def _replacement(self, place: int) -> bytes:
+        return self._replacements[place : self._replacements.index(0, place)]
+
     def rewrite(self, texts: pa.StringArray) -> pa.StringArray:
         """The texts, none of them null, with the rules applied."""
         data, edges = string_bytes(texts)
         rules, source = self._longest_rules(data, edges), data.tobytes()
+        rules.update({start: (end, None) for start, end in self._protected.spans(data, edges)})
         starts, rewritten = sorted(rules), []
         bounds = np.searchsorted(starts, edges)
         for (done, end), (first, last) in zip(pairwise(edges), pairwise(bounds), strict=True):
@@ -56,6 +78,6 @@ class CharacterMap:
                 if start >= done:
                     parts.append(source[done:start])
                     done, place = rules[start]
-                    parts.append(self._replacements[place : self._replacements.index(0, place)])
+                    parts.append(source[start:done] if place is None else self._replacement(place))
             rewritten.append(b"".join([*parts, source[done:end]]))
         return pa.array(rewritten, pa.string())

@@ -86,8 +86,10 @@ def parse_model(data: bytes) -> PieceModel:
         raise ValueError("only unigram and BPE models are supported")
     if trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARK_SPACES, True):
         raise ValueError("only models that mark a space at the start of a piece are supported")
-    if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
-        raise ValueError("user-defined and unused pieces are not supported")
+    if any(piece.kind == Kind.UNUSED for piece in pieces):
+        raise ValueError("unused pieces are not supported")
+    if any(piece.kind == Kind.USER_DEFINED and " " in piece.text for piece in pieces):
+        raise ValueError("user-defined pieces with an unmarked space are not supported")
     return PieceModel(
         pieces,
         is_bpe=model_type == _BPE,

@@ -27,7 +27,7 @@ from eventatlas.llm.batches import (
     stretches,
     string_bytes,
 )
-from eventatlas.llm.character_map import CharacterMap
+from eventatlas.llm.character_map import CharacterMap, Symbols
 from eventatlas.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 _LABEL_BITS = 21
@@ -105,7 +105,9 @@ class Transducer:
     """Encodes and decodes arrays of texts. Its size depends on the vocabulary alone."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        protected = Symbols(piece.text for piece in model.pieces if piece.kind == Kind.USER_DEFINED)
+        rules = model.character_map
+        self._character_map = CharacterMap(rules, protected) if rules else None
         self._add_prefix, self._squeeze_spaces = model.add_prefix, model.squeeze_spaces
         kinds = np.array([piece.kind for piece in model.pieces])
         texts = [piece.text.replace(SPACE_MARK, " ") for piece in model.pieces]
@@ -116,7 +118,12 @@ class Transducer:
         self._order = _MergeOrder(ids, self._weights) if model.is_bpe else None
         if self._order:
             ids = {text: piece for text, piece in ids.items() if self._order.reachable[piece]}
-        self._compile_trie(ids)
+        # A user-defined piece is cut out as a word, and is lighter than any other path through it.
+        symbols = {texts[piece]: int(piece) for piece in np.flatnonzero(kinds == Kind.USER_DEFINED)}
+        self._weights[list(symbols.values())] = [-(len(text) ** 2) for text in symbols]
+        self._symbols = Symbols(symbols)
+        self._spans_words = any(" " in text.lstrip(" ") for text in ids)
+        self._compile_trie(ids | symbols)
 
         byte_pieces = {int(texts[n][1:-1], 16): n for n in np.flatnonzero(kinds == Kind.BYTE)}
         self._byte_ids = np.array([byte_pieces[byte] for byte in sorted(byte_pieces)], np.int32)
@@ -126,7 +133,7 @@ class Transducer:
             surfaces[piece] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.binary())
         self._is_control = kinds == Kind.CONTROL
-        self._starts_word = (kinds == Kind.NORMAL) & np.strings.startswith(texts, " ")
+        self._starts_word = (kinds != Kind.UNKNOWN) & np.strings.startswith(texts, " ")
 
     def _compile_trie(self, ids: dict[str, int]) -> None:
         """State 0 is the root, and arc n, keyed by its source and label, leads to state n + 1."""
@@ -138,10 +145,9 @@ class Transducer:
             outputs[state] = piece
         self._arcs = pd.Index(list(arcs), np.int64)
         self._outputs = np.array([outputs.get(state, -1) for state in range(len(arcs) + 1)])
-        self._spans_words = any(" " in text.lstrip(" ") for text in ids)
 
     def _normalise(self, texts: pa.StringArray) -> Words:
-        """Apply the normaliser, and cut the texts before the spaces that no piece spans."""
+        """Apply the normaliser, and cut around symbols and before spaces that no piece spans."""
         texts = texts.fill_null("")
         is_empty = pc.equal(texts, "")
         if self._character_map:
@@ -157,6 +163,9 @@ class Transducer:
         if not self._spans_words:
             is_space = data == ord(" ")
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        for start, end in self._symbols.spans(data, offsets):
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -88,9 +88,27 @@ def test_a_normaliser_with_a_character_map_is_followed(squeeze):
     assert_agrees(Transducer(parse_model(model)), SentencePieceProcessor(model_proto=model), texts)
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+def test_user_defined_pieces_are_neither_normalised_nor_cut(model_type, squeeze):
+    published = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    rules = field(2, parse_model(published).character_map)
+    symbols = ["<AB>", "<AB>!", "\n", "[a▁b]", "▁#"]
+    extra = [(symbol, 0.0, Kind.USER_DEFINED) for symbol in symbols]
+    chance = random.Random(4)
+    alphabet = [*"aAbc  <>!#\n", "<AB>", "<ab>", "[a b]"]
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(15))) for _ in range(2000)]
+    for normaliser in (b"", rules):
+        model = made_up_model(0, model_type, squeeze, extra, normaliser)
+        library = SentencePieceProcessor(model_proto=model)
+        assert_agrees(Transducer(parse_model(model)), library, texts)
+
+
 def test_a_model_that_cannot_be_followed_exactly_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
-        parse_model(made_up_model(0, 1, True, extra=[("<sep>", 0.0, Kind.USER_DEFINED)]))
+        parse_model(made_up_model(0, 1, True, extra=[("<a b>", 0.0, Kind.USER_DEFINED)]))
+    with pytest.raises(ValueError, match="unused"):
+        parse_model(made_up_model(0, 1, True, extra=[("<old>", 0.0, Kind.UNUSED)]))
     with pytest.raises(ValueError, match="unigram and BPE"):
         parse_model(made_up_model(0, 3, True))
 
