@@ -8,10 +8,12 @@ anchors, and texts that share 2k - s - 1 consecutive words always share one.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventatlas.llm.tables import bind
+from eventatlas.llm.repeats import with_repeats
+from eventatlas.llm.tables import bind, document_key
+from eventatlas.sources.workspace import store
 
 # Thai and Lao, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -148,3 +150,44 @@ def fingerprint_documents(
     """
     anchored = documents.withColumn(f"{prefix}anchors", scheme.anchors(F.col(text)))
     return anchored.withColumn(f"{prefix}fingerprint", fingerprint(F.col(f"{prefix}anchors")))
+
+
+def trace_passages(
+    documents: DataFrame, scheme: Syncmers = Syncmers(), min_words: int = 40, max_gap: int = 20
+) -> DataFrame:
+    """Where each document runs in step with an earlier one, over the whole corpus.
+
+    A row says that `length` words of `doc_id`, from word `start` on, stand at `source_start` in
+    `source_id`, as `n_anchors` show. The passage may begin up to k - s words earlier and end as
+    many later, and substituted words do not end it while its anchors lie within `max_gap` words.
+    Each anchor is held against its first occurrence only, so a passage that n documents share
+    gives n - 1 rows.
+
+    Earlier means a smaller id, with null first and texts of one id in the order of their hashes.
+    Repeated rows count once, null and blank texts match nothing, and other columns are ignored.
+    """
+    anchored = documents.select(
+        document_key().alias("document"), scheme.anchors(F.col("text")).alias("anchors")
+    )
+    places, _ = store(anchored.dropDuplicates(["document"]).select("document", F.inline("anchors")))
+    matched = with_repeats(places, ["hash"], origin=F.min(F.struct("document", "position")))
+    echoes = matched.where("document != origin.document").selectExpr(
+        "document", "origin.document AS source", "origin.position - position AS shift", "position"
+    )
+    diagonal = ["document", "source", "shift"]
+    along = Window.partitionBy(*diagonal).orderBy("position")
+    is_new = F.col("position") - F.lag("position").over(along) > max_gap
+    passages = echoes.withColumn("passage", F.count_if(is_new).over(along))
+    spans = passages.groupBy(*diagonal, "passage").agg(
+        F.min("position").alias("start"),
+        (F.max("position") - F.min("position") + scheme.k).alias("length"),
+        F.count("*").alias("n_anchors"),
+    )
+    return spans.where(F.col("length") >= min_words).selectExpr(
+        "document.doc_id",
+        "start",
+        "length",
+        "source.doc_id AS source_id",
+        "start + shift AS source_start",
+        "n_anchors",
+    )

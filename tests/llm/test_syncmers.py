@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventatlas.llm.syncmers import Syncmers, align, fingerprint_documents, likeness
+from eventatlas.llm.syncmers import Syncmers, align, fingerprint_documents, likeness, trace_passages
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 
 
@@ -76,3 +76,32 @@ def test_odd_rows_each_get_a_fingerprint(spark):
     ]
     assert len({row["fingerprint"] for row in rows if row["doc_id"] == 904}) == 2
     assert fingerprint_documents(table.limit(0)).collect() == []
+
+
+def test_a_passage_is_traced_from_every_text_that_quotes_it_to_the_first(spark):
+    passage, brief = prose("passage", 50), prose("brief", 20)
+    texts = {n: f"{prose(n, 3 + n % 17)} {passage} {prose(n + 0.5)} {brief}" for n in range(300)}
+    texts |= {n: prose(n, 200) for n in range(300, 400)}
+    found = trace_passages(documents(spark, texts.items())).collect()
+    assert sorted(row["doc_id"] for row in found) == list(range(1, 300))
+    for doc_id, start, length, source_id, source_start, _ in found:
+        assert source_id == 0 and 42 <= length <= 50
+        assert texts[doc_id].split()[start:][:length] == texts[0].split()[source_start:][:length]
+
+
+def test_a_changed_word_does_not_end_a_passage_but_a_changed_paragraph_does(spark):
+    words = prose("original", 300).split()
+    edited = [*words[:50], "changed", *words[51:120], *prose("new", 60).split(), *words[180:]]
+    table = documents(spark, [(1, " ".join(words)), (2, "lead " + " ".join(edited))])
+    first, second = sorted(trace_passages(table).collect())
+    for row, start in ((first, 0), (second, 180)):
+        assert row["source_start"] == row["start"] - 1 and start <= row["source_start"] <= start + 4
+        assert 112 <= row["length"] <= 120
+
+
+def test_odd_rows_are_traced_to_other_documents_only(spark):
+    rows = [*odd_documents(), (906, prose("no id")), *[(907, prose("repeated"))] * 2]
+    table = with_clashing_columns(documents(spark, rows), "document", "anchors", "hash", "source")
+    found = trace_passages(table).select("doc_id", "source_id").collect()
+    assert sorted(map(tuple, found)) == [(906, None), (907, 904)]
+    assert trace_passages(table.limit(0)).collect() == []
