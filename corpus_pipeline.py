@@ -4,19 +4,28 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns of the documents.
 """
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventatlas.llm.jaccard_join import keep_one_per_group
 from eventatlas.llm.language import fit_languages, keep_identified
 from eventatlas.llm.line_dedup import keep_new_lines
-from eventatlas.llm.packing import pack_documents
+from eventatlas.llm.packing import fill_sequences, pack_documents
 from eventatlas.llm.part_enum import Similarity
-from eventatlas.llm.pieces import load_transducer
+from eventatlas.llm.pieces import encode, load_transducer
 from eventatlas.llm.secret_examples import starter_findings
 from eventatlas.llm.secret_scan import fit_forest, redact_secrets
 from eventatlas.llm.tables import load
+from eventatlas.session import build_session
+from eventatlas.sources.files import Folder, join
+from eventatlas.sources.tables import write_table
 from eventatlas.sources.workspace import store
 
+SEQUENCES = "sequences"
+
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop those it rejects."""
@@ -58,3 +67,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Write a table for each stage to `output`, and the tokens as `sequences`. Returns their sizes.
+
+    A table appears only when it is complete. A run that was stopped therefore goes on from the
+    first one that is missing; other documents need another folder.
+    """
+    folder, sizes, is_resuming = Folder(spark, output), {}, True
+    docs = cleaned = load(spark, sf_dir, "documents")
+
+    def fill(spark: SparkSession, plan: DataFrame, sf_dir: str) -> DataFrame:
+        return fill_sequences(plan, encode(cleaned.select("doc_id", "text"), load_transducer()))
+
+    for name, stage in [*STAGES, (SEQUENCES, fill)]:
+        is_resuming = is_resuming and folder.exists(name)
+        if not is_resuming:
+            write_table(stage(spark, docs, sf_dir), join(output, name))
+        cleaned, docs = docs, spark.read.parquet(join(output, name))
+        sizes[name] = docs.count()
+    return sizes
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `write_corpus` on the session that spark-submit describes, or on a local one."""
+    parser = ArgumentParser(description="Clean documents and pack them into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    print(json.dumps(write_corpus(build_session(), args.data, args.output)))
+
+
+if __name__ == "__main__":
+    main()
