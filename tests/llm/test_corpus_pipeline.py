@@ -1,4 +1,10 @@
+from itertools import accumulate, pairwise
+
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from eventatlas.llm.pieces import load_transducer
 from eventatlas.llm.secret_scan import REPLACEMENT
 from eventatlas.llm.tables import load
 from eventatlas.sources.workspace import store
@@ -35,3 +41,33 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     load(spark, sample_dir, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_and_its_sequences_spell_the_cleaned_texts(
+    spark, tmp_path, monkeypatch
+):
+    texts = {n: speak("aa" if n % 2 else "bb", n, 60) for n in range(40)}
+    # The credential is made up for the test.
+    collected = texts | {0: f"{texts[0]} password=4be81f0c9a7d35e26b", 41: texts[1]}
+    rows = [(n, text, "aa" if n % 2 else "bb", "web", len(text)) for n, text in collected.items()]
+    table = spark.createDataFrame(rows, "doc_id text lang source n_chars".split())
+    table.coalesce(2).write.parquet(str(tmp_path / "documents.parquet"))
+    stages, folders = corpus_pipeline.STAGES, (str(tmp_path), str(tmp_path / "corpus"))
+
+    def fail(*_):
+        raise InterruptedError
+
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_corpus(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    sizes = corpus_pipeline.write_corpus(spark, *folders)
+    assert list(sizes.values())[:5] == [41, 40, 40, 40, 40]
+
+    spelled = {}
+    for row in spark.read.parquet(f"{folders[1]}/sequences").collect():
+        bounds = pairwise(accumulate(row["lengths"], initial=0))
+        chunks = pa.array([row["ids"][start:end] for start, end in bounds])
+        spelled.update(zip(row["doc_ids"], load_transducer().decode(chunks).tolist(), strict=True))
+    assert spelled == texts | {0: f"{texts[0]} password={REPLACEMENT}"}
