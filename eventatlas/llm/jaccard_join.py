@@ -29,6 +29,7 @@ from eventatlas.operators.lookup import Lookup
 from eventatlas.sources.workspace import store
 
 GRADES = 8
+CAMPS_PER_LOT = 256
 SETS_PER_BLOCK = 400
 SHINGLES_PER_BLOCK = 200_000
 _SHINGLES_PER_PRODUCT = 8_192
@@ -75,22 +76,32 @@ def _spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _meetings(camped: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The camps, `one` and `other`, that have a signature in common.
+    """The camps that have a signature in common: `one` and, not before it in order, `other`.
 
     A camp that is `settled` is known to be connected, and does not meet itself.
 
     A common signature gathers few camps. No holder's home exceeds its pivot, and keys are hashes:
-    if one set in m has the signature, only about m keys are that small.
+    if one set in m has the signature, only about m keys are that small. Should there be many all
+    the same, they are dealt into lots, and no group holds more than two of those.
     """
-    holders = signatures.join(camped.select("key", "camp"), "key").groupBy("signature")
-    return (
-        holders.agg(F.expr("sort_array(collect_set(camp)) AS camps"))
-        .where("size(camps) > 1 OR NOT camps[0].settled")
-        .selectExpr("camps", "posexplode(camps) AS (at, one)")
-        .selectExpr("one", "explode(slice(camps, at + 1, size(camps))) AS other")
-        .where("one != other OR NOT one.settled")
-        .distinct()
+    held = signatures.join(camped.select("key", "camp"), "key")
+    holders, _ = store(held.select("signature", "camp").distinct())
+    counted = with_repeats(holders, ["signature"])
+    lots = (
+        counted.withColumn("lots", F.ceil(F.col("count") / CAMPS_PER_LOT))
+        .groupBy("signature", "lots", F.expr("pmod(xxhash64(camp), lots) AS lot"))
+        .agg(F.collect_list("camp").alias("camps"))
     )
+    between = (
+        lots.selectExpr("*", "explode(sequence(0, lots - 1)) AS partner")
+        .groupBy("signature", F.least("lot", "partner"), F.greatest("lot", "partner"))
+        .agg(F.min_by("camps", "lot").alias("ours"), F.max_by("camps", "lot").alias("theirs"))
+        .selectExpr("explode(ours) AS a", "theirs")
+        .selectExpr("a", "explode(theirs) AS b")
+        .where("a != b")
+        .selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
+    )
+    return between.union(camped.where("NOT camp.settled").select("camp", "camp")).distinct()
 
 
 def _graded(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -84,6 +84,22 @@ def test_the_join_lists_every_link_between_different_sets(spark, monkeypatch):
     assert_same_rows(membership, [(n, first[n], sum(n in x[:2] for x in links)) for n in sets])
 
 
+def test_camps_meet_alike_when_a_signature_has_several_lots_of_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CAMPS_PER_LOT", 2)
+    camps = [(n, n % 3 > 0) for n in range(40)]
+    camped = spark.createDataFrame(
+        list(enumerate(camps)), "key long, camp struct<home long, settled boolean>"
+    )
+    holders = {1: range(30), 2: range(28, 33), 3: [39]}
+    signatures = spark.createDataFrame(
+        [(signature, key) for signature, keys in holders.items() for key in keys],
+        "signature long, key long",
+    )
+    expected = {(camps[a], camps[b]) for keys in holders.values() for a, b in combinations(keys, 2)}
+    expected |= {(camp, camp) for camp in camps if not camp[1]}
+    assert sorted(jaccard_join._meetings(camped, signatures).collect()) == sorted(expected)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     groups = jaccard_join.jaccard_groups(spark, sample_dir).drop("group_size")
