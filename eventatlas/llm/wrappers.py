@@ -1,20 +1,23 @@
 """The main text of web pages, by inducing each site's template from the pages themselves.
 
 The trees of a host's pages are aligned one after the other with a growing wrapper, by simple tree
-matching (Yang, 1991; Zhai and Liu, 2005). A slot of the wrapper whose text keeps coming back is
-template; one whose text varies is content. Comments and adverts vary too, so they are told from
-the article by their markup, their links, their form and their distance from the weightiest slot.
+matching (Yang, 1991; Zhai and Liu, 2005). Text that stands in the same slot of the wrapper beside
+most of the distinct articles is template; other text is content. Comments and adverts vary too, so
+they are told from the article by their markup, their links, their form and their distance from the
+weightiest slot.
 
 A large host is dealt by hash into cohorts, each of which induces a wrapper from all its pages. No
 task holds more than one cohort.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, islice, takewhile
+from itertools import groupby, islice, pairwise, takewhile
+from math import fsum
 from operator import attrgetter, itemgetter
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventatlas.llm.batches import map_batches, runs, valid_text
+from eventatlas.llm.near_copies import originals
 from eventatlas.llm.page_tree import Node, parse_page
 from eventatlas.llm.tables import load
 from eventatlas.operators.lookup import Lookup
@@ -34,9 +38,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 # A child is matched only this many places off its share of the way, which keeps wide boxes linear.
 _BAND = 12
 
-# A block within varying text is template if it is on this share of the pages, and on this many.
+# A block within varying text is template if it is in this share of the articles, and in this many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.9, 4
 
+# Text is a menu if more than this share of it lies in links.
+_MENU_SHARE = 2 / 3
+
 # A comment or teaser opens with a line, such as a name and a date, of at most this length.
 _BYLINE_CHARS = 60
 
@@ -56,38 +63,50 @@ class _Slot:
 
 @dataclass
 class _Filling:
-    """The text that the aligned pages have in one slot."""
+    """The runs in one slot, by article. Each article counts once, whatever its length or copies."""
+
+    articles: dict[int, list[Node]] = field(default_factory=dict)
 
-    pages: int = 0
-    blocks: Counter = field(default_factory=Counter)
-    chars: int = 0
-    link_chars: int = 0
+    def _mean(self, measure: Callable[[Node], float]) -> float:
+        return fmean(fmean(map(measure, versions)) for versions in self.articles.values())
 
-    def add(self, run: Node) -> None:
-        self.pages += 1
-        self.blocks.update(set(run.blocks))
-        self.chars += run.chars
-        self.link_chars += run.link_chars
+    @cached_property
+    def blocks(self) -> Counter:
+        """How many articles have each block here."""
+        return Counter(
+            block
+            for versions in self.articles.values()
+            for block in {block for run in versions for block in run.blocks}
+        )
 
     @cached_property
-    def is_repetitive(self) -> bool:
-        """Whether at least half of its text is a repeat of what another page has here."""
-        distinct = sum(map(len, self.blocks))
-        return 2 * distinct <= sum(len(block) * pages for block, pages in self.blocks.items())
+    def is_varied(self) -> bool:
+        """Whether at least half of the articles have text of their own here."""
+        return self._mean(lambda run: any(self.blocks[block] == 1 for block in run.blocks)) >= 0.5
 
-    @property
-    def is_menu(self) -> bool:
-        return 3 * self.link_chars > 2 * self.chars
+    @cached_property
+    def link_share(self) -> float:
+        return self._mean(_link_share)
 
     @cached_property
     def weight(self) -> float:
-        """How much text of its own, outside links, a page has here."""
-        own = sum(len(block) * (10 if pages == 1 else 1) for block, pages in self.blocks.items())
-        return own / self.pages * (1 - self.link_chars / self.chars)
+        """How much text of its own, outside links, an article has here."""
+
+        def worth(block: str) -> float:
+            return len(block) * (10 if self.blocks[block] == 1 else 1 / self.blocks[block])
+
+        return self._mean(lambda run: fsum(map(worth, set(run.blocks)))) * (1 - self.link_share)
+
+    def own_chars(self, run: Node) -> float:
+        """The length of a run, with each block divided among the articles that have it."""
+        return sum(len(block) / self.blocks[block] for block in run.blocks)
 
     def is_constant(self, block: str) -> bool:
-        needed = max(_CONSTANT_PAGES, _CONSTANT_SHARE * self.pages)
-        return self.blocks[block] >= needed and not self.is_repetitive
+        return self.blocks[block] >= max(_CONSTANT_PAGES, _CONSTANT_SHARE * len(self.articles))
+
+
+def _link_share(run: Node) -> float:
+    return run.link_chars / run.chars
 
 
 def _match(slot: _Slot, node: Node) -> tuple[int, _Matches]:
@@ -167,14 +186,14 @@ def _record_runs(anchor: Node) -> set[Node]:
     return found
 
 
-def _article_box(anchor: Node, content: Sequence[Node]) -> Node:
+def _article_box(anchor: Node, content: Mapping[Node, float]) -> Node:
     """The landmark around the weightiest run, or else the smallest box with most of the content."""
     boxes = list(anchor.ancestors())
     if landmark := next((box for box in boxes if box.is_landmark), None):
         return landmark
     held = Counter()
-    for run in content:
-        held.update(dict.fromkeys([run, *run.ancestors()], run.chars))
+    for run, chars in content.items():
+        held.update(dict.fromkeys([run, *run.ancestors()], chars))
 
     def continues(box: Node, sibling: Node) -> bool:
         is_alike = (sibling.tag, sibling.name) == (box.tag, box.name)
@@ -187,6 +206,22 @@ def _article_box(anchor: Node, content: Sequence[Node]) -> Node:
     return boxes[-1]
 
 
+def _word_pairs(some: Iterable[Node]) -> set[tuple[str, str]]:
+    words = " ".join(block for run in some for block in run.blocks).split()
+    return set(pairwise(["", *words]))
+
+
+def _story(anchor: Node, unmarked: Sequence[Node]) -> set[tuple]:
+    """The word pairs of a run and of its landmark or headline's box, each with the headline."""
+    boxes = [box for box in anchor.ancestors() if box.is_landmark]
+    for headline in reversed([run for run in unmarked if run.has_headline]):
+        boxes += (box for box in headline.ancestors() if box.tag != "h1")
+    inside = {anchor, *(run for box in boxes[:1] for run in box.runs())}
+    story = [run for run in unmarked if run in inside]
+    title = tuple(run.blocks[0] for run in story if run.has_headline)
+    return {(title, pair) for pair in _word_pairs(story)}
+
+
 class _Wrapper:
     """The aligned pages of one site, and the part that each run of their text plays."""
 
@@ -195,24 +230,29 @@ class _Wrapper:
         for tree in trees:
             _merge(root, tree, _match(root, tree)[1], self._slots)
         self._unmarked = {tree: list(_unmarked_runs(tree, tree.chars)) for tree in trees}
-        self._fillings = self._fill(self._slots)
-
-        # Pages that carry the same article count once, or all its parts would look constant.
-        articles, distinct, in_records = {}, {}, set()
-        for tree in trees:
-            anchor = max(self._unmarked[tree], key=self._standing, default=tree)
-            article = articles.setdefault(tuple(anchor.blocks), len(articles))
-            distinct.update({(article, self._slots[run], *run.blocks): run for run in tree.runs()})
-            if anchor.blocks:
-                in_records |= _record_runs(anchor)
-        self._fillings = self._fill(distinct.values())
-        self._records = Counter(self._slots[run] for run in in_records & set(distinct.values()))
-        self._quorum = min(_CONSTANT_PAGES, len(articles) / 2)
-
-    def _fill(self, counted: Iterable[Node]) -> dict[_Slot, _Filling]:
+        articles = {tree: number for number, tree in enumerate(trees)}
+        self._fillings = self._fill(articles)
+
+        # Versions of one article count once, or all the parts that they share would look constant.
+        articles |= {tree: articles[first] for tree, first in self._first_versions().items()}
+        self._fillings = self._fill(articles)
+        anchors = self._anchors()
+        self._majority = max(2, len({articles[tree] for tree in anchors}) // 2 + 1)
+        self._cores = {
+            run
+            for run in anchors.values()
+            if self._filling(run).is_varied and _link_share(run) <= _MENU_SHARE
+        }
+        self._records = defaultdict(set)
+        for tree, anchor in anchors.items():
+            for run in _record_runs(anchor):
+                self._records[self._slots[run]].add(articles[tree])
+
+    def _fill(self, articles: Mapping[Node, int]) -> dict[_Slot, _Filling]:
         fillings = defaultdict(_Filling)
-        for run in counted:
-            fillings[self._slots[run]].add(run)
+        for tree, article in articles.items():
+            for run in tree.runs():
+                fillings[self._slots[run]].articles.setdefault(article, []).append(run)
         return fillings
 
     def _filling(self, run: Node) -> _Filling:
@@ -221,20 +261,52 @@ class _Wrapper:
     def _standing(self, run: Node) -> tuple[bool, float]:
         return any(box.is_landmark for box in run.ancestors()), self._filling(run).weight
 
-    def _is_template(self, run: Node) -> bool:
-        return self._filling(run).is_repetitive and self._filling(run).pages >= self._quorum
+    def _anchors(self) -> dict[Node, Node]:
+        """The weightiest run of each page that has text outside furniture."""
+        pages = self._unmarked.items()
+        return {tree: max(unmarked, key=self._standing) for tree, unmarked in pages if unmarked}
+
+    def _first_versions(self) -> dict[Node, Node]:
+        """For each page with text, the first page that has its article or a near copy of it.
+
+        Among many versions the weightiest run may be the one line in which they differ, so pages
+        with one headline are also compared by the text around that run.
+        """
+        anchors = self._anchors()
+        trees = list(anchors)
+        by_story = originals([_story(run, self._unmarked[tree]) for tree, run in anchors.items()])
+        by_anchor = originals([_word_pairs([run]) for run in anchors.values()])
+        return {tree: trees[by_anchor[first]] for tree, first in zip(trees, by_story, strict=True)}
+
+    def _content(self, run: Node) -> list[str]:
+        """The blocks of a run that are not template. Only what most articles have there can be.
+
+        Amid varying text it must be constant too. The core of an article, its weightiest run, is
+        never template as a whole.
+        """
+        filling, is_core = self._filling(run), run in self._cores
+        template = {block for block in run.blocks if filling.blocks[block] >= self._majority}
+        if is_core or not template.issuperset(run.blocks):
+            template = set(filter(filling.is_constant, template))
+        content = [block for block in run.blocks if block not in template]
+        return run.blocks if is_core and not content else content
+
+    def _is_menu(self, run: Node) -> bool:
+        return self._filling(run).link_share > _MENU_SHARE and run not in self._cores
 
     def _is_record(self, run: Node) -> bool:
         """Judged by the slot, so that a lone comment is known from the pages that have several."""
-        return 2 * self._records[self._slots[run]] >= self._filling(run).pages
+        return 2 * len(self._records[self._slots[run]]) >= len(self._filling(run).articles)
 
     def _article(self, tree: Node) -> list[Node]:
         """The varying runs in the article's box; without a headline, also the last one before."""
-        varying = [run for run in self._unmarked[tree] if not self._is_template(run)]
-        body = [run for run in varying if not (self._filling(run).is_menu or self._is_record(run))]
+        varying = [run for run in self._unmarked[tree] if self._content(run)]
+        body = [run for run in varying if not (self._is_menu(run) or self._is_record(run))]
+        body = body or [run for run in varying if run in self._cores]
         if not body:
             return []
-        inside = set(_article_box(max(body, key=self._standing), body).runs())
+        chars = {run: self._filling(run).own_chars(run) for run in body}
+        inside = set(_article_box(max(body, key=self._standing), chars).runs())
         kept = inside & {*body, *(run for run in varying if run.has_headline)}
         if not any(run.has_headline for run in kept):
             before = takewhile(lambda run: run not in inside, body)
@@ -243,15 +315,9 @@ class _Wrapper:
 
     def extract(self, tree: Node) -> tuple[str, int]:
         """The main text of one of the pages, and how many of its characters are template."""
-        template = sum(run.chars for run in tree.runs() if self._is_template(run))
-        lines = []
-        for run in self._article(tree):
-            for block in run.blocks:
-                if self._filling(run).is_constant(block):
-                    template += len(block)
-                else:
-                    lines.append(block)
-        return "\n".join(lines), template
+        content = sum(len(block) for run in tree.runs() for block in self._content(run))
+        lines = [block for run in self._article(tree) for block in self._content(run)]
+        return "\n".join(lines), tree.chars - content
 
 
 def extract_cohort(pages: Sequence[str]) -> list[tuple[str, int]]:
@@ -282,8 +348,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     or has no article. `template_chars` counts the text that the wrapper found to be constant.
 
     A page that is alone on its host, or whose URL names none, has no template and is judged by
-    its own markup. Pages with one article count once in the wrapper, and each gets its row. Other
-    columns are ignored, and the result does not depend on the order or partitions of the input.
+    its own markup. Copies and near copies of an article count once in the wrapper, and each gets
+    its row with its own text. Other columns are ignored, and the result does not depend on the
+    order or partitions of the input.
     """
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     named = pages.select(

@@ -70,6 +70,65 @@ def test_a_list_that_two_versions_of_an_article_share_is_not_template():
     assert tuple(text for text, _ in extract_cohort(pages)) == texts
 
 
+def plain_page(blocks, box="article"):
+    """A page whose whole article is one run of text, and that text."""
+    title, *paragraphs = blocks
+    body = f"<{box}><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</{box}>"
+    return f"<div>The Daily Example</div>{body}", "\n".join(blocks)
+
+
+def long_article(paragraphs):
+    return ["A long read", *(prose(f"long {part}", 90) for part in range(paragraphs))]
+
+
+def assert_extracted(site):
+    pages, texts = zip(*site, strict=True)
+    assert tuple(text for text, _ in extract_cohort(pages)) == texts
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("versions", "paragraphs", "others"), [(3, 4, 0), (5, 100, 40), (42, 4, 84), (60, 4, 2)]
+)
+def test_near_copies_and_the_pages_beside_them_keep_their_text(versions, paragraphs, others, box):
+    texts = [[*long_article(paragraphs), f"Update {n}."] for n in range(versions)]
+    assert_extracted(plain_page(blocks, box) for blocks in [*texts, *map(article, range(others))])
+
+
+def test_versions_with_an_edit_in_every_paragraph_keep_their_headline():
+    title, *paragraphs = long_article(4)
+    assert_extracted(plain_page([title, *(f"{p} v{n}" for p in paragraphs)]) for n in range(12))
+
+
+def test_versions_that_differ_only_in_a_box_of_its_own_keep_their_body():
+    blocks = long_article(2)
+    page = f"<article><div><p>{'<p>'.join(blocks)}</div><div>"
+    stamps = [f"Updated {n} minutes ago." for n in range(50)]
+    assert_extracted((page + stamp, "\n".join([*blocks, stamp])) for stamp in stamps)
+
+
+def test_a_page_keeps_its_own_text_in_a_slot_that_is_template_on_the_others():
+    def page(n, note):
+        return f"<article><div><p>{'<p>'.join(article(n))}</div><div>{note}</div></article>"
+
+    site = [(page(n, prose("appeal", 20)), "\n".join(article(n))) for n in range(9)]
+    assert_extracted([*site, (page(9, "A correction."), "\n".join([*article(9), "A correction."]))])
+
+
+def test_an_excerpt_keeps_its_text_and_a_page_of_template_alone_has_none():
+    site = [plain_page(long_article(paragraphs)) for paragraphs in (1, 9)]
+    assert_extracted(site)
+    site = [plain_page(article(n)) for n in range(5)]
+    assert_extracted([*site, ("<div>The Daily Example</div><article></article>", "")])
+
+
+def test_one_long_list_of_links_does_not_make_a_menu_of_the_other_articles():
+    links = [f"<a href=/{n}>{prose(n, 8)}</a>" for n in range(500)]
+    pages, texts = zip(*(plain_page(article(n)) for n in range(5)), strict=True)
+    results = extract_cohort([*pages, plain_page(["Archive", *links])[0]])
+    assert tuple(text for text, _ in results[:-1]) == texts
+
+
 def test_unmarked_comments_go_even_if_they_outweigh_the_article():
     def page(n):
         title, *paragraphs = article(n)
