@@ -2,9 +2,10 @@
 
 Texts are TF-IDF vectors over the words whose presence goes with the label (Yang and Pedersen,
 1997). Over all words, a few insults in a long article would count for nothing, and its nearest
-examples would merely share its topic. The nearest examples by exact cosine vote, closer ones with
-more weight, and a logistic curve turns their votes into a probability. The curve is fitted by
-cross-validation, in which an example has no part in the choice of words that it is judged by.
+examples would merely share its topic. A text without any such telling word is searched by all its
+words instead. The nearest examples by exact cosine vote, closer ones with more weight, and a
+logistic curve turns their votes into a probability. The curve is fitted by cross-validation, in
+which an example has no part in the choice of words that it is judged by.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,14 +16,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of
+from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of, stretches
 from eventatlas.llm.block_max import BlockMaxIndex
+from eventatlas.llm.postings import PostingIndex, highest
 from eventatlas.llm.syncmers import Syncmers
 from eventatlas.llm.tables import bind, in_fold, load
-from eventatlas.operators.ranking import keep_best, top_k
+from eventatlas.operators.ranking import keep_best
 from eventatlas.sources.workspace import store
 
 # A word also counts by its first characters, so that its inflected forms support each other.
@@ -36,71 +38,105 @@ _DISTANCE_FLOOR = 0.1
 # With few examples no word can reach `min_evidence`; this share of the most possible then does.
 _LEAST_SHARE_OF_EVIDENCE = 0.05
 
-_NO_VOTES = (1.0, 0.0, 0.0, 0.0)
+# Texts are worked off in parts of about this many words, postings or cosines.
+_WORDS_AT_ONCE, _POSTINGS_AT_ONCE, _COSINES_AT_ONCE = 500_000, 100_000, 2_000_000
+
+
+class _Summary(NamedTuple):
+    """What the curve knows of a poll.
+
+    A poll by `telling` words has the toxic `share` of the votes, and their `breadth`, which grows
+    with the number of terms: a cosine cannot tell one stray word from a dozen insults. A poll by
+    all words has the `kinship` to the nearest examples: 1 for a copy of a toxic one, -1 for a copy
+    of a clean one, and about 0 for a text that is like none.
+    """
+
+    constant: float = 1.0
+    telling: float = 0.0
+    share: float = 0.0
+    breadth: float = 0.0
+    kinship: float = 0.0
+
 
 # Summaries of polls, each with a count and a toxic count, that steady a curve fitted to few.
 _IMAGINED_POLLS = [
-    (_NO_VOTES, 1, 0.1),
-    ((1.0, 1.0, 0.0, 0.0), 1, 0.1),
-    ((1.0, 1.0, 0.0, 1.0), 1, 0.1),
-    ((1.0, 1.0, 1.0, 0.0), 1, 0.9),
-    ((1.0, 1.0, 1.0, 1.0), 1, 0.9),
+    (_Summary(), 1, 0.1),
+    (_Summary(telling=1.0), 1, 0.1),
+    (_Summary(telling=1.0, breadth=1.0), 1, 0.1),
+    (_Summary(telling=1.0, share=1.0), 1, 0.9),
+    (_Summary(telling=1.0, share=1.0, breadth=1.0), 1, 0.9),
+    (_Summary(kinship=1.0), 1, 0.9),
 ]
 
 
 @dataclass(frozen=True)
 class Voting:
-    """How many neighbours vote, and the bounds of the index that every task holds.
+    """How many neighbours vote, and the bound of the index that every task holds.
 
     It has at most `max_examples` labelled documents, a hash sample. A word is telling if it moves
     the odds of the label by a factor of `min_odds_ratio` and its G statistic exceeds
-    `min_evidence` (15 is a chance of 1 in 10,000). Those with most evidence are kept, up to
-    `max_terms` words and `max_postings` pairs of word and example.
+    `min_evidence` (15 is a chance of 1 in 10,000).
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
     min_odds_ratio: float = 4.0
     min_evidence: float = 15.0
-    max_terms: int = 20_000
-    max_postings: int = 1_000_000
 
 
 class _Poll(NamedTuple):
-    """A text's terms, heaviest first, its voters with their cosines, and a summary for the curve.
-
-    That is a constant, whether anyone voted, the toxic share of the votes, and on how many terms
-    they rest: a cosine cannot tell one stray word from a dozen insults.
-    """
+    """A text's telling terms, heaviest first, its voters, nearest first, and their summary."""
 
     terms: np.ndarray
-    voters: np.ndarray
+    doc_ids: np.ndarray
     cosines: np.ndarray
-    summary: tuple[float, ...]
+    toxic: np.ndarray
+    summary: _Summary
 
 
 def _count_terms(texts: pa.ListArray, words: pa.StringArray) -> list[pa.ListArray]:
-    """For texts given as lists of some of `words`: which numbers they have, and how often."""
-    terms = pc.index_in(texts.flatten(), words).to_numpy()
-    owners = np.repeat(np.arange(len(texts)), texts.value_lengths())
-    pairs, counts = np.unique(owners * len(words) + terms, return_counts=True)
-    owners, terms = np.divmod(pairs, max(len(words), 1))
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [list_array(offsets, values.astype(np.int32)) for values in (terms, counts)]
+    """For texts given as lists of words: which numbers of `words` they have, and how often.
+
+    Each other word is counted by itself, under the number that follows the last of `words`.
+    """
+    encoded = texts.flatten().dictionary_encode()
+    n_codes, lengths = max(len(encoded.dictionary), 1), texts.value_lengths().to_numpy()
+    known = pc.index_in(words, encoded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(n_codes, len(words), np.int32)
+    numbers[known[known >= 0]] = np.flatnonzero(known >= 0)
+    pairs = np.repeat(np.arange(len(texts)) * n_codes, lengths) + encoded.indices.to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * n_codes)
+    bags = numbers[pairs % n_codes], counts.astype(np.int32)
+    return [list_array(offsets, values) for values in bags]
+
+
+def _weigh(terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, term and weight of each entry of some texts' unit vectors, by text and term."""
+    owners = np.repeat(np.arange(len(terms)), terms.value_lengths())
+    numbers, times = terms.flatten().to_numpy(), counts.flatten().to_numpy()
+    used = np.flatnonzero(idf[numbers])
+    used = used[np.argsort(owners[used] * len(idf) + numbers[used])]
+    owners, numbers = owners[used], numbers[used]
+    weights = (1 + np.log(times[used])) * idf[numbers]
+    return owners, numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+
+def _bags(examples: pa.Table) -> list[pa.ListArray]:
+    return [examples[name].combine_chunks() for name in ("terms", "counts")]
 
 
 class Jury:
-    """Labelled examples as unit TF-IDF vectors, indexed for exact search.
+    """Labelled examples as unit TF-IDF vectors over telling words, indexed for exact search.
 
-    Terms are numbers of `words`. One whose `idf` is 0 is ignored.
+    Terms are numbers of `words`. One whose `idf` is 0 is ignored, like all other words.
     """
 
     def __init__(
         self, examples: pa.Table, words: pa.StringArray, idf: np.ndarray, neighbours: int
     ) -> None:
-        self.words, self._idf, self._neighbours = words, idf, neighbours
-        bags = (examples[name].combine_chunks() for name in ("terms", "counts"))
-        owners, terms, weights = self._weigh(*bags)
+        self.words, self._idf, self._neighbours = words, np.append(idf, 0), neighbours
+        owners, terms, weights = _weigh(*_bags(examples), self._idf)
         rows, firsts, owners = np.unique(owners, return_index=True, return_inverse=True)
         # Examples with the same heaviest word share blocks, which makes the blocks' bounds tight.
         heaviest = np.lexsort((-weights, owners))[firsts]
@@ -109,49 +145,108 @@ class Jury:
         self.doc_ids = examples["doc_id"].to_numpy()[rows[order]]
         self.toxic = examples["toxic"].to_numpy()[rows[order]]
 
-    def _weigh(self, terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, ...]:
-        """The text, term and weight of each entry of some texts' vectors."""
-        owners = np.repeat(np.arange(len(terms)), terms.value_lengths())
-        numbers = terms.flatten().to_numpy()
-        weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[numbers]
-        owners, numbers, weights = (values[weights > 0] for values in (owners, numbers, weights))
-        return owners, numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
-    def poll(self, texts: pa.ListArray) -> list[_Poll]:
-        """Let the nearest examples vote on each text, given as a list of words."""
-        owners, terms, weights = self._weigh(*_count_terms(texts, self.words))
+    def poll(self, texts: pa.ListArray) -> list[_Poll | None]:
+        """Let the nearest examples vote on each text, a list of words, that has a telling one."""
+        owners, terms, weights = _weigh(*_count_terms(texts, self.words), self._idf)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return [self._vote(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
 
-    def _vote(self, terms: np.ndarray, weights: np.ndarray) -> _Poll:
+    def _vote(self, terms: np.ndarray, weights: np.ndarray) -> _Poll | None:
         if not len(terms):
-            return _Poll(terms, terms, weights, _NO_VOTES)
+            return None
         voters, cosines = self._index.nearest(terms, weights, self._neighbours)
         share = np.average(self.toxic[voters], weights=1 / (1 - cosines + _DISTANCE_FLOOR))
+        summary = _Summary(telling=1.0, share=float(share), breadth=1 - 1 / len(terms))
         heaviest = terms[np.argsort(-weights, kind="stable")]
-        return _Poll(heaviest, voters, cosines, (1.0, 1.0, float(share), 1 - 1 / len(terms)))
+        return _Poll(heaviest, self.doc_ids[voters], cosines, self.toxic[voters], summary)
+
+
+class _Fold:
+    """The examples of one fold, indexed by all their words."""
+
+    def __init__(self, examples: pa.Table, idf: np.ndarray) -> None:
+        terms, counts = _bags(examples)
+        lengths = np.zeros(len(idf), np.int64)
+        np.add.at(lengths, terms.flatten().to_numpy(), 1)
+
+        def parts() -> Iterator[tuple[np.ndarray, ...]]:
+            for start, end in stretches(terms.value_lengths().to_numpy(), _POSTINGS_AT_ONCE):
+                owners, numbers, weights = _weigh(terms[start:end], counts[start:end], idf)
+                yield start + owners, numbers, weights
+
+        self.index = PostingIndex(parts(), lengths, len(examples))
+        self.doc_ids, self.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+
+
+@dataclass(frozen=True)
+class FullJury:
+    """Labelled examples as unit TF-IDF vectors over all their `words`, searched exhaustively.
+
+    The last entry of `idf` is for words that no example has. They match nothing, but add to the
+    length of a text's vector as the rarest words would.
+    """
+
+    folds: Sequence[_Fold]
+    words: pa.StringArray
+    idf: np.ndarray
+    neighbours: int
+
+    def poll(self, texts: pa.ListArray, without: int | None = None) -> Iterator[_Poll]:
+        """Let the nearest examples outside one fold vote on each text, given as a list of words."""
+        folds = [fold for number, fold in enumerate(self.folds) if number != without]
+        doc_ids = np.concatenate([fold.doc_ids for fold in folds])
+        toxic = np.concatenate([fold.toxic for fold in folds])
+        bags = _count_terms(texts, self.words)
+        for start, end in stretches(np.full(len(texts), len(toxic)), _COSINES_AT_ONCE):
+            vectors = _weigh(*(lists[start:end] for lists in bags), self.idf)
+            for parts in zip(*(f.index.cosines(*vectors, end - start) for f in folds), strict=True):
+                row = np.concatenate(parts)
+                voters = highest(row, self.neighbours)
+                cosines = np.minimum(row[voters], 1)
+                summary = _Summary(kinship=_kinship(cosines, toxic[voters]))
+                yield _Poll(np.empty(0, np.int32), doc_ids[voters], cosines, toxic[voters], summary)
+
+
+def _kinship(cosines: np.ndarray, toxic: np.ndarray) -> float:
+    """The balance of toxic and clean votes, as a share of their weight or of one full vote.
+
+    Any two texts of a language share words, so a vote weighs the fourth power of its cosine. That
+    lets one copy outvote a crowd of strangers.
+    """
+    weights = cosines**4
+    return float((weights * (2 * toxic - 1)).sum() / max(weights.sum(), 1))
+
+
+def _poll(
+    texts: pa.ListArray, jury: Jury, full_jury: FullJury, without: int | None = None
+) -> Iterator[_Poll]:
+    """A poll on each text: by its telling words, or by all its words if it has none."""
+    for start, end in stretches(texts.value_lengths().to_numpy(), _WORDS_AT_ONCE):
+        polls = jury.poll(texts[start:end])
+        rest = full_jury.poll(texts[start:end].filter([poll is None for poll in polls]), without)
+        for poll in polls:
+            yield poll or next(rest)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A jury, and the coefficients of the curve that calibrates its votes."""
+    """The two juries, and the coefficients of the curve that calibrates their votes."""
 
     jury: Jury
+    full_jury: FullJury
     curve: np.ndarray
 
     def judge(self, texts: pa.ListArray) -> list[pa.Array]:
         """The score, the telling words and the voters of each text, given as a list of words."""
-        terms, voters, cosines, summaries = zip(*self.jury.poll(texts), strict=True)
-        chosen = np.concatenate(voters)
+        terms, *voters, summaries = zip(*_poll(texts, self.jury, self.full_jury), strict=True)
         evidence = pa.StructArray.from_arrays(
-            [self.jury.doc_ids[chosen], np.concatenate(cosines), self.jury.toxic[chosen]],
-            ["doc_id", "cosine", "toxic"],
+            [np.concatenate(column) for column in voters], ["doc_id", "cosine", "toxic"]
         )
         words = self.jury.words.take(np.concatenate(terms))
         return [
             pa.array(_logistic((np.array(summaries) * self.curve).sum(axis=1))),
             list_array(offsets_of([len(some) for some in terms]), words),
-            list_array(offsets_of([len(some) for some in voters]), evidence),
+            list_array(offsets_of([len(some) for some in voters[0]]), evidence),
         ]
 
 
@@ -171,12 +266,6 @@ def _words() -> Column:
     return bind(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), with_stems)
 
 
-def _words_among(chosen: Sequence[str]) -> Column:
-    # Words hold only letters, digits and hyphens. As SQL, thousands cost no more than one column.
-    listed = ", ".join(f"'{word}'" for word in ["", *chosen])
-    return F.call_function("filter", _words(), F.expr(f"word -> word IN ({listed})"))
-
-
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Labelled texts with their `doc_id`, hash `key` and `fold`; of copies, one for each label.
 
@@ -224,36 +313,58 @@ def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
         (F.col("evidence") > F.least(F.lit(voting.min_evidence), modest))
         & (F.greatest(*odds) >= voting.min_odds_ratio * F.least(*odds))
     )
-    best = top_k(telling, voting.max_terms, [F.desc("evidence"), "word"], within=["left_out"])
-    postings = F.sum("seen.n").over(Window.partitionBy("left_out").orderBy("rank"))
-    fitting = best.select("word", "left_out", postings.alias("postings"))
-    rows = sorted(fitting.where(F.col("postings") <= voting.max_postings).collect())
-    return [[word for word, left_out, _ in rows if left_out == fold] for fold in range(_FOLDS + 1)]
+    rows = sorted(telling.select("word", "left_out").collect())
+    return [[word for word, left_out in rows if left_out == fold] for fold in range(_FOLDS + 1)]
+
+
+def _vocabulary(documents: DataFrame, examples: DataFrame) -> tuple[pa.StringArray, np.ndarray]:
+    """The examples' words, and their smoothed IDF among all documents; last an unseen word's."""
+    distinct = F.explode(F.array_distinct(_words())).alias("word")
+    counts = documents.select(distinct).groupBy("word").count()
+    known = examples.select(distinct).distinct().hint("shuffle_hash")
+    found = counts.join(known, "word", "semi").toArrow().sort_by("word")
+    frequencies = np.append(found["count"].to_numpy(), 0)
+    return found["word"].combine_chunks(), 1 + np.log((1 + documents.count()) / (1 + frequencies))
 
 
-def _inverse_frequencies(documents: DataFrame, words: Sequence[str]) -> np.ndarray:
-    """The smoothed IDF of each word among all documents, which the empty word counts."""
-    present = F.array_append(F.array_distinct(_words_among(words)), "")
-    counts = dict(documents.select(F.explode(present)).groupBy("col").count().collect())
-    return 1 + np.log([(1 + counts[""]) / (1 + counts[word]) for word in words])
+def _collect_bags(examples: DataFrame, words: pa.StringArray) -> Iterator[pa.Table]:
+    """The examples of one fold after the other, with the `terms` and `counts` of some words."""
+    shared = examples.sparkSession.sparkContext.broadcast(words)
 
+    def count(texts: pa.ListArray) -> list[pa.ListArray]:
+        terms, counts = _count_terms(texts, shared.value)
+        known = terms.values.to_numpy() < len(shared.value)
+        offsets = offsets_of(known)[terms.offsets.to_numpy()]
+        return [list_array(offsets, lists.values.filter(known)) for lists in (terms, counts)]
 
-def _calibrate(examples: DataFrame, juries: Sequence[Jury]) -> np.ndarray:
-    """Fit the curve (Platt, 1999) to the votes that each fold gets from the jury that lacks it."""
-    shared = examples.sparkSession.sparkContext.broadcast(juries)
+    schema, keep = "terms array<int>, counts array<int>", ["key", "fold", "doc_id", "toxic"]
+    for fold in range(_FOLDS):
+        counted = add_columns(examples.where(F.col("fold") == fold), _words(), count, schema, keep)
+        pa.default_memory_pool().release_unused()
+        yield counted.toArrow().sort_by("key")
+    shared.destroy()
+
+
+def _calibrate(examples: DataFrame, juries: Sequence[Jury], full_jury: FullJury) -> np.ndarray:
+    """Fit the curve (Platt, 1999) to the votes that each fold gets from the juries without it."""
+    shared = examples.sparkSession.sparkContext.broadcast((juries, full_jury))
 
     def cross_examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial, full = shared.value
         for batch in batches:
             for fold in batch["fold"].unique().to_pylist():
                 unseen = batch.filter(pc.equal(batch["fold"], fold))
-                summaries = [poll.summary for poll in shared.value[fold].poll(unseen["words"])]
+                polls = _poll(unseen["words"], partial[fold], full, without=fold)
+                summaries = [list(poll.summary) for poll in polls]
                 yield pa.record_batch({"summary": summaries, "toxic": unseen["toxic"]})
 
-    polled = map_batches(examples, cross_examine, "summary array<double>, toxic double")
+    worded = examples.select("fold", "toxic", _words().alias("words"))
+    polled = map_batches(worded, cross_examine, "summary array<double>, toxic double")
     rounded = F.transform("summary", lambda value: F.round(value, 3))
     bins = sorted(polled.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect())
+    shared.destroy()
     summaries, counts, toxic = map(np.array, zip(*bins, *_IMAGINED_POLLS, strict=True))
-    curve = np.zeros(len(_NO_VOTES))
+    curve = np.zeros(len(_Summary()))
     for _ in range(50):
         chances = _logistic(summaries @ curve)
         curvature = (summaries.T * counts * chances * (1 - chances)) @ summaries
@@ -269,41 +380,38 @@ def fit_toxicity(
     Document frequencies are counted over all `documents`. Labels with a null in them are ignored.
     Conflicting labels of one id are averaged, and copies of a text count once.
     """
-    texts, _ = store(_examples(documents, labels, voting.max_examples))
-    choices = _telling_words(texts, voting)
+    examples, _ = store(_examples(documents, labels, voting.max_examples))
+    all_words, all_idf = _vocabulary(documents, examples)
+    folds = [_Fold(bags, all_idf) for bags in _collect_bags(examples, all_words)]
+    full_jury = FullJury(folds, all_words, all_idf, voting.neighbours)
+
+    choices = _telling_words(examples, voting)
     listed = sorted(set().union(*choices))
-    words, idf = pa.array(listed, pa.string()), _inverse_frequencies(documents, listed)
-    examples, _ = store(texts.withColumn("words", _words_among(listed)).drop("text"))
-    counted = add_columns(
-        examples.where("size(words) > 0"),
-        F.col("words"),
-        lambda lists: _count_terms(lists, words),
-        "terms array<int>, counts array<int>",
-        keep=["key", "fold", "doc_id", "toxic"],
-    )
-    bags = counted.toArrow().sort_by("key")
+    words = pa.array(listed, pa.string())
+    idf = all_idf[pc.index_in(words, all_words).to_numpy()]
+    bags = pa.concat_tables(_collect_bags(examples, words)).sort_by("key")
 
     def jury_without(fold: int) -> Jury:
         in_use = np.isin(listed, choices[fold])
         return Jury(bags.filter(pc.field("fold") != fold), words, idf * in_use, voting.neighbours)
 
     *partial, whole = map(jury_without, range(_FOLDS + 1))
-    return ToxicityModel(whole, _calibrate(examples, partial))
+    return ToxicityModel(whole, full_jury, _calibrate(examples, partial, full_jury))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row, with the `score` of its whole `text`, `predicted` (1 from 0.5 on) and evidence.
 
     `words` are the text's words and stems that bear on the label, heaviest first, and `neighbours`
-    the examples that voted, nearest first. A text without any such word, an empty or null one
-    too, has no neighbours and scores the toxic share among such examples. Each row is judged by
-    its text alone, without a shuffle; ties between examples have a fixed winner. Columns of these
-    names are replaced.
+    the examples that voted, nearest first. A text without any such word is compared by all its
+    words, and lacks neighbours only if it shares none with any example, as an empty or null one
+    does. Each row is judged by its text alone, without a shuffle; ties between examples have a
+    fixed winner. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     judged = add_columns(
         documents,
-        _words_among(model.jury.words.to_pylist()),
+        _words(),
         lambda texts: shared.value.judge(texts),
         "score double, words array<string>, "
         "neighbours array<struct<doc_id long, cosine double, toxic double>>",

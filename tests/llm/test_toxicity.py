@@ -66,6 +66,54 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(sp
     assert nearest == pytest.approx([cosines[voter["doc_id"]] for voter in row["neighbours"]])
 
 
+def test_a_text_without_telling_words_gets_its_nearest_examples_by_all_words(spark, corpus, model):
+    def bag(text):
+        words = (text or "").split()
+        return Counter([*words, *(f"{word[:5]}-" for word in words if len(word) > 5)])
+
+    frequency = Counter(word for _, text in corpus for word in bag(text))
+
+    def vector(text):
+        weights = {
+            word: (1 + math.log(count)) * (1 + math.log((1 + len(corpus)) / (1 + frequency[word])))
+            for word, count in bag(text).items()
+        }
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    telling = set(model.jury.words.to_pylist())
+    texts = [" ".join(w for w in comment(n).split() if w not in telling) for n in (1, 350, 351)]
+    examples = {n: vector(text) for n, text in corpus[:300]}
+    table = documents(spark, enumerate([*texts, f"{texts[0]} new new words"]))
+    for row in score_toxicity(table, model).collect():
+        asked = vector(row["text"])
+        cosines = {n: sum(v.get(w, 0) * asked[w] for w in asked) for n, v in examples.items()}
+        nearest = sorted(cosines, key=cosines.get, reverse=True)[:15]
+        assert [voter["doc_id"] for voter in row["neighbours"]] == nearest
+        found = [voter["cosine"] for voter in row["neighbours"]]
+        assert found == pytest.approx([cosines[n] for n in nearest])
+
+
+def test_a_copy_of_a_toxic_example_is_found_though_its_insults_are_rare(spark, corpus):
+    # Insults made up for the test, which only one example has.
+    rare = f"{prose('rare', 30)} frell drokk"
+    labels = [*((n, int(n % 4 == 0)) for n in range(300)), (500, 1), (501, 0)]
+    table = documents(spark, [*corpus[:300], (500, rare), (501, prose("calm"))])
+    fitted = fit_toxicity(table, spark.createDataFrame(labels, LABELS))
+    asked = documents(spark, enumerate([rare, f"{rare} again", prose("calm")]))
+    rows = sorted(score_toxicity(asked, fitted).collect())
+    assert [(row["predicted"], row["words"]) for row in rows] == [(1, []), (1, []), (0, [])]
+    assert [row["neighbours"][0]["doc_id"] for row in rows] == [500, 500, 501]
+
+
+def test_every_telling_word_is_kept_however_many_there_are(spark):
+    # Each of these stands for an insult.
+    insults = [f"{n:05}" for n in range(21_000)]
+    rows = [(n, " ".join(random.Random(n).sample(insults, len(insults)))) for n in range(6)]
+    table = documents(spark, [*rows, *((n, prose(n)) for n in range(6, 12))])
+    labels = spark.createDataFrame([(n, int(n < 6)) for n in range(12)], LABELS)
+    assert not set(insults) - set(fit_toxicity(table, labels).jury.words.to_pylist())
+
+
 def test_odd_rows_are_scored_and_an_insult_is_found_at_the_very_end(spark, model):
     rows = [*odd_documents(), (1, "calm " * 200_000 + "grubn, zonk!")]
     table = with_clashing_columns(documents(spark, rows), "score", "predicted", "words")
