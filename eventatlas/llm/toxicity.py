@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of, stretches
+from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of, runs, stretches
 from eventatlas.llm.block_max import BlockMaxIndex
+from eventatlas.llm.near_copies import originals
 from eventatlas.llm.postings import PostingIndex, highest
 from eventatlas.llm.syncmers import Syncmers
 from eventatlas.llm.tables import bind, in_fold, load
 from eventatlas.operators.ranking import keep_best
+from eventatlas.parallel import spread_by
 from eventatlas.sources.workspace import store
 
 # A word also counts by its first characters, so that its inflected forms support each other.
@@ -266,20 +268,35 @@ def _words() -> Column:
     return bind(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), with_stems)
 
 
+def _drop_near_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each `lot` of texts, those whose `anchors` are not mostly those of an earlier one."""
+    for run in runs(batches, "lot"):
+        lot = pa.concat_batches(list(run))
+        firsts = originals([set(anchors) for anchors in lot["anchors"].to_pylist()])
+        yield lot.take(sorted(set(firsts)))
+
+
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Labelled texts with their `doc_id`, hash `key` and `fold`; of copies, one for each label.
 
-    Near copies mostly have the same least syncmer. Counted apart, they would make every word of
-    one toxic text look telling.
+    Counted apart, near copies would make every word of one toxic text look telling. They mostly
+    have the same least syncmer, but so may texts that share one line. Such a text therefore goes
+    only if it shares at least half of their joint syncmers with one that stays.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.expr("avg(int(int(toxic) > 0)) AS toxic"))
     sample = per_id.orderBy(F.xxhash64("doc_id")).limit(limit)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    family = F.nvl(F.array_min(Syncmers().anchors(F.col("text"))["hash"]), F.lit(0))
-    keyed = labelled.withColumns({"family": family, "key": F.xxhash64("text", "toxic")})
-    distinct = keep_best(keyed, ["family", "toxic"], F.struct("key", "doc_id"), choose=F.min_by)
-    return distinct.withColumn("fold", F.col("family") % _FOLDS)
+    keyed = labelled.withColumn("key", F.xxhash64("text", "toxic"))
+    distinct = (
+        keep_best(keyed, ["key"], F.col("doc_id"), choose=F.min_by)
+        .withColumn("anchors", Syncmers().anchors(F.col("text"))["hash"])
+        .withColumn("family", F.nvl(F.array_min("anchors"), F.lit(0)))
+        .withColumn("lot", F.xxhash64("family", "toxic"))
+    )
+    ordered = spread_by(distinct, "lot").sortWithinPartitions("lot", "key")
+    kept = map_batches(ordered, _drop_near_copies, ordered.schema)
+    return kept.withColumn("fold", F.col("family") % _FOLDS).drop("anchors", "lot")
 
 
 def _evidence(having: Column, toxic: Column, n: Column, n_toxic: Column) -> Column:

@@ -114,6 +114,17 @@ def test_every_telling_word_is_kept_however_many_there_are(spark):
     assert not set(insults) - set(fit_toxicity(table, labels).jury.words.to_pylist())
 
 
+def test_examples_that_share_a_passage_stay_and_near_copies_count_once(spark):
+    unrelated = [(n, f"{prose(n, 60)} {prose('passage', 60)}") for n in range(40)]
+    copies = [(n, f"{prose('copied', 200)} v{n // 2}") for n in range(40, 50)]
+    labels = spark.createDataFrame([(n, 0) for n in range(50)], LABELS)
+    fitted = fit_toxicity(documents(spark, [*unrelated, *copies]), labels)
+    rows = sorted(score_toxicity(documents(spark, [*unrelated, copies[0]]), fitted).collect())
+    *voters, of_copy = ([voter["doc_id"] for voter in row["neighbours"]] for row in rows)
+    assert [nearest[0] for nearest in voters] == list(range(40))
+    assert sum(n >= 40 for n in of_copy) == 1
+
+
 def test_odd_rows_are_scored_and_an_insult_is_found_at_the_very_end(spark, model):
     rows = [*odd_documents(), (1, "calm " * 200_000 + "grubn, zonk!")]
     table = with_clashing_columns(documents(spark, rows), "score", "predicted", "words")
