@@ -1,20 +1,27 @@
-"""All cosines between two sets of sparse unit vectors, by a compact inverted index.
+"""Exact top-k cosine search over sparse unit vectors, by a compact inverted index.
 
 Whole texts share so many words that no bound rules a block of them out. Here every product is
 added up instead: those of the common terms by one matrix product, the rest through their postings.
+The matrix product is taken in single precision, and again exactly for every vector that comes
+within its rounding error of the nearest.
 """
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from eventatlas.llm.batches import offsets_of, ranges
+from eventatlas.llm.batches import offsets_of, ranges, stretches
 
-# A term that this share of the vectors have is cheaper as a row of a matrix than as postings.
+# A term that this share of the vectors have is cheaper as a column of a matrix than as postings.
 _COMMON_SHARE = 0.1
 
+# Common terms that do not fit into a matrix of this many cells stay postings.
+_MATRIX_CELLS = 20_000_000
+
+# The exact products of a query are added up in parts of about this many.
+_PRODUCTS_AT_ONCE = 100_000
+
 # Products of multiples of this add up exactly, so that equal vectors tie in any order of adding.
 _GRAIN = 2.0**-24
 
@@ -23,15 +30,11 @@ def _rounded(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights / _GRAIN) * _GRAIN
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
-def highest(cosines: np.ndarray, k: int) -> np.ndarray:
-    """The places of the `k` highest positive cosines, highest first. Ties go to the earlier."""
-    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-    places = np.flatnonzero(cosines >= least if least else cosines)
-    return places[np.argsort(-cosines[places], kind="stable")[:k]]
+def _contenders(rough: np.ndarray, k: int, error: float) -> np.ndarray:
+    """The places that may hold the `k` highest positive cosines, given their relative `error`."""
+    peaks = np.maximum.reduceat(rough, np.arange(0, len(rough), len(rough) // (16 * k) + 1))
+    least = np.partition(peaks, -k)[-k] if len(peaks) > k else 0
+    return np.flatnonzero(rough > least * max(1 - 2 * error, 0))
 
 
 class PostingIndex:
@@ -44,42 +47,65 @@ class PostingIndex:
     def __init__(
         self, parts: Iterable[tuple[np.ndarray, ...]], lengths: np.ndarray, size: int
     ) -> None:
-        self._size, self._starts = size, _narrow(offsets_of(lengths))
+        common = np.flatnonzero(lengths > _COMMON_SHARE * size)
+        common = common[np.argsort(-lengths[common])[: _MATRIX_CELLS // max(size, 1)]]
+        self._columns = np.full(len(lengths), -1, np.int32)
+        self._columns[common] = np.arange(len(common))
+        self._matrix = np.zeros((size, len(common)), np.float32)
+        self._starts = offsets_of(np.where(self._columns < 0, lengths, 0))
         self._owners = np.empty(self._starts[-1], np.min_scalar_type(size))
         self._weights = np.empty(self._starts[-1], np.float32)
-        free = self._starts.astype(np.int64)
-        for owners, terms, weights in parts:
+        free = self._starts.copy()
+        for part in parts:
+            owners, terms, weights = self._enter_common(self._matrix, *part)
             order, (present, counts) = np.argsort(terms), np.unique(terms, return_counts=True)
             places = ranges(free[present], counts)
-            self._owners[places], self._weights[places] = owners[order], _rounded(weights[order])
+            self._owners[places], self._weights[places] = owners[order], weights[order]
             free[present] += counts
-        self._is_common = lengths > _COMMON_SHARE * size
-        self._common = np.flatnonzero(self._is_common)
-
-    @cached_property
-    def _matrix(self) -> np.ndarray:
-        matrix = np.zeros((len(self._common), self._size))
-        for row, term in zip(matrix, self._common, strict=True):
-            postings = slice(self._starts[term], self._starts[term + 1])
-            row[self._owners[postings]] = self._weights[postings]
-        return matrix
-
-    def cosines(
-        self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int
-    ) -> np.ndarray:
-        """A row for each of `size` queries, given as postings in the order of their owners."""
-        weights, is_common = _rounded(weights), self._is_common[terms]
-        queries = np.zeros((size, len(self._common)))
-        queries[owners[is_common], self._common.searchsorted(terms[is_common])] = weights[is_common]
-        cosines = queries @ self._matrix
-
-        owners, terms, weights = (values[~is_common] for values in (owners, terms, weights))
-        starts = self._starts[terms].astype(np.int64)
-        lengths = self._starts[terms + 1].astype(np.int64) - starts
-        bounds = pairwise(owners.searchsorted(np.arange(size + 1)))
-        for row, (first, end) in zip(cosines, bounds, strict=True):
-            postings = ranges(starts[first:end], lengths[first:end])
+
+    def _enter_common(
+        self, matrix: np.ndarray, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Write the weights of the common terms into `matrix`. Returns the other postings."""
+        weights, columns = _rounded(weights), self._columns[terms]
+        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        matrix[owners[common], columns[common]] = weights[common]
+        return owners[rare], terms[rare], weights[rare]
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each vector's dot product with a query that has no common term."""
+        starts, ends = self._starts[terms], self._starts[terms + 1]
+        lengths, postings = ends - starts, list(map(slice, starts.tolist(), ends.tolist()))
+        sums = np.zeros(len(self._matrix))
+        for first, end in stretches(lengths, _PRODUCTS_AT_ONCE):
+            part = postings[first:end]
+            owners = np.concatenate([self._owners[some] for some in part])
             products = weights[first:end].repeat(lengths[first:end])
-            products *= self._weights.take(postings)
-            np.add.at(row, self._owners.take(postings), products)
-        return cosines
+            products *= np.concatenate([self._weights[some] for some in part])
+            np.add.at(sums, owners.astype(np.intp), products)
+        return sums
+
+    def nearest(
+        self, queries: tuple[np.ndarray, ...], size: int, k: int, without: slice = slice(0)
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of `size` queries, the `k` vectors of highest positive cosine, and the cosines.
+
+        The queries are postings in the order of their owners. The vectors `without` take no part,
+        and ties go to the earlier.
+        """
+        common = np.zeros((size, self._matrix.shape[1]), np.float32)
+        owners, terms, weights = self._enter_common(common, *queries)
+        # No product is negative, so each rounding is off by at most a fixed share of the sum.
+        error = (common.shape[1] + 2) * np.finfo(np.float32).eps
+        bounds = pairwise(owners.searchsorted(np.arange(size + 1)))
+        for query, rough, (first, end) in zip(common, common @ self._matrix.T, bounds, strict=True):
+            rest = self._products(terms[first:end], weights[first:end])
+            rough += rest.astype(np.float32)
+            rough[without] = 0
+            places = _contenders(rough, k, error)
+            cosines, step = rest[places], _PRODUCTS_AT_ONCE // (len(query) + 1) + 1
+            for start in range(0, len(places), step):
+                vectors = self._matrix[places[start : start + step]]
+                cosines[start : start + step] += np.einsum("ij,j", vectors, query, dtype=float)
+            best = np.argsort(-cosines, kind="stable")[:k]
+            yield places[best], cosines[best]

@@ -9,29 +9,38 @@ which an example has no part in the choice of words that it is judged by.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.batches import add_columns, list_array, map_batches, offsets_of, runs, stretches
+from eventatlas.llm.bags import Bags, split_terms
+from eventatlas.llm.batches import (
+    add_columns,
+    list_array,
+    map_batches,
+    offsets_of,
+    runs,
+    slices,
+    stretches,
+    valid_text,
+)
 from eventatlas.llm.block_max import BlockMaxIndex
 from eventatlas.llm.near_copies import originals
-from eventatlas.llm.postings import PostingIndex, highest
+from eventatlas.llm.postings import PostingIndex
 from eventatlas.llm.syncmers import Syncmers
-from eventatlas.llm.tables import bind, in_fold, load
+from eventatlas.llm.tables import in_fold, load
 from eventatlas.operators.ranking import keep_best
 from eventatlas.parallel import spread_by
 from eventatlas.sources.workspace import store
 
-# A word also counts by its first characters, so that its inflected forms support each other.
-STEM_CHARS = 5
-
 _FOLDS = 4
 
 # A vote weighs 1 / (cosine distance + this), so that an equal text does not outvote all others.
@@ -40,8 +49,8 @@ _DISTANCE_FLOOR = 0.1
 # With few examples no word can reach `min_evidence`; this share of the most possible then does.
 _LEAST_SHARE_OF_EVIDENCE = 0.05
 
-# Texts are worked off in parts of about this many words, postings or cosines.
-_WORDS_AT_ONCE, _POSTINGS_AT_ONCE, _COSINES_AT_ONCE = 500_000, 100_000, 2_000_000
+# Texts are worked off in parts of about this many postings or cosines.
+_POSTINGS_AT_ONCE, _COSINES_AT_ONCE = 200_000, 4_000_000
 
 
 class _Summary(NamedTuple):
@@ -96,49 +105,23 @@ class _Poll(NamedTuple):
     summary: _Summary
 
 
-def _count_terms(texts: pa.ListArray, words: pa.StringArray) -> list[pa.ListArray]:
-    """For texts given as lists of words: which numbers of `words` they have, and how often.
-
-    Each other word is counted by itself, under the number that follows the last of `words`.
-    """
-    encoded = texts.flatten().dictionary_encode()
-    n_codes, lengths = max(len(encoded.dictionary), 1), texts.value_lengths().to_numpy()
-    known = pc.index_in(words, encoded.dictionary).fill_null(-1).to_numpy()
-    numbers = np.full(n_codes, len(words), np.int32)
-    numbers[known[known >= 0]] = np.flatnonzero(known >= 0)
-    pairs = np.repeat(np.arange(len(texts)) * n_codes, lengths) + encoded.indices.to_numpy()
-    pairs, counts = np.unique(pairs, return_counts=True)
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * n_codes)
-    bags = numbers[pairs % n_codes], counts.astype(np.int32)
-    return [list_array(offsets, values) for values in bags]
-
-
-def _weigh(terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text, term and weight of each entry of some texts' unit vectors, by text and term."""
-    owners = np.repeat(np.arange(len(terms)), terms.value_lengths())
-    numbers, times = terms.flatten().to_numpy(), counts.flatten().to_numpy()
-    used = np.flatnonzero(idf[numbers])
-    used = used[np.argsort(owners[used] * len(idf) + numbers[used])]
-    owners, numbers = owners[used], numbers[used]
-    weights = (1 + np.log(times[used])) * idf[numbers]
-    return owners, numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
-
-def _bags(examples: pa.Table) -> list[pa.ListArray]:
-    return [examples[name].combine_chunks() for name in ("terms", "counts")]
-
-
 class Jury:
     """Labelled examples as unit TF-IDF vectors over telling words, indexed for exact search.
 
-    Terms are numbers of `words`. One whose `idf` is 0 is ignored, like all other words.
+    The examples' terms are places in `words`, which have these `numbers` among all words. One whose
+    `idf` is 0 is ignored, like all other words.
     """
 
     def __init__(
-        self, examples: pa.Table, words: pa.StringArray, idf: np.ndarray, neighbours: int
+        self,
+        examples: pa.Table,
+        words: pa.StringArray,
+        numbers: np.ndarray,
+        idf: np.ndarray,
+        neighbours: int,
     ) -> None:
-        self.words, self._idf, self._neighbours = words, np.append(idf, 0), neighbours
-        owners, terms, weights = _weigh(*_bags(examples), self._idf)
+        self.words, self._numbers, self._idf, self._neighbours = words, numbers, idf, neighbours
+        owners, terms, weights = Bags.of_table(examples).weigh(idf)
         rows, firsts, owners = np.unique(owners, return_index=True, return_inverse=True)
         # Examples with the same heaviest word share blocks, which makes the blocks' bounds tight.
         heaviest = np.lexsort((-weights, owners))[firsts]
@@ -147,10 +130,10 @@ class Jury:
         self.doc_ids = examples["doc_id"].to_numpy()[rows[order]]
         self.toxic = examples["toxic"].to_numpy()[rows[order]]
 
-    def poll(self, texts: pa.ListArray) -> list[_Poll | None]:
-        """Let the nearest examples vote on each text, a list of words, that has a telling one."""
-        owners, terms, weights = _weigh(*_count_terms(texts, self.words), self._idf)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    def poll(self, texts: Bags) -> list[_Poll | None]:
+        """Let the nearest examples vote on each text that has a telling word."""
+        owners, terms, weights = texts.only(self._numbers).weigh(self._idf)
+        bounds = np.searchsorted(owners, np.arange(len(texts.terms) + 1))
         return [self._vote(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
 
     def _vote(self, terms: np.ndarray, weights: np.ndarray) -> _Poll | None:
@@ -163,48 +146,49 @@ class Jury:
         return _Poll(heaviest, self.doc_ids[voters], cosines, self.toxic[voters], summary)
 
 
-class _Fold:
-    """The examples of one fold, indexed by all their words."""
-
-    def __init__(self, examples: pa.Table, idf: np.ndarray) -> None:
-        terms, counts = _bags(examples)
-        lengths = np.zeros(len(idf), np.int64)
-        np.add.at(lengths, terms.flatten().to_numpy(), 1)
-
-        def parts() -> Iterator[tuple[np.ndarray, ...]]:
-            for start, end in stretches(terms.value_lengths().to_numpy(), _POSTINGS_AT_ONCE):
-                owners, numbers, weights = _weigh(terms[start:end], counts[start:end], idf)
-                yield start + owners, numbers, weights
-
-        self.index = PostingIndex(parts(), lengths, len(examples))
-        self.doc_ids, self.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
-
-
 @dataclass(frozen=True)
 class FullJury:
     """Labelled examples as unit TF-IDF vectors over all their `words`, searched exhaustively.
 
-    The last entry of `idf` is for words that no example has. They match nothing, but add to the
-    length of a text's vector as the rarest words would.
+    The `examples` are in the order of their folds. Their bags travel `packed`, in parts, and are
+    indexed only where they are searched; `places` names the example of each bag. The last entry of
+    `idf` is for words that no example has. They match nothing, but add to the length of a text's
+    vector as the rarest words would.
     """
 
-    folds: Sequence[_Fold]
+    examples: pa.Table
+    packed: pa.ChunkedArray
+    places: np.ndarray
     words: pa.StringArray
     idf: np.ndarray
     neighbours: int
 
-    def poll(self, texts: pa.ListArray, without: int | None = None) -> Iterator[_Poll]:
-        """Let the nearest examples outside one fold vote on each text, given as a list of words."""
-        folds = [fold for number, fold in enumerate(self.folds) if number != without]
-        doc_ids = np.concatenate([fold.doc_ids for fold in folds])
-        toxic = np.concatenate([fold.toxic for fold in folds])
-        bags = _count_terms(texts, self.words)
-        for start, end in stretches(np.full(len(texts), len(toxic)), _COSINES_AT_ONCE):
-            vectors = _weigh(*(lists[start:end] for lists in bags), self.idf)
-            for parts in zip(*(f.index.cosines(*vectors, end - start) for f in folds), strict=True):
-                row = np.concatenate(parts)
-                voters = highest(row, self.neighbours)
-                cosines = np.minimum(row[voters], 1)
+    def _unpacked(self) -> Iterator[Bags]:
+        return (Bags.unpack(part.as_buffer()) for part in self.packed)
+
+    @cached_property
+    def _index(self) -> PostingIndex:
+        lengths = np.zeros(len(self.idf), np.int64)
+        for bags in self._unpacked():
+            np.add.at(lengths, bags.terms.flatten().to_numpy(), 1)
+
+        def parts() -> Iterator[tuple[np.ndarray, ...]]:
+            start = 0
+            for bags in self._unpacked():
+                owners, terms, weights = bags.weigh(self.idf)
+                yield self.places[start + owners], terms, weights
+                start += len(bags.terms)
+
+        return PostingIndex(parts(), lengths, len(self.examples))
+
+    def poll(self, texts: Bags, without: int = _FOLDS) -> Iterator[_Poll]:
+        """Let the nearest examples outside one fold, by default all, vote on each text."""
+        folds, doc_ids, toxic = (self.examples[n].to_numpy() for n in ("fold", "doc_id", "toxic"))
+        barred = slice(*folds.searchsorted([without, without + 1]))
+        for start, end in stretches(np.full(len(texts.terms), len(toxic)), _COSINES_AT_ONCE):
+            asked = texts.take(np.arange(start, end)).weigh(self.idf)
+            for voters, found in self._index.nearest(asked, end - start, self.neighbours, barred):
+                cosines = np.minimum(found, 1)
                 summary = _Summary(kinship=_kinship(cosines, toxic[voters]))
                 yield _Poll(np.empty(0, np.int32), doc_ids[voters], cosines, toxic[voters], summary)
 
@@ -219,15 +203,11 @@ def _kinship(cosines: np.ndarray, toxic: np.ndarray) -> float:
     return float((weights * (2 * toxic - 1)).sum() / max(weights.sum(), 1))
 
 
-def _poll(
-    texts: pa.ListArray, jury: Jury, full_jury: FullJury, without: int | None = None
-) -> Iterator[_Poll]:
+def _poll(texts: Bags, jury: Jury, full_jury: FullJury, without: int = _FOLDS) -> Iterator[_Poll]:
     """A poll on each text: by its telling words, or by all its words if it has none."""
-    for start, end in stretches(texts.value_lengths().to_numpy(), _WORDS_AT_ONCE):
-        polls = jury.poll(texts[start:end])
-        rest = full_jury.poll(texts[start:end].filter([poll is None for poll in polls]), without)
-        for poll in polls:
-            yield poll or next(rest)
+    polls = jury.poll(texts)
+    rest = full_jury.poll(texts.take(np.flatnonzero([poll is None for poll in polls])), without)
+    return (poll or next(rest) for poll in polls)
 
 
 @dataclass(frozen=True)
@@ -238,9 +218,11 @@ class ToxicityModel:
     full_jury: FullJury
     curve: np.ndarray
 
-    def judge(self, texts: pa.ListArray) -> list[pa.Array]:
-        """The score, the telling words and the voters of each text, given as a list of words."""
-        terms, *voters, summaries = zip(*_poll(texts, self.jury, self.full_jury), strict=True)
+    def judge(self, texts: pa.StringArray) -> list[pa.Array]:
+        """The score, the telling words and the voters of each text, given in lower case."""
+        bags = Bags.of_texts(texts, self.full_jury.words)
+        pa.default_memory_pool().release_unused()
+        terms, *voters, summaries = zip(*_poll(bags, self.jury, self.full_jury), strict=True)
         evidence = pa.StructArray.from_arrays(
             [np.concatenate(column) for column in voters], ["doc_id", "cosine", "toxic"]
         )
@@ -256,16 +238,8 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _words() -> Column:
-    """The words of `text`, and the stems of the longer ones, which end in a hyphen."""
-
-    def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > STEM_CHARS)
-        stems = F.transform(longer, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("-")))
-        return F.concat(words, stems)
-
-    text = F.lower(F.nvl("text", F.lit("")))
-    return bind(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), with_stems)
+def _lower_text() -> Column:
+    return F.lower(valid_text())
 
 
 def _drop_near_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,16 +285,16 @@ def _evidence(having: Column, toxic: Column, n: Column, n_toxic: Column) -> Colu
     return 2 * sum(F.nvl(term, F.lit(0.0)) for term in terms)
 
 
-def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
-    """The words that say most about the label: without each fold in turn, and last with all."""
+def _telling_terms(examples: DataFrame, voting: Voting) -> list[list[int]]:
+    """The terms that say most about the label: without each fold in turn, and last with all."""
     rest = "struct(count_if(fold != {0}) AS n, nvl(sum(if(fold != {0}, toxic, 0)), 0) AS toxic)"
     tallies = F.array(*(F.expr(rest.format(fold)) for fold in range(_FOLDS + 1)))
     totals = examples.agg(tallies).first()[0]
     n, n_toxic = (F.lit(list(column))[F.col("left_out")] for column in zip(*totals, strict=True))
 
-    uses = examples.select(F.explode(F.array_distinct(_words())).alias("word"), "fold", "toxic")
-    counts = uses.groupBy("word").agg(tallies.alias("tallies"))
-    rated = counts.selectExpr("word", "posexplode(tallies) AS (left_out, seen)").withColumn(
+    uses = examples.select(F.explode("terms").alias("term"), "fold", "toxic")
+    counts = uses.groupBy("term").agg(tallies.alias("tallies"))
+    rated = counts.selectExpr("term", "posexplode(tallies) AS (left_out, seen)").withColumn(
         "evidence", _evidence(F.col("seen.n"), F.col("seen.toxic"), n, n_toxic)
     )
     modest = _LEAST_SHARE_OF_EVIDENCE * _evidence(n_toxic, n_toxic, n, n_toxic)
@@ -330,53 +304,93 @@ def _telling_words(examples: DataFrame, voting: Voting) -> list[list[str]]:
         (F.col("evidence") > F.least(F.lit(voting.min_evidence), modest))
         & (F.greatest(*odds) >= voting.min_odds_ratio * F.least(*odds))
     )
-    rows = sorted(telling.select("word", "left_out").collect())
-    return [[word for word, left_out in rows if left_out == fold] for fold in range(_FOLDS + 1)]
+    chosen, _ = store(telling.select("term", "left_out"))
+    rows = sorted(chosen.collect())
+    return [[term for term, left_out in rows if left_out == fold] for fold in range(_FOLDS + 1)]
 
 
-def _vocabulary(documents: DataFrame, examples: DataFrame) -> tuple[pa.StringArray, np.ndarray]:
-    """The examples' words, and their smoothed IDF among all documents; last an unseen word's."""
-    distinct = F.explode(F.array_distinct(_words())).alias("word")
-    counts = documents.select(distinct).groupBy("word").count()
-    known = examples.select(distinct).distinct().hint("shuffle_hash")
-    found = counts.join(known, "word", "semi").toArrow().sort_by("word")
-    frequencies = np.append(found["count"].to_numpy(), 0)
-    return found["word"].combine_chunks(), 1 + np.log((1 + documents.count()) / (1 + frequencies))
+def _vocabulary(examples: DataFrame) -> pa.StringArray:
+    """The examples' words and stems, in order."""
 
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.record_batch({"word": split_terms(part.column(0))[0]})
 
-def _collect_bags(examples: DataFrame, words: pa.StringArray) -> Iterator[pa.Table]:
-    """The examples of one fold after the other, with the `terms` and `counts` of some words."""
-    shared = examples.sparkSession.sparkContext.broadcast(words)
+    listed = map_batches(examples.select(_lower_text()), list_words, "word string")
+    words, _ = store(listed.distinct())
+    return words.toArrow()["word"].combine_chunks().sort()
 
-    def count(texts: pa.ListArray) -> list[pa.ListArray]:
-        terms, counts = _count_terms(texts, shared.value)
-        known = terms.values.to_numpy() < len(shared.value)
-        offsets = offsets_of(known)[terms.offsets.to_numpy()]
-        return [list_array(offsets, lists.values.filter(known)) for lists in (terms, counts)]
 
-    schema, keep = "terms array<int>, counts array<int>", ["key", "fold", "doc_id", "toxic"]
-    for fold in range(_FOLDS):
-        counted = add_columns(examples.where(F.col("fold") == fold), _words(), count, schema, keep)
-        pa.default_memory_pool().release_unused()
-        yield counted.toArrow().sort_by("key")
-    shared.destroy()
+def _idf(documents: DataFrame, words: Broadcast) -> np.ndarray:
+    """The smoothed IDF of each word among all documents, and last that of an unseen word."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(len(words.value) + 1, np.int64)
+        for part in slices(batches):
+            bags = Bags.of_texts(part.column(0), words.value)
+            np.add.at(having, bags.terms.flatten().to_numpy(), 1)
+        terms = np.flatnonzero(having[:-1]).astype(np.int32)
+        yield pa.record_batch({"term": terms, "n": having[terms]})
+
+    counted = map_batches(documents.select(_lower_text()), count, "term int, n long")
+    totals, _ = store(counted.groupBy("term").agg(F.sum("n").alias("n")))
+    found, frequencies = totals.toArrow(), np.zeros(len(words.value) + 1, np.int64)
+    frequencies[found["term"].to_numpy()] = found["n"].to_numpy()
+    return 1 + np.log((1 + documents.count()) / (1 + frequencies))
+
+
+def _bagged(examples: DataFrame, words: Broadcast) -> DataFrame:
+    """The examples with the `terms` and `counts` of their words in place of their texts."""
+    return add_columns(
+        examples,
+        _lower_text(),
+        lambda texts: Bags.of_texts(texts, words.value),
+        "terms array<int>, counts array<int>",
+        keep=["key", "fold", "doc_id", "toxic"],
+    )
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of batches of examples whose `terms` add up to about `_POSTINGS_AT_ONCE`."""
+    for batch in batches:
+        for start, end in stretches(batch["terms"].value_lengths().to_numpy(), _POSTINGS_AT_ONCE):
+            yield batch.slice(start, end - start)
+
+
+def _collect_bags(examples: DataFrame, telling: np.ndarray) -> tuple[pa.Table, pa.ChunkedArray]:
+    """The examples with only their `telling` terms, and in that order their whole bags, packed."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            bags = Bags(batch["terms"], batch["counts"])
+            columns = {name: batch[name] for name in batch.column_names}
+            members = pa.record_batch(columns | bags.only(telling)._asdict()).to_struct_array()
+            listed = list_array(np.array([0, len(members)]), members)
+            yield pa.record_batch({"members": listed, "packed": [bags.pack()]})
+
+    schema = f"members array<{examples.schema.simpleString()}>, packed binary"
+    parts = map_batches(examples, pack, schema).toArrow()
+    members = parts["members"].combine_chunks().flatten()
+    return pa.Table.from_struct_array(members), parts["packed"]
 
 
 def _calibrate(examples: DataFrame, juries: Sequence[Jury], full_jury: FullJury) -> np.ndarray:
     """Fit the curve (Platt, 1999) to the votes that each fold gets from the juries without it."""
-    shared = examples.sparkSession.sparkContext.broadcast((juries, full_jury))
+    # The examples' terms are numbered already, so the words need not travel.
+    wordless = replace(full_jury, words=pa.array([], pa.string()))
+    shared = examples.sparkSession.sparkContext.broadcast((juries, wordless))
 
     def cross_examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial, full = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             for fold in batch["fold"].unique().to_pylist():
                 unseen = batch.filter(pc.equal(batch["fold"], fold))
-                polls = _poll(unseen["words"], partial[fold], full, without=fold)
+                bags = Bags(unseen["terms"], unseen["counts"])
+                polls = _poll(bags, partial[fold], full, without=fold)
                 summaries = [list(poll.summary) for poll in polls]
                 yield pa.record_batch({"summary": summaries, "toxic": unseen["toxic"]})
 
-    worded = examples.select("fold", "toxic", _words().alias("words"))
-    polled = map_batches(worded, cross_examine, "summary array<double>, toxic double")
+    polled = map_batches(examples, cross_examine, "summary array<double>, toxic double")
     rounded = F.transform("summary", lambda value: F.round(value, 3))
     bins = sorted(polled.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect())
     shared.destroy()
@@ -397,41 +411,50 @@ def fit_toxicity(
     Document frequencies are counted over all `documents`. Labels with a null in them are ignored.
     Conflicting labels of one id are averaged, and copies of a text count once.
     """
-    examples, _ = store(_examples(documents, labels, voting.max_examples))
-    all_words, all_idf = _vocabulary(documents, examples)
-    folds = [_Fold(bags, all_idf) for bags in _collect_bags(examples, all_words)]
-    full_jury = FullJury(folds, all_words, all_idf, voting.neighbours)
+    texts, _ = store(_examples(documents, labels, voting.max_examples))
+    all_words = _vocabulary(texts)
+    shared = documents.sparkSession.sparkContext.broadcast(all_words)
+    all_idf = _idf(documents, shared)
+    examples, _ = store(_bagged(texts, shared))
+    shared.destroy()
 
-    choices = _telling_words(examples, voting)
-    listed = sorted(set().union(*choices))
-    words = pa.array(listed, pa.string())
-    idf = all_idf[pc.index_in(words, all_words).to_numpy()]
-    bags = pa.concat_tables(_collect_bags(examples, words)).sort_by("key")
+    choices = _telling_terms(examples, voting)
+    telling = np.array(sorted(set().union(*choices)), np.int32)
+    pa.default_memory_pool().release_unused()
+    members, packed = _collect_bags(examples, telling)
+    order = np.lexsort([members["key"].to_numpy(), members["fold"].to_numpy()])
+    voters = members.select(["fold", "doc_id", "toxic"]).take(order)
+    full_jury = FullJury(voters, packed, np.argsort(order), all_words, all_idf, voting.neighbours)
+    bags, words = members.sort_by("key"), all_words.take(telling)
 
     def jury_without(fold: int) -> Jury:
-        in_use = np.isin(listed, choices[fold])
-        return Jury(bags.filter(pc.field("fold") != fold), words, idf * in_use, voting.neighbours)
+        idf = all_idf[telling] * np.isin(telling, choices[fold])
+        return Jury(bags.filter(pc.field("fold") != fold), words, telling, idf, voting.neighbours)
 
     *partial, whole = map(jury_without, range(_FOLDS + 1))
     return ToxicityModel(whole, full_jury, _calibrate(examples, partial, full_jury))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Every row, with the `score` of its whole `text`, `predicted` (1 from 0.5 on) and evidence.
 
     `words` are the text's words and stems that bear on the label, heaviest first, and `neighbours`
     the examples that voted, nearest first. A text without any such word is compared by all its
     words, and lacks neighbours only if it shares none with any example, as an empty or null one
     does. Each row is judged by its text alone, without a shuffle; ties between examples have a
-    fixed winner. Columns of these names are replaced.
+    fixed winner. Columns of these names are replaced. With `keep`, only those other columns stay,
+    which spares the texts a trip through Python and back.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     judged = add_columns(
         documents,
-        _words(),
+        _lower_text(),
         lambda texts: shared.value.judge(texts),
         "score double, words array<string>, "
         "neighbours array<struct<doc_id long, cosine double, toxic double>>",
+        keep,
     )
     return judged.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -441,6 +464,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(0, folds=5)
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(documents, load(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(documents, model).select(
+    return score_toxicity(documents, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "words", "neighbours"
     )

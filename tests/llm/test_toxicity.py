@@ -1,12 +1,18 @@
 import math
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from eventatlas.llm.bags import split_terms
 from eventatlas.llm.block_max import BlockMaxIndex
+from eventatlas.llm.postings import PostingIndex
 from eventatlas.llm.toxicity import Voting, fit_toxicity, score_toxicity, toxicity_scores
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support.rows import read_rows
@@ -47,6 +53,59 @@ def test_block_max_search_equals_brute_force_with_many_ties(k):
         assert (found.tolist(), cosines.tolist()) == (expected.tolist(), scores[expected].tolist())
 
 
+@pytest.mark.parametrize("k", [1, 15, 5000])
+def test_the_search_by_all_words_equals_brute_force_beyond_single_precision(k):
+    chance = np.random.default_rng(k)
+    shapes = chance.random((30, 200)) * (chance.random((30, 200)) < 4 / np.arange(4, 204))
+    grains = np.rint(shapes / np.linalg.norm(shapes, axis=1)[:, None] * 2**24)
+    grains = grains[chance.integers(30, size=3000)]
+    vectors = (grains + (grains > 0) * (chance.random(grains.shape) < 0.1)) / 2**24
+
+    def postings(rows):
+        return *np.nonzero(rows), rows[np.nonzero(rows)]
+
+    index = PostingIndex([postings(vectors)], np.count_nonzero(vectors, axis=0), len(vectors))
+    results = index.nearest(postings(vectors[:50]), 50, k, without=slice(20, 700))
+    for query, (found, cosines) in zip(vectors[:50], results, strict=True):
+        scores = vectors @ query
+        scores[20:700] = 0
+        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert (found.tolist(), cosines.tolist()) == (expected.tolist(), scores[expected].tolist())
+
+
+def test_common_words_take_four_bytes_an_example_in_the_index():
+    size, terms, weights = 2000, np.arange(1024), np.full(1024, 1 / 32)
+    parts = ((np.full(len(terms), n), terms, weights) for n in range(size))
+    tracemalloc.start()
+    try:
+        index = PostingIndex(parts, np.full(len(terms), size), size)
+        ((found, cosines),) = index.nearest((np.zeros_like(terms), terms, weights), 1, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found.tolist(), cosines.tolist()) == ([0, 1], [1, 1])
+    assert peak < 5 * size * len(terms)
+
+
+def test_the_model_travels_in_under_three_bytes_for_each_word_of_an_example(spark):
+    rows = [(n, prose(n, 1000, vocabulary=2000)) for n in range(200)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    fitted = fit_toxicity(documents(spark, rows), labels)
+    assert len(pickle.dumps(fitted)) < 3 * sum(len(set(text.split())) for _, text in rows)
+
+
+def test_terms_are_the_runs_of_letters_and_numbers_and_their_stems(spark):
+    texts = ["", " .", "«größere»—ça\u00a0va_x²", "\x00😀漢字。ß e\u0301", "abcde abcdef abcde-g"]
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), 0)
+    terms, owners, places = split_terms(pa.array([*texts, None]))
+    assert sorted(zip(owners.tolist(), terms.take(places).to_pylist(), strict=True)) == sorted(
+        (n, term)
+        for n, words in documents(spark, enumerate(texts)).select("doc_id", runs).collect()
+        for term in [*words, *(f"{word[:5]}-" for word in words if len(word) > 5)]
+    )
+    assert len(terms.unique()) == len(terms) == len(set(places))
+
+
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(spark, corpus, model):
     bags = [(n, Counter((text or "").split())) for n, text in corpus]
     frequency = Counter(word for _, bag in bags for word in bag)
