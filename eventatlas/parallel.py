@@ -6,9 +6,13 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONCURRENT_ACTIONS = 8
 
+# How many bytes of rows that are costly to process make a task of some seconds.
+BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once, or `spark.default.parallelism` if it is set."""
@@ -20,19 +24,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Hash-partition rows that are costly to process, over at least as many tasks as cores.
 
     Unlike Spark's own shuffles, these partitions are not merged because they hold few bytes.
     """
     spark = rows.sparkSession
-    return rows.repartition(max(core_count(spark), shuffle_partitions(spark)), *keys)
+    return rows.repartition(max(core_count(spark), shuffle_partitions(spark), at_least), *keys)
+
 
+def spread_scan(scan: DataFrame, key: str, size: Column) -> DataFrame:
+    """`spread_by` for a file scan, with a task for every `BYTES_PER_TASK` of the rows' `size`.
 
-def spread_scan(scan: DataFrame, key: str) -> DataFrame:
-    """`spread_by` for a file scan, skipped if the files already give every core a split."""
-    enough = scan.rdd.getNumPartitions() >= core_count(scan.sparkSession)
-    return scan if enough else spread_by(scan, key)
+    The scan's own splits are no guide. Each row group goes whole to one of them, so most may be
+    empty, and they grow with the table to a size that suits only cheap rows.
+    """
+    total = scan.agg(F.sum(size)).first()[0] or 0
+    return spread_by(scan, key, at_least=total // BYTES_PER_TASK + 1)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:

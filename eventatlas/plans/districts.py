@@ -20,6 +20,7 @@ from eventatlas.sources.tables import load
 from eventatlas.sources.workspace import materialise
 
 PAIR = ["pcode_a", "pcode_b"]
+POINT_BYTES = 16
 
 
 def _pairs_of(rows: DataFrame, districts: str) -> DataFrame:
@@ -180,7 +181,8 @@ def find_reassignments(
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district boundaries of a data folder, spread over the cores."""
-    return spread_scan(load(spark, data_dir, "district_boundaries"), "adm2_pcode")
+    size = F.array_size(F.flatten(F.flatten("geom"))) * POINT_BYTES
+    return spread_scan(load(spark, data_dir, "district_boundaries"), "adm2_pcode", size)
 
 
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

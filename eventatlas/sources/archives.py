@@ -18,6 +18,9 @@ from eventatlas.sources.workspace import materialise_with, ship_code
 # Decoded records leave a task in batches of about this many points.
 POINTS_PER_BATCH = 200_000
 
+# Opening an archive and writing a file for it cost about as much as decoding this many bytes.
+ARCHIVE_OVERHEAD_BYTES = 16 * 1024
+
 
 def read_archives(spark: SparkSession, location: str, layer: str | None = None) -> DataFrame:
     """A table of archives or, if `layer` is given, a ZIP file or a folder of them in that form.
@@ -28,7 +31,8 @@ def read_archives(spark: SparkSession, location: str, layer: str | None = None)
     """
     if layer is None:
         table = read_table(spark, location, schemas.BOUNDARY_ARCHIVES)
-        return spread_scan(table, "archive_id")
+        size = F.zeroifnull(F.length("zip_bytes")) + ARCHIVE_OVERHEAD_BYTES
+        return spread_scan(table, "archive_id", size)
     files = spark.read.format("binaryFile").load(
         location, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )

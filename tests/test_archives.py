@@ -6,6 +6,7 @@ import zipfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventatlas.jobs import outputs
 from eventatlas.jobs.boundaries import (
@@ -21,8 +22,9 @@ from eventatlas.plans.releases import (
     locate_events_worldwide,
     validate_boundaries,
 )
-from eventatlas.sources.archives import rejected_archives
+from eventatlas.sources.archives import read_archives, rejected_archives
 from eventatlas.sources.shapefile import read_layer
+from eventatlas.sources.tables import table_path
 from tests.support import brute
 from tests.support.archives import archive, record, zipped
 from tests.support.rows import assert_same_rows, frame, read_rows, rectangle, ring, write_tables
@@ -174,6 +176,19 @@ def test_exported_maps_hold_every_record_simplified(spark, data_dir):
         brute.assert_simplifies(source.geom, light, 0.01)
 
 
+@pytest.mark.parametrize(("count", "size", "most"), [(6000, 0, 400), (300, 200_000, 40)])
+def test_a_task_gets_few_archives_though_one_split_has_them_all(
+    spark, tmp_path, configure, count, size, most
+):
+    configure({"spark.sql.files.minPartitionNum": "64", "spark.sql.files.openCostInBytes": "1"})
+    # The content is made up for the test; only its length matters.
+    archives = [archive(n, bytes(size) or None) for n in range(count)]
+    table = table_path(write_tables(tmp_path, boundary_archives=archives), "boundary_archives")
+    tasks = read_archives(spark, table).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == count
+    assert max(task["count"] for task in tasks) <= most
+
+
 def test_each_defect_is_found(spark, tmp_path):
     records = [
         record("sound", [SHELL, ring((0, 4), (2, 3), (2, 5))]),
