@@ -1,26 +1,33 @@
 """Exact top-k cosine search over sparse unit vectors, by a compact inverted index.
 
 Whole texts share so many words that no bound rules a block of them out. Here every product is
-added up instead: those of the common terms by one matrix product, the rest through their postings.
-The matrix product is taken in single precision, and again exactly for every vector that comes
-within its rounding error of the nearest.
+added up instead: those of the common terms by matrix products, the rest through their postings.
+Which terms are common depends on a text's language and length, so each group of like vectors has
+a matrix of its own. The groups bear only on the speed; every query meets every vector.
+The matrix products are taken in single precision, and again exactly for every vector that comes
+within their rounding error of the nearest.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from eventatlas.llm.batches import offsets_of, ranges, stretches
 
-# A term that this share of the vectors have is cheaper as a column of a matrix than as postings.
-_COMMON_SHARE = 0.1
+# A term that this share of all pairs of a query and a vector have in common is cheaper as a row of
+# a matrix than as postings.
+_COMMON_SHARE = 0.004
 
-# Common terms that do not fit into a matrix of this many cells stay postings.
+# Common terms that do not fit into matrices of this many cells in all stay postings.
 _MATRIX_CELLS = 20_000_000
 
-# The exact products of a query are added up in parts of about this many.
-_PRODUCTS_AT_ONCE = 100_000
+# So many groups are found by so many passes of k-means over about so many postings.
+_GROUPS, _PASSES, _POSTINGS_TO_GROUP_BY = 12, 15, 1_000_000
+
+# Queries are worked off in parts of about this many cosines, and each in parts of so many products.
+_COSINES_AT_ONCE, _PRODUCTS_AT_ONCE = 4_000_000, 100_000
 
 # Products of multiples of this add up exactly, so that equal vectors tie in any order of adding.
 _GRAIN = 2.0**-24
@@ -32,59 +39,188 @@ def _rounded(weights: np.ndarray) -> np.ndarray:
 
 def _contenders(rough: np.ndarray, k: int, error: float) -> np.ndarray:
     """The places that may hold the `k` highest positive cosines, given their relative `error`."""
-    peaks = np.maximum.reduceat(rough, np.arange(0, len(rough), len(rough) // (16 * k) + 1))
-    least = np.partition(peaks, -k)[-k] if len(peaks) > k else 0
-    return np.flatnonzero(rough > least * max(1 - 2 * error, 0))
+    peaks = rough[len(rough) % (32 * k) :].reshape(-1, 32 * k).max(axis=0, initial=0)
+    return np.flatnonzero(rough > np.partition(peaks, -k)[-k] * max(1 - 2 * error, 0))
+
+
+def _ranks(lengths: np.ndarray, size: int) -> np.ndarray:
+    """Numbers from 0 for the terms that are frequent enough to be common in a group, else -1."""
+    frequent = lengths > _COMMON_SHARE * size
+    return np.where(frequent, frequent.cumsum(dtype=np.int32) - 1, -1)
+
+
+def _nearest_groups(
+    shares: np.ndarray, owners: np.ndarray, ranks: np.ndarray, size: int
+) -> np.ndarray:
+    """For each of `size` sets of frequent terms, the group whose `shares` of them are nearest."""
+    return np.argmax([np.bincount(owners, s[ranks], size) - s @ s / 2 for s in shares], axis=0)
+
+
+class Groups(NamedTuple):
+    """The group of each vector, and how many vectors of each group have each frequent term."""
+
+    homes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def find(
+        cls, parts: Callable[[], Iterable[pa.ListArray]], lengths: np.ndarray, size: int
+    ) -> "Groups":
+        """Group `size` vectors by the lists of their terms, which `parts` gives in their order."""
+        all_ranks = _ranks(lengths, size)
+        width, stride = all_ranks.max() + 1, int(lengths.sum()) // _POSTINGS_TO_GROUP_BY + 1
+
+        def frequent(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            owners = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
+            ranks = all_ranks[lists.flatten().to_numpy()].astype(np.intp)
+            return owners[ranks >= 0], ranks[ranks >= 0]
+
+        def tally(homes: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+            cells = np.bincount(homes[owners] * width + ranks, minlength=_GROUPS * width)
+            return cells.reshape(_GROUPS, width)
+
+        if not size:
+            return cls(np.zeros(0, np.uint8), np.zeros((1, 0), lengths.dtype))
+        some = pa.concat_arrays([lists[::stride] for lists in parts()])
+        homes, postings = np.arange(len(some)) % _GROUPS, frequent(some)
+        for _ in range(_PASSES):
+            shares = cls(homes, tally(homes, *postings)).shares()
+            homes = _nearest_groups(shares, *postings, len(some))
+
+        found, totals = [], 0
+        for lists in parts():
+            postings = frequent(lists)
+            found.append(_nearest_groups(shares, *postings, len(lists)))
+            totals += tally(found[-1], *postings)
+        return cls(np.concatenate(found).astype(np.uint8), totals.astype(lengths.dtype))
+
+    def sizes(self) -> np.ndarray:
+        """How many vectors each group has."""
+        return np.bincount(self.homes, minlength=len(self.lengths))
+
+    def shares(self) -> np.ndarray:
+        """The share of each group's vectors that have each frequent term."""
+        return self.lengths / np.maximum(self.sizes(), 1)[:, None]
+
+    def common(self) -> np.ndarray:
+        """Which frequent terms go into each group's matrix: those that save the most for a cell."""
+        uses = (self.shares() * self.lengths.sum(axis=0)).ravel()
+        wanted = np.flatnonzero(uses > _COMMON_SHARE * len(self.homes))
+        groups, ranks = np.divmod(wanted[np.argsort(-uses[wanted])], self.lengths.shape[1])
+        common = np.zeros(self.lengths.shape, bool)
+        common[groups, ranks] = self.sizes()[groups].cumsum() <= _MATRIX_CELLS
+        return common
 
 
 class PostingIndex:
     """An index of `size` vectors, given in parts so that only its compact form is ever whole.
 
     In each part, vector `owners[i]` has `weights[i]` for `terms[i]`. `lengths` says how many
-    vectors have each term.
+    vectors have each term. Without `groups`, all vectors form one.
     """
 
     def __init__(
-        self, parts: Iterable[tuple[np.ndarray, ...]], lengths: np.ndarray, size: int
+        self,
+        parts: Iterable[tuple[np.ndarray, ...]],
+        lengths: np.ndarray,
+        size: int,
+        groups: Groups | None = None,
     ) -> None:
-        common = np.flatnonzero(lengths > _COMMON_SHARE * size)
-        common = common[np.argsort(-lengths[common])[: _MATRIX_CELLS // max(size, 1)]]
-        self._columns = np.full(len(lengths), -1, np.int32)
-        self._columns[common] = np.arange(len(common))
-        self._matrix = np.zeros((size, len(common)), np.float32)
-        self._starts = offsets_of(np.where(self._columns < 0, lengths, 0))
-        self._owners = np.empty(self._starts[-1], np.min_scalar_type(size))
-        self._weights = np.empty(self._starts[-1], np.float32)
+        self._ranks = _ranks(lengths, size)
+        groups = groups or Groups(np.zeros(size, np.uint8), lengths[None, self._ranks >= 0])
+        self._homes, self._shares, self._common = groups.homes, groups.shares(), groups.common()
+        # The vectors sit group by group, so that each matrix covers a run of seats.
+        self._seated, sizes = np.argsort(groups.homes, kind="stable"), groups.sizes()
+        self._seats, self._first_seats = np.argsort(self._seated), offsets_of(sizes)
+        self._columns = self._seats - self._first_seats[groups.homes]
+        # The matrices lie end to end, before a row of zeros that stands for all other terms.
+        rows = offsets_of(sizes.repeat(self._common.sum(axis=1)))
+        self._cells = np.zeros(rows[-1] + sizes.max(), np.float32)
+        self._rows = np.full((self._common.shape[1] + 1, len(sizes)), rows[-1], np.int32)
+        self._rows[:-1].T[self._common] = rows[:-1]
+
+        left = lengths.astype(np.int64)
+        left[self._ranks >= 0] = (groups.lengths * ~self._common).sum(axis=0)
+        self._starts = offsets_of(left)
+        posting = [("seat", np.min_scalar_type(size)), ("weight", np.float32)]
+        self._postings = np.empty(self._starts[-1], posting)
         free = self._starts.copy()
         for part in parts:
-            owners, terms, weights = self._enter_common(self._matrix, *part)
+            seats, terms, weights = self._enter_common(*part)
             order, (present, counts) = np.argsort(terms), np.unique(terms, return_counts=True)
             places = ranges(free[present], counts)
-            self._owners[places], self._weights[places] = owners[order], weights[order]
+            self._postings["seat"][places] = seats[order]
+            self._postings["weight"][places] = weights[order]
             free[present] += counts
 
     def _enter_common(
-        self, matrix: np.ndarray, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """Write the weights of the common terms into `matrix`. Returns the other postings."""
-        weights, columns = _rounded(weights), self._columns[terms]
-        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
-        matrix[owners[common], columns[common]] = weights[common]
-        return owners[rare], terms[rare], weights[rare]
+        """Write the weights of the common terms into the matrices. Returns the others by seat."""
+        weights, zeros = _rounded(weights), self._rows[-1, 0]
+        rows = self._rows[self._ranks[terms], self._homes[owners]]
+        common, rare = np.flatnonzero(rows != zeros), np.flatnonzero(rows == zeros)
+        self._cells[rows[common] + self._columns[owners[common]]] = weights[common]
+        return self._seats[owners[rare]], terms[rare], weights[rare]
 
     def _products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each vector's dot product with a query that has no common term."""
+        """For each seat, the sum of a query's products with the postings."""
         starts, ends = self._starts[terms], self._starts[terms + 1]
-        lengths, postings = ends - starts, list(map(slice, starts.tolist(), ends.tolist()))
-        sums = np.zeros(len(self._matrix))
+        lengths, sums = ends - starts, np.zeros(len(self._seats))
+        memory = memoryview(self._postings)
         for first, end in stretches(lengths, _PRODUCTS_AT_ONCE):
-            part = postings[first:end]
-            owners = np.concatenate([self._owners[some] for some in part])
+            spans = zip(starts[first:end].tolist(), ends[first:end].tolist(), strict=True)
+            postings = np.frombuffer(b"".join(memory[a:b] for a, b in spans), self._postings.dtype)
             products = weights[first:end].repeat(lengths[first:end])
-            products *= np.concatenate([self._weights[some] for some in part])
-            np.add.at(sums, owners.astype(np.intp), products)
+            products *= postings["weight"]
+            np.add.at(sums, postings["seat"].astype(np.intp), products)
+        return sums
+
+    def _rough_products(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each query and seat, the sum of the products in the matrices, in single precision."""
+        asked = np.zeros((len(self._rows), len(queries)), np.float32)
+        for column, (terms, weights) in zip(asked.T, queries, strict=True):
+            column[self._ranks[terms]] = weights
+        rough, start = np.empty((len(queries), len(self._seats)), np.float32), 0
+        parts = np.hsplit(rough, self._first_seats[1:-1])
+        for common, sums in zip(self._common, parts, strict=True):
+            ours = asked[:-1][common]
+            end = start + len(ours) * sums.shape[1]
+            matrix, start = self._cells[start:end].reshape(len(ours), sums.shape[1]), end
+            used = np.flatnonzero(ours.any(axis=1))
+            # Picking rows copies them, which pays only if it leaves out a good part.
+            if 4 * len(used) < 3 * len(ours):
+                ours, matrix = ours[used], matrix[used]
+            np.matmul(ours.T, matrix, out=sums)
+        return rough
+
+    def _exact_products(
+        self, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray
+    ) -> np.ndarray:
+        """For each of some vectors, the sum of a query's products in the matrices."""
+        ranks, sums = self._ranks[terms], np.empty(len(vectors))
+        rows, weights = self._rows.take(ranks[ranks >= 0], axis=0).T, weights[ranks >= 0]
+        step = _PRODUCTS_AT_ONCE // (len(weights) + 1) + 1
+        for start in range(0, len(vectors), step):
+            some = vectors[start : start + step]
+            cells = self._cells.take(rows[self._homes[some]] + self._columns[some, None])
+            sums[start : start + step] = cells @ weights
         return sums
 
+    def _search(
+        self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, without: slice
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for (terms, weights), rough in zip(queries, self._rough_products(queries), strict=True):
+            rest = self._products(terms, weights)
+            rough += rest.astype(np.float32)
+            rough[self._seats[without]] = 0
+            # No product is negative, so each rounding is off by at most a fixed share of the sum.
+            seats = _contenders(rough, k, (len(terms) + 2) * np.finfo(np.float32).eps)
+            vectors = self._seated[seats]
+            cosines = rest[seats] + self._exact_products(terms, weights, vectors)
+            best = np.lexsort((vectors, -cosines))[:k]
+            yield vectors[best], cosines[best]
+
     def nearest(
         self, queries: tuple[np.ndarray, ...], size: int, k: int, without: slice = slice(0)
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,19 +229,15 @@ class PostingIndex:
         The queries are postings in the order of their owners. The vectors `without` take no part,
         and ties go to the earlier.
         """
-        common = np.zeros((size, self._matrix.shape[1]), np.float32)
-        owners, terms, weights = self._enter_common(common, *queries)
-        # No product is negative, so each rounding is off by at most a fixed share of the sum.
-        error = (common.shape[1] + 2) * np.finfo(np.float32).eps
-        bounds = pairwise(owners.searchsorted(np.arange(size + 1)))
-        for query, rough, (first, end) in zip(common, common @ self._matrix.T, bounds, strict=True):
-            rest = self._products(terms[first:end], weights[first:end])
-            rough += rest.astype(np.float32)
-            rough[without] = 0
-            places = _contenders(rough, k, error)
-            cosines, step = rest[places], _PRODUCTS_AT_ONCE // (len(query) + 1) + 1
-            for start in range(0, len(places), step):
-                vectors = self._matrix[places[start : start + step]]
-                cosines[start : start + step] += np.einsum("ij,j", vectors, query, dtype=float)
-            best = np.argsort(-cosines, kind="stable")[:k]
-            yield places[best], cosines[best]
+        owners, terms, weights = queries
+        cuts, ranks = owners.searchsorted(np.arange(1, size)), self._ranks[terms]
+        each = list(zip(np.split(terms, cuts), np.split(_rounded(weights), cuts), strict=True))
+        # Like queries go together, as they use few rows of the other groups' matrices.
+        homes = _nearest_groups(self._shares, owners[ranks >= 0], ranks[ranks >= 0], size)
+        found = {}
+        for home in np.unique(homes):
+            like = np.flatnonzero(homes == home).tolist()
+            for start, end in stretches(np.full(len(like), len(self._seats)), _COSINES_AT_ONCE):
+                results = self._search([each[n] for n in like[start:end]], k, without)
+                found.update(zip(like[start:end], results, strict=True))
+        return (found[n] for n in range(size))

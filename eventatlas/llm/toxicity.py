@@ -34,7 +34,7 @@ from eventatlas.llm.batches import (
 )
 from eventatlas.llm.block_max import BlockMaxIndex
 from eventatlas.llm.near_copies import originals
-from eventatlas.llm.postings import PostingIndex
+from eventatlas.llm.postings import Groups, PostingIndex
 from eventatlas.llm.syncmers import Syncmers
 from eventatlas.llm.tables import in_fold, load
 from eventatlas.operators.ranking import keep_best
@@ -49,8 +49,11 @@ _DISTANCE_FLOOR = 0.1
 # With few examples no word can reach `min_evidence`; this share of the most possible then does.
 _LEAST_SHARE_OF_EVIDENCE = 0.05
 
-# Texts are worked off in parts of about this many postings or cosines.
-_POSTINGS_AT_ONCE, _COSINES_AT_ONCE = 200_000, 4_000_000
+# Examples are worked off in parts of about this many postings.
+_POSTINGS_AT_ONCE = 200_000
+
+# In fitting the curve, less than this share of a sum over the polls may be a rounding error.
+_ROUNDING = 1e-12
 
 
 class _Summary(NamedTuple):
@@ -151,9 +154,9 @@ class FullJury:
     """Labelled examples as unit TF-IDF vectors over all their `words`, searched exhaustively.
 
     The `examples` are in the order of their folds. Their bags travel `packed`, in parts, and are
-    indexed only where they are searched; `places` names the example of each bag. The last entry of
-    `idf` is for words that no example has. They match nothing, but add to the length of a text's
-    vector as the rarest words would.
+    indexed only where they are searched; `places` names the example of each bag, and `lengths` and
+    `groups` lay out the index. The last entry of `idf` is for words that no example has. They match
+    nothing, but add to the length of a text's vector as the rarest words would.
     """
 
     examples: pa.Table
@@ -162,35 +165,42 @@ class FullJury:
     words: pa.StringArray
     idf: np.ndarray
     neighbours: int
-
-    def _unpacked(self) -> Iterator[Bags]:
-        return (Bags.unpack(part.as_buffer()) for part in self.packed)
+    lengths: np.ndarray
+    groups: Groups
 
     @cached_property
     def _index(self) -> PostingIndex:
-        lengths = np.zeros(len(self.idf), np.int64)
-        for bags in self._unpacked():
-            np.add.at(lengths, bags.terms.flatten().to_numpy(), 1)
-
         def parts() -> Iterator[tuple[np.ndarray, ...]]:
             start = 0
-            for bags in self._unpacked():
+            for bags in _unpacked(self.packed):
                 owners, terms, weights = bags.weigh(self.idf)
                 yield self.places[start + owners], terms, weights
                 start += len(bags.terms)
 
-        return PostingIndex(parts(), lengths, len(self.examples))
+        return PostingIndex(parts(), self.lengths, len(self.examples), self.groups)
 
     def poll(self, texts: Bags, without: int = _FOLDS) -> Iterator[_Poll]:
         """Let the nearest examples outside one fold, by default all, vote on each text."""
         folds, doc_ids, toxic = (self.examples[n].to_numpy() for n in ("fold", "doc_id", "toxic"))
-        barred = slice(*folds.searchsorted([without, without + 1]))
-        for start, end in stretches(np.full(len(texts.terms), len(toxic)), _COSINES_AT_ONCE):
-            asked = texts.take(np.arange(start, end)).weigh(self.idf)
-            for voters, found in self._index.nearest(asked, end - start, self.neighbours, barred):
-                cosines = np.minimum(found, 1)
-                summary = _Summary(kinship=_kinship(cosines, toxic[voters]))
-                yield _Poll(np.empty(0, np.int32), doc_ids[voters], cosines, toxic[voters], summary)
+        asked, barred = texts.weigh(self.idf), slice(*folds.searchsorted([without, without + 1]))
+        for voters, found in self._index.nearest(asked, len(texts.terms), self.neighbours, barred):
+            cosines = np.minimum(found, 1)
+            summary = _Summary(kinship=_kinship(cosines, toxic[voters]))
+            yield _Poll(np.empty(0, np.int32), doc_ids[voters], cosines, toxic[voters], summary)
+
+
+def _unpacked(packed: pa.ChunkedArray) -> Iterator[Bags]:
+    return (Bags.unpack(part.as_buffer()) for part in packed)
+
+
+def _layout(packed: pa.ChunkedArray, order: np.ndarray, n_terms: int) -> tuple[np.ndarray, Groups]:
+    """How many of the bags have each term, and the groups of the bags when put in that `order`."""
+    lengths = np.zeros(n_terms, np.int64)
+    for bags in _unpacked(packed):
+        np.add.at(lengths, bags.terms.flatten().to_numpy(), 1)
+    lengths = lengths.astype(np.min_scalar_type(len(order)))
+    groups = Groups.find(lambda: (bags.terms for bags in _unpacked(packed)), lengths, len(order))
+    return lengths, groups._replace(homes=groups.homes[order])
 
 
 def _kinship(cosines: np.ndarray, toxic: np.ndarray) -> float:
@@ -374,6 +384,32 @@ def _collect_bags(examples: DataFrame, telling: np.ndarray) -> tuple[pa.Table, p
     return pa.Table.from_struct_array(members), parts["packed"]
 
 
+def _fit_curve(bins: Iterable[tuple[Sequence[float], int, float]]) -> np.ndarray:
+    """The likeliest coefficients for summaries of polls, each with a count and a toxic count.
+
+    Where the votes all but separate the labels, a whole step of Newton's method can overshoot, so
+    it is halved until it does not raise the loss. Chances that round to 0 or 1 give no curvature;
+    a little is added in every direction, which changes the steps but not where they end.
+    """
+    summaries, counts, toxic = map(np.array, zip(*bins, *_IMAGINED_POLLS, strict=True))
+
+    def loss(curve: np.ndarray) -> float:
+        logits = summaries @ curve
+        return toxic @ np.logaddexp(0, -logits) + (counts - toxic) @ np.logaddexp(0, logits)
+
+    curve = np.zeros(len(_Summary()))
+    damping = _ROUNDING * counts.sum() * np.eye(len(curve))
+    for _ in range(50):
+        chances = _logistic(summaries @ curve)
+        curvature = (summaries.T * counts * chances * (1 - chances)) @ summaries
+        step = np.linalg.solve(curvature + damping, summaries.T @ (toxic - counts * chances))
+        ceiling = loss(curve) * (1 + _ROUNDING)
+        while loss(curve + step) > ceiling:
+            step /= 2
+        curve += step
+    return curve
+
+
 def _calibrate(examples: DataFrame, juries: Sequence[Jury], full_jury: FullJury) -> np.ndarray:
     """Fit the curve (Platt, 1999) to the votes that each fold gets from the juries without it."""
     # The examples' terms are numbered already, so the words need not travel.
@@ -390,17 +426,12 @@ def _calibrate(examples: DataFrame, juries: Sequence[Jury], full_jury: FullJury)
                 summaries = [list(poll.summary) for poll in polls]
                 yield pa.record_batch({"summary": summaries, "toxic": unseen["toxic"]})
 
-    polled = map_batches(examples, cross_examine, "summary array<double>, toxic double")
+    by_fold = examples.sortWithinPartitions("fold")
+    polled = map_batches(by_fold, cross_examine, "summary array<double>, toxic double")
     rounded = F.transform("summary", lambda value: F.round(value, 3))
     bins = sorted(polled.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect())
     shared.destroy()
-    summaries, counts, toxic = map(np.array, zip(*bins, *_IMAGINED_POLLS, strict=True))
-    curve = np.zeros(len(_Summary()))
-    for _ in range(50):
-        chances = _logistic(summaries @ curve)
-        curvature = (summaries.T * counts * chances * (1 - chances)) @ summaries
-        curve += np.linalg.solve(curvature, summaries.T @ (toxic - counts * chances))
-    return curve
+    return _fit_curve(bins)
 
 
 def fit_toxicity(
@@ -424,7 +455,8 @@ def fit_toxicity(
     members, packed = _collect_bags(examples, telling)
     order = np.lexsort([members["key"].to_numpy(), members["fold"].to_numpy()])
     voters = members.select(["fold", "doc_id", "toxic"]).take(order)
-    full_jury = FullJury(voters, packed, np.argsort(order), all_words, all_idf, voting.neighbours)
+    places, layout = np.argsort(order), _layout(packed, order, len(all_idf))
+    full_jury = FullJury(voters, packed, places, all_words, all_idf, voting.neighbours, *layout)
     bags, words = members.sort_by("key"), all_words.take(telling)
 
     def jury_without(fold: int) -> Jury:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventatlas.llm.bags import split_terms
 from eventatlas.llm.block_max import BlockMaxIndex
-from eventatlas.llm.postings import PostingIndex
+from eventatlas.llm.postings import Groups, PostingIndex
 from eventatlas.llm.toxicity import Voting, fit_toxicity, score_toxicity, toxicity_scores
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support.rows import read_rows
@@ -73,6 +73,29 @@ def test_the_search_by_all_words_equals_brute_force_beyond_single_precision(k):
         assert (found.tolist(), cosines.tolist()) == (expected.tolist(), scores[expected].tolist())
 
 
+@pytest.mark.parametrize("k", [1, 15, 5000])
+def test_languages_are_grouped_apart_and_the_search_across_groups_equals_brute_force(k):
+    chance = np.random.default_rng(k)
+    languages = chance.integers(3, size=3000)
+    odds = np.where(languages[:, None] == np.arange(600) % 3, 30 / np.arange(30, 630), 0.002)
+    vectors = chance.integers(1, 3, odds.shape) * (chance.random(odds.shape) < odds) / 32
+    queries = np.vstack([vectors[:40], vectors[40:80] + vectors[80:120], np.eye(40, 600, -1)])
+
+    def postings(rows):
+        return *np.nonzero(rows), rows[np.nonzero(rows)]
+
+    terms, lengths = pa.array(map(np.flatnonzero, vectors)), np.count_nonzero(vectors, axis=0)
+    groups = Groups.find(lambda: [terms[:1000], terms[1000:]], lengths, len(vectors))
+    assert all(len(set(languages[groups.homes == home])) == 1 for home in set(groups.homes))
+    index = PostingIndex([postings(vectors)], lengths, len(vectors), groups)
+    results = index.nearest(postings(queries), len(queries), k, without=slice(20, 700))
+    for query, (found, cosines) in zip(queries, results, strict=True):
+        scores = vectors @ query
+        scores[20:700] = 0
+        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert (found.tolist(), cosines.tolist()) == (expected.tolist(), scores[expected].tolist())
+
+
 def test_common_words_take_four_bytes_an_example_in_the_index():
     size, terms, weights = 2000, np.arange(1024), np.full(1024, 1 / 32)
     parts = ((np.full(len(terms), n), terms, weights) for n in range(size))
@@ -200,6 +223,22 @@ def test_without_two_kinds_of_label_every_text_scores_alike(spark, corpus, label
     assert {row["predicted"] for row in score_toxicity(table, fitted).collect()} == {expected}
 
 
+def test_the_curve_is_fitted_where_the_votes_separate_the_labels(spark):
+    def text(n):
+        if n % 20 == 1:
+            # Ten texts have these words, each in its own order: no copies, yet at a cosine of 1.
+            return " ".join(f"{c}{n // 200}" for c in random.Random(n).sample("abcdefghijkl", 12))
+        return " ".join([*INSULTS, str(n)]) if n % 10 == 0 else str(n)
+
+    labels = [(n, int(n % 10 == 0)) for n in range(3400)]
+    table = documents(spark, [(n, text(n)) for n, _ in labels])
+    fitted = fit_toxicity(table, spark.createDataFrame(labels, LABELS))
+    rows = sorted(score_toxicity(table, fitted, keep=["doc_id"]).collect())
+    assert [(row["doc_id"], row["predicted"]) for row in rows] == labels
+    assert [row["score"] for row in rows] == pytest.approx([toxic for _, toxic in labels], abs=0.01)
+    assert all(0 < row["score"] < 1 for row in rows)
+
+
 def test_held_out_documents_are_mostly_judged_right(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     rows = toxicity_scores(spark, sample_dir).collect()
