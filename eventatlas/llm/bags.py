@@ -1,5 +1,7 @@
 """Texts as bags of words: which numbered terms each has, in ascending order, and how often."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +43,46 @@ def split_terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.n
     )
 
 
+def _heads(words: pa.StringArray) -> np.ndarray:
+    """The first eight bytes of each word, as a number that sorts as they do."""
+    padded = pc.binary_join_element_wise(words.cast(pa.binary()), bytes(8), b"")
+    _, _, heads = pc.binary_slice(padded, 0, 8).buffers()
+    return np.frombuffer(heads, ">u8", len(words)).astype(np.uint64)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Distinct `words` in the order of their bytes, numbered by their places."""
+
+    words: pa.StringArray
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        return _heads(self.words)
+
+    def number(self, distinct: pa.StringArray) -> np.ndarray:
+        """The number of each of some distinct words. Unknown ones get numbers beyond the last.
+
+        They are found by bisection, first of the heads and then of the words with the same head,
+        so a batch of texts does not cost a pass over the whole vocabulary.
+        """
+        heads, numbers = _heads(distinct), len(self) + np.arange(len(distinct))
+        sought = np.argsort(heads)
+        low, high = (self._heads.searchsorted(heads[sought], side) for side in ("left", "right"))
+        while (is_open := low < high).any():
+            sought, low, high = sought[is_open], low[is_open], high[is_open]
+            middle = (low + high) // 2
+            pair = distinct.take(sought), self.words.take(middle)
+            before, after = np.asarray(pc.less(*pair)), np.asarray(pc.greater(*pair))
+            found = ~(before | after)
+            numbers[sought[found]] = middle[found]
+            low, high = np.where(before, low, middle + 1), np.where(after, high, middle)
+        return numbers
+
+
 class Bags(NamedTuple):
     """For each of some texts, a list of its `terms` and a list of their `counts`."""
 
@@ -48,14 +90,10 @@ class Bags(NamedTuple):
     counts: pa.ListArray
 
     @classmethod
-    def of_texts(cls, texts: pa.StringArray, words: pa.StringArray) -> "Bags":
+    def of_texts(cls, texts: pa.StringArray, words: Vocabulary) -> "Bags":
         """Terms are numbers of `words`. Each other word counts by itself, under the next number."""
         distinct, owners, places = split_terms(texts)
-        known = pc.index_in(words, distinct).fill_null(-1).to_numpy()
-        found = np.flatnonzero(known >= 0)
-        numbers = len(words) + np.arange(len(distinct))
-        numbers[known[found]] = found
-        pairs, counts = np.unique(owners << 32 | numbers[places], return_counts=True)
+        pairs, counts = np.unique(owners << 32 | words.number(distinct)[places], return_counts=True)
         offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
         terms = np.minimum(pairs.astype(np.int32), len(words))
         return cls(list_array(offsets, terms), list_array(offsets, counts.astype(np.int32)))
@@ -101,7 +139,8 @@ class Bags(NamedTuple):
     def weigh(self, idf: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, term and weight of each entry of the unit TF-IDF vectors, by text and term."""
         terms, counts = (lists.flatten().to_numpy() for lists in self)
-        used = np.flatnonzero(idf[terms])
-        owners, terms = np.repeat(np.arange(len(self.terms)), self.sizes())[used], terms[used]
-        weights = (1 + np.log(counts[used])) * idf[terms]
+        owners = np.repeat(np.arange(len(self.terms)), self.sizes())
+        weights = (1 + np.log(counts)) * idf.take(terms)
+        if not weights.all():
+            owners, terms, weights = (column[weights != 0] for column in (owners, terms, weights))
         return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

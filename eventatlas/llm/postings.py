@@ -9,6 +9,7 @@ within their rounding error of the nearest.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -221,6 +222,19 @@ class PostingIndex:
             best = np.lexsort((vectors, -cosines))[:k]
             yield vectors[best], cosines[best]
 
+    def _lots(self, owners: np.ndarray, ranks: np.ndarray, size: int) -> Iterator[list[int]]:
+        """Deal `size` queries by their frequent terms into even lots that use mostly the same rows.
+
+        Every lot costs a pass over those rows, so there should be few. The queries of a language
+        overlap most with the same group whatever their length, and fill lots from the shortest up.
+        """
+        homes = np.argmax([np.bincount(owners, s[ranks], size) for s in self._shares], axis=0)
+        by_length = np.argsort(np.bincount(owners, minlength=size))
+        most = _COSINES_AT_ONCE // (len(self._seats) + 1) + 1
+        for home in np.unique(homes):
+            like = by_length[homes[by_length] == home]
+            yield from (lot.tolist() for lot in np.array_split(like, ceil(len(like) / most)))
+
     def nearest(
         self, queries: tuple[np.ndarray, ...], size: int, k: int, without: slice = slice(0)
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,12 +246,7 @@ class PostingIndex:
         owners, terms, weights = queries
         cuts, ranks = owners.searchsorted(np.arange(1, size)), self._ranks[terms]
         each = list(zip(np.split(terms, cuts), np.split(_rounded(weights), cuts), strict=True))
-        # Like queries go together, as they use few rows of the other groups' matrices.
-        homes = _nearest_groups(self._shares, owners[ranks >= 0], ranks[ranks >= 0], size)
         found = {}
-        for home in np.unique(homes):
-            like = np.flatnonzero(homes == home).tolist()
-            for start, end in stretches(np.full(len(like), len(self._seats)), _COSINES_AT_ONCE):
-                results = self._search([each[n] for n in like[start:end]], k, without)
-                found.update(zip(like[start:end], results, strict=True))
+        for lot in self._lots(owners[ranks >= 0], ranks[ranks >= 0].astype(np.intp), size):
+            found.update(zip(lot, self._search([each[n] for n in lot], k, without), strict=True))
         return (found[n] for n in range(size))

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventatlas.llm.bags import Bags, split_terms
+from eventatlas.llm.bags import Bags, Vocabulary, split_terms
 from eventatlas.llm.batches import (
     add_columns,
     list_array,
@@ -162,7 +162,7 @@ class FullJury:
     examples: pa.Table
     packed: pa.ChunkedArray
     places: np.ndarray
-    words: pa.StringArray
+    words: Vocabulary
     idf: np.ndarray
     neighbours: int
     lengths: np.ndarray
@@ -256,8 +256,10 @@ def _drop_near_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Of each `lot` of texts, those whose `anchors` are not mostly those of an earlier one."""
     for run in runs(batches, "lot"):
         lot = pa.concat_batches(list(run))
-        firsts = originals([set(anchors) for anchors in lot["anchors"].to_pylist()])
-        yield lot.take(sorted(set(firsts)))
+        if len(lot) > 1:
+            firsts = originals([set(anchors) for anchors in lot["anchors"].to_pylist()])
+            lot = lot.take(sorted(set(firsts)))
+        yield lot
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -319,7 +321,7 @@ def _telling_terms(examples: DataFrame, voting: Voting) -> list[list[int]]:
     return [[term for term, left_out in rows if left_out == fold] for fold in range(_FOLDS + 1)]
 
 
-def _vocabulary(examples: DataFrame) -> pa.StringArray:
+def _vocabulary(examples: DataFrame) -> Vocabulary:
     """The examples' words and stems, in order."""
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +330,7 @@ def _vocabulary(examples: DataFrame) -> pa.StringArray:
 
     listed = map_batches(examples.select(_lower_text()), list_words, "word string")
     words, _ = store(listed.distinct())
-    return words.toArrow()["word"].combine_chunks().sort()
+    return Vocabulary(words.toArrow()["word"].combine_chunks().sort())
 
 
 def _idf(documents: DataFrame, words: Broadcast) -> np.ndarray:
@@ -413,7 +415,7 @@ def _fit_curve(bins: Iterable[tuple[Sequence[float], int, float]]) -> np.ndarray
 def _calibrate(examples: DataFrame, juries: Sequence[Jury], full_jury: FullJury) -> np.ndarray:
     """Fit the curve (Platt, 1999) to the votes that each fold gets from the juries without it."""
     # The examples' terms are numbered already, so the words need not travel.
-    wordless = replace(full_jury, words=pa.array([], pa.string()))
+    wordless = replace(full_jury, words=Vocabulary(pa.array([], pa.string())))
     shared = examples.sparkSession.sparkContext.broadcast((juries, wordless))
 
     def cross_examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -457,7 +459,7 @@ def fit_toxicity(
     voters = members.select(["fold", "doc_id", "toxic"]).take(order)
     places, layout = np.argsort(order), _layout(packed, order, len(all_idf))
     full_jury = FullJury(voters, packed, places, all_words, all_idf, voting.neighbours, *layout)
-    bags, words = members.sort_by("key"), all_words.take(telling)
+    bags, words = members.sort_by("key"), all_words.words.take(telling)
 
     def jury_without(fold: int) -> Jury:
         idf = all_idf[telling] * np.isin(telling, choices[fold])

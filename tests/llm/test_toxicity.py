@@ -129,6 +129,30 @@ def test_terms_are_the_runs_of_letters_and_numbers_and_their_stems(spark):
     assert len(terms.unique()) == len(terms) == len(set(places))
 
 
+def test_judging_a_short_text_takes_no_pass_over_the_vocabulary(spark):
+    rows = [(n, prose(n, 25_000, vocabulary=10**7)) for n in range(8)]
+    labels = spark.createDataFrame([(n, 0) for n, _ in rows], LABELS)
+    fitted, pool = fit_toxicity(documents(spark, rows), labels), pa.default_memory_pool()
+    fitted.judge(pa.array(["the first text builds the index"]))
+    before = pool.total_bytes_allocated()
+    _, _, neighbours = fitted.judge(pa.array([prose(5, 10, vocabulary=10**7)]))
+    assert pool.total_bytes_allocated() - before < len(fitted.full_jury.words)
+    assert neighbours[0][0]["doc_id"].as_py() == 5
+
+
+def test_words_that_begin_alike_are_told_apart(spark):
+    starts, ends = ["a", "abcdefg", "abcdefgh", "größere", "漢字漢"], ["", "0", "a", "z", "é", "字"]
+    asked = sorted({start + one + other for start in starts for one in ends for other in ends})
+    known = random.Random(0).sample(asked, len(asked) // 2)
+    labels = spark.createDataFrame([(n, 0) for n in range(len(known))], LABELS)
+    _, _, neighbours = fit_toxicity(documents(spark, enumerate(known)), labels).judge(
+        pa.array(asked)
+    )
+    for word, voters in zip(asked, neighbours.to_pylist(), strict=True):
+        copies = [known[voter["doc_id"]] for voter in voters if voter["cosine"] > 0.999]
+        assert copies == ([word] if word in known else [])
+
+
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(spark, corpus, model):
     bags = [(n, Counter((text or "").split())) for n, text in corpus]
     frequency = Counter(word for _, bag in bags for word in bag)
